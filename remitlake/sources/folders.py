@@ -1,0 +1,52 @@
+"""The few file operations that tables need, on any file system Hadoop can reach."""
+
+import time
+
+from pyspark.sql import SparkSession
+
+
+class Folders:
+    """The file system that holds ``root``. It can list and rename; it cannot delete."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
+    def absolute(self, path: str) -> str:
+        return self._system.makeQualified(self._path(path)).toString()
+
+    def names(self, folder: str) -> list[str]:
+        """The sorted names of a folder's entries; none if the folder is missing."""
+        if not self.exists(folder):
+            return []
+        entries = self._system.listStatus(self._path(folder))
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def numbers(self, folder: str, column: str) -> list[int]:
+        """The sorted values of a folder's ``<column>=<number>`` entries."""
+        parts = (name.partition("=") for name in self.names(folder))
+        return sorted(int(value) for name, _, value in parts if name == column)
+
+    def has_files(self, path: str, wanted: int) -> bool:
+        """Whether at least ``wanted`` files lie under a path. Listing stops once they are found."""
+        files = self._system.listFiles(self._path(path), True)
+        for _ in range(wanted):
+            if not files.hasNext():
+                return False
+            files.next()
+        return True
+
+    def rename(self, draft: str, path: str) -> None:
+        """Give a finished folder its final name, which must be free."""
+        destination = self._path(path)
+        self._system.mkdirs(destination.getParent())
+        if self.exists(path) or not self._system.rename(self._path(draft), destination):
+            raise FileExistsError(f"Cannot publish {path}; is another job writing this table?")
+
+    def date_in_name_order(self, folder: str) -> None:
+        """Give a folder's files modification times that rise with their names."""
+        for epoch_ms, name in enumerate(self.names(folder), start=time.time_ns() // 1_000_000):
+            self._system.setTimes(self._path(f"{folder}/{name}"), epoch_ms, -1)
