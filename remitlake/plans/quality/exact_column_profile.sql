@@ -1,0 +1,7 @@
+-- dq_column_profile with the true number of distinct values in place of the estimate.
+SELECT column_name, count(*) AS row_count, count(*) - count(cell) AS null_count,
+  count(cell) / count(*) AS completeness, completeness > 0.98 AS passes_check,
+  count(DISTINCT cell) AS approx_distinct
+FROM (SELECT COLUMNS(*)::VARCHAR FROM transaction_fact)
+  UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+GROUP BY column_name
