@@ -1,12 +1,14 @@
 """The few file operations that tables need, on any file system Hadoop can reach."""
 
 import time
+import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
 
 class Folders:
-    """The file system that holds ``root``. It can list and rename; it cannot delete."""
+    """The file system that holds ``root``. It cannot delete a path that it is given."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -30,14 +32,22 @@ class Folders:
         parts = (name.partition("=") for name in self.names(folder))
         return sorted(int(value) for name, _, value in parts if name == column)
 
-    def has_files(self, path: str, wanted: int) -> bool:
-        """Whether at least ``wanted`` files lie under a path. Listing stops once they are found."""
+    def file_sizes(self, path: str) -> Iterator[int]:
+        """The sizes of the files under a path that are not empty, listed only as far as asked."""
         files = self._system.listFiles(self._path(path), True)
-        for _ in range(wanted):
-            if not files.hasNext():
-                return False
-            files.next()
-        return True
+        while files.hasNext():
+            if size := files.next().getLen():
+                yield size
+
+    def create(self, folder: str) -> None:
+        self._system.mkdirs(self._path(folder))
+
+    def create_temporary(self, parent: str) -> str:
+        """Make a new folder inside ``parent`` that is removed again when the application ends."""
+        folder = f"{parent}/{uuid.uuid4().hex}"
+        self.create(folder)
+        self._system.deleteOnExit(self._path(folder))
+        return folder
 
     def rename(self, draft: str, path: str) -> None:
         """Give a finished folder its final name, which must be free."""

@@ -6,7 +6,7 @@ inside an envelope that ends in the text's own hash. The hash comes back in the
 if the text was exactly one value.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ _XML_OPTIONS = {
     "columnNameOfCorruptRecord": "broken",
 }
 _XML_FILLER = r"(?s:[ \t\r\n]++|<!--.*?-->|<\?(?!xml\s).*?\?>)*+"
-_XML_PROLOG = rf"\A﻿?(?:<\?xml\s[^<>]*\?>)?(?:{_XML_FILLER}<!DOCTYPE[^>\[]*+>)?"
+_XML_PROLOG = rf"\A\uFEFF?(?:<\?xml\s[^<>]*\?>)?(?:{_XML_FILLER}<!DOCTYPE[^>\[]*+>)?"
 
 
 def once(expression: Column) -> Column:
@@ -39,6 +39,11 @@ def once(expression: Column) -> Column:
     return F.explode(F.array(expression))
 
 
+def bind(expression: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate an expensive expression once, however often ``use`` refers to its value."""
+    return F.transform(F.array(expression), lambda value: use(value))[0]
+
+
 def in_form(text: Column, pattern: str) -> Column:
     """The text if all of it matches the pattern."""
     return F.when(text.rlike(rf"\A(?:{pattern})\z"), text)
@@ -51,7 +56,8 @@ def strict_date(text: Column) -> Column:
 
 def quote_numbers(text: Column, keys: Iterable[str], number: str = JSON_NUMBER) -> Column:
     """JSON with the numbers under ``keys`` turned into strings, so parsing keeps their digits."""
-    return F.regexp_replace(text, rf'("(?:{"|".join(keys)})"\s*+:\s*+)({number})', '$1"$2"')
+    quoted = F.regexp_replace(text, rf'("(?:{"|".join(keys)})"\s*+:\s*+)({number})', '$1"$2"')
+    return F.when(text.rlike(r'"\s*+:\s*+[-0-9]'), quoted).otherwise(text)
 
 
 def _seal(text: Column) -> Column:
@@ -82,11 +88,12 @@ def json_record(text: Column, schema: StructType) -> Column:
     return _open_envelope(items, text, lambda item: item[field])
 
 
-def _open_envelope(items: Column, text: Column, read_seal) -> Column:
-    intact = F.filter(
-        F.array(items), lambda pair: (F.size(pair) == 2) & (read_seal(F.get(pair, 1)) == _seal(text))
-    )
-    return F.get(F.get(intact, 0), 0)
+def _open_envelope(items: Column, text: Column, read_seal: Callable[[Column], Column]) -> Column:
+    def content(pair: Column) -> Column:
+        intact = (F.size(pair) == 2) & (read_seal(F.get(pair, 1)) == _seal(text))
+        return F.when(intact, F.get(pair, 0))
+
+    return bind(items, content)
 
 
 def csv_record(text: Column, schema: StructType) -> Column:

@@ -21,6 +21,9 @@ PATTERNS = {
     "PHONE": _standing_alone(r"\+[0-9]{8,15}"),
 }
 
+# A character that every match of a kind contains. Looking for it is far cheaper than the pattern.
+_TELLTALES = {"EMAIL": "@", "CPF": ".", "PHONE": "+"}
+
 
 def token(value: Column, salt: str) -> Column:
     """The hex SHA-256 of salt and value, null for a null or empty value.
@@ -46,7 +49,8 @@ def passes_luhn(card: Column) -> Column:
 def count_matches(text: Column, kind: str) -> Column:
     """How often one kind of personal data occurs in a text. Cards must pass the Luhn check."""
     matches = F.regexp_extract_all(text, F.lit(PATTERNS[kind]), 0)
-    return F.array_size(F.filter(matches, passes_luhn) if kind == "CARD" else matches)
+    count = F.array_size(F.filter(matches, passes_luhn) if kind == "CARD" else matches)
+    return F.when(~text.contains(_TELLTALES.get(kind, "")), 0).otherwise(count)
 
 
 def redact(text: Column) -> Column:

@@ -1,9 +1,17 @@
 """Every report and job by name, for the command line and for schedulers."""
 
-from remitlake.plans.fraud import alerts, concentration, identity, investigation, pricing, rates, weekends
+from remitlake.plans.fraud import (
+    alerts,
+    concentration,
+    identity,
+    investigation,
+    pricing,
+    rates,
+    weekends,
+)
 from remitlake.plans.model import features, logistic, monitoring, selection
-from remitlake.plans.privacy import access, audit, lifecycle, masking
-from remitlake.plans.quality import completeness, integrity, rules
+from remitlake.plans.privacy import access, audit, lifecycle, lineage, masking
+from remitlake.plans.quality import completeness, integrity, iso20022, rules
 from remitlake.plans.service import latency, uptime
 from remitlake.plans.tax import leakage, residency, statements
 from remitlake.plans.warehouse import customers, dates, facts, rollup, tax_rates, zones
@@ -45,6 +53,7 @@ JOBS = {
         audit.processing_audit_trail,
         lifecycle.subject_erasure,
         lifecycle.retention_purge,
+        lineage.lineage_graph,
         masking.pii_tokenize,
         masking.pii_encrypt_columns,
         masking.pii_scan,
@@ -58,6 +67,7 @@ JOBS = {
         integrity.customer_dim_integrity,
         integrity.fact_customer_rekey,
         integrity.remit_fact_reconciliation,
+        iso20022.kyc_iso20022_conformance,
         rules.dq_expectation_report,
         rules.dq_quarantine_split,
         rules.dq_completeness_daily,

@@ -3,6 +3,8 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +30,11 @@ class Expectation:
         return self.tested & ~is_true(self.holds)
 
 
+def all_hold(expectations: Sequence[Expectation]) -> Column:
+    """Whether a row breaks none of the expectations."""
+    return reduce(and_, [~rule.broken for rule in expectations])
+
+
 def broken_rules(expectations: Sequence[Expectation]) -> Column:
     """The names of the expectations that a row breaks, in alphabetical order."""
     ordered = sorted(expectations, key=lambda rule: rule.name)

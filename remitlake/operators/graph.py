@@ -5,13 +5,21 @@ costs n edges, never the pairs among them. Every pass is saved in the shared fol
 short and a lost executor costs at most part of one pass.
 """
 
-from itertools import count
-
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from functools import partial
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from remitlake.operators.joins import lookup
-from remitlake.session import checkpoint, stage
+from remitlake.operators.joins import lookup, union_all
+from remitlake.session import checkpoint, concurrently, stage
+
+# A task holds this many Arrow batches of edges at a time: a million edges by default.
+_BATCHES_AT_ONCE = 100
 
 # Shortcuts double in length with each pass; this many span any chain that fits in a table.
 _MAX_DOUBLINGS = 40
@@ -37,10 +45,11 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def connected_components(holdings: DataFrame) -> DataFrame:
     """``(member, component)`` for members linked to another; the label itself is arbitrary.
 
-    Each pass renames every node to the one with the smallest hash among itself and its neighbours
-    and drops the edges that collapse. Whatever the graph's shape, a pass removes a constant share
-    of the nodes in expectation (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020), so passes are logarithmic in number and ever cheaper.
+    In each pass every task finds the components of the edges it happens to hold. A node is renamed
+    to the one with the smallest hash that any task connected it to, and edges that collapse are
+    dropped. A node sees at least its neighbours, so however edges are spread, a pass removes a
+    constant share of the nodes in expectation (Bögeholz, Brand and Todor, "In-database connected
+    component analysis", 2020). Passes are thus logarithmic in number and ever cheaper.
     """
     edges = stage(
         _really_shared(holdings)
@@ -49,7 +58,7 @@ def connected_components(holdings: DataFrame) -> DataFrame:
     )
     renamings = []
     while not edges.isEmpty():
-        renamings.append(stage(_smallest_neighbours(edges, seed=len(renamings))))
+        renamings.append(stage(_renaming(edges, seed=len(renamings))))
         edges = stage(_contract(edges, renamings[-1]))
 
     labels = edges.select("node", F.col("neighbour").alias("label"))
@@ -61,12 +70,38 @@ def connected_components(holdings: DataFrame) -> DataFrame:
     return labels.toDF("member", "component")
 
 
-def _smallest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("label"))
-        for end in ("node", "neighbour")
-    ]
-    return _both_ways(edges).groupBy("node").agg(F.min(F.least(*ranked))["label"].alias("label"))
+def _renaming(edges: DataFrame, seed: int) -> DataFrame:
+    def label_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
+            table = pa.Table.from_batches(chunk)
+            ends = pc.list_flatten(table["ends"]).combine_chunks().dictionary_encode()
+            one, other = ends.indices.to_numpy().reshape(-1, 2).T
+            rank = np.empty(len(ends.dictionary), np.int64)
+            rank[ends.indices.to_numpy()] = pc.list_flatten(table["ranks"]).to_numpy()
+            # Union-find over places in rank order: hook each root under a smaller one, then flatten.
+            by_rank = np.argsort(rank)
+            place = np.argsort(by_rank)
+            one, other, root = place[one], place[other], np.arange(len(place))
+            while (root[one] != root[other]).any():
+                roots = root[one], root[other]
+                np.minimum.at(root, np.maximum(*roots), np.minimum(*roots))
+                while (root != root[root]).any():
+                    root = root[root]
+            labels = ends.dictionary.take(by_rank[root[place]])
+            yield pa.record_batch({"node": ends.dictionary, "label": labels})
+
+    def rank_of(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    return (
+        edges.select(
+            F.array("node", "neighbour").alias("ends"),
+            F.array(rank_of("node"), rank_of("neighbour")).alias("ranks"),
+        )
+        .mapInArrow(label_locally, "node string, label string")
+        .groupBy("node")
+        .agg(F.min_by("label", rank_of("label")).alias("label"))
+    )
 
 
 def _contract(edges: DataFrame, renaming: DataFrame) -> DataFrame:
@@ -94,36 +129,22 @@ def nearest_seed(holdings: DataFrame, seeds: DataFrame) -> DataFrame:
         F.concat(F.lit("s"), "shared").alias("neighbour"),
         F.lit(1).cast("bigint").alias("length"),
     )
-    edges = shortcuts = checkpoint(_both_ways(spokes))
-    reached = checkpoint(
-        seeds.select(
-            member_node.alias("node"),
-            F.lit(0).cast("bigint").alias("half_hops"),
-            F.col("member").alias("seed"),
-            F.lit(True).alias("improved"),
-        )
+    starts = seeds.select(
+        member_node.alias("node"),
+        F.lit(0).cast("bigint").alias("half_hops"),
+        F.col("member").alias("seed"),
+        F.lit(True).alias("improved"),
     )
-    for doublings in count():
-        frontier = reached.where("improved")
-        if frontier.isEmpty():
-            break
-        if doublings < _MAX_DOUBLINGS:
-            shortcuts = checkpoint(_bridge_chains(shortcuts))
-            edges = edges.unionByName(shortcuts)
-        offers = frontier.join(edges, "node").select(
-            F.col("neighbour").alias("node"),
-            (F.col("half_hops") + F.col("length")).alias("half_hops"),
-            "seed",
-            "improved",
-        )
-        # False sorts before true, so an offer must be strictly better to win.
-        reached = checkpoint(
-            reached.withColumn("improved", F.lit(False))
-            .unionByName(offers)
-            .groupBy("node")
-            .agg(F.min(F.struct("half_hops", "seed", "improved")).alias("best"))
-            .select("node", "best.*")
-        )
+
+    def saved(*steps: DataFrame) -> list[DataFrame]:
+        return concurrently(seeds.sparkSession, *[partial(checkpoint, step) for step in steps])
+
+    # ``edges`` lists the graph and then its shortcuts, by doubling length.
+    reached, *edges = saved(starts, _both_ways(spokes))
+    while not reached.where("improved").isEmpty():
+        bridges = [_bridge_chains(edges[-1])] if len(edges) <= _MAX_DOUBLINGS else []
+        reached, *longer = saved(_spread_once(reached, union_all(edges)), *bridges)
+        edges += longer
     return reached.where(F.col("node").startswith("m")).select(
         F.substr("node", F.lit(2)).alias("member"),
         F.shiftright("half_hops", 1).cast("int").alias("hops"),
@@ -131,6 +152,24 @@ def nearest_seed(holdings: DataFrame, seeds: DataFrame) -> DataFrame:
     )
 
 
+def _spread_once(reached: DataFrame, edges: DataFrame) -> DataFrame:
+    """Offer the distances that have just improved to the neighbours, and keep each node's best."""
+    offers = (
+        reached.where("improved")
+        .join(edges, "node")
+        .withColumns({"node": F.col("neighbour"), "half_hops": F.col("half_hops") + F.col("length")})
+        .select(reached.columns)
+    )
+    # False sorts before true, so an offer must be strictly better to win.
+    return (
+        reached.withColumn("improved", F.lit(False))
+        .unionByName(offers)
+        .groupBy("node")
+        .agg(F.min(F.struct("half_hops", "seed", "improved")).alias("best"))
+        .select("node", "best.*")
+    )
+
+
 def _bridge_chains(edges: DataFrame) -> DataFrame:
     """An edge across each node that has exactly two; there are never more of them than nodes."""
     bridges = (

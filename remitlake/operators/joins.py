@@ -5,6 +5,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from remitlake.session import stage
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, which may be skewed, to a ``table`` that was aggregated on the join keys.
@@ -16,6 +18,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.hint("rebalance"), list(keys), how)
 
 
+def not_yet_in(history: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose key does not occur in a much larger ``history``.
+
+    A plain anti join would shuffle all of the history. Here the keys of ``rows`` are looked for in
+    it, which takes only a scan whenever Spark finds them few enough to broadcast.
+    """
+    known = stage(history.select(key).join(rows, key, "left_semi"))
+    return lookup(rows, known.distinct(), [key], "left_anti")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all ``parts``, with columns matched by name."""
     return reduce(lambda rows, more: rows.unionByName(more), parts)

@@ -5,7 +5,7 @@ ordered rows of a hot key are cut into pieces. The window runs per piece, and ea
 the little it needs from the others: a few neighbouring rows, or the totals so far. Results are
 exactly those of the plain window, which is also what runs when no key is hot.
 
-The input is read more than once, so checkpoint it if it is costly. Rows that tie in the order stay
+The input is read more than once, so stage it if it is costly. Rows that tie in the order stay
 in one piece; end the order in a unique column.
 """
 
@@ -14,72 +14,87 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from remitlake.functions.measures import or_zero
-from remitlake.session import checkpoint, shuffle_partitions
+from remitlake.session import shuffle_partitions
 
-MIN_PIECE_ROWS_SETTING = "spark.remitlake.window.minPieceRows"
-DEFAULT_MIN_PIECE_ROWS = 20_000
+# No key with fewer rows is worth cutting, however small the table.
+MIN_HOT_ROWS_SETTING = "spark.remitlake.window.minHotRows"
+DEFAULT_MIN_HOT_ROWS = 20_000
+
+# A key that is just hot is cut into this many pieces.
+PIECES_PER_PARTITION = 4
 
 # Pieces grow with the data instead of multiplying, which bounds all that is broadcast here.
-MAX_PIECES = 8_192
+MAX_PIECES = 32_768
 
 # Rows are marked by hash, and a key is cut at every 32nd of its marks. That evens out the pieces
 # and guarantees each piece between two cuts at least that many rows.
 MARKS_PER_PIECE = 32
 
+# The cuts become a constant of the plan by way of JSON, which must not round their timestamps.
+_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys that are too large for one task, and the positions at which to cut each."""
+    """The keys that are too large for one task, and the ascending positions at which to cut them."""
 
     key: Column
     position: Column
-    cuts: DataFrame
-    most_cuts: int
+    hot: DataFrame
+    cuts: Column
+    cut_count: int
 
     def rows_of_hot_keys(self, rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(self.cuts), self.key == F.col("_key"), "left_semi")
+        return rows.join(F.broadcast(self.hot), self.key == F.col("_key"), "left_semi")
 
     def rows_of_other_keys(self, rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(self.cuts), self.key == F.col("_key"), "left_anti")
+        return rows.join(F.broadcast(self.hot), self.key == F.col("_key"), "left_anti")
 
     def cut(self, rows: DataFrame) -> DataFrame:
-        """Add each row's ``_piece``, found by binary search, and its key's ``_last_piece``."""
-        pieces = rows.join(F.broadcast(self.cuts), self.key == F.col("_key"), "left")
-        pieces = pieces.withColumn("_piece", F.lit(0))
-        for power in reversed(range(self.most_cuts.bit_length())):
-            further = F.col("_piece") + 2**power
-            reached = F.try_element_at("_cuts", further) <= self.position
-            pieces = pieces.withColumn("_piece", F.when(reached, further).otherwise(F.col("_piece")))
-        last_piece = or_zero(F.array_size("_cuts")).alias("_last_piece")
-        return pieces.select(*rows.columns, "_piece", last_piece)
+        """Add each row's ``_piece``: the number of cuts at or before it, by binary search.
+
+        A position starts with the key, so all rows of a key without cuts get the same number.
+        """
+
+        def advance(piece: Column, step: Column) -> Column:
+            reached = F.try_element_at(self.cuts, piece + step) <= self.position
+            return F.when(reached, piece + step).otherwise(piece)
+
+        steps = F.lit([2**power for power in reversed(range(self.cut_count.bit_length()))])
+        return rows.withColumn("_piece", F.aggregate(steps, F.lit(0), advance))
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> HotKeys | None:
-    """The keys that would fill over a quarter of an average shuffle partition, if there are any."""
+    """The keys that would each fill more than an average shuffle partition, if there are any."""
     spark = rows.sparkSession
-    pieces = min(4 * shuffle_partitions(spark), MAX_PIECES)
+    partitions = min(shuffle_partitions(spark), MAX_PIECES // PIECES_PER_PARTITION)
     total = rows.count()
-    smallest_piece = int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(DEFAULT_MIN_PIECE_ROWS)))
-    piece_rows = max(smallest_piece, MARKS_PER_PIECE, total // pieces)
-    if total <= piece_rows:
+    least = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+    hot_marks = PIECES_PER_PARTITION * MARKS_PER_PIECE
+    hot_rows = max(least, hot_marks, total // partitions)
+    if total <= hot_rows:
         return None
 
-    key, position = F.struct(*keys), F.struct(*order)
+    key, position = F.struct(*keys), F.struct(*keys, *order)
     hash_fraction = F.xxhash64(*keys, *order) / 2.0**64 + 0.5
-    cuts = checkpoint(
-        rows.where(hash_fraction <= MARKS_PER_PIECE / piece_rows)
-        .groupBy(key.alias("_key"))
-        .agg(F.sort_array(F.collect_set(position)).alias("_marks"))
-        .where(F.size("_marks") > MARKS_PER_PIECE)
-        .select(
-            "_key",
-            F.filter("_marks", lambda _, i: (i > 0) & (i % MARKS_PER_PIECE == 0)).alias("_cuts"),
-        )
+    cuts = (
+        rows.where(hash_fraction <= hot_marks / hot_rows)
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_set(position)).alias("marks"))
+        .where(F.size("marks") > hot_marks)
+        .select(F.posexplode("marks").alias("place", "cut"))
+        .where((F.col("place") > 0) & (F.col("place") % MARKS_PER_PIECE == 0))
     )
-    most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
-    return HotKeys(key, position, cuts, most_cuts) if most_cuts else None
+    found = [cut for (cut,) in cuts.select(F.to_json("cut", _EXACT_JSON)).collect()]
+    if not found:
+        return None
+    listed, kind = F.lit(f"[{','.join(found)}]"), ArrayType(cuts.schema["cut"].dataType)
+    constant = F.sort_array(F.from_json(listed, kind, _EXACT_JSON))
+    hot = spark.range(1, numPartitions=1).select(F.inline(constant)).select(key.alias("_key"))
+    return HotKeys(key, position, hot, constant, len(found))
 
 
 def with_neighbours(
@@ -98,23 +113,21 @@ def with_neighbours(
     if hot is None:
         return rows.withColumns(dict(columns(Window.partitionBy(*keys).orderBy(*order))))
 
-    own = hot.cut(rows).withColumn("_borrowed", F.lit(False))
     piece = Window.partitionBy(*keys, "_piece")
-    padded = own
+    padded = hot.cut(rows).withColumn("_borrowed", F.lit(False))
     for reach, step, edge_first in ((before, 1, F.desc), (after, -1, F.asc)):
         if reach:
-            borrower = F.col("_piece") + step
             edge = (
-                own.where(borrower.between(0, F.col("_last_piece")))
+                hot.cut(hot.rows_of_hot_keys(rows))
                 .withColumn("_depth", F.row_number().over(piece.orderBy(*map(edge_first, order))))
                 .where(F.col("_depth") <= reach)
-                .withColumns({"_piece": borrower, "_borrowed": F.lit(True)})
+                .withColumns({"_piece": F.col("_piece") + step, "_borrowed": F.lit(True)})
             )
             padded = padded.unionByName(edge.drop("_depth"))
     return (
         padded.withColumns(dict(columns(piece.orderBy(*order))))
         .where(~F.col("_borrowed"))
-        .drop("_piece", "_last_piece", "_borrowed")
+        .drop("_piece", "_borrowed")
     )
 
 
@@ -139,17 +152,17 @@ def with_running_totals(
     if hot is None:
         return rows.withColumns(totals(Window.partitionBy(*keys).orderBy(*order)))
 
-    pieces = hot.cut(rows)
     carried = (
-        pieces.where(F.col("_piece") < F.col("_last_piece"))
-        .groupBy(hot.key.alias("_key"), (F.col("_piece") + 1).alias("_into"))
+        hot.cut(hot.rows_of_hot_keys(rows))
+        .groupBy(*keys, (F.col("_piece") + 1).alias("_into"))
         .agg(*[F.sum(n).alias(n) for n in sums], *[F.max(n).alias(n) for n in maxima])
-        .withColumns(totals(Window.partitionBy("_key").orderBy("_into")))
-        .select("_key", "_into", F.struct(*sums, *maxima).alias("_carried"))
+        .withColumns(totals(Window.partitionBy(*keys).orderBy("_into")))
+        .select(hot.key.alias("_key"), "_into", F.struct(*sums, *maxima).alias("_carried"))
     )
     into_this_piece = (hot.key == F.col("_key")) & (F.col("_piece") == F.col("_into"))
     return (
-        pieces.withColumns(totals(Window.partitionBy(*keys, "_piece").orderBy(*order)))
+        hot.cut(rows)
+        .withColumns(totals(Window.partitionBy(*keys, "_piece").orderBy(*order)))
         .join(F.broadcast(carried), into_this_piece, "left")
         .withColumns({name: F.col(name) + or_zero(f"_carried.{name}") for name in sums})
         .withColumns({name: F.greatest(name, f"_carried.{name}") for name in maxima})

@@ -6,18 +6,21 @@ the one with the greatest surrogate key.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from remitlake.functions.measures import is_true
 from remitlake.operators.intervals import greatest_covering
 from remitlake.operators.joins import lookup
 from remitlake.operators.keys import highest_key, with_new_keys
 from remitlake.operators.ordered import with_neighbours, with_totals_as_of
 from remitlake.operators.pick import last_per_key
-from remitlake.session import checkpoint, concurrently
+from remitlake.session import stage
+
+# The most versions of one key that are ever gathered into an array.
+MAX_LISTED_VERSIONS = 64
 
 
 def overwrite_by_key(
@@ -81,7 +84,7 @@ class Versioned:
             F.col("valid_to").alias("end"),
             F.struct(*self.order, *attributes).alias("value"),
         )
-        edges = checkpoint(
+        edges = stage(
             intervals.select("*", F.explode(F.array("start", "end")).alias("at"))
             .where(F.col("at").isNotNull())
             .groupBy(self.key, "at")
@@ -92,26 +95,50 @@ class Versioned:
         begun = edges.where(F.col("value").isNotNull())
         loose_ends = edges.where(F.col("value").isNull()).drop("value")
         resumed = greatest_covering(loose_ends, intervals, self.key)
-        return checkpoint(begun.unionByName(resumed).withColumnRenamed("value", "version"))
+        return begun.unionByName(resumed).withColumnRenamed("value", "version")
 
     def as_of(self, rows: DataFrame, time: str, attributes: Sequence[str]) -> DataFrame:
         """Add the surrogate key and ``attributes`` of the version in force at each row's ``time``.
 
-        They are null where there is none.
+        They are null where there is none. A row picks from the list of its key's versions if that
+        is short, and is otherwise sorted into the key's timeline.
         """
-        rows, timeline = concurrently(
-            rows.sparkSession, partial(checkpoint, rows), partial(self.timeline, attributes)
-        )
-        matched = with_totals_as_of(
-            rows,
-            timeline,
+        crowded = self.rows.groupBy(self.key).count().where(F.col("count") > MAX_LISTED_VERSIONS)
+        if crowded.isEmpty():
+            matched = self._from_list(rows, time, attributes)
+        else:
+            rows, crowded = stage(rows), stage(crowded)
+            few, many = (
+                replace(self, rows=self.rows.join(crowded, self.key, how))
+                for how in ("left_anti", "left_semi")
+            )
+            listed = few._from_list(rows.join(crowded, self.key, "left_anti"), time, attributes)
+            matched = listed.unionByName(
+                many._from_timeline(rows.join(crowded, self.key, "left_semi"), time, attributes)
+            )
+        added = [f"_version.{name}" for name in (self.surrogate_key, *attributes)]
+        return matched.select(*rows.columns, *added)
+
+    def _from_list(self, rows: DataFrame, time: str, attributes: Sequence[str]) -> DataFrame:
+        item = F.struct(F.struct(*self.order, *attributes).alias("version"), "valid_to")
+        lists = self.rows.groupBy(self.key).agg(F.collect_list(item).alias("_versions"))
+
+        def covers(item: Column) -> Column:
+            begun = item["version"]["valid_from"] <= F.col(time)
+            return begun & ~is_true(item["valid_to"] <= F.col(time))
+
+        in_force = F.array_max(F.filter("_versions", covers))["version"].alias("_version")
+        return lookup(rows, lists, [self.key], "left").select(*rows.columns, in_force)
+
+    def _from_timeline(self, rows: DataFrame, time: str, attributes: Sequence[str]) -> DataFrame:
+        return with_totals_as_of(
+            stage(rows),
+            stage(self.timeline(attributes)),
             self.key,
             row_time=F.col(time),
             event_time=F.col("at"),
             maxima={"_latest": F.struct("at", "version")},
-        )
-        added = [f"_latest.version.{name}" for name in (self.surrogate_key, *attributes)]
-        return matched.select(*rows.columns, *added)
+        ).select(*rows.columns, F.col("_latest.version").alias("_version"))
 
     def new_versions(self, changes: DataFrame, tracked: Sequence[str], after_key: int) -> DataFrame:
         """The versions that ``changes``, rows of the key, ``valid_from`` and ``tracked``, open.
@@ -129,20 +156,20 @@ class Versioned:
             F.col("_recorded_until").isNull() | (F.col("valid_from") > F.col("_recorded_until"))
         )
         effective = with_neighbours(
-            checkpoint(unseen),
+            stage(unseen),
             [self.key],
             ["valid_from"],
             lambda window: {"_before": F.coalesce(F.lag("_state").over(window), "_open")},
             before=1,
         ).where(~F.col("_state").eqNullSafe(F.col("_before")))
         versions = with_neighbours(
-            checkpoint(effective.select(self.key, "valid_from", "_state.*")),
+            stage(effective.select(self.key, "valid_from", "_state.*")),
             [self.key],
             ["valid_from"],
             lambda window: {"valid_to": F.lead("valid_from").over(window)},
             after=1,
         )
-        return checkpoint(
+        return stage(
             with_new_keys(versions, self.surrogate_key, [self.key, "valid_from"], after_key)
         )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from remitlake.functions.measures import or_zero, ratio
 from remitlake.operators.ordered import with_running_totals
-from remitlake.session import checkpoint
+from remitlake.session import stage
 
 
 def exact_quantile(rows: DataFrame, keys: Sequence[str], value: str, level: float) -> DataFrame:
@@ -18,7 +18,7 @@ def exact_quantile(rows: DataFrame, keys: Sequence[str], value: str, level: floa
     """
     share = Fraction(str(level))
     histogram = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
-    histogram = checkpoint(histogram)
+    histogram = stage(histogram)
     sizes = histogram.groupBy(F.struct(*keys).alias("_key")).agg(F.sum("count").alias("n"))
     ranked = with_running_totals(histogram, keys, [value], sums=["count"])
     return (
@@ -39,7 +39,7 @@ def classifier_metrics(
     negative) pairs that the score orders correctly, ties counting half. It follows from the number
     of negatives below each score, so the pairs are never formed.
     """
-    histogram = checkpoint(
+    histogram = stage(
         rows.groupBy(*keys, score).agg(
             F.count_if(F.col(label) == 1).alias("positives"),
             F.count_if(F.col(label) == 0).alias("negatives"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from remitlake import policy
 from remitlake.functions import risk, utc
 from remitlake.operators.ordered import find_hot_keys, with_neighbours, with_totals_as_of
-from remitlake.session import checkpoint
+from remitlake.session import stage
 from remitlake.sources import star
 
 VELOCITY_SPAN = timedelta(hours=1)
@@ -88,7 +88,7 @@ def customer_velocity_history(
         history = _history_in_one_task(transfers)
     else:
         history = _history_in_one_task(hot.rows_of_other_keys(transfers)).unionByName(
-            _history_in_pieces(checkpoint(hot.rows_of_hot_keys(transfers)))
+            _history_in_pieces(stage(hot.rows_of_hot_keys(transfers)))
         )
     return history.select(
         "transaction_sk",
@@ -129,7 +129,7 @@ def _history_in_pieces(transfers: DataFrame) -> DataFrame:
     time = F.unix_micros("ingestion_timestamp")
     steps = transfers.withColumn("step", F.explode(F.lit([1, -1])))
     return with_totals_as_of(
-        checkpoint(scored),
+        stage(scored),
         steps,
         "customer_sk",
         row_time=time,

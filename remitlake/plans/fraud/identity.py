@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from remitlake.operators import graph
 from remitlake.operators.joins import lookup
-from remitlake.session import checkpoint
+from remitlake.session import stage
 from remitlake.sources import kyc, star
 from remitlake.sources.tables import read_table
 
@@ -23,7 +23,7 @@ def linked_identity_clusters(spark: SparkSession, source: str) -> DataFrame:
     A cluster is named after its smallest ``customer_id``; an unlinked customer is a cluster of one.
     """
     profiles = read_table(spark, source, "kyc_profiles")
-    linked = checkpoint(graph.connected_components(_holdings(profiles)))
+    linked = stage(graph.connected_components(_holdings(profiles)))
     clusters = linked.groupBy("component").agg(
         F.min("member").alias("cluster_id"), F.count("*").alias("cluster_size")
     )

@@ -11,7 +11,7 @@ from remitlake.functions.measures import or_zero, percent
 from remitlake.functions.risk import fraud_label, is_alert
 from remitlake.operators.ordered import with_totals_as_of
 from remitlake.plans.tax.residency import with_moves
-from remitlake.session import checkpoint
+from remitlake.session import stage
 from remitlake.sources import star
 
 NORMAL_PATTERN = "Normal pattern"
@@ -142,7 +142,7 @@ def fraud_around_residency_moves(
     moves are never paired with transfers.
     """
     customers = star.customers(spark, source)
-    moves = checkpoint(
+    moves = stage(
         with_moves(customers)
         .where("moved")
         .select(
@@ -154,7 +154,7 @@ def fraud_around_residency_moves(
         )
     )
     versions_of_movers = customers.rows.join(moves, "customer_id", "left_semi")
-    transfers = checkpoint(
+    transfers = stage(
         star.timed_facts(spark, source)
         .join(versions_of_movers, "customer_sk")
         .select("customer_id", "transaction_sk", "ingestion_timestamp", "fraud_score")

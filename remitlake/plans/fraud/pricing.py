@@ -42,7 +42,8 @@ def corridor_risk_pricing(
     used = [*CORRIDOR, "fraud_score", "amount_eur"]
     booked_at, sent_at = F.col("ingestion_timestamp"), F.col("event_time")
     loaded = star.facts(spark, source).where((booked_at > baseline_from) & (booked_at <= live_from))
-    arriving = transfers.accepted_records(read_table(spark, source, "remit_messages", spread=True))
+    messages = read_table(spark, source, "remit_messages", spread=True)
+    arriving = transfers.accepted_records(messages, [*used, "event_time"])
     arriving = arriving.where((sent_at > live_from) & (sent_at <= now))
 
     live, alert = F.col("live"), is_alert(threshold)

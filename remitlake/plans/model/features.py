@@ -11,22 +11,26 @@ from remitlake.functions.measures import is_true, or_zero, ratio
 from remitlake.functions.risk import fraud_label, is_alert
 from remitlake.operators.joins import lookup
 from remitlake.operators.ordered import find_hot_keys, with_totals_as_of
-from remitlake.session import checkpoint
+from remitlake.session import stage
 from remitlake.sources import star
 
 TRAINING_DAYS = 90
 HISTORY_LAG = timedelta(days=7)
 
 
-def with_history(versions: DataFrame, fact: DataFrame, before: datetime) -> DataFrame:
-    """Add to customer versions their transfers, mean score and alerts before a time, 0 if none."""
-    measures = {
-        "history_tx_count": F.count("*"),
-        "history_avg_score": F.avg("fraud_score"),
-        "history_fraud_count": F.count_if(is_alert()),
-    }
+def with_history(versions: DataFrame, fact: DataFrame, **cuts: datetime) -> DataFrame:
+    """Add to customer versions their transfers, mean score and alerts before each cut, 0 if none.
+
+    A cut's name is the prefix of its columns, as in ``history_tx_count``. One scan serves them all.
+    """
+    time = F.col("ingestion_timestamp")
+    measures = {}
+    for prefix, cut in cuts.items():
+        measures[f"{prefix}_tx_count"] = F.count_if(time < cut)
+        measures[f"{prefix}_avg_score"] = F.avg(F.when(time < cut, F.col("fraud_score")))
+        measures[f"{prefix}_fraud_count"] = F.count_if((time < cut) & is_alert())
     history = (
-        fact.where(F.col("ingestion_timestamp") < before)
+        fact.where(time < max(cuts.values()))
         .groupBy("customer_sk")
         .agg(*[measure.alias(name) for name, measure in measures.items()])
     )
@@ -49,7 +53,7 @@ def fraud_model_features(
     """
     today, time = utc.date_of(now), "ingestion_timestamp"
     fact = star.facts(spark, source)
-    customers = with_history(star.customers(spark, source).open(), fact, now - HISTORY_LAG)
+    customers = with_history(star.customers(spark, source).open(), fact, history=now - HISTORY_LAG)
     domestic = is_true(F.col("origin_country") == F.col("destination_country"))
     features = lookup(fact.where(utc.since(time, today, days)), customers, ["customer_sk"]).select(
         "transaction_sk",
@@ -96,7 +100,7 @@ def with_lagged_history(transfers: DataFrame, lag: timedelta) -> DataFrame:
     history = ordinary.withColumn("micros", time).withColumns(totals).drop("micros")
     if hot is None:
         return history
-    crowded = checkpoint(hot.rows_of_hot_keys(transfers))
+    crowded = stage(hot.rows_of_hot_keys(transfers))
     return history.unionByName(
         with_totals_as_of(
             crowded,

@@ -17,11 +17,12 @@ from remitlake import policy
 from remitlake.functions import utc
 from remitlake.functions.measures import is_true
 from remitlake.functions.risk import fraud_label
-from remitlake.operators.joins import lookup, union_all
+from remitlake.operators.joins import union_all
 from remitlake.operators.statistics import classifier_metrics
 from remitlake.plans.model.features import HISTORY_LAG, TRAINING_DAYS, with_history
 from remitlake.plans.model.store import ModelStore, with_probability
-from remitlake.session import checkpoint, concurrently
+from remitlake.schemas import BIGINT, DATE, DOUBLE, INT, record
+from remitlake.session import concurrently, stage
 from remitlake.sources import star
 from remitlake.sources.tables import Table, target_folder
 
@@ -41,6 +42,10 @@ DECISION_THRESHOLD = 0.5
 # With one label only, the best intercept is infinite. At this one a probability rounds to 0 or 1.
 _CERTAIN_LOGIT = 40.0
 
+_MONTHLY_SCORES = record(
+    transaction_sk=BIGINT, model_month=DATE, fraud_label=INT, probability=DOUBLE
+)
+
 
 @dataclass(frozen=True)
 class Split:
@@ -68,12 +73,13 @@ class Split:
         return F.col("ingestion_timestamp") >= self.cut
 
 
-def customer_histories(fact: DataFrame, versions: DataFrame, cut: datetime) -> DataFrame:
-    """Customer versions with the features that describe the customer as of ``cut``."""
+def customer_features(fact: DataFrame, versions: DataFrame, **cuts: datetime) -> DataFrame:
+    """Customer versions with the features that describe the customer as of each cut."""
     score = F.col("fraud_score")
     usable = fact.withColumn("fraud_score", F.when(F.abs(score) < math.inf, score))
-    in_brazil = is_true(F.col("current_residency_cd") == "BR")
-    return with_history(versions, usable, cut).withColumn("resident_br", in_brazil)
+    in_brazil = is_true(F.col("current_residency_cd") == "BR").alias("resident_br")
+    described = versions.select("customer_sk", "customer_id", "valid_from", "valid_to", in_brazil)
+    return stage(with_history(described, usable, **cuts))
 
 
 def with_transfer_features(transfers: DataFrame, time: str) -> DataFrame:
@@ -81,12 +87,12 @@ def with_transfer_features(transfers: DataFrame, time: str) -> DataFrame:
     return transfers.withColumn("hour_of_day", utc.hour(time))
 
 
-def examples(fact: DataFrame, histories: DataFrame) -> DataFrame:
-    """The transfers of the customers in ``histories``, with features and label."""
-    rows = with_transfer_features(lookup(fact, histories, ["customer_sk"]), "ingestion_timestamp")
-    return rows.select(
-        "transaction_sk", "ingestion_timestamp", fraud_label().alias("fraud_label"), *FEATURES
-    )
+def examples(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """The transfers of the ``customers`` from :func:`customer_features`, with features and label."""
+    time, label = "ingestion_timestamp", fraud_label().alias("fraud_label")
+    transfers = fact.select("transaction_sk", "customer_sk", time, "amount_eur", label)
+    features = customers.drop("customer_id", "valid_from", "valid_to")
+    return with_transfer_features(transfers, time).join(features, "customer_sk")
 
 
 def fit(training: DataFrame) -> PipelineModel:
@@ -98,11 +104,10 @@ def fit(training: DataFrame) -> PipelineModel:
     return Pipeline(stages=stages).fit(training)
 
 
-def _examples(spark: SparkSession, source: str, split: Split, end: datetime | None = None) -> DataFrame:
-    fact, time = star.facts(spark, source), F.col("ingestion_timestamp")
-    histories = customer_histories(fact, star.customers(spark, source).open(), split.cut)
-    in_range = (time >= split.start) & (time < end) if end else time >= split.start
-    return checkpoint(examples(fact.where(in_range), histories))
+def _examples_since(spark: SparkSession, source: str, start: datetime, **cuts: datetime) -> DataFrame:
+    fact = star.facts(spark, source)
+    customers = customer_features(fact, star.customers(spark, source).open(), **cuts)
+    return stage(examples(fact.where(F.col("ingestion_timestamp") >= start), customers))
 
 
 def fraud_model_train(
@@ -110,7 +115,8 @@ def fraud_model_train(
 ) -> DataFrame:
     """Train and save the model, and return its coefficients in the features' own units."""
     split = Split.ending(now)
-    training = _examples(spark, source, split, end=split.cut)
+    rows = _examples_since(spark, source, split.start, history=split.cut)
+    training = rows.where(split.is_training)
     model = fit(training)
     ModelStore(spark, target_folder(spark, target), MODEL_NAME).save(model)
 
@@ -129,7 +135,7 @@ def fraud_model_train(
 def fraud_model_evaluate(spark: SparkSession, source: str, *, now: datetime = policy.NOW) -> DataFrame:
     """Fit the model and measure its precision, recall and AUC on the held-out last week."""
     split = Split.ending(now)
-    rows = _examples(spark, source, split)
+    rows = _examples_since(spark, source, split.start, history=split.cut)
     training = rows.where(split.is_training)
     scored = with_probability(fit(training), rows.where(split.is_held_out))
     return classifier_metrics(scored, "fraud_label", "probability", DECISION_THRESHOLD).select(
@@ -151,7 +157,7 @@ def fraud_model_batch_score(
     """Score the last week into ``batch_scores`` with the saved model, training one if none is."""
     target = target_folder(spark, target)
     split = Split.ending(now)
-    rows = _examples(spark, source, split)
+    rows = _examples_since(spark, source, split.start, history=split.cut)
     model = ModelStore(spark, target, MODEL_NAME).load_or_train(
         lambda: fit(rows.where(split.is_training))
     )
@@ -176,19 +182,29 @@ def fraud_model_monthly_retrain(
     AUC, and a month below the target raises an alert there and in the log.
     """
     target = target_folder(spark, target)
-
-    def train_and_score(month: date) -> DataFrame:
-        split = Split.before(month)
-        rows = _examples(spark, source, split, end=utc.midnight(utc.month_start(month, 1)))
-        model = fit(rows.where(split.is_training))
-        ModelStore(spark, target, f"{MODEL_NAME}_{month:%Y_%m}").save(model)
-        return with_probability(model, rows.where(split.is_held_out)).select(
+    cuts = [utc.month_start(today, -age) for age in range(months)]
+    splits = {f"{MODEL_NAME}_{cut:%Y_%m}": Split.before(cut) for cut in cuts}
+    start = min(split.start for split in splits.values())
+    rows = _examples_since(spark, source, start, **{name: s.cut for name, s in splits.items()})
+
+    def train_and_score(name: str) -> DataFrame | None:
+        split = splits[name]
+        month = utc.date_of(split.cut)
+        own = rows.withColumnsRenamed({item.replace("history", name): item for item in FEATURES})
+        training = own.where(split.is_training)
+        if training.isEmpty():
+            log.warning("No fraud model for %s: there are no transfers to learn from", month)
+            return None
+        model = fit(training)
+        ModelStore(spark, target, name).save(model)
+        in_month = split.is_held_out & (utc.month("ingestion_timestamp") == month)
+        return with_probability(model, own.where(in_month)).select(
             "transaction_sk", F.lit(month).alias("model_month"), "fraud_label", "probability"
         )
 
-    runs = [partial(train_and_score, utc.month_start(today, -age)) for age in range(months)]
-    scores = Table(spark, target, "monthly_scores")
-    scores.replace(union_all(concurrently(spark, *runs)))
+    scored = concurrently(spark, *[partial(train_and_score, name) for name in splits])
+    scores = Table(spark, target, "monthly_scores", _MONTHLY_SCORES)
+    scores.replace(union_all([scores.empty(), *(part for part in scored if part is not None)]))
 
     metrics = classifier_metrics(
         scores.read(), "fraud_label", "probability", DECISION_THRESHOLD, keys=["model_month"]

@@ -17,7 +17,7 @@ from remitlake.operators.joins import union_all
 from remitlake.operators.statistics import classifier_metrics
 from remitlake.plans.model.logistic import DECISION_THRESHOLD
 from remitlake.plans.model.store import ModelStore, with_probability
-from remitlake.session import checkpoint, concurrently
+from remitlake.session import stage, concurrently
 from remitlake.sources import star
 from remitlake.sources.tables import Table, target_folder
 
@@ -80,7 +80,7 @@ def fraud_model_selection(
         .otherwise("training")
     )
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    rows = checkpoint(
+    rows = stage(
         star.judged_facts(spark, source)
         .where(time.isNotNull())
         .select(

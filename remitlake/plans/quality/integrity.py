@@ -8,6 +8,7 @@ from remitlake.functions import utc
 from remitlake.functions.measures import is_true, money, money_sum, to_cents
 from remitlake.operators.joins import lookup, union_all
 from remitlake.operators.ordered import with_neighbours
+from remitlake.session import stage
 from remitlake.sources import star, transfers
 from remitlake.sources.tables import read_table
 
@@ -148,9 +149,14 @@ def fact_customer_rekey(spark: SparkSession, source: str) -> DataFrame:
 
 def remit_fact_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """Per day, the topic's transfers that are loaded, missing, doubled or booked at another amount."""
-    records = transfers.accepted_records(read_table(spark, source, "remit_messages", spread=True))
+    messages = read_table(spark, source, "remit_messages", spread=True)
+    # The topic spans days and the facts years. Staged, its size is known, and if it is small the
+    # facts are filtered where they lie instead of being shuffled.
+    records = stage(transfers.accepted_records(messages, ["event_time", "amount_eur"]))
     loaded = (
         star.facts(spark, source)
+        .join(records, "transaction_id", "left_semi")
+        .hint("rebalance")
         .groupBy("transaction_id")
         .agg(F.count("*").alias("copies"), F.sum("amount_eur").alias("loaded_eur"))
     )

@@ -11,6 +11,7 @@ from remitlake import policy
 from remitlake.functions.measures import is_true, ratio
 from remitlake.operators import expectations
 from remitlake.operators.expectations import Expectation
+from remitlake.session import concurrently
 from remitlake.sources import star
 from remitlake.sources.tables import Table, target_folder
 
@@ -43,28 +44,26 @@ def dq_expectation_report(spark: SparkSession, source: str) -> DataFrame:
 def dq_quarantine_split(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Split the fact table into clean and quarantined rows, and return the quarantine.
 
-    One pass writes both tables, as the folders ``outcome=clean`` and ``outcome=quarantined`` of
-    ``screened_facts``. They appear together, so no row is ever in both or in neither.
+    ``clean_facts`` holds its rows unchanged; ``quarantined_facts`` adds their ``failed_rules``.
+    Scanning twice costs less than sorting or caching every row to route it in one pass.
     """
-    screened = (
-        with_customer_check(spark, source)
-        .withColumn("failed_rules", expectations.broken_rules(fact_expectations()))
-        .withColumn("outcome", F.when(F.size("failed_rules") > 0, "quarantined").otherwise("clean"))
-        .drop("customer_known")
+    target = target_folder(spark, target)
+    rules = fact_expectations()
+    checked, valid = with_customer_check(spark, source), expectations.all_hold(rules)
+    broken = checked.where(~valid).withColumn("failed_rules", expectations.broken_rules(rules))
+    clean, quarantine = Table(spark, target, "clean_facts"), Table(spark, target, "quarantined_facts")
+    concurrently(
+        spark,
+        lambda: clean.replace(checked.where(valid).drop("customer_known")),
+        lambda: quarantine.replace(broken.drop("customer_known")),
     )
-    table = Table(spark, target_folder(spark, target), "screened_facts", partition_by=["outcome"])
-    table.replace(screened)
-    return (
-        table.read()
-        .where(F.col("outcome") == "quarantined")
-        .select(
-            "transaction_sk",
-            "transaction_id",
-            "customer_sk",
-            "amount_eur",
-            "fraud_score",
-            "failed_rules",
-        )
+    return quarantine.read().select(
+        "transaction_sk",
+        "transaction_id",
+        "customer_sk",
+        "amount_eur",
+        "fraud_score",
+        "failed_rules",
     )
 
 
@@ -99,7 +98,7 @@ def dq_daily_gates(
     """
     reported = ["ingestion_timestamp", "origin_country", "destination_country", "fraud_score"]
     complete = reduce(and_, [F.col(name).isNotNull() for name in reported])
-    valid = reduce(and_, [~rule.broken for rule in fact_expectations()])
+    valid = expectations.all_hold(fact_expectations())
     return (
         with_customer_check(spark, source)
         .groupBy("date_sk")

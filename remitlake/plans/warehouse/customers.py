@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from remitlake.operators.joins import lookup
 from remitlake.operators.keys import highest_key, with_new_keys
 from remitlake.schemas import BIGINT, BOOLEAN, STRING, record
-from remitlake.session import checkpoint
+from remitlake.session import stage
 from remitlake.sources import kyc, star
 from remitlake.sources.tables import Table, maintained_rows, read_table, target_folder
 
@@ -62,7 +62,7 @@ def customer_key_assign(spark: SparkSession, source: str, target: str | None = N
     table = Table(spark, target_folder(spark, target), "customer_keys", _KEY_MAP)
     given = table.read_or_empty().select("customer_id", "customer_key")
     versions = star.customers(spark, source).rows.select("customer_id", "customer_sk")
-    customers = checkpoint(
+    customers = stage(
         read_table(spark, source, "kyc_profiles")
         .select("customer_id")
         .unionByName(versions, allowMissingColumns=True)

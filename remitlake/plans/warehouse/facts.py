@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from remitlake.functions import utc
 from remitlake.functions.measures import money_sum, to_cents
+from remitlake.operators.joins import not_yet_in
 from remitlake.operators.keys import highest_key, with_new_keys
 from remitlake.operators.scd import Versioned
 from remitlake.schemas import MONEY, TRANSACTION_FACT
-from remitlake.session import checkpoint
+from remitlake.session import stage
 from remitlake.sources import star, transfers
 from remitlake.sources.fact_table import FactTable
 from remitlake.sources.tables import Table, read_table, target_folder
@@ -91,20 +92,15 @@ def load_records(spark: SparkSession, source: str, target: str, records: DataFra
     loaded = star.facts(spark, source)
     if table.exists() and table.root != FactTable(spark, source).root:
         loaded = loaded.unionByName(table.read())
-    conformed = checkpoint(
-        conform(
-            records.join(loaded.select("transaction_id").distinct(), "transaction_id", "left_anti"),
-            star.customers(spark, source),
-            read_table(spark, source, "date_dim"),
-            read_table(spark, source, "taxrate_dim"),
-        )
-    )
+    dimensions = [read_table(spark, source, name) for name in ("date_dim", "taxrate_dim")]
+    offered = stage(conform(records, star.customers(spark, source), *dimensions))
+    conformed = not_yet_in(loaded, offered, "transaction_id")
     ready = F.col("held_because").isNull()
     held = conformed.where(~ready).select(*transfers.RECORD.names, "held_because")
     Table(spark, target, "held_transfers").replace(held)
 
     fact_columns = [name for name in conformed.columns if name in TRANSACTION_FACT.names]
-    new_rows = checkpoint(
+    new_rows = stage(
         with_new_keys(
             conformed.where(ready).select(fact_columns),
             "transaction_sk",

@@ -39,7 +39,7 @@ def land(spark: SparkSession, source: str, target: str, name: str) -> str:
     row_id, arrival, _ = RAW_SOURCES[name]
     folder = f"{target}/raw/source={name}"
     rows = (
-        table_stream(spark, source, name)
+        table_stream(spark, source, name, target)
         .repartitionByRange(shuffle_partitions(spark), arrival, row_id)
         .withColumn("arrival_date", utc.day(arrival))
     )

@@ -1,15 +1,18 @@
-"""Session settings, the cluster's shared folder, and the two ways jobs cut their lineage."""
+"""Session settings, the cluster's shared folder, and the ways jobs keep what they computed."""
 
 import tempfile
 import uuid
 import warnings
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from remitlake.folders import Folders
+
 SALT_SETTING = "spark.remitlake.secret.salt"
 DEMO_SALT = "demo-salt"
 
@@ -68,16 +71,48 @@ def new_scratch_folder(spark: SparkSession) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into the shared folder, where they outlive any executor."""
+    """Compute a summary once, into the shared folder, where it outlives any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet: readers prune columns and know the true size."""
-    folder = new_scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    """Like :func:`checkpoint`, for many rows: as Parquet, kept until the application ends.
+
+    Readers are several times faster, prune columns, and plan joins from the true size.
+    """
+    spark = rows.sparkSession
+    staging = f"{shared_folder(spark)}/remitlake/staging"
+    folder = Folders(spark, staging).create_temporary(staging)
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``rows`` in full and keep them, with their true size known, for a block of code."""
+    rows.persist()
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a block of code."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

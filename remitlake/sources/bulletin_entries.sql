@@ -28,7 +28,7 @@ WITH bulletins AS (
           AND entry.effective NOT LIKE '0000%'
       THEN try_cast(entry.effective AS DATE) END AS effective_date,
     CASE WHEN regexp_full_match(entry.value, '0(\.\d{1,4})?')
-      THEN entry.value::DECIMAL(5, 4) END AS rate_pct
+      THEN try_cast(entry.value AS DECIMAL(5, 4)) END AS rate_pct
   FROM listed
 )
 SELECT *, CASE WHEN country_cd IS NULL THEN 'BAD_COUNTRY'

@@ -26,12 +26,12 @@ WITH fields AS (
       '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{3})?(Z|[+-]((0\d|1[0-7]):[0-5]\d|18:00))')
       THEN try_cast(c[3] AS TIMESTAMPTZ) END AS event_time,
     CASE WHEN regexp_full_match(c[4], '-?\d{1,9}(\.\d{1,2})?')
-      THEN c[4]::DECIMAL(15, 2) END AS amount_eur,
+      THEN try_cast(c[4] AS DECIMAL(15, 2)) END AS amount_eur,
     CASE WHEN regexp_full_match(c[5], '\d{1,4}(\.\d{1,6})?')
-      THEN c[5]::DECIMAL(10, 6) END AS fx_rate,
+      THEN try_cast(c[5] AS DECIMAL(10, 6)) END AS fx_rate,
     CASE WHEN regexp_full_match(c[6], '-?\d{1,9}(\.\d{1,2})?')
-      THEN c[6]::DECIMAL(15, 2) END AS tax_withheld_eur,
-    CASE WHEN regexp_full_match(c[7], '-?\d+(\.\d+)?') THEN c[7]::DOUBLE END AS fraud_score,
+      THEN try_cast(c[6] AS DECIMAL(15, 2)) END AS tax_withheld_eur,
+    CASE WHEN regexp_full_match(c[7], '-?\d+(\.\d+)?') THEN try_cast(c[7] AS DOUBLE) END AS fraud_score,
     c[8] AS transaction_type, c[9] AS channel, c[10] AS origin_country,
     c[11] AS destination_country, c[12] AS remit_reference
   FROM split

@@ -5,6 +5,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from remitlake.operators.ordered import find_hot_keys
 from remitlake.session import shuffle_partitions
 from remitlake.sources.tables import Table
 
@@ -70,7 +71,12 @@ def _laid_out(rows: DataFrame) -> DataFrame:
     checked = rows.withColumns(
         {name: F.coalesce(name, F.raise_error(f"{name} must not be null")) for name in REQUIRED_COLUMNS}
     )
-    # Ranges rather than hashes: a busy day is shared among tasks, each with its own customers.
-    layout = ["date_sk", "customer_sk", "transaction_sk"]
-    tasks = shuffle_partitions(rows.sparkSession)
-    return checked.repartitionByRange(tasks, *layout).sortWithinPartitions(*layout)
+    # A task writes whole days. Only a busy day is shared out, by ranges of customers.
+    clustering = ["customer_sk", "transaction_sk"]
+    busy_days = find_hot_keys(rows, ["date_sk"], clustering)
+    pieces = busy_days.cut(checked) if busy_days else checked.withColumn("_piece", F.lit(0))
+    return (
+        pieces.repartition(shuffle_partitions(rows.sparkSession), "date_sk", "_piece")
+        .drop("_piece")
+        .sortWithinPartitions("date_sk", *clustering)
+    )

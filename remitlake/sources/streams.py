@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
+from remitlake.folders import Folders
+from remitlake.session import cached, overriding
 from remitlake.sources.tables import Table
 
 # Streams that accept rows however late keep state for ever, which must not sit on the heap.
@@ -19,6 +21,13 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A stream with state turns adaptive execution off, but the joins within a batch need it to split
+# hot keys. A batch is cached too briefly for compression to pay.
+_BATCH_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -50,10 +59,25 @@ def progress_folder(target: str, job: str) -> str:
 
 
 def table_stream(
-    spark: SparkSession, folder: str, name: str, pace: Pace = CATCH_UP, *, spread: bool = False
+    spark: SparkSession,
+    source: str,
+    name: str,
+    target: str,
+    pace: Pace = CATCH_UP,
+    *,
+    spread: bool = False,
 ) -> DataFrame:
-    """A table as a stream of its files, those it has and those that are added later."""
-    table = Table(spark, folder, name)
+    """A table as a stream of its files, those it has and those that are added later.
+
+    All files of a rewritten table are new, so a stream that resumed on it would count every row
+    twice. The ``target`` therefore remembers which version it follows and refuses any other.
+    """
+    table = Table(spark, source, name)
+    notes = progress_folder(target, f"following_{name}")
+    folders, version = Folders(spark, notes), table.location().rpartition("/")[2]
+    if folders.names(notes) not in ([], [version]):
+        raise RuntimeError(f"{name} was rewritten since {target} began to follow it; use a new target")
+    folders.create(f"{notes}/{version}")
     # A file stream accepts a single file only in the form of a pattern, hence the brackets.
     location = re.sub(r"([][{}*?\\])", r"\\\1", table.location())
     rows = pace.reader(spark, table.schema).parquet(f"{location[:-1]}[{location[-1]}]")
@@ -87,16 +111,13 @@ def run_batches(
     After a stop Spark repeats the unfinished batch under the same number, so a ``write`` that
     ignores numbers it has seen delivers exactly once.
     """
-    for setting, value in _STATE_SETTINGS.items():
-        if stream.sparkSession.conf.get(setting, None) is None:
-            stream.sparkSession.conf.set(setting, value)
 
     def write_computed(rows: DataFrame, batch: int) -> None:
         # State advances only when a batch is computed in full, even one that is already written.
-        rows.persist().count()
-        try:
+        with overriding(rows.sparkSession, _BATCH_SETTINGS), cached(rows):
             write(rows, batch)
-        finally:
-            rows.unpersist()
 
-    pace.run(stream.writeStream.outputMode("update").foreachBatch(write_computed), progress)
+    spark = stream.sparkSession
+    unset = {name: value for name, value in _STATE_SETTINGS.items() if not spark.conf.get(name, None)}
+    with overriding(spark, unset):
+        pace.run(stream.writeStream.outputMode("update").foreachBatch(write_computed), progress)

@@ -8,17 +8,22 @@ the table it replaces. Nothing is deleted: :meth:`Table.superseded` lists what s
 Each table has one writer at a time. To move to a table format with MERGE, replace this module.
 """
 
+import math
 import uuid
 from collections.abc import Callable, Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from remitlake import schemas
+from remitlake.folders import Folders
 from remitlake.operators.pick import last_per_key
 from remitlake.session import new_scratch_folder
-from remitlake.sources.folders import Folders
+
+# Parquet's usual row group, the smallest part of a file that a task can read.
+_ROW_GROUP_BYTES = 128 * 2**20
 
 
 class Versions:
@@ -99,16 +104,18 @@ class Table(Versions):
             self._commit(rows, self.version_folder(version or upcoming), self._BASE_FOLDER)
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Deal the table's rows out to all cores if it has too few files to occupy them.
+        """Deal the table's rows out to all cores if its files are too few and small to occupy them.
 
         Worth a shuffle only ahead of costly work per row, such as parsing or pattern matching.
         """
         cores = self.spark.sparkContext.defaultParallelism
-        return rows if self.folders.has_files(self.location(), cores) else rows.repartition(cores)
+        sizes = islice(self.folders.file_sizes(self.location()), cores)
+        row_groups = sum(math.ceil(size / _ROW_GROUP_BYTES) for size in sizes)
+        return rows if row_groups >= cores else rows.repartition(cores)
 
-    def _scan(self) -> DataFrame:
+    def _scan(self, subfolder: str = "") -> DataFrame:
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        return reader.parquet(self.location())
+        return reader.parquet(f"{self.location()}/{subfolder}")
 
     def _commit(self, rows: DataFrame, path: str, subfolder: str = "") -> None:
         self.publish(lambda draft: self._write(rows, f"{draft}/{subfolder}"), path)
@@ -137,7 +144,7 @@ class BatchTable(Table):
         return rows if "batch" in rows.columns else rows.withColumn("batch", F.lit(self.BASE))
 
     def read_batch(self, batch: int) -> DataFrame:
-        return self.read_batches().where(F.col("batch") == batch).drop("batch")
+        return self._scan(f"batch={batch}")
 
     def next_batch(self) -> int:
         """One more than the last batch written, even if a new version has since absorbed it."""

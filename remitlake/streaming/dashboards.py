@@ -33,10 +33,11 @@ def fraud_rate_stream(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep the fraud rate per five minutes and origin country; a late row corrects its window."""
+    target = target_folder(spark, target)
     alert = risk.is_alert(threshold)
     key = ["window_start", "origin_country"]
     rates = (
-        table_stream(spark, source, "transaction_fact", pace)
+        table_stream(spark, source, "transaction_fact", target, pace)
         .dropna(subset="ingestion_timestamp")
         .withColumn("window_start", utc.slot_start("ingestion_timestamp", seconds=300))
         .groupBy(key)
@@ -47,7 +48,7 @@ def fraud_rate_stream(
             money_sum("amount_eur", alert).alias("flagged_eur"),
         )
     )
-    return _keep_current(rates, target_folder(spark, target), "live_fraud_rate", key, pace)
+    return _keep_current(rates, target, "live_fraud_rate", key, pace)
 
 
 def sla_latency_stream(
@@ -59,10 +60,11 @@ def sla_latency_stream(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep each hour's p99 latency and whether it met the target. The state is a sketch per hour."""
+    target = target_folder(spark, target)
     latency = "processing_latency_ms"
     p99 = F.percentile_approx(latency, 0.99)
     hours = (
-        table_stream(spark, source, "transaction_fact", pace)
+        table_stream(spark, source, "transaction_fact", target, pace)
         .dropna(subset=["ingestion_timestamp", latency])
         .groupBy(utc.slot_start("ingestion_timestamp", utc.HOUR_SECONDS).alias("hour_start"))
         .agg(
@@ -72,7 +74,7 @@ def sla_latency_stream(
             risk.sla_status(p99, target_ms).alias("sla_status"),
         )
     )
-    return _keep_current(hours, target_folder(spark, target), "live_latency", ["hour_start"], pace)
+    return _keep_current(hours, target, "live_latency", ["hour_start"], pace)
 
 
 def client_growth_stream(
@@ -84,7 +86,7 @@ def client_growth_stream(
     dashboard, and moves those for whom it brings a still earlier submission.
     """
     target = target_folder(spark, target)
-    submissions = table_stream(spark, source, "kyc_profiles", pace).select(
+    submissions = table_stream(spark, source, "kyc_profiles", target, pace).select(
         "customer_id",
         "ingestion_timestamp",
         F.col("channel").isNull().alias("channel_unknown"),
@@ -98,11 +100,11 @@ def client_growth_stream(
         return rows.select("signup_date", "channel", F.lit(each).alias("new_kyc_count"))
 
     def write(batch: Batch) -> None:
-        signups.append(batch.earliest, batch)
+        signups.append(batch.earliest.distinct(), batch)
         so_far = dashboard.read_or_empty()
         running = F.sum("new_kyc_count").over(Window.partitionBy("channel").orderBy("signup_date"))
         growth = (
-            counted(batch.earliest, 1)
+            counted(signups.rows.read_batch(batch.number), 1)
             .unionByName(counted(signups.overtaken_by(batch), -1))
             .unionByName(so_far.drop("cumulative_count"))
             .groupBy("signup_date", "channel")

@@ -44,10 +44,11 @@ def kyc_ingest_stream(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Stream KYC messages through validation and tokenization, and return the refined profiles."""
-    messages = table_stream(spark, source, "kyc_messages", pace, spread=True)
+    target = target_folder(spark, target)
+    messages = table_stream(spark, source, "kyc_messages", target, pace, spread=True)
     profiles, _ = ingest_kyc(
         messages,
-        target_folder(spark, target),
+        target,
         table=table,
         salt=salt,
         redact_errors=redact_errors,
@@ -65,6 +66,7 @@ def kyc_dead_letters(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Run the KYC ingestion and return each rejected message with the first rule it breaks."""
-    messages = table_stream(spark, source, "kyc_messages", pace, spread=True)
-    _, errors = ingest_kyc(messages, target_folder(spark, target), salt=salt, pace=pace)
+    target = target_folder(spark, target)
+    messages = table_stream(spark, source, "kyc_messages", target, pace, spread=True)
+    _, errors = ingest_kyc(messages, target, salt=salt, pace=pace)
     return errors.read().select("message_id", "error", "raw_data")

@@ -91,7 +91,7 @@ def late_event_stream(
     topic is already in order and goes straight to :func:`count_with_watermark`.
     """
     target = target_folder(spark, target)
-    events = plausible_events(table_stream(spark, source, "remit_messages", spread=True))
+    events = plausible_events(table_stream(spark, source, "remit_messages", target, spread=True))
     backlog = _Backlog(spark, target, "event_backlog", events.schema)
     run_batches(events, backlog.append, progress_folder(target, backlog.name))
 

@@ -7,7 +7,7 @@ recomputes only the windows it touches from the slots of the days concerned.
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from remitlake import policy
@@ -17,6 +17,8 @@ from remitlake.schemas import BIGINT, MONEY_TOTAL, TIMESTAMP, record
 from remitlake.sources.streams import CATCH_UP, Pace, progress_folder, run_batches, table_stream
 from remitlake.sources.tables import BatchTable, UpsertTable, target_folder
 
+SLIDE_SECONDS = 300
+
 _SLOTS = record(customer_sk=BIGINT, slot_start=TIMESTAMP, tx_count=BIGINT, amount_eur=MONEY_TOTAL)
 _WINDOWS = record(
     customer_sk=BIGINT,
@@ -27,41 +29,42 @@ _WINDOWS = record(
 )
 
 
-def _starting_hours(instant: str) -> Column:
-    """The windows that contain an instant start in its clock hour or in the one before."""
-    hour = utc.slot(instant, utc.HOUR_SECONDS)
-    return F.explode(F.array(hour - 1, hour)).alias("hour")
-
-
-def _busy_windows(slots: DataFrame, touched: DataFrame, limit: int) -> DataFrame:
-    """The windows over the limit that start in the ``touched`` hours of their customers.
+def _busy_windows(slots: DataFrame, limit: int) -> DataFrame:
+    """The windows over the limit that hold one of the ``fresh`` slots.
 
-    Few customers exceed the limit even in two whole hours, and only theirs are cut into windows.
+    Few slots have that many transfers within an hour either side, and only those are copied into
+    their twelve windows. The calendar bounds how many slots even the busiest customer has.
     """
-    busy_hours = (
-        slots.groupBy("customer_sk", "slot_start")
-        .agg(F.sum("tx_count").alias("tx_count"), money_sum("amount_eur").alias("amount_eur"))
-        .select("*", _starting_hours("slot_start"))
-        .groupBy("customer_sk", "hour")
+    second, reach = F.unix_seconds("slot_start"), utc.HOUR_SECONDS - SLIDE_SECONDS
+    either_side = Window.partitionBy("customer_sk").orderBy(second).rangeBetween(-reach, reach)
+    start = F.col("start")
+    return (
+        slots.withColumn("nearby", F.sum("tx_count").over(either_side))
+        .where(F.col("nearby") > limit)
+        .withColumn("start", F.explode(F.sequence(second - reach, second, F.lit(SLIDE_SECONDS))))
+        .groupBy(
+            "customer_sk",
+            F.timestamp_seconds(start).alias("window_start"),
+            F.timestamp_seconds(start + utc.HOUR_SECONDS).alias("window_end"),
+        )
         .agg(
-            F.sum("tx_count").alias("in_two_hours"),
-            # At most 24 slots.
-            F.collect_list(F.struct("slot_start", "tx_count", "amount_eur")).alias("slots"),
+            F.sum("tx_count").alias("tx_count"),
+            money_sum("amount_eur").alias("amount_eur"),
+            F.bool_or("fresh").alias("fresh"),
         )
-        .where(F.col("in_two_hours") > limit)
-        .join(touched, ["customer_sk", "hour"], "left_semi")
-    )
-    return (
-        busy_hours.select("customer_sk", "hour", F.inline("slots"))
-        .groupBy("customer_sk", "hour", F.window("slot_start", "1 hour", "5 minutes"))
-        .agg(F.sum("tx_count").alias("tx_count"), money_sum("amount_eur").alias("amount_eur"))
-        .where(utc.slot("window.start", utc.HOUR_SECONDS) == F.col("hour"))
-        .where(F.col("tx_count") > limit)
-        .select("customer_sk", "window.*", "tx_count", "amount_eur")
-        .toDF(*_WINDOWS.names)
+        .where(F.col("fresh") & (F.col("tx_count") > limit))
+        .drop("fresh")
     )
 
 
+def _within_reach(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The stored slots that may share a window with a fresh one. Other days are not read."""
+    days = [day for (day,) in fresh.select(utc.day("slot_start")).distinct().collect()]
+    nearby = {day + timedelta(days=shift) for day in days for shift in (-1, 0, 1)}
+    customers = fresh.select("customer_sk").distinct()
+    return stored.where(utc.on_days("slot_start", nearby)).join(customers, "customer_sk", "left_semi")
+
+
 def velocity_stream(
     spark: SparkSession,
     source: str,
@@ -75,9 +78,9 @@ def velocity_stream(
     slots = BatchTable(spark, target, "velocity_slots", _SLOTS)
     flagged = UpsertTable(spark, target, "velocity_windows", _WINDOWS, ["customer_sk", "window_start"])
     transfers = (
-        table_stream(spark, source, "transaction_fact", pace)
+        table_stream(spark, source, "transaction_fact", target, pace)
         .dropna(subset="ingestion_timestamp")
-        .withColumn("slot_start", utc.slot_start("ingestion_timestamp", seconds=300))
+        .withColumn("slot_start", utc.slot_start("ingestion_timestamp", SLIDE_SECONDS))
         .select("customer_sk", "slot_start", "amount_eur")
     )
 
@@ -86,11 +89,12 @@ def velocity_stream(
             F.count("*").alias("tx_count"), money_sum("amount_eur").alias("amount_eur")
         )
         slots.append(counts.sortWithinPartitions("slot_start"), batch)
-        days = [day for (day,) in rows.select(utc.day("slot_start")).distinct().collect()]
-        nearby = {day + timedelta(days=shift) for day in days for shift in (-1, 0, 1)}
-        touched = rows.select("customer_sk", _starting_hours("slot_start")).distinct()
-        relevant = slots.read().where(utc.on_days("slot_start", nearby))
-        flagged.upsert(_busy_windows(relevant, touched, limit), batch)
+        fresh = slots.read_batch(batch)
+        relevant = fresh.withColumn("fresh", F.lit(True))
+        if batch > 0:
+            earlier = slots.read_batches().where(F.col("batch") < batch).drop("batch")
+            relevant = relevant.unionByName(_within_reach(earlier, fresh), allowMissingColumns=True)
+        flagged.upsert(_busy_windows(relevant, limit), batch)
 
     run_batches(transfers, write, progress_folder(target, flagged.name), pace)
     return flagged.read()
