@@ -23,6 +23,14 @@ def percent(part: Column | str, whole: Column | str, places: int = 2) -> Column:
     return F.round(share, places).cast("double")
 
 
+def rounded_mean(value: Column | str, places: int) -> Column:
+    """Aggregate: a mean of doubles, rounded half away from zero.
+
+    The noise of summing is rounded off first; otherwise the order of the rows would decide ties.
+    """
+    return F.round(F.round(F.avg(value), 12), places)
+
+
 def or_zero(value: Column | str) -> Column:
     """A number, or 0 in place of null."""
     return F.coalesce(value, F.lit(0))

@@ -71,15 +71,16 @@ def json_value(text: Column) -> Column:
     return _open_envelope(items, text, lambda item: item.try_cast("string"))
 
 
-def json_record(text: Column, schema: StructType) -> Column:
+def json_record(text: Column, schema: StructType, nested_keys: Iterable[str] = ()) -> Column:
     """Exactly one strict JSON object, as a struct of the string fields of ``schema``.
 
     Values that are not strings become their JSON text, and a repeated key means its last value.
+    Numbers keep their digits, in the fields themselves and under ``nested_keys`` within them.
     """
     field = schema.names[0]
     envelope = F.concat(
         F.lit("["),
-        quote_numbers(text, schema.names),
+        quote_numbers(text, [*schema.names, *nested_keys]),
         F.lit(f',{{"{field}":"'),
         _seal(text),
         F.lit('"}]'),

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from remitlake import policy
-from remitlake.functions.measures import money, money_sum, or_zero, percent, ratio
+from remitlake.functions.measures import money, money_sum, or_zero, percent, ratio, rounded_mean
 from remitlake.functions.risk import is_alert
 from remitlake.session import checkpoint
 from remitlake.sources import star
@@ -22,7 +22,7 @@ def top_fraud_customers(
     measures = {
         "total_transactions": F.count("*"),
         "fraud_alerts": F.count_if(F.col("fraud_score") >= threshold),
-        "avg_fraud_score": F.round(F.avg("fraud_score"), 4),
+        "avg_fraud_score": rounded_mean("fraud_score", 4),
     }
     return (
         star.facts(spark, source)

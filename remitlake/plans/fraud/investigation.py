@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from remitlake import policy
 from remitlake.functions import utc
-from remitlake.functions.measures import or_zero, percent
+from remitlake.functions.measures import or_zero, percent, rounded_mean
 from remitlake.functions.risk import fraud_label, is_alert
 from remitlake.operators.ordered import with_totals_as_of
 from remitlake.plans.tax.residency import with_moves
@@ -40,7 +40,7 @@ def period_activity(
         .agg(
             F.count("*").alias("tx_count"),
             F.sum("amount_eur").alias("total_volume_eur"),
-            F.round(F.avg("fraud_score"), 3).alias("avg_fraud_score"),
+            rounded_mean("fraud_score", 3).alias("avg_fraud_score"),
             F.count_if(is_alert(threshold)).alias("high_risk_tx_count"),
             F.min(time).alias("first_tx_timestamp"),
             F.max(time).alias("last_tx_timestamp"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from remitlake import policy
 from remitlake.functions import utc
-from remitlake.functions.measures import distinct_sketch, money_sum, percent, ratio
+from remitlake.functions.measures import distinct_sketch, money_sum, percent, ratio, rounded_mean
 from remitlake.functions.risk import is_alert
 from remitlake.sources import star
 
@@ -40,7 +40,7 @@ def fraud_rate_by_corridor(
             percent(alerts, F.count("*")).alias("fraud_rate_pct"),
             money_sum("amount_eur").alias("total_volume_eur"),
             money_sum("amount_eur", is_alert(threshold)).alias("flagged_volume_eur"),
-            F.round(F.avg("fraud_score"), 3).alias("avg_fraud_score"),
+            rounded_mean("fraud_score", 3).alias("avg_fraud_score"),
             F.round(F.avg("processing_latency_ms")).alias("avg_latency_ms"),
             percent(F.count_if("kyc_verified"), F.count("*")).alias("kyc_verified_pct"),
         )

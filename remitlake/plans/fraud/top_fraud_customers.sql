@@ -1,7 +1,7 @@
 SELECT customer_sk, residency_cd,
   count(*) AS total_transactions,
   count(*) FILTER (fraud_score >= 0.8) AS fraud_alerts,
-  round(avg(fraud_score), 4) AS avg_fraud_score
+  round(avg(fraud_score)::DECIMAL(30, 12), 4)::DOUBLE AS avg_fraud_score
 FROM transaction_fact JOIN customer_dim USING (customer_sk)
 GROUP BY ALL
 ORDER BY fraud_alerts DESC, customer_sk

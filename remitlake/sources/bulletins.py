@@ -27,7 +27,7 @@ def _from_json(body: Column) -> Column:
         rates = F.transform(items, lambda item: F.from_json(item, _ENTRY))
         return F.when(bulletin.isNotNull(), F.struct(bulletin["country"], rates).cast(_BULLETIN))
 
-    return F.transform(F.array(parsing.json_record(body, _JSON_BULLETIN)), with_entries)[0]
+    return parsing.bind(parsing.json_record(body, _JSON_BULLETIN, _ENTRY.names), with_entries)
 
 
 def entries(feeds: DataFrame) -> DataFrame:

@@ -60,6 +60,8 @@ class FactTable(Table):
         harmless by leaving out the rows that the table already has.
         """
         name = self.create_if_missing()
+        omitted = [column for column in LOAD_TIME_COLUMNS if column not in rows.columns]
+        rows = rows.withColumns(dict.fromkeys(omitted, F.current_timestamp()))
         self.spark.sql(f"INSERT INTO {name} BY NAME SELECT * FROM {{rows}}", rows=_laid_out(rows))
 
     def _write(self, rows: DataFrame, folder: str) -> None:

@@ -78,9 +78,13 @@ def table_stream(
     if folders.names(notes) not in ([], [version]):
         raise RuntimeError(f"{name} was rewritten since {target} began to follow it; use a new target")
     folders.create(f"{notes}/{version}")
-    # A file stream accepts a single file only in the form of a pattern, hence the brackets.
-    location = re.sub(r"([][{}*?\\])", r"\\\1", table.location())
-    rows = pace.reader(spark, table.schema).parquet(f"{location[:-1]}[{location[-1]}]")
+    reader, location = pace.reader(spark, table.schema), table.location()
+    pattern = re.sub(r"([][{}*?\\])", r"\\\1", location)
+    if table.folders.is_folder(location):
+        rows = reader.option("basePath", location).parquet(pattern)
+    else:
+        # A file stream accepts a single file only in the form of a pattern, hence the brackets.
+        rows = reader.parquet(f"{pattern[:-1]}[{pattern[-1]}]")
     rows = rows.select(table.schema.names)
     return table.spread(rows) if spread else rows
 
@@ -117,7 +121,7 @@ def run_batches(
         with overriding(rows.sparkSession, _BATCH_SETTINGS), cached(rows):
             write(rows, batch)
 
-    spark = stream.sparkSession
-    unset = {name: value for name, value in _STATE_SETTINGS.items() if not spark.conf.get(name, None)}
-    with overriding(spark, unset):
-        pace.run(stream.writeStream.outputMode("update").foreachBatch(write_computed), progress)
+    settings = stream.sparkSession.conf
+    for name, value in _STATE_SETTINGS.items():
+        settings.set(name, settings.get(name, value))
+    pace.run(stream.writeStream.outputMode("update").foreachBatch(write_computed), progress)

@@ -1,14 +1,50 @@
-"""Running SQL definitions in DuckDB and comparing results as bags of rows."""
+"""Building small lakes, running SQL definitions in DuckDB, and comparing results as bags of rows."""
 
 import math
+import os
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
+from decimal import Decimal
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from remitlake import definitions, schemas
+from remitlake.sources.tables import Versions
+
+
+def arrow_table(name: str, rows: list[dict]) -> pa.Table:
+    """Rows in a table's declared schema; columns that a row leaves out are null."""
+    return pa.Table.from_pylist(rows, to_arrow_schema(schemas.TABLES[name]))
+
+
+def frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(name, rows), schemas.TABLES[name])
+
+
+def write_lake(folder: str | Path, **tables: list[dict]) -> str:
+    """Deliver one more file to each named table. A stream takes the files in this order."""
+    for name, rows in tables.items():
+        table = Path(folder, f"{name}.parquet")
+        table.mkdir(parents=True, exist_ok=True)
+        number = len(list(table.iterdir()))
+        file = table / f"part-{number}.parquet"
+        pq.write_table(arrow_table(name, rows), file)
+        os.utime(file, (1.7e9 + number,) * 2)
+    return str(folder)
+
+
+def delivered(lake: str, name: str) -> list[dict]:
+    """The rows of a delivered table, read without Spark."""
+    return pq.read_table(Path(lake, f"{name}.parquet")).to_pylist()
 
 
 def run_sql(lake: str | Path, query: str) -> pa.Table:
@@ -20,7 +56,7 @@ def run_sql(lake: str | Path, query: str) -> pa.Table:
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
-        return connection.execute(query).to_arrow_table()
+        return connection.sql(query).to_arrow_table()
 
 
 def defined(lake: str | Path, name: str) -> pa.Table:
@@ -35,12 +71,29 @@ def rows_of(result: DataFrame | pa.Table | list[dict]) -> list[dict]:
     return result.to_pylist() if isinstance(result, pa.Table) else result
 
 
+def keyed(result, key: str, value: str | None = None) -> dict:
+    """A result's rows, or one of their columns, by a column that must be unique."""
+    rows = rows_of(result)
+    by_key = {row[key]: row[value] if value else row for row in rows}
+    assert len(by_key) == len(rows), f"{key} is not unique"
+    return by_key
+
+
+def grouped(rows: Iterable[dict], key: Callable[[dict], object]) -> dict[object, list[dict]]:
+    groups = defaultdict(list)
+    for row in rows:
+        groups[key(row)].append(row)
+    return groups
+
+
+def _comparable(value) -> str:
+    if isinstance(value, datetime):
+        return str(value.astimezone(UTC))
+    return repr(value.normalize() if isinstance(value, Decimal) else value)
+
+
 def _sort_key(row: dict) -> tuple:
-    exact = [
-        str(value.astimezone(UTC) if isinstance(value, datetime) else repr(value))
-        for value in row.values()
-        if not isinstance(value, float)
-    ]
+    exact = [_comparable(value) for value in row.values() if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.6g}" for value in row.values() if isinstance(value, float)]
 
 
@@ -53,8 +106,31 @@ def _equal(left, right) -> bool:
 
 def assert_same(actual, expected) -> None:
     """Both results hold the same columns and, in any order, the same rows."""
-    actual, expected = sorted(rows_of(actual), key=_sort_key), sorted(rows_of(expected), key=_sort_key)
+    actual, expected = (sorted(rows_of(result), key=_sort_key) for result in (actual, expected))
     for got, wanted in zip(actual, expected):
         assert list(got) == list(wanted), f"columns {list(got)} != {list(wanted)}"
         assert all(_equal(got[name], wanted[name]) for name in got), f"{got} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows != {len(expected)} rows"
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
+@contextmanager
+def stopped_before(table: str, write: int = 1) -> Iterator[None]:
+    """Expect the block to fail, which it is made to do just before a table's n-th write."""
+    publish, writes = Versions.publish, []
+
+    def failing(self, *arguments):
+        if self.name == table:
+            writes.append(self)
+            if len(writes) == write:
+                raise InterruptedError("stopped for the test")
+        publish(self, *arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+        patch.setattr(Versions, "publish", failing)
+        yield
