@@ -98,10 +98,19 @@ def _open_envelope(items: Column, text: Column, read_seal: Callable[[Column], Co
 
 
 def csv_record(text: Column, schema: StructType) -> Column:
-    """Exactly one RFC 4180 record with a cell for each string field of ``schema``."""
+    """Exactly one RFC 4180 record with a cell for each string field of ``schema``.
+
+    Most records have no quotes or line breaks and are simply split, which is far cheaper.
+    """
+
+    def named(cells: Column) -> Column:
+        fields = [cells[place].alias(name) for place, name in enumerate(schema.names)]
+        return F.when(F.size(cells) == len(schema), F.struct(*fields))
+
+    plain = ~(text.contains('"') | text.contains("\n") | text.contains("\r"))
     form = rf"\A({_CSV_CELL}(?:,{_CSV_CELL}){{{len(schema) - 1}}})(?:\r?\n)?\z"
-    cells = F.from_csv(F.rtrim(text, F.lit("\r\n")), schema.simpleString(), {"escape": '"'})
-    return F.when(text.rlike(form), cells)
+    quoted = F.from_csv(F.rtrim(text, F.lit("\r\n")), schema.simpleString(), {"escape": '"'})
+    return F.when(plain, bind(F.split(text, ","), named)).when(text.rlike(form), quoted)
 
 
 def xml_record(text: Column, root: str, schema: StructType) -> Column:

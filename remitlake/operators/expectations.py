@@ -9,7 +9,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from remitlake.functions.measures import is_true, ratio
+from remitlake.functions.measures import is_true, or_zero, ratio
 
 
 @dataclass(frozen=True)
@@ -29,6 +29,11 @@ class Expectation:
     def broken(self) -> Column:
         return self.tested & ~is_true(self.holds)
 
+    @property
+    def outcome(self) -> Column:
+        """A column named after the rule: whether it holds, or null where it does not apply."""
+        return F.when(self.tested, is_true(self.holds)).alias(self.name)
+
 
 def all_hold(expectations: Sequence[Expectation]) -> Column:
     """Whether a row breaks none of the expectations."""
@@ -41,26 +46,30 @@ def broken_rules(expectations: Sequence[Expectation]) -> Column:
     return F.array_compact(F.array(*[F.when(rule.broken, rule.name) for rule in ordered]))
 
 
-def report(
-    rows: DataFrame, expectations: Sequence[Expectation], keys: Sequence[str] = ()
-) -> DataFrame:
-    """One row per expectation, and per key if given, with its counts and whether it passed."""
+def report(outcomes: DataFrame, expectations: Sequence[Expectation]) -> DataFrame:
+    """One row per expectation with its counts and whether it passed.
+
+    ``outcomes`` holds each expectation's :attr:`~Expectation.outcome` and the ``count`` of rows
+    that had them, so rows can be counted before a rule that needs a join is applied.
+    """
+
+    def rows_where(condition: Column) -> Column:
+        return or_zero(F.sum(F.when(condition, F.col("count"))))
+
     results = [
         F.struct(
             F.lit(rule.name).alias("check_name"),
-            F.count_if(rule.tested).alias("total"),
-            F.count_if(rule.broken).alias("failed"),
+            rows_where(F.col(rule.name).isNotNull()).alias("total"),
+            rows_where(~F.col(rule.name)).alias("failed"),
             F.lit(Decimal(str(rule.threshold))).cast("decimal(10,9)").alias("threshold"),
         )
         for rule in expectations
     ]
     passing = F.col("total") - F.col("failed")
     return (
-        rows.groupBy(*keys)
-        .agg(F.array(*results).alias("results"))
-        .select(*keys, F.inline("results"))
+        outcomes.agg(F.array(*results).alias("results"))
+        .select(F.inline("results"))
         .select(
-            *keys,
             "check_name",
             "total",
             "failed",

@@ -53,11 +53,14 @@ def high_risk_transactions(
         .limit(top)
     )
     day_start = utc.midnight(today)
+    hour = utc.slot(time, utc.HOUR_SECONDS)
     recent = fact.where(
         (time >= day_start - VELOCITY_SPAN) & (time < day_start + timedelta(days=1))
-    ).select("customer_sk", time.alias("other_time"))
+    ).select("customer_sk", hour.alias("hour"), time.alias("other_time"))
+    # An alert's last hour lies in two clock hours, and it meets only the transfers of those.
+    alert_hours = alerts.withColumn("hour", F.explode(F.array(hour - 1, hour)))
     return (
-        recent.join(alerts, "customer_sk")
+        recent.join(alert_hours, ["customer_sk", "hour"])
         .where(F.col("other_time").between(time - VELOCITY_SPAN, time))
         .groupBy(*shown, time)
         .agg(F.count("*").alias("tx_count_last_hour"))

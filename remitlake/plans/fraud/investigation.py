@@ -2,13 +2,14 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitlake import policy
 from remitlake.functions import utc
 from remitlake.functions.measures import or_zero, percent, rounded_mean
 from remitlake.functions.risk import fraud_label, is_alert
+from remitlake.operators.joins import pruned_to
 from remitlake.operators.ordered import with_totals_as_of
 from remitlake.plans.tax.residency import with_moves
 from remitlake.session import stage
@@ -87,8 +88,9 @@ def customer_fraud_history(
         most_used = usage.orderBy(F.desc("count"), "cpf_token").first()
         cpf_token = most_used.cpf_token if most_used else None
     holders = versions.where(F.col("cpf_token") == F.lit(cpf_token))
+    fact = pruned_to(holders, star.facts(spark, source), "customer_sk")
     return (
-        period_activity(holders, star.facts(spark, source), now, threshold)
+        period_activity(holders, fact, now, threshold)
         .select(
             "customer_sk",
             "cpf_token",
@@ -168,7 +170,7 @@ def fraud_around_residency_moves(
         sums={"tx": F.lit(1), "alerts": fraud_label(threshold)},
     )
 
-    def reading(total: str, edge: int):
+    def reading(total: str, edge: int) -> Column:
         return F.max(F.when(F.col("edge") == edge, F.col(total)))
 
     return readings.groupBy(moves.columns).agg(

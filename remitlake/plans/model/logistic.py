@@ -20,7 +20,12 @@ from remitlake.functions.risk import fraud_label
 from remitlake.operators.joins import union_all
 from remitlake.operators.statistics import classifier_metrics
 from remitlake.plans.model.features import HISTORY_LAG, TRAINING_DAYS, with_history
-from remitlake.plans.model.store import ModelStore, with_probability
+from remitlake.plans.model.store import (
+    ModelStore,
+    NothingToLearn,
+    require_examples,
+    with_probability,
+)
 from remitlake.schemas import BIGINT, DATE, DOUBLE, INT, record
 from remitlake.session import concurrently, stage
 from remitlake.sources import star
@@ -101,7 +106,7 @@ def fit(training: DataFrame) -> PipelineModel:
         VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
         LogisticRegression(labelCol="fraud_label", family="binomial"),
     ]
-    return Pipeline(stages=stages).fit(training)
+    return Pipeline(stages=stages).fit(require_examples(training))
 
 
 def _examples_since(spark: SparkSession, source: str, start: datetime, **cuts: datetime) -> DataFrame:
@@ -191,13 +196,14 @@ def fraud_model_monthly_retrain(
         split = splits[name]
         month = utc.date_of(split.cut)
         own = rows.withColumnsRenamed({item.replace("history", name): item for item in FEATURES})
-        training = own.where(split.is_training)
-        if training.isEmpty():
-            log.warning("No fraud model for %s: there are no transfers to learn from", month)
+        try:
+            model = fit(own.where(split.is_training))
+        except NothingToLearn as reason:
+            log.warning("No fraud model for %s: %s", month, reason)
             return None
-        model = fit(training)
         ModelStore(spark, target, name).save(model)
-        in_month = split.is_held_out & (utc.month("ingestion_timestamp") == month)
+        month_end = utc.midnight(utc.month_start(month, 1))
+        in_month = split.is_held_out & (F.col("ingestion_timestamp") < month_end)
         return with_probability(model, own.where(in_month)).select(
             "transaction_sk", F.lit(month).alias("model_month"), "fraud_label", "probability"
         )

@@ -16,7 +16,7 @@ from remitlake.functions.measures import is_true, or_zero
 from remitlake.operators.joins import union_all
 from remitlake.operators.statistics import classifier_metrics
 from remitlake.plans.model.logistic import DECISION_THRESHOLD
-from remitlake.plans.model.store import ModelStore, with_probability
+from remitlake.plans.model.store import ModelStore, require_examples, with_probability
 from remitlake.session import stage, concurrently
 from remitlake.sources import star
 from remitlake.sources.tables import Table, target_folder
@@ -94,6 +94,7 @@ def fraud_model_selection(
         rows.where(F.col("role") == name) for name in ("training", "validation", "held_out")
     )
 
+    require_examples(training)
     pipelines = candidates(list(features))
     fitted = concurrently(spark, *[partial(pipeline.fit, training) for pipeline in pipelines.values()])
     models = dict(zip(pipelines, fitted))

@@ -25,6 +25,17 @@ class ModelStore(Versions):
         return self.load()
 
 
+class NothingToLearn(ValueError):
+    """There are no training examples."""
+
+
+def require_examples(training: DataFrame) -> DataFrame:
+    """Return ``training``, or raise if it is empty."""
+    if training.isEmpty():
+        raise NothingToLearn("there are no transfers to learn from")
+    return training
+
+
 def with_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add the model's ``probability`` that a row is fraud."""
     fraud = vector_to_array(F.col("probability"))[1]

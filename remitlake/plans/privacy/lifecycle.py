@@ -15,7 +15,7 @@ from remitlake import policy
 from remitlake.functions import utc
 from remitlake.functions.measures import is_true, or_zero
 from remitlake.operators.joins import lookup, union_all
-from remitlake.session import checkpoint, concurrently
+from remitlake.session import concurrently, stage
 from remitlake.sources import kyc, star
 from remitlake.sources.fact_table import FactTable
 from remitlake.sources.tables import BatchTable, Table, maintained_rows, read_table, target_folder
@@ -29,6 +29,9 @@ _ERASED_COUNTS = {
     "treaty_claims": "claims_deleted",
 }
 
+# Tables in which other jobs keep copies of that data. They are erased too where they exist.
+_COPIES = ("current_profiles", "treaty_claims_encrypted")
+
 
 def named_subjects(requests: DataFrame, versions: DataFrame, profiles: DataFrame) -> DataFrame:
     """The customers who hold a token that a request names, with the number and first time of those.
@@ -55,16 +58,19 @@ def named_subjects(requests: DataFrame, versions: DataFrame, profiles: DataFrame
 
 
 def _erasure_order(requests: DataFrame, held: dict[str, DataFrame], fact: DataFrame) -> DataFrame:
-    subjects = checkpoint(named_subjects(requests, held["customer_dim"], held["kyc_profiles"]))
+    subjects = stage(named_subjects(requests, held["customer_dim"], held["kyc_profiles"]))
     theirs = {name: rows.join(subjects, "customer_id", "left_semi") for name, rows in held.items()}
-    counted = {_ERASED_COUNTS[name]: rows for name, rows in theirs.items()}
-    counted["fact_rows_kept"] = fact.join(theirs["customer_dim"], "customer_sk")
-    counts = (
-        union_all(rows.select("customer_id", F.lit(name).alias("tally")) for name, rows in counted.items())
-        .groupBy("customer_id")
-        .agg(*[F.count_if(F.col("tally") == name).alias(name) for name in counted])
+    counted = {_ERASED_COUNTS[name]: rows.withColumn("count", F.lit(1)) for name, rows in theirs.items()}
+    per_version = fact.groupBy("customer_sk").count()
+    counted["fact_rows_kept"] = per_version.join(theirs["customer_dim"], "customer_sk")
+    tallies = union_all(
+        rows.select("customer_id", F.lit(name).alias("tally"), "count") for name, rows in counted.items()
     )
-    return subjects.join(counts, "customer_id")
+    totals = [
+        F.sum(F.when(F.col("tally") == name, F.col("count")).otherwise(0)).alias(name)
+        for name in counted
+    ]
+    return subjects.join(tallies.groupBy("customer_id").agg(*totals), "customer_id")
 
 
 def subject_erasure(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -80,6 +86,7 @@ def subject_erasure(spark: SparkSession, source: str, target: str | None = None)
         BatchTable(spark, target, "kyc_profiles"),
         Table(spark, target, "treaty_claims"),
     ]
+    tables += [copy for name in _COPIES if (copy := Table(spark, target, name)).exists()]
     held = {table.name: maintained_rows(table, source) for table in tables}
     orders = BatchTable(spark, target, "erasure_orders")
     audit = BatchTable(spark, target, "erasure_audit")
@@ -90,7 +97,8 @@ def subject_erasure(spark: SparkSession, source: str, target: str | None = None)
     order = orders.read_batch(number)
 
     def erase(table: Table) -> None:
-        table.replace(held[table.name].join(order, "customer_id", "left_anti").select(table.schema.names))
+        rows = held[table.name]
+        table.replace(rows.join(order, "customer_id", "left_anti").select(rows.columns))
         if not table.read().join(order, "customer_id", "left_semi").isEmpty():
             raise RuntimeError(f"Erased customers remain in {table.location()}")
         _log_superseded(table)
@@ -129,9 +137,10 @@ def retention_purge(
     def within(table: Table, years: int) -> Column:
         return ~is_true(deciding_day[table] < F.add_months(F.lit(today), -12 * years))
 
+    origin = fact if fact.exists() else FactTable(spark, source)
     concurrently(
         spark,
-        lambda: fact.replace(before[fact].where(within(fact, financial_years))),
+        lambda: fact.retain(origin, within(fact, financial_years)),
         lambda: customers.replace(before[customers].where(within(customers, personal_years))),
     )
     after = {fact: fact.read(), customers: customers.read()}

@@ -1,6 +1,6 @@
 """Checks that the tables agree with themselves, with each other and with their source."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitlake import policy
@@ -41,7 +41,7 @@ def dq_orphan_keys(spark: SparkSession, source: str) -> DataFrame:
 def dq_duplicate_transactions(spark: SparkSession, source: str) -> DataFrame:
     """Transfers loaded more than once, the volume they overstate, and whether the copies differ."""
 
-    def varies(name: str):
+    def varies(name: str) -> Column:
         partly_null = (F.count(name) > 0) & (F.count(name) < F.count("*"))
         return is_true(F.min(name) != F.max(name)) | partly_null
 

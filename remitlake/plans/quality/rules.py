@@ -11,34 +11,45 @@ from remitlake import policy
 from remitlake.functions.measures import is_true, ratio
 from remitlake.operators import expectations
 from remitlake.operators.expectations import Expectation
+from remitlake.operators.scd import Versioned
 from remitlake.session import concurrently
 from remitlake.sources import star
 from remitlake.sources.tables import Table, target_folder
 
 
-def fact_expectations() -> list[Expectation]:
-    """What fact rows must satisfy once :func:`with_customer_check` has been applied."""
+def _value_rules() -> list[Expectation]:
     score = F.col("fraud_score")
     return [
         Expectation("transaction_id_not_null", F.col("transaction_id").isNotNull()),
         Expectation("fraud_score_range", score.between(0, 1), applies=score.isNotNull()),
         Expectation("amount_eur_positive", F.col("amount_eur") > 0, threshold=0.999),
-        Expectation("customer_sk_foreign_key", F.col("customer_known")),
     ]
 
 
-def with_customer_check(spark: SparkSession, source: str) -> DataFrame:
-    """The fact rows, with ``customer_known`` true where the dimension has their version."""
-    fact = star.facts(spark, source)
-    known = star.customers(spark, source).rows.select(
-        "customer_sk", F.lit(True).alias("customer_known")
-    )
-    return fact.join(known, "customer_sk", "left").select(*fact.columns, "customer_known")
+def _customer_rule() -> Expectation:
+    return Expectation("customer_sk_foreign_key", F.col("customer_known"))
+
+
+def fact_expectations() -> list[Expectation]:
+    """What fact rows must satisfy once :func:`with_customer_check` has been applied."""
+    return [*_value_rules(), _customer_rule()]
+
+
+def with_customer_check(rows: DataFrame, customers: Versioned) -> DataFrame:
+    """Add ``customer_known``, which is true where the dimension has a row's customer version."""
+    known = customers.rows.select("customer_sk", F.lit(True).alias("customer_known"))
+    return rows.join(known, "customer_sk", "left").select(*rows.columns, "customer_known")
 
 
 def dq_expectation_report(spark: SparkSession, source: str) -> DataFrame:
-    """Each expectation on the fact table against its threshold, from a single scan."""
-    return expectations.report(with_customer_check(spark, source), fact_expectations())
+    """Each expectation on the fact table against its threshold.
+
+    One scan counts the outcomes per customer; only those counts are joined to the dimension.
+    """
+    outcomes = [rule.outcome for rule in _value_rules()]
+    counted = star.facts(spark, source).groupBy("customer_sk", *outcomes).count()
+    checked = with_customer_check(counted, star.customers(spark, source))
+    return expectations.report(checked.select("*", _customer_rule().outcome), fact_expectations())
 
 
 def dq_quarantine_split(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -49,7 +60,8 @@ def dq_quarantine_split(spark: SparkSession, source: str, target: str | None = N
     """
     target = target_folder(spark, target)
     rules = fact_expectations()
-    checked, valid = with_customer_check(spark, source), expectations.all_hold(rules)
+    checked = with_customer_check(star.facts(spark, source), star.customers(spark, source))
+    valid = expectations.all_hold(rules)
     broken = checked.where(~valid).withColumn("failed_rules", expectations.broken_rules(rules))
     clean, quarantine = Table(spark, target, "clean_facts"), Table(spark, target, "quarantined_facts")
     concurrently(
@@ -100,7 +112,7 @@ def dq_daily_gates(
     complete = reduce(and_, [F.col(name).isNotNull() for name in reported])
     valid = expectations.all_hold(fact_expectations())
     return (
-        with_customer_check(spark, source)
+        with_customer_check(star.facts(spark, source), star.customers(spark, source))
         .groupBy("date_sk")
         .agg(
             F.count("*").alias("transactions"),

@@ -6,21 +6,31 @@ from pyspark.sql import functions as F
 from remitlake import policy
 from remitlake.functions.measures import money, or_zero, ratio, to_cents
 from remitlake.operators.joins import lookup
+from remitlake.schemas import MONEY_TOTAL
 from remitlake.sources import bulletins, star
 from remitlake.sources.tables import read_table
 
 
 def tax_leakage_quarterly(spark: SparkSession, source: str) -> DataFrame:
-    """Tax withheld, tax due and the share not collected, by fiscal quarter and residency."""
+    """Tax withheld, tax due and the share not collected, by fiscal quarter and residency.
+
+    The facts are summed per customer and quarter before they meet the only large dimension.
+    """
+    quarter = ["fiscal_year_ie", "quarter"]
     return (
         star.facts(spark, source)
         .join(read_table(spark, source, "date_dim"), "date_sk")
         .join(read_table(spark, source, "taxrate_dim"), "tax_period_sk")
+        .groupBy("customer_sk", *quarter)
+        .agg(
+            F.sum("tax_withheld_eur").alias("withheld"),
+            F.sum(F.col("amount_eur") * F.col("rate_pct")).alias("due"),
+        )
         .join(star.customers(spark, source).rows, "customer_sk")
-        .groupBy("fiscal_year_ie", "quarter", F.col("residency_cd").alias("country"))
+        .groupBy(*quarter, F.col("residency_cd").alias("country"))
         .agg(
-            F.sum("tax_withheld_eur").alias("total_tax_withheld"),
-            F.sum(F.col("amount_eur") * F.col("rate_pct")).alias("expected_tax"),
+            F.sum("withheld").cast(MONEY_TOTAL).alias("total_tax_withheld"),
+            F.sum("due").cast("decimal(31,6)").alias("expected_tax"),
         )
         .withColumn(
             "leakage_pct", ratio(F.col("expected_tax") - F.col("total_tax_withheld"), "expected_tax")
@@ -39,16 +49,11 @@ def tax_leakage_kpi(spark: SparkSession, source: str) -> DataFrame:
         star.facts(spark, source)
         .join(read_table(spark, source, "taxrate_dim"), "tax_period_sk")
         .groupBy("date_sk")
-        .agg(F.sum(gap).alias("gap"), F.sum("amount_eur").alias("amount"))
-    )
-    return (
-        daily.rollup("date_sk")
-        .agg(
-            F.sum("gap").cast("decimal(32,6)").alias("tax_gap_eur"),
-            money(F.sum("amount")).alias("total_amount_eur"),
-        )
-        .withColumn("leakage_pct", ratio("tax_gap_eur", "total_amount_eur"))
+        .agg(F.sum(gap).alias("tax_gap_eur"), F.sum("amount_eur").alias("total_amount_eur"))
     )
+    totals = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in daily.schema[1:]]
+    with_overall = daily.unionByName(daily.agg(*totals), allowMissingColumns=True)
+    return with_overall.withColumn("leakage_pct", ratio("tax_gap_eur", "total_amount_eur"))
 
 
 def tax_under_withholding(spark: SparkSession, source: str) -> DataFrame:

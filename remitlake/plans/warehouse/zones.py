@@ -113,7 +113,7 @@ def zone_promotion_run(
     target = target_folder(spark, target)
     raw_folder, raw_schema = land(spark, source, target, "remit_messages"), _raw_schema("remit_messages")
 
-    landed = spark.readStream.schema(raw_schema).parquet(raw_folder).drop("arrival_date")
+    landed = CATCH_UP.reader(spark, raw_schema).parquet(raw_folder).drop("arrival_date")
     refined_table, errors = ingest_transfers(landed, f"{target}/refined")
     refined = refined_table.read().withColumn("arrival_date", utc.day("arrived_at"))
 

@@ -1,8 +1,10 @@
 """The curated fact table: its definition, its layout, and appending to it."""
 
 import hashlib
+from functools import partial
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitlake.operators.ordered import find_hot_keys
@@ -20,6 +22,7 @@ REQUIRED_COLUMNS = (
     "fx_rate",
 )
 LOAD_TIME_COLUMNS = ("ingestion_timestamp", "last_updated_timestamp")
+CLUSTERING = ("customer_sk", "transaction_sk")
 
 # What the catalog shows about the table.
 DESCRIPTION = "Cross-border transfers, one immutable row for each that was loaded"
@@ -32,9 +35,14 @@ class FactTable(Table):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder, "transaction_fact", partition_by=["date_sk"])
 
+    def is_laid_out(self) -> bool:
+        """Whether the current rows are in this layout; delivered ones are not until the first load."""
+        entries = self.folders.names(self.location())
+        return bool(self.versions()) and not any(name.endswith(".parquet") for name in entries)
+
     def create_if_missing(self) -> str:
         """Declare the current version in the session's catalog and return its name there."""
-        if not self.versions():
+        if not self.is_laid_out():
             self.replace(self.read_or_empty())
         location = self.location()
         name = f"{self.name}_{hashlib.sha256(location.encode()).hexdigest()[:12]}"
@@ -64,6 +72,17 @@ class FactTable(Table):
         rows = rows.withColumns(dict.fromkeys(omitted, F.current_timestamp()))
         self.spark.sql(f"INSERT INTO {name} BY NAME SELECT * FROM {{rows}}", rows=_laid_out(rows))
 
+    def retain(self, origin: Self, keep: Column) -> None:
+        """Become the rows of ``origin``, which may be this table, that satisfy ``keep``.
+
+        Dropping rows spoils no layout, so they are written as they lie, without a shuffle.
+        """
+        rows, partition_by = origin.read().where(keep), []
+        if origin.is_laid_out():
+            rows, partition_by = rows.sortWithinPartitions("date_sk", *CLUSTERING), self.partition_by
+        write = partial(rows.write.parquet, partitionBy=partition_by or None)
+        self.publish(write, self.version_folder(self.next_version()))
+
     def _write(self, rows: DataFrame, folder: str) -> None:
         super()._write(_laid_out(rows), folder)
 
@@ -74,11 +93,10 @@ def _laid_out(rows: DataFrame) -> DataFrame:
         {name: F.coalesce(name, F.raise_error(f"{name} must not be null")) for name in REQUIRED_COLUMNS}
     )
     # A task writes whole days. Only a busy day is shared out, by ranges of customers.
-    clustering = ["customer_sk", "transaction_sk"]
-    busy_days = find_hot_keys(rows, ["date_sk"], clustering)
+    busy_days = find_hot_keys(rows, ["date_sk"], CLUSTERING)
     pieces = busy_days.cut(checked) if busy_days else checked.withColumn("_piece", F.lit(0))
     return (
         pieces.repartition(shuffle_partitions(rows.sparkSession), "date_sk", "_piece")
         .drop("_piece")
-        .sortWithinPartitions("date_sk", *clustering)
+        .sortWithinPartitions("date_sk", *CLUSTERING)
     )

@@ -31,14 +31,24 @@ _BATCH_SETTINGS = {
 
 @dataclass(frozen=True)
 class Pace:
-    """A stream runs a batch ``every`` interval, such as "5 minutes", or catches up and stops."""
+    """A stream runs a batch ``every`` interval, such as "5 minutes", or catches up and stops.
+
+    A backlog is worked off in batches of ``files_per_batch`` files, or else of ``bytes_per_core``
+    for each of the cluster's cores, so that neither a batch's cache nor a restart grows with it.
+    """
 
     every: str | None = None
     files_per_batch: int | None = None
+    bytes_per_core: int | None = 128 * 2**20
 
     def reader(self, spark: SparkSession, schema: StructType) -> DataStreamReader:
         reader = spark.readStream.schema(schema)
-        return reader.option("maxFilesPerTrigger", self.files_per_batch) if self.files_per_batch else reader
+        if self.files_per_batch:
+            return reader.option("maxFilesPerTrigger", self.files_per_batch)
+        if self.bytes_per_core:
+            cores = spark.sparkContext.defaultParallelism
+            return reader.option("maxBytesPerTrigger", self.bytes_per_core * cores)
+        return reader
 
     def run(self, writer: DataStreamWriter, progress: str) -> None:
         """Run a stream until it ends, resuming from the checkpoint folder ``progress``."""

@@ -91,7 +91,9 @@ def late_event_stream(
     topic is already in order and goes straight to :func:`count_with_watermark`.
     """
     target = target_folder(spark, target)
-    events = plausible_events(table_stream(spark, source, "remit_messages", target, spread=True))
+    all_at_once = Pace(bytes_per_core=None)
+    stored = table_stream(spark, source, "remit_messages", target, all_at_once, spread=True)
+    events = plausible_events(stored)
     backlog = _Backlog(spark, target, "event_backlog", events.schema)
     run_batches(events, backlog.append, progress_folder(target, backlog.name))
 

@@ -14,7 +14,7 @@ from remitlake import policy
 from remitlake.functions import utc
 from remitlake.functions.measures import money_sum
 from remitlake.schemas import BIGINT, MONEY_TOTAL, TIMESTAMP, record
-from remitlake.sources.streams import CATCH_UP, Pace, progress_folder, run_batches, table_stream
+from remitlake.sources.streams import CATCH_UP, Pace, progress_folder, table_stream
 from remitlake.sources.tables import BatchTable, UpsertTable, target_folder
 
 SLIDE_SECONDS = 300
@@ -96,5 +96,5 @@ def velocity_stream(
             relevant = relevant.unionByName(_within_reach(earlier, fresh), allowMissingColumns=True)
         flagged.upsert(_busy_windows(relevant, limit), batch)
 
-    run_batches(transfers, write, progress_folder(target, flagged.name), pace)
+    pace.run(transfers.writeStream.foreachBatch(write), progress_folder(target, flagged.name))
     return flagged.read()

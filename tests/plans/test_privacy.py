@@ -6,12 +6,14 @@ from pathlib import Path
 import pytest
 
 from remitlake.plans.privacy import access, audit, lifecycle, masking
+from remitlake.sources.fact_table import FactTable
 from remitlake.sources.tables import read_table
 from tests import rows as make
 from tests.support import (
     assert_same,
     defined,
     delivered,
+    frame,
     keyed,
     rows_of,
     stopped_before,
@@ -103,6 +105,7 @@ def test_each_viewer_sees_what_the_review_says(spark, hostile_lake):
 
 
 def test_a_stopped_erasure_is_finished_although_the_tokens_are_gone(spark, hostile_lake, target):
+    masking.pii_encrypt_columns(spark, hostile_lake, target, key=KEY)
     with stopped_before("treaty_claims"):
         lifecycle.subject_erasure(spark, hostile_lake, target)
     record = rows_of(lifecycle.subject_erasure(spark, hostile_lake, target))
@@ -112,6 +115,8 @@ def test_a_stopped_erasure_is_finished_although_the_tokens_are_gone(spark, hosti
     for name in PERSONAL_TABLES:
         others = [row for row in delivered(hostile_lake, name) if row["customer_id"] not in erased]
         assert_same(read_table(spark, target, name), others)
+    copies = rows_of(read_table(spark, target, "treaty_claims_encrypted"))
+    assert copies and not any(row["customer_id"] in erased for row in copies)
     assert lifecycle.subject_erasure(spark, hostile_lake, target).isEmpty()
 
 
@@ -130,7 +135,11 @@ def test_retention_ends_exactly_at_midnight_and_keeps_rates_in_use(spark, source
     lifecycle.retention_purge(spark, source, source)
     for name in ("transaction_fact", "customer_dim", "taxrate_dim"):
         assert_same(read_table(spark, source, name), delivered(source, name)[1:])
+
+    table = FactTable(spark, source)
+    table.insert(frame(spark, "transaction_fact", [make.fact(3)]))
     assert lifecycle.retention_purge(spark, source, source).where("rows_purged > 0").isEmpty()
+    assert table.is_laid_out() and keyed(table.read(), "transaction_sk").keys() == {1, 2, 3}
 
 
 def test_the_audit_trail_only_grows(spark, hostile_lake, target):

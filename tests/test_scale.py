@@ -65,15 +65,7 @@ def skewed_lake(sample_lake, tmp_path_factory):
 
 
 @pytest.mark.parametrize(
-    "name",
-    [
-        "residency_red_flags",
-        "fraud_model_features",
-        "tax_leakage_quarterly",
-        "tax_under_withholding",
-        "dq_expectation_report",
-        "row_level_view",
-    ],
+    "name", ["residency_red_flags", "fraud_model_features", "tax_under_withholding", "row_level_view"]
 )
 def test_a_hot_customer_is_split_when_nothing_can_be_broadcast(spark, skewed_lake, name):
     with overriding(spark, AS_IF_HUGE):
@@ -81,3 +73,11 @@ def test_a_hot_customer_is_split_when_nothing_can_be_broadcast(spark, skewed_lak
         result.collect()
         plan = plan_of(result)
     assert "skew=true" in plan and "BroadcastExchange" not in plan
+
+
+@pytest.mark.parametrize(
+    "name", ["top_fraud_customers", "tax_leakage_quarterly", "dq_expectation_report", "access_review"]
+)
+def test_facts_are_summed_per_customer_before_they_are_shuffled(spark, skewed_lake, name):
+    plan = plan_of(JOBS[name](spark, skewed_lake))
+    assert re.search(r"Keys \[\d\]: \[customer_sk.*\nFunctions \[\d\]: \[partial_", plan)
