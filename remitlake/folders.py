@@ -12,6 +12,7 @@ class Folders:
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._parquet = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -35,12 +36,14 @@ class Folders:
         parts = (name.partition("=") for name in self.names(folder))
         return sorted(int(value) for name, _, value in parts if name == column)
 
-    def file_sizes(self, path: str) -> Iterator[int]:
-        """The sizes of the files under a path that are not empty, listed only as far as asked."""
+    def parquet_files(self, path: str) -> Iterator[tuple[int, int]]:
+        """The bytes and row groups of each Parquet file under a path, read only as far as asked."""
         files = self._system.listFiles(self._path(path), True)
         while files.hasNext():
-            if size := files.next().getLen():
-                yield size
+            file = files.next()
+            if not file.getPath().getName().startswith(("_", ".")):
+                footer = self._parquet.readFooter(self._system.getConf(), file)
+                yield file.getLen(), footer.getBlocks().size()
 
     def create(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))

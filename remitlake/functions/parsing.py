@@ -19,7 +19,11 @@ NONZERO_JSON_NUMBER = rf"(?=-?[0.]*+[1-9]){JSON_NUMBER}"
 DATE_FORM = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 XML_ATTRIBUTE = "attr_"
 
-_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
+}
 _CSV_CELL = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 _XML_OPTIONS = {
     "attributePrefix": XML_ATTRIBUTE,
@@ -27,7 +31,9 @@ _XML_OPTIONS = {
     "columnNameOfCorruptRecord": "broken",
 }
 _XML_FILLER = r"(?s:[ \t\r\n]++|<!--.*?-->|<\?(?!xml\s).*?\?>)*+"
-_XML_PROLOG = rf"\A\uFEFF?(?:<\?xml\s[^<>]*\?>)?(?:{_XML_FILLER}<!DOCTYPE[^>\[]*+>)?"
+_XML_IS = r"""\s*=\s*(?:"[\w.-]*"|'[\w.-]*')"""
+_XML_DECLARATION = rf"<\?xml\s+version{_XML_IS}(?:\s+(?:encoding|standalone){_XML_IS})*\s*\?>"
+_XML_PROLOG = rf"\A﻿?(?:{_XML_DECLARATION})?(?:{_XML_FILLER}<!DOCTYPE[^>\[]*+>)?"
 
 
 def once(expression: Column) -> Column:
@@ -66,9 +72,13 @@ def _seal(text: Column) -> Column:
 
 def json_value(text: Column) -> Column:
     """Exactly one strict JSON value of any type, as a variant."""
+
+    def content(items: Column) -> Column:
+        intact = (F.size(items) == 2) & (F.get(items, 1).try_cast("string") == _seal(text))
+        return F.when(intact, F.get(items, 0))
+
     envelope = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), _seal(text), F.lit("]")))
-    items = F.try_variant_get(envelope, "$", "array<variant>")
-    return _open_envelope(items, text, lambda item: item.try_cast("string"))
+    return bind(F.try_variant_get(envelope, "$", "array<variant>"), content)
 
 
 def json_record(text: Column, schema: StructType, nested_keys: Iterable[str] = ()) -> Column:
@@ -78,23 +88,17 @@ def json_record(text: Column, schema: StructType, nested_keys: Iterable[str] = (
     Numbers keep their digits, in the fields themselves and under ``nested_keys`` within them.
     """
     field = schema.names[0]
-    envelope = F.concat(
-        F.lit("["),
-        quote_numbers(text, [*schema.names, *nested_keys]),
-        F.lit(f',{{"{field}":"'),
-        _seal(text),
-        F.lit('"}]'),
-    )
-    items = F.from_json(envelope, ArrayType(schema), _JSON_OPTIONS)
-    return _open_envelope(items, text, lambda item: item[field])
 
+    def content(parsed: Column) -> Column:
+        first, value, last = (F.get(parsed["items"], place) for place in range(3))
+        sealed = (first[field] == _seal(text)) & (last[field] == first[field])
+        return F.when(parsed["broken"].isNull() & (F.size(parsed["items"]) == 3) & sealed, value)
 
-def _open_envelope(items: Column, text: Column, read_seal: Callable[[Column], Column]) -> Column:
-    def content(pair: Column) -> Column:
-        intact = (F.size(pair) == 2) & (read_seal(F.get(pair, 1)) == _seal(text))
-        return F.when(intact, F.get(pair, 0))
-
-    return bind(items, content)
+    seal = F.concat(F.lit(f'{{"{field}":"'), _seal(text), F.lit('"}'))
+    items = F.concat_ws(",", seal, quote_numbers(text, [*schema.names, *nested_keys]), seal)
+    envelope = F.concat(F.lit('{"items":['), items, F.lit("]}"))
+    layout = record(items=ArrayType(schema), broken=STRING)
+    return bind(F.from_json(envelope, layout, _JSON_OPTIONS), content)
 
 
 def csv_record(text: Column, schema: StructType) -> Column:
@@ -103,14 +107,18 @@ def csv_record(text: Column, schema: StructType) -> Column:
     Most records have no quotes or line breaks and are simply split, which is far cheaper.
     """
 
+    def unquoted(cell: Column) -> Column:
+        return F.replace(F.regexp_replace(cell, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
+
     def named(cells: Column) -> Column:
         fields = [cells[place].alias(name) for place, name in enumerate(schema.names)]
         return F.when(F.size(cells) == len(schema), F.struct(*fields))
 
     plain = ~(text.contains('"') | text.contains("\n") | text.contains("\r"))
-    form = rf"\A({_CSV_CELL}(?:,{_CSV_CELL}){{{len(schema) - 1}}})(?:\r?\n)?\z"
-    quoted = F.from_csv(F.rtrim(text, F.lit("\r\n")), schema.simpleString(), {"escape": '"'})
-    return F.when(plain, bind(F.split(text, ","), named)).when(text.rlike(form), quoted)
+    one_record = text.rlike(rf"\A{_CSV_CELL}(?:,{_CSV_CELL})*+(?:\r?\n)?\z")
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_CSV_CELL})"))
+    cells = F.when(plain, F.split(text, ",")).when(one_record, F.transform(quoted, unquoted))
+    return bind(cells, named)
 
 
 def xml_record(text: Column, root: str, schema: StructType) -> Column:
@@ -126,12 +134,12 @@ def xml_record(text: Column, root: str, schema: StructType) -> Column:
         record(**{root: ArrayType(schema)}, seal=STRING, broken=STRING),
         _XML_OPTIONS,
     )
-    intact = F.filter(
-        F.array(envelope),
-        lambda e: e["broken"].isNull() & (e["seal"] == _seal(text)) & (F.size(e[root]) == 1),
-    )
-    document = F.get(F.get(intact, 0)[root], 0)
-    return F.when(content.rlike(opening) & content.rlike(closing), document)
+
+    def document(parsed: Column) -> Column:
+        intact = parsed["broken"].isNull() & (parsed["seal"] == _seal(text))
+        return F.when(intact & (F.size(parsed[root]) == 1), F.get(parsed[root], 0))
+
+    return F.when(content.rlike(opening) & content.rlike(closing), bind(envelope, document))
 
 
 def variant_field(value: Column, key: str) -> Column:

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from remitlake.operators.joins import lookup, union_all
+from remitlake.operators.joins import union_all
 from remitlake.session import checkpoint, concurrently, stage
 
 # A task holds this many Arrow batches of edges at a time: a million edges by default.
@@ -26,13 +26,13 @@ _MAX_DOUBLINGS = 40
 
 
 def _really_shared(holdings: DataFrame) -> DataFrame:
-    """The distinct holdings of things with several holders, with the least and greatest of them."""
+    """The distinct holdings of things with several holders, each with the ``least`` of them."""
     holders = (
         holdings.groupBy("shared")
         .agg(F.min("member").alias("least"), F.max("member").alias("greatest"))
         .where(F.col("least") != F.col("greatest"))
     )
-    return lookup(holdings, holders, ["shared"]).distinct()
+    return holdings.join(stage(holders.drop("greatest")), "shared").distinct()
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

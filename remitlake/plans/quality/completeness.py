@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from remitlake import policy
 from remitlake.functions import utc
 from remitlake.functions.measures import distinct_sketch, is_true, ratio
-from remitlake.sources import kyc, star
+from remitlake.sources import kyc
 from remitlake.sources.tables import read_table
 
 
@@ -42,7 +42,7 @@ def dq_column_profile(
     spark: SparkSession, source: str, *, target_ratio: float = policy.COMPLETENESS_TARGET
 ) -> DataFrame:
     """Every fact column's completeness against the target, and about how many values it has."""
-    return profile_columns(star.facts(spark, source), target_ratio)
+    return profile_columns(read_table(spark, source, "transaction_fact", spread=True), target_ratio)
 
 
 def kyc_completeness_report(

@@ -123,7 +123,7 @@ def fact_customer_rekey(spark: SparkSession, source: str) -> DataFrame:
     time = F.col("ingestion_timestamp")
     doubtful = (
         star.facts(spark, source)
-        .join(versions, "customer_sk")
+        .join(stage(versions.drop("cpf_token", "pps_token")), "customer_sk")
         .where((time < F.col("valid_from")) | (time >= F.col("undisputed_until")))
         .select(
             "transaction_sk",

@@ -93,23 +93,22 @@ def load_records(spark: SparkSession, source: str, target: str, records: DataFra
     if table.exists() and table.root != FactTable(spark, source).root:
         loaded = loaded.unionByName(table.read())
     dimensions = [read_table(spark, source, name) for name in ("date_dim", "taxrate_dim")]
-    offered = stage(conform(records, star.customers(spark, source), *dimensions))
-    conformed = not_yet_in(loaded, offered, "transaction_id")
-    ready = F.col("held_because").isNull()
-    held = conformed.where(~ready).select(*transfers.RECORD.names, "held_because")
-    Table(spark, target, "held_transfers").replace(held)
-
-    fact_columns = [name for name in conformed.columns if name in TRANSACTION_FACT.names]
-    new_rows = stage(
-        with_new_keys(
-            conformed.where(ready).select(fact_columns),
-            "transaction_sk",
-            ["transaction_id"],
-            after=highest_key(loaded, "transaction_sk"),
-        )
+    offered, last_key = concurrently(
+        spark,
+        lambda: stage(conform(records, star.customers(spark, source), *dimensions)),
+        lambda: highest_key(loaded, "transaction_sk"),
+    )
+    new = not_yet_in(loaded, offered, "transaction_id")
+    is_ready = F.col("held_because").isNull()
+    ready = new.where(is_ready).select([name for name in new.columns if name in TRANSACTION_FACT.names])
+    held = new.where(~is_ready).select(*transfers.RECORD.names, "held_because")
+    numbered, _ = concurrently(
+        spark,
+        lambda: stage(with_new_keys(ready, "transaction_sk", ["transaction_id"], after=last_key)),
+        lambda: Table(spark, target, "held_transfers").replace(held),
     )
-    table.insert(new_rows)
-    return new_rows
+    table.insert(numbered)
+    return numbered
 
 
 def transaction_fact_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -20,8 +20,6 @@ DEMO_SALT = "demo-salt"
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # The legacy INT96 encoding has no statistics, so time filters could not skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams and iterations repeat their plans; these two let them reuse the generated code.
@@ -40,6 +38,13 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def prefer(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those of the settings that the session's owner has not chosen."""
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def token_salt(spark: SparkSession, salt: str | None = None) -> str:
     """The salt for tokens: the one given, else the session's, else the public demo salt."""
     if salt is None:

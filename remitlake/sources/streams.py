@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from remitlake.folders import Folders
-from remitlake.session import cached, overriding
+from remitlake.session import cached, overriding, prefer
 from remitlake.sources.tables import Table
 
 # Streams that accept rows however late keep state for ever, which must not sit on the heap.
@@ -131,7 +131,5 @@ def run_batches(
         with overriding(rows.sparkSession, _BATCH_SETTINGS), cached(rows):
             write(rows, batch)
 
-    settings = stream.sparkSession.conf
-    for name, value in _STATE_SETTINGS.items():
-        settings.set(name, settings.get(name, value))
+    prefer(stream.sparkSession, _STATE_SETTINGS)
     pace.run(stream.writeStream.outputMode("update").foreachBatch(write_computed), progress)

@@ -11,7 +11,6 @@ Each table has one writer at a time. To move to a table format with MERGE, repla
 import math
 import uuid
 from collections.abc import Callable, Sequence
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +19,16 @@ from pyspark.sql.types import StructType
 from remitlake import schemas
 from remitlake.folders import Folders
 from remitlake.operators.pick import last_per_key
-from remitlake.session import new_scratch_folder
+from remitlake.session import new_scratch_folder, prefer
 
-# Parquet's usual row group, the smallest part of a file that a task can read.
-_ROW_GROUP_BYTES = 128 * 2**20
+# The legacy INT96 encoding has no statistics, so time filters could not skip row groups.
+_WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
+# Spark would list a table with one task per partition folder; one per core is enough.
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+# A task reads whole row groups, and no less of a file than this.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
 class Versions:
@@ -67,6 +72,7 @@ class Table(Versions):
         super().__init__(spark, folder, name)
         self.schema = schema or schemas.TABLES.get(name)
         self.partition_by = list(partition_by)
+        prefer(spark, _WRITE_SETTINGS)
 
     def location(self) -> str:
         """Where the table's rows are, or will be once it is written."""
@@ -104,16 +110,19 @@ class Table(Versions):
             self._commit(rows, self.version_folder(version or upcoming), self._BASE_FOLDER)
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Deal the table's rows out to all cores if its files are too few and small to occupy them.
+        """Deal the table's rows out to all cores if a scan would leave most of them idle.
 
         Worth a shuffle only ahead of costly work per row, such as parsing or pattern matching.
         """
-        cores = self.spark.sparkContext.defaultParallelism
-        sizes = islice(self.folders.file_sizes(self.location()), cores)
-        row_groups = sum(math.ceil(size / _ROW_GROUP_BYTES) for size in sizes)
-        return rows if row_groups >= cores else rows.repartition(cores)
+        cores, tasks = self.spark.sparkContext.defaultParallelism, 0
+        for size, row_groups in self.folders.parquet_files(self.location()):
+            tasks += min(row_groups, math.ceil(size / _SMALLEST_SPLIT_BYTES))
+            if 2 * tasks >= cores:
+                return rows
+        return rows.repartition(cores)
 
     def _scan(self, subfolder: str = "") -> DataFrame:
+        prefer(self.spark, {_LISTING_TASKS_SETTING: str(self.spark.sparkContext.defaultParallelism)})
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
         return reader.parquet(f"{self.location()}/{subfolder}")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from remitlake import schemas
-from remitlake.session import token_salt
+from remitlake.session import concurrently, token_salt
 from remitlake.sources import kyc
 from remitlake.sources.streams import CATCH_UP, Pace, progress_folder, run_batches, table_stream
 from remitlake.sources.tables import BatchTable, target_folder
@@ -26,8 +26,11 @@ def ingest_kyc(
     errors = BatchTable(spark, target, f"{table}_errors", kyc.dead_letters(validated).schema)
 
     def write(rows: DataFrame, batch: int) -> None:
-        profiles.append(kyc.refine(rows, salt), batch)
-        errors.append(kyc.dead_letters(rows, redact_errors), batch)
+        concurrently(
+            spark,
+            lambda: profiles.append(kyc.refine(rows, salt), batch),
+            lambda: errors.append(kyc.dead_letters(rows, redact_errors), batch),
+        )
 
     run_batches(validated, write, progress_folder(target, table), pace)
     return profiles, errors

@@ -1,13 +1,14 @@
 """Event-time windows with a watermark, and an account of what came too late."""
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitlake.functions import utc
 from remitlake.schemas import BIGINT, TIMESTAMP, record
-from remitlake.session import shuffle_partitions
+from remitlake.session import concurrently, shuffle_partitions
 from remitlake.sources import transfers
 from remitlake.sources.streams import CATCH_UP, Pace, progress_folder, run_batches, table_stream
 from remitlake.sources.tables import BatchTable, target_folder
@@ -52,14 +53,14 @@ def count_with_watermark(
     def write(mixed: DataFrame, batch: int) -> None:
         open_windows = mixed.where(is_open).select(updated_windows.columns)
         judged = mixed.where(~is_open).drop("open_count").join(open_windows, "window_start", "left")
-        late.append(judged.where(~is_open).select(events.columns), batch)
         tallies = judged.groupBy("window_start").agg(
             F.count("*").alias("messages"),
             F.count_if(delay > F.make_dt_interval(mins=F.lit(allowance_minutes))).alias("overdue"),
             F.count_if(is_open).alias("counted"),
             F.count_if(~is_open).alias("dropped"),
         )
-        counts.append(tallies, batch)
+        dropped = judged.where(~is_open).select(events.columns)
+        concurrently(spark, partial(counts.append, tallies, batch), partial(late.append, dropped, batch))
 
     both = windowed.unionByName(updated_windows, allowMissingColumns=True)
     run_batches(both, write, progress_folder(target, counts.name), pace)

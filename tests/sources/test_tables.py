@@ -60,8 +60,8 @@ def test_appending_takes_over_a_delivered_table_without_touching_it(spark, sourc
 def test_only_a_table_of_few_files_is_shuffled_to_spread_it(spark, source):
     table = Table(spark, write_lake(source, customer_dim=[make.version(1)]), "customer_dim")
     assert "Exchange" in plan_of(table.spread(table.read()))
-    for _ in range(spark.sparkContext.defaultParallelism):
-        write_lake(source, customer_dim=[])
+    for key in range(spark.sparkContext.defaultParallelism):
+        write_lake(source, customer_dim=[make.version(2 + key)])
     assert "Exchange" not in plan_of(table.spread(table.read()))
 
 
