@@ -81,24 +81,25 @@ def json_value(text: Column) -> Column:
     return bind(F.try_variant_get(envelope, "$", "array<variant>"), content)
 
 
-def json_record(text: Column, schema: StructType, nested_keys: Iterable[str] = ()) -> Column:
-    """Exactly one strict JSON object, as a struct of the string fields of ``schema``.
+def json_record(text: Column, schema: StructType) -> Column:
+    """Exactly one strict JSON object that fits ``schema``, whose first field must be a string.
 
-    Values that are not strings become their JSON text, and a repeated key means its last value.
-    Numbers keep their digits, in the fields themselves and under ``nested_keys`` within them.
+    A string field takes any other value as its JSON text; see :func:`quote_numbers` for numbers.
+    A repeated key means its last value.
     """
-    field = schema.names[0]
-
-    def content(parsed: Column) -> Column:
-        first, value, last = (F.get(parsed["items"], place) for place in range(3))
-        sealed = (first[field] == _seal(text)) & (last[field] == first[field])
-        return F.when(parsed["broken"].isNull() & (F.size(parsed["items"]) == 3) & sealed, value)
-
-    seal = F.concat(F.lit(f'{{"{field}":"'), _seal(text), F.lit('"}'))
-    items = F.concat_ws(",", seal, quote_numbers(text, [*schema.names, *nested_keys]), seal)
-    envelope = F.concat(F.lit('{"items":['), items, F.lit("]}"))
-    layout = record(items=ArrayType(schema), broken=STRING)
-    return bind(F.from_json(envelope, layout, _JSON_OPTIONS), content)
+    field, layout = schema.names[0], record(items=ArrayType(schema), broken=STRING)
+
+    def parse(text: Column) -> Column:
+        def content(parsed: Column) -> Column:
+            first, value, last = (F.get(parsed["items"], place) for place in range(3))
+            sealed = (first[field] == _seal(text)) & (last[field] == first[field])
+            return F.when(parsed["broken"].isNull() & (F.size(parsed["items"]) == 3) & sealed, value)
+
+        seal = F.concat(F.lit(f'{{"{field}":"'), _seal(text), F.lit('"}'))
+        envelope = F.concat(F.lit('{"items":['), F.concat_ws(",", seal, text, seal), F.lit("]}"))
+        return bind(F.from_json(envelope, layout, _JSON_OPTIONS), content)
+
+    return bind(text, parse)
 
 
 def csv_record(text: Column, schema: StructType) -> Column:

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from remitlake.operators.joins import union_all
+from remitlake.operators.joins import lookup, union_all
 from remitlake.session import checkpoint, concurrently, stage
 
 # A task holds this many Arrow batches of edges at a time: a million edges by default.
@@ -155,8 +155,7 @@ def nearest_seed(holdings: DataFrame, seeds: DataFrame) -> DataFrame:
 def _spread_once(reached: DataFrame, edges: DataFrame) -> DataFrame:
     """Offer the distances that have just improved to the neighbours, and keep each node's best."""
     offers = (
-        reached.where("improved")
-        .join(edges, "node")
+        lookup(edges, reached.where("improved"), ["node"])
         .withColumns({"node": F.col("neighbour"), "half_hops": F.col("half_hops") + F.col("length")})
         .select(reached.columns)
     )

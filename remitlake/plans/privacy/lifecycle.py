@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from remitlake import policy
 from remitlake.functions import utc
-from remitlake.functions.measures import is_true, or_zero
+from remitlake.functions.measures import is_true
 from remitlake.operators.joins import lookup, union_all
 from remitlake.session import concurrently, stage
 from remitlake.sources import kyc, star
@@ -59,7 +59,7 @@ def named_subjects(requests: DataFrame, versions: DataFrame, profiles: DataFrame
 
 def _erasure_order(requests: DataFrame, held: dict[str, DataFrame], fact: DataFrame) -> DataFrame:
     subjects = stage(named_subjects(requests, held["customer_dim"], held["kyc_profiles"]))
-    theirs = {name: rows.join(subjects, "customer_id", "left_semi") for name, rows in held.items()}
+    theirs = {name: held[name].join(subjects, "customer_id", "left_semi") for name in _ERASED_COUNTS}
     counted = {_ERASED_COUNTS[name]: rows.withColumn("count", F.lit(1)) for name, rows in theirs.items()}
     per_version = fact.groupBy("customer_sk").count()
     counted["fact_rows_kept"] = per_version.join(theirs["customer_dim"], "customer_sk")
@@ -103,6 +103,8 @@ def subject_erasure(spark: SparkSession, source: str, target: str | None = None)
             raise RuntimeError(f"Erased customers remain in {table.location()}")
         _log_superseded(table)
 
+    if order.isEmpty():
+        tables = [table for table in tables if not table.exists()]
     concurrently(spark, *[partial(erase, table) for table in tables])
     audit.append(order.withColumn("erased_at", F.current_timestamp()), number)
     return audit.read_batch(number).drop("erased_at")

@@ -8,8 +8,7 @@ accepts much that a bank would later reject, such as an identifier without a val
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitlake.functions.measures import is_true
-from remitlake.functions.parsing import in_form, strict_date, variant_list, variant_text
+from remitlake.functions.parsing import in_form, once, strict_date, variant_list, variant_text
 from remitlake.operators.expectations import Expectation, broken_rules
 from remitlake.sources import kyc
 from remitlake.sources.tables import read_table
@@ -69,7 +68,8 @@ def kyc_iso20022_conformance(spark: SparkSession, source: str) -> DataFrame:
     )
     return (
         kyc.validate(read_table(spark, source, "kyc_messages", spread=True))
+        .withColumn("document", once(kyc.document()))
         .select("message_id", F.isnull("error").alias("ingested"), violations.alias("violations"))
         .distinct()
-        .withColumn("conforms", is_true(F.size("violations") == 0))
+        .withColumn("conforms", F.size("violations") == 0)
     )

@@ -27,7 +27,8 @@ def _from_json(body: Column) -> Column:
         rates = F.transform(items, lambda item: F.from_json(item, _ENTRY))
         return F.when(bulletin.isNotNull(), F.struct(bulletin["country"], rates).cast(_BULLETIN))
 
-    return parsing.bind(parsing.json_record(body, _JSON_BULLETIN, _ENTRY.names), with_entries)
+    exact = parsing.quote_numbers(body, _ENTRY.names)
+    return parsing.bind(parsing.json_record(exact, _JSON_BULLETIN), with_entries)
 
 
 def entries(feeds: DataFrame) -> DataFrame:

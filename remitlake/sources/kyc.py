@@ -7,11 +7,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from remitlake import policy
 from remitlake.functions import parsing, pii
 from remitlake.functions.measures import is_true
 from remitlake.functions.parsing import variant_field, variant_list, variant_text
+from remitlake.schemas import STRING, record
 
 # The keys that every message must have, in the order in which their absence is reported.
 REQUIRED_KEYS = ("customerId", "identifiers", "residency", "onboardingDate")
@@ -30,50 +32,93 @@ SCORED_FIELDS = 7
 # Values stamped on each profile, and the defaults for keys that a message leaves out.
 SOURCE_SYSTEM = "mobile-app-api"
 PIPELINE_VERSION = "1.0.0"
-DEFAULT_STATUS = "PENDING"
-DEFAULT_VERIFICATION_LEVEL = "BASIC"
+DEFAULTS = {"status": "PENDING", "verificationLevel": "BASIC"}
 
 PROCESSING_ERROR = "Processing error"
 
 _TEXT_KEYS = ("customerId", "value", "startDate", "onboardingDate", "status", "verificationLevel")
 
+# What a valid message states, with every value as text.
+_DECLARATION = record(
+    customerId=STRING,
+    identifiers=ArrayType(record(type=STRING, value=STRING)),
+    residency=ArrayType(record(country=STRING, startDate=STRING)),
+    onboardingDate=STRING,
+    status=STRING,
+    verificationLevel=STRING,
+)
+
 
 def validate(messages: DataFrame) -> DataFrame:
-    """Add each ``payload`` as a variant ``document``, and the first rule it breaks as ``error``.
+    """Add the first rule that each ``payload`` breaks as ``error``, or else its ``declaration``.
 
     A repeated JSON key means its last value. Spark offers that only as a session setting, which
     this function turns on.
     """
     messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    text = F.col("payload").cast("string")
-    readable = F.is_valid_utf8(text)
+    return messages.select("*", F.inline(F.array(F.coalesce(_quick_verdict(), _full_verdict()))))
+
+
+def document() -> Column:
+    """A message's ``payload`` as a variant, null unless it is one strict JSON value in UTF-8."""
     # Zero stays a number because, unlike the text "0", it stands for a missing identifier.
-    exact = parsing.quote_numbers(text, _TEXT_KEYS, parsing.NONZERO_JSON_NUMBER)
-    parsed = (
-        messages.withColumn("_json", parsing.once(F.when(readable, exact)))
-        .withColumn("document", parsing.once(parsing.json_value(F.col("_json"))))
-        .drop("_json")
-    )
+    exact = parsing.quote_numbers(_text(), _TEXT_KEYS, parsing.NONZERO_JSON_NUMBER)
+    return F.when(F.is_valid_utf8(_text()), parsing.bind(exact, parsing.json_value))
+
+
+def _text() -> Column:
+    return F.col("payload").cast("string")
+
+
+def _verdict(error: Column, fields: dict[str, Column]) -> Column:
+    declaration = F.struct(*[fields[name].alias(name) for name in _DECLARATION.names])
+    return F.struct(error.alias("error"), declaration.alias("declaration"))
+
+
+def _quick_verdict() -> Column:
+    """The verdict on a valid message without nulls, numbers or booleans; null for any other.
+
+    Nearly all messages are of this kind. As null can then only mean absent, a typed parse suffices,
+    which costs a third of examining a variant.
+    """
+
+    def if_valid(found: Column) -> Column:
+        valid = (
+            found["customerId"].isNotNull()
+            & found["onboardingDate"].isNotNull()
+            & F.forall(found["identifiers"], lambda item: item["type"].isin(*policy.IDENTIFIER_TYPES))
+            & F.forall(found["residency"], lambda item: item["country"].isin(*policy.COUNTRIES))
+            & (F.size(found["residency"]) > 0)
+        )
+        fields = {name: found[name] for name in _DECLARATION.names}
+        fields |= {key: F.coalesce(found[key], F.lit(default)) for key, default in DEFAULTS.items()}
+        return F.when(valid, _verdict(F.lit(None).cast("string"), fields))
+
+    plain = F.is_valid_utf8(_text()) & ~_text().rlike(r'"\s*+:\s*+[^"\[]')
+    return F.when(plain, parsing.bind(parsing.json_record(_text(), _DECLARATION), if_valid))
 
-    document = F.col("document")
-    identifiers = variant_list(document, "identifiers")
-    residency = variant_list(document, "residency")
-    error = F.coalesce(
-        F.when(~readable, PROCESSING_ERROR),
-        F.when(document.isNull(), "Invalid JSON"),
-        *[F.when(variant_field(document, key).isNull(), _absent(document, key)) for key in REQUIRED_KEYS],
+
+def _full_verdict() -> Column:
+    return parsing.bind(document(), lambda found: _verdict(_first_error(found), _fields(found)))
+
+
+def _first_error(found: Column) -> Column:
+    identifiers, residency = variant_list(found, "identifiers"), variant_list(found, "residency")
+    return F.coalesce(
+        F.when(~F.is_valid_utf8(_text()), PROCESSING_ERROR),
+        F.when(found.isNull(), "Invalid JSON"),
+        *[F.when(variant_field(found, key).isNull(), _absent(found, key)) for key in REQUIRED_KEYS],
         F.when(identifiers.isNull(), "Identifiers must be a list"),
         _first_fault(identifiers, "type", policy.IDENTIFIER_TYPES, "Invalid identifier type: "),
         F.when(~is_true(F.size(residency) > 0), "At least one residency record required"),
         _first_fault(residency, "country", policy.COUNTRIES, "Invalid country: "),
-        F.when(variant_text(document, "customerId").isNull(), _absent(document, "customerId")),
+        F.when(variant_text(found, "customerId").isNull(), _absent(found, "customerId")),
     )
-    return parsed.withColumn("error", parsing.once(error))
 
 
-def _absent(document: Column, key: str) -> Column:
+def _absent(found: Column, key: str) -> Column:
     """Objects, arrays and strings can lack a key; for other values the question makes no sense."""
-    searchable = parsing.variant_opens_with(document, '{["')
+    searchable = parsing.variant_opens_with(found, '{["')
     return F.when(searchable, f"Missing required field: {key}").otherwise(PROCESSING_ERROR)
 
 
@@ -89,33 +134,38 @@ def _first_fault(items: Column, key: str, allowed: Sequence[str], complaint: str
     return F.get(F.array_compact(F.transform(items, fault)), 0)
 
 
-def refine(validated: DataFrame, salt: str, scored_fields: int = SCORED_FIELDS) -> DataFrame:
-    """The profiles of the valid messages. Identifier values survive only as tokens."""
-    document = F.col("document")
-
-    def text_or_default(key: str, default: str) -> Column:
-        absent = variant_field(document, key).isNull()
-        return F.when(absent, default).otherwise(variant_text(document, key))
-
+def _fields(found: Column) -> dict[str, Column]:
     def identifier(item: Column) -> Column:
         stated = ~F.to_json(variant_field(item, "value")).isin("0", "0.0", "-0.0", "false")
         value = F.when(stated, variant_text(item, "value"))
-        return F.struct(
-            variant_text(item, "type").alias("type"), pii.token(value, salt).alias("value_token")
-        )
+        return F.struct(variant_text(item, "type").alias("type"), value.alias("value"))
 
     def stay(item: Column) -> Column:
         return F.struct(*[variant_text(item, key).alias(key) for key in ("country", "startDate")])
 
-    profiles = validated.where(F.col("error").isNull()).select(
-        variant_text(document, "customerId").alias("customer_id"),
-        F.transform(variant_list(document, "identifiers"), identifier).alias("identifiers"),
-        F.transform(variant_list(document, "residency"), stay).alias("residency"),
-        variant_text(document, "onboardingDate").alias("onboarding_date"),
-        text_or_default("status", DEFAULT_STATUS).alias("kyc_status"),
-        text_or_default("verificationLevel", DEFAULT_VERIFICATION_LEVEL).alias("verification_level"),
-        "channel",
-        "publish_time",
+    optional = {
+        key: F.when(variant_field(found, key).isNull(), default).otherwise(variant_text(found, key))
+        for key, default in DEFAULTS.items()
+    }
+    return optional | {
+        "customerId": variant_text(found, "customerId"),
+        "identifiers": F.transform(variant_list(found, "identifiers"), identifier),
+        "residency": F.transform(variant_list(found, "residency"), stay),
+        "onboardingDate": variant_text(found, "onboardingDate"),
+    }
+
+
+def refine(validated: DataFrame, salt: str, scored_fields: int = SCORED_FIELDS) -> DataFrame:
+    """The profiles of the valid messages. Identifier values survive only as tokens."""
+
+    def tokenized(item: Column) -> Column:
+        return F.struct(item["type"].alias("type"), pii.token(item["value"], salt).alias("value_token"))
+
+    profiles = (
+        validated.where(F.col("error").isNull())
+        .select("declaration.*", "channel", "publish_time")
+        .withColumnsRenamed(dict(zip(_DECLARATION.names, PROFILE_FIELDS)))
+        .withColumn("identifiers", F.transform("identifiers", tokenized))
     )
     populated = sum(is_populated(name).cast("int") for name in PROFILE_FIELDS)
     return profiles.select(
@@ -135,7 +185,7 @@ def dead_letters(validated: DataFrame, redact: bool = False) -> DataFrame:
     The text holds personal data in clear so that it can be repaired and replayed. With ``redact``
     it is masked instead, and ``payload_sha256`` leads back to the message in the raw zone.
     """
-    text = F.when(F.col("error") != PROCESSING_ERROR, F.col("payload").cast("string"))
+    text = F.when(F.col("error") != PROCESSING_ERROR, _text())
     if redact:
         personal = r"""(["'](?:value|fullName)["']\s*:\s*)(?:"(?:[^"\\]++|\\.)*+"?|[^,}\]]*+)"""
         text = pii.redact(F.regexp_replace(text, personal, '$1"[MASKED]"'))

@@ -25,6 +25,7 @@ _STATE_SETTINGS = {
 # hot keys. A batch is cached too briefly for compression to pay.
 _BATCH_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 

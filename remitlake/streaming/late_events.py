@@ -1,6 +1,7 @@
 """Event-time windows with a watermark, and an account of what came too late."""
 
 import math
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,18 +50,26 @@ def count_with_watermark(
     windowed = events.withColumn("window_start", utc.slot_start("event_time", WINDOW_MINUTES * 60))
     is_open = F.col("open_count").isNotNull()
     delay = F.col("arrived_at") - F.col("event_time")
+    is_overdue = delay > timedelta(minutes=allowance_minutes)
 
     def write(mixed: DataFrame, batch: int) -> None:
+        arrived = mixed.where(~is_open).select(windowed.columns)
         open_windows = mixed.where(is_open).select(updated_windows.columns)
-        judged = mixed.where(~is_open).drop("open_count").join(open_windows, "window_start", "left")
-        tallies = judged.groupBy("window_start").agg(
-            F.count("*").alias("messages"),
-            F.count_if(delay > F.make_dt_interval(mins=F.lit(allowance_minutes))).alias("overdue"),
-            F.count_if(is_open).alias("counted"),
-            F.count_if(~is_open).alias("dropped"),
+        counted = F.when(is_open, F.col("messages")).otherwise(0)
+        tallies = (
+            mixed.groupBy("window_start")
+            .agg(
+                F.count("event_time").alias("messages"),
+                F.count_if(is_overdue).alias("overdue"),
+                F.max("open_count").alias("open_count"),
+            )
+            .withColumns({"counted": counted, "dropped": F.col("messages") - counted})
+            .drop("open_count")
+        )
+        dropped = arrived.join(open_windows, "window_start", "left_anti").select(events.columns)
+        concurrently(
+            spark, partial(counts.append, tallies, batch), partial(late.append, dropped, batch)
         )
-        dropped = judged.where(~is_open).select(events.columns)
-        concurrently(spark, partial(counts.append, tallies, batch), partial(late.append, dropped, batch))
 
     both = windowed.unionByName(updated_windows, allowMissingColumns=True)
     run_batches(both, write, progress_folder(target, counts.name), pace)

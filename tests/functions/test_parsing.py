@@ -2,7 +2,6 @@
 
 import csv
 import json
-import random
 import re
 from xml.etree import ElementTree
 
@@ -12,7 +11,7 @@ from pyspark.sql.types import ArrayType
 
 from remitlake.functions import parsing
 from remitlake.schemas import STRING, record
-from tests.support import keyed
+from tests.support import damaged, keyed
 
 CELLS = record(a=STRING, b=STRING, c=STRING)
 
@@ -32,17 +31,6 @@ XML_SAMPLES = [
 ]
 
 
-def damaged(samples: list[str], characters: str, count: int = 20_000) -> list[str]:
-    dice, texts = random.Random(5), set(samples)
-    for _ in range(count):
-        text = dice.choice(samples)
-        for _ in range(dice.choice([1, 1, 2])):
-            place, dropped = dice.randrange(len(text) + 1), dice.choice([0, 0, 1, 1, 4, 999])
-            text = text[:place] + dice.choice([*characters, "", text]) + text[place + dropped :]
-        texts.add(text)
-    return sorted(texts)
-
-
 def assert_agrees(spark, texts: list[str], parse, expected) -> None:
     rows = spark.createDataFrame(pa.table({"text": texts})).repartition(8)
     parsed = keyed(rows.withColumn("parsed", parse(F.col("text"))), "text", "parsed")
@@ -80,8 +68,11 @@ def test_json_records(spark):
                     for name, v in values.items()
                 }
 
+    def parse(text):
+        return parsing.json_record(parsing.quote_numbers(text, CELLS.names), CELLS)
+
     texts = damaged(JSON_SAMPLES, '{}[]",:\\ \n\t\f\x00\'0.e-+N/é')
-    assert_agrees(spark, texts, lambda text: parsing.json_record(text, CELLS), expected)
+    assert_agrees(spark, texts, parse, expected)
 
 
 def test_csv_records(spark):

@@ -4,7 +4,6 @@ Values come from short lists, so ties and exact boundaries are the rule. One cus
 one transaction each hold a third of their tables. All people, numbers and faults are made up.
 """
 
-import json
 import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal

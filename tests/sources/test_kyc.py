@@ -6,7 +6,7 @@ import pytest
 
 from remitlake.sources import kyc
 from tests.rows import kyc_message, kyc_payload
-from tests.support import frame, keyed, rows_of
+from tests.support import assert_same, damaged, frame, keyed, rows_of
 
 VALID = kyc_payload()
 
@@ -73,6 +73,20 @@ def test_the_first_broken_rule_is_reported(errors, case):
     assert errors[case] == ERRORS[case][1]
 
 
+def test_the_quick_verdict_never_differs_from_the_full_one(spark):
+    samples = [
+        VALID,
+        kyc_payload(status="", identifiers=[{"type": "PPS"}, {"type": "CPF", "value": ["1"]}]),
+        VALID[:-1] + b', "identifiers": [], "residency": [{"country": "x", "country": "IE"}]}',
+        VALID[:-1] + b', "identifiers": ""}',
+    ]
+    texts = damaged([sample.decode() for sample in samples], '{}[]",:\\ \n0é')
+    checked = validated(spark, *[text.encode() for text in texts]).repartition(8)
+    assert checked.where(kyc._quick_verdict().isNotNull()).count() > 500
+    full = checked.select("message_id", kyc._full_verdict().alias("verdict"))
+    assert_same(checked.select("message_id", "error", "declaration"), full.select("message_id", "verdict.*"))
+
+
 def test_identifiers_survive_only_as_tokens(spark):
     tokens_by_json = {
         '" Aé1 "': token(" Aé1 "),

@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
@@ -113,6 +114,18 @@ def assert_same(actual, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows != {len(expected)} rows"
 
 
+def damaged(samples: list[str], characters: str, count: int = 20_000) -> list[str]:
+    """The samples, and copies of them with characters put in, replaced or cut off at random."""
+    dice, texts = random.Random(5), set(samples)
+    for _ in range(count):
+        text = dice.choice(samples)
+        for _ in range(dice.choice([1, 1, 2])):
+            place, dropped = dice.randrange(len(text) + 1), dice.choice([0, 0, 1, 1, 4, 999])
+            text = text[:place] + dice.choice([*characters, "", text]) + text[place + dropped :]
+        texts.add(text)
+    return sorted(texts)
+
+
 def plan_of(result: DataFrame) -> str:
     with redirect_stdout(StringIO()) as text:
         result.explain("formatted")
