@@ -20,6 +20,11 @@ def date_of(instant: datetime) -> date:
     return instant.astimezone(UTC).date()
 
 
+def day_number(day: date) -> int:
+    """How many days a day lies after 1970-01-01."""
+    return (day - date(1970, 1, 1)).days
+
+
 def month_start(day: date, months_later: int = 0) -> date:
     """The first day of the month that lies ``months_later`` after the month of ``day``."""
     year, month_index = divmod(day.year * 12 + day.month - 1 + months_later, 12)
@@ -79,12 +84,15 @@ def on_days(instant: str, days: Iterable[date | None]) -> Column:
     row-group statistics.
     """
     days = set(days)
-    dates = days - {None}
-    one_day = timedelta(days=1)
-    starts = sorted(d for d in dates if d - one_day not in dates)
-    ends = sorted(d + one_day for d in dates if d + one_day not in dates)
+    numbers = {day_number(day) for day in days if day}
+    starts = sorted(number for number in numbers if number - 1 not in numbers)
+    ends = sorted(number + 1 for number in numbers if number + 1 not in numbers)
     column = F.col(instant)
-    tests = [(column >= midnight(a)) & (column < midnight(b)) for a, b in zip(starts, ends)]
+
+    def start_of(number: int) -> Column:
+        return F.timestamp_seconds(F.lit(number * DAY_SECONDS))
+
+    tests = [(column >= start_of(start)) & (column < start_of(end)) for start, end in zip(starts, ends)]
     if None in days:
         tests.append(column.isNull())
     return _any_of(tests)

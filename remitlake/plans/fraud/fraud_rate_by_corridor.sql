@@ -6,7 +6,8 @@ SELECT ingestion_timestamp::DATE AS transaction_date, origin_country, destinatio
   (20000 * high_risk_count + count(*)) // (2 * count(*)) / 100 AS fraud_rate_pct,
   sum(amount_eur)::DECIMAL(25, 2) AS total_volume_eur,
   coalesce(sum(amount_eur) FILTER (fraud_score > 0.8), 0)::DECIMAL(25, 2) AS flagged_volume_eur,
-  round(avg(fraud_score)::DECIMAL(30, 12), 3)::DOUBLE AS avg_fraud_score,
+  coalesce(round(try_cast(avg(fraud_score) AS DECIMAL(30, 12)), 3), avg(fraud_score))
+    AS avg_fraud_score,
   round(avg(processing_latency_ms)) AS avg_latency_ms,
   (20000 * count(*) FILTER (kyc_verified) + count(*)) // (2 * count(*)) / 100 AS kyc_verified_pct
 FROM transaction_fact

@@ -7,7 +7,8 @@ WITH periods AS (
     valid_from AS residency_start, valid_to AS residency_end,
     count(transaction_sk) AS tx_count,
     sum(amount_eur)::DECIMAL(25, 2) AS total_volume_eur,
-    round(avg(fraud_score)::DECIMAL(30, 12), 3)::DOUBLE AS avg_fraud_score,
+    coalesce(round(try_cast(avg(fraud_score) AS DECIMAL(30, 12)), 3), avg(fraud_score))
+      AS avg_fraud_score,
     count(*) FILTER (fraud_score > 0.8) AS high_risk_tx_count,
     (20000 * high_risk_tx_count + tx_count) // nullif(2 * tx_count, 0) / 100 AS fraud_tx_pct,
     min(ingestion_timestamp) AS first_tx_timestamp,

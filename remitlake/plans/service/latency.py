@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from remitlake import policy
 from remitlake.functions import risk, utc
 from remitlake.operators.statistics import exact_quantile
+from remitlake.plans.warehouse.rollup import DailySummary
 from remitlake.sources import star
 from remitlake.sources.tables import Table, read_table, target_folder
 
@@ -82,7 +83,7 @@ def daily_latency_summaries(fact: DataFrame) -> DataFrame:
     latency = "processing_latency_ms"
     return (
         fact.where(F.col("ingestion_timestamp").isNotNull() & F.col(latency).isNotNull())
-        .groupBy(utc.day("ingestion_timestamp").alias("day"))
+        .groupBy(utc.day("ingestion_timestamp").alias("transaction_date"))
         .agg(
             F.count("*").alias("measured"),
             F.max(latency).alias("max_latency_ms"),
@@ -94,7 +95,7 @@ def daily_latency_summaries(fact: DataFrame) -> DataFrame:
 def period_latency_quantiles(summaries: DataFrame) -> DataFrame:
     """Latency quantiles per month, quarter and year, from daily summaries alone."""
     periods = [
-        F.struct(F.lit(kind).alias("period_type"), F.trunc("day", kind).alias("period_start"))
+        F.struct(F.lit(kind).alias("period_type"), F.trunc("transaction_date", kind).alias("period_start"))
         for kind in PERIOD_TYPES
     ]
     sketch = F.kll_merge_agg_bigint("sketch", _SKETCH_SIZE)
@@ -112,8 +113,22 @@ def period_latency_quantiles(summaries: DataFrame) -> DataFrame:
     )
 
 
-def latency_quantile_rollup(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store one latency summary per day, and report longer periods from what was stored."""
-    summaries = Table(spark, target_folder(spark, target), "daily_latency")
-    summaries.replace(daily_latency_summaries(star.facts(spark, source)))
-    return period_latency_quantiles(summaries.read())
+def latency_quantile_rollup(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    today: date = policy.TODAY,
+    lookback_days: int = 2,
+) -> DataFrame:
+    """Keep one latency summary per day in ``daily_latency``, and report longer periods from these.
+
+    After the first run, only days that gained rows in the last ``lookback_days`` are read again.
+    """
+    fact, table = star.facts(spark, source), Table(spark, target_folder(spark, target), "daily_latency")
+    summaries = DailySummary(table, daily_latency_summaries)
+    if table.exists():
+        summaries.refresh(fact, utc.since("last_updated_timestamp", today, lookback_days))
+    else:
+        summaries.build(fact)
+    return period_latency_quantiles(table.read())

@@ -1,9 +1,10 @@
 """A stored daily rollup for the dashboards that is refreshed one touched day at a time."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitlake import policy
@@ -26,17 +27,32 @@ def daily_rollup(fact: DataFrame) -> DataFrame:
     )
 
 
-def refresh_days(rollup: Table, fact: DataFrame, days: Collection[date | None]) -> None:
-    """Recompute the given days from the facts and keep all others as they are.
+@dataclass(frozen=True)
+class DailySummary:
+    """A ``table`` of what ``summarize`` makes of the facts, per ``transaction_date``.
 
     Days are recomputed, not added to: distinct counts do not add up, and repeating is harmless.
     """
-    stored_day = F.col("transaction_date")
-    stale = F.coalesce(stored_day.isin([day for day in days if day]), F.lit(False))
-    if None in days:
-        stale |= stored_day.isNull()
-    fresh = daily_rollup(fact.where(utc.on_days("ingestion_timestamp", days)))
-    rollup.replace(rollup.read().where(~stale).unionByName(fresh))
+
+    table: Table
+    summarize: Callable[[DataFrame], DataFrame]
+
+    def build(self, fact: DataFrame) -> None:
+        self.table.replace(self.summarize(fact))
+
+    def refresh(self, fact: DataFrame, is_new: Column) -> None:
+        """Recompute the days that new rows touch, publishing each day's load by itself."""
+        dated = [utc.day("last_updated_timestamp"), utc.day("ingestion_timestamp")]
+        touched = fact.where(is_new).select(dated).distinct().collect()
+        for load_day in sorted({loaded_on for loaded_on, _ in touched}):
+            self.refresh_days(fact, {day for loaded_on, day in touched if loaded_on == load_day})
+
+    def refresh_days(self, fact: DataFrame, days: Collection[date | None]) -> None:
+        """Recompute the given days and keep all others as they are."""
+        listed = F.unix_date("transaction_date").isin([utc.day_number(day) for day in days if day])
+        stale = F.when(F.isnull("transaction_date"), None in days).otherwise(listed)
+        fresh = self.summarize(fact.where(utc.on_days("ingestion_timestamp", days)))
+        self.table.replace(self.table.read().where(~stale).unionByName(fresh))
 
 
 def daily_rollup_refresh(
@@ -54,15 +70,8 @@ def daily_rollup_refresh(
     """
     fact = star.facts(spark, source)
     recent = utc.since("last_updated_timestamp", today, lookback_days)
-    rollup = Table(spark, target_folder(spark, target), "daily_rollup")
-    if not rollup.exists():
-        rollup.replace(daily_rollup(fact.where(~is_true(recent))))
-    touched = (
-        fact.where(recent)
-        .select(utc.day("last_updated_timestamp"), utc.day("ingestion_timestamp"))
-        .distinct()
-        .collect()
-    )
-    for load_day in sorted({loaded_on for loaded_on, _ in touched}):
-        refresh_days(rollup, fact, {day for loaded_on, day in touched if loaded_on == load_day})
-    return rollup.read()
+    rollup = DailySummary(Table(spark, target_folder(spark, target), "daily_rollup"), daily_rollup)
+    if not rollup.table.exists():
+        rollup.build(fact.where(~is_true(recent)))
+    rollup.refresh(fact, recent)
+    return rollup.table.read()

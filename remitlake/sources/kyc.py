@@ -79,7 +79,7 @@ def _quick_verdict() -> Column:
     """The verdict on a valid message without nulls, numbers or booleans; null for any other.
 
     Nearly all messages are of this kind. As null can then only mean absent, a typed parse suffices,
-    which costs a third of examining a variant.
+    which is much cheaper than examining a variant.
     """
 
     def if_valid(found: Column) -> Column:

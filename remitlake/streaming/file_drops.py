@@ -42,7 +42,7 @@ def load_file_drops(
     lines = union_all(
         pace.reader(spark, schema)
         .options(columnNameOfCorruptRecord="misfit", timeZone="UTC", **options)
-        .load(f"{source}/{file_format}", format=file_format)
+        .load(f"{source}/{file_format}/*", format=file_format)
         .select("*", F.lit(file_format).alias("file_format"), "_metadata.file_path")
         for file_format, options in _FORMATS.items()
     )

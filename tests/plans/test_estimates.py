@@ -8,7 +8,8 @@ from remitlake.plans.quality.completeness import dq_column_profile
 from remitlake.plans.service import latency
 from remitlake.policy import TODAY
 from remitlake.streaming.dashboards import sla_latency_stream
-from tests.support import defined, delivered, grouped, keyed, rows_of
+from tests import rows as make
+from tests.support import defined, delivered, grouped, keyed, rows_of, write_lake
 
 
 def assert_about(estimate: int, exact: int) -> None:
@@ -86,3 +87,13 @@ def test_period_latency_from_daily_summaries(spark, lake):
                 lowest = max(math.floor((level - 0.005) * len(values)), 1)
                 highest = math.ceil((level + 0.005) * len(values))
                 assert values[lowest - 1] <= row[name] <= values[highest - 1]
+
+
+def test_stored_summaries_stand_in_for_transfers_that_are_no_longer_read(spark, tmp_path, target):
+    march = make.fact(1, ingestion_timestamp=make.at("2025-03-01"), processing_latency_ms=900)
+    today = make.fact(2, last_updated_timestamp=make.NOW, processing_latency_ms=100)
+    for name, row in {"then": march, "now": today}.items():
+        source = write_lake(tmp_path / name, transaction_fact=[row])
+        report = latency.latency_quantile_rollup(spark, source, target)
+    [year] = report.where("period_type = 'year'").collect()
+    assert (year.measured, year.p50_latency_ms, year.p99_latency_ms) == (2, 100, 900)
