@@ -15,6 +15,7 @@ from remitlake import policy
 from remitlake.functions import utc
 from remitlake.functions.measures import is_true
 from remitlake.operators.joins import lookup, union_all
+from remitlake.operators.keys import highest_key
 from remitlake.session import concurrently, stage
 from remitlake.sources import kyc, star
 from remitlake.sources.fact_table import FactTable
@@ -98,12 +99,13 @@ def subject_erasure(spark: SparkSession, source: str, target: str | None = None)
 
     def erase(table: Table) -> None:
         rows = held[table.name]
-        table.replace(rows.join(order, "customer_id", "left_anti").select(rows.columns))
+        _shrink(table, rows, rows.join(order, "customer_id", "left_anti"))
         if not table.read().join(order, "customer_id", "left_semi").isEmpty():
             raise RuntimeError(f"Erased customers remain in {table.location()}")
         _log_superseded(table)
 
     if order.isEmpty():
+        # Rewriting a table for nothing would only stop the streams that follow it.
         tables = [table for table in tables if not table.exists()]
     concurrently(spark, *[partial(erase, table) for table in tables])
     audit.append(order.withColumn("erased_at", F.current_timestamp()), number)
@@ -139,11 +141,12 @@ def retention_purge(
     def within(table: Table, years: int) -> Column:
         return ~is_true(deciding_day[table] < F.add_months(F.lit(today), -12 * years))
 
+    versions = before[customers]
     origin = fact if fact.exists() else FactTable(spark, source)
     concurrently(
         spark,
         lambda: fact.retain(origin, within(fact, financial_years)),
-        lambda: customers.replace(before[customers].where(within(customers, personal_years))),
+        lambda: _shrink(customers, versions, versions.where(within(customers, personal_years))),
     )
     after = {fact: fact.read(), customers: customers.read()}
     in_use = after[fact].select("tax_period_sk", F.lit(True).alias("in_use")).distinct()
@@ -172,6 +175,12 @@ def retention_purge(
     )
 
 
+def _shrink(table: Table, rows: DataFrame, kept: DataFrame) -> None:
+    if "customer_sk" in rows.columns:
+        table.reserve_keys(highest_key(rows, "customer_sk"))
+    table.replace(kept.select(rows.columns))
+
+
 def _log_superseded(table: Table) -> None:
     for path in table.superseded():
         log.warning("%s still holds removed rows and should be expired", path)

@@ -2,16 +2,14 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitlake.functions import pii
-from remitlake.operators.joins import union_all
-from remitlake.sources.tables import Table, read_table, target_folder
+from remitlake.plans.privacy.masking import matches_per_value
+from remitlake.sources.tables import Table, target_folder
 
 CLEAR = "clear"
 
@@ -125,36 +123,23 @@ def routes(flows: Sequence[Flow], column: str, so_far: tuple[Flow, ...] = ()) ->
             yield from routes(flows, flow.writes, route)
 
 
-def _findings(rows: DataFrame, origins: Sequence[str]) -> DataFrame:
-    """For each origin in a table: its values, and those in which personal data is found."""
-    findings = []
-    for origin in origins:
-        text = F.col(origin.rpartition(".")[2]).cast("string")
-        personal = reduce(or_, [pii.count_matches(text, kind) > 0 for kind in pii.PATTERNS])
-        findings.append(
-            F.struct(
-                F.lit(origin).alias("origin"),
-                F.count(text).alias("origin_values"),
-                F.count_if(personal).alias("personal_values"),
-            )
-        )
-    return rows.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
-
-
 def lineage_graph(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Record in ``column_lineage`` each route from a delivered column to a column that a job writes.
 
     Every origin is searched in full for personal data. A route is ``exposed`` if some was found and
     nothing on the way protects it, which shows where access must be restricted.
     """
-    read = sorted({flow.reads for flow in FLOWS})
-    origins = {name: [c for c in read if c.startswith(f"{name}.")] for name in ORIGIN_TABLES}
-    findings = union_all(
-        _findings(read_table(spark, source, name, spread=True), columns)
-        for name, columns in origins.items()
-        if Table(spark, source, name).exists()
+    tables = [name for name in ORIGIN_TABLES if Table(spark, source, name).exists()]
+    origins = sorted({flow.reads for flow in FLOWS if flow.reads.partition(".")[0] in tables})
+    findings = (
+        matches_per_value(spark, source, origins)
+        .groupBy(F.col("column_name").alias("origin"))
+        .agg(
+            F.count("text").alias("origin_values"),
+            F.count_if(F.greatest(*pii.PATTERNS) > 0).alias("personal_values"),
+        )
     )
-    traced = [route for column in read for route in routes(FLOWS, column)]
+    traced = [route for column in origins for route in routes(FLOWS, column)]
     exposed = (F.col("protection") == CLEAR) & (F.col("personal_values") > 0)
     table = Table(spark, target_folder(spark, target), "column_lineage")
     table.replace(

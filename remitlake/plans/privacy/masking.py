@@ -86,30 +86,38 @@ def pii_encrypt_columns(
     )
 
 
-def scan_column(rows: DataFrame, column: str) -> DataFrame:
-    """For each kind of personal data: the texts scanned, those with a match, and all matches."""
-    counts = rows.where(F.col(column).isNotNull()).select(
-        *[pii.count_matches(F.col(column), kind).alias(kind) for kind in pii.PATTERNS]
-    )
+def matches_per_value(spark: SparkSession, source: str, columns: Sequence[str]) -> DataFrame:
+    """Each ``text`` of the columns, given as ``table.column``, with its matches of every kind.
+
+    Each ``column_name`` also gets one null text, so that an empty column still shows in totals.
+    """
+
+    def texts_of(name: str) -> DataFrame:
+        table, column = name.split(".")
+        text = F.col(column).cast("string").alias("text")
+        return read_table(spark, source, table, spread=True).select(F.lit(name).alias("column_name"), text)
+
+    names = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(columns))).alias("column_name"))
+    texts = union_all(map(texts_of, columns)).unionByName(names, allowMissingColumns=True)
+    return texts.withColumns({kind: pii.count_matches(F.col("text"), kind) for kind in pii.PATTERNS})
+
+
+def pii_scan(spark: SparkSession, source: str) -> DataFrame:
+    """How much personal data of each kind the free-text columns hold."""
     findings = [
         F.struct(
             F.lit(kind).alias("kind"),
-            F.count("*").alias("rows_scanned"),
+            F.count("text").alias("rows_scanned"),
             F.count_if(F.col(kind) > 0).alias("rows_with_match"),
             or_zero(F.sum(kind)).alias("matches"),
         )
         for kind in pii.PATTERNS
     ]
-    return counts.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
-
-
-def pii_scan(spark: SparkSession, source: str) -> DataFrame:
-    """How much personal data of each kind the free-text columns hold."""
-    return union_all(
-        scan_column(read_table(spark, source, table, spread=True), column).select(
-            F.lit(f"{table}.{column}").alias("column_name"), "*"
-        )
-        for table, column in FREE_TEXT.items()
+    return (
+        matches_per_value(spark, source, [f"{table}.{column}" for table, column in FREE_TEXT.items()])
+        .groupBy("column_name")
+        .agg(F.array(*findings).alias("findings"))
+        .select("column_name", F.inline("findings"))
     )
 
 

@@ -42,7 +42,9 @@ def customer_dim_scd2_merge(spark: SparkSession, source: str, target: str | None
         .dropna(subset="residency_cd")
         .select("customer_id", F.col("ingestion_timestamp").alias("valid_from"), *TRACKED)
     )
-    opened = customers.new_versions(changes, TRACKED, highest_key(customers.rows, "customer_sk"))
+    # Facts outlive erased and purged versions, whose keys must never go to another customer.
+    last_key = max(highest_key(customers.rows, "customer_sk"), table.highest_reserved_key())
+    opened = customers.new_versions(changes, TRACKED, last_key)
     now_resident = opened.where(F.col("valid_to").isNull()).select(
         "customer_id", F.col("residency_cd").alias("new_residency_cd")
     )

@@ -1,5 +1,7 @@
 """Decoding the tax authorities' rate bulletins, which come as XML or as JSON."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -31,15 +33,18 @@ def _from_json(body: Column) -> Column:
     return parsing.bind(parsing.json_record(exact, _JSON_BULLETIN), with_entries)
 
 
+@cache
+def _decoded() -> Column:
+    body, content_type = F.col("body"), F.col("content_type")
+    from_xml = parsing.xml_record(body, "bulletin", _XML_BULLETIN).cast(_BULLETIN)
+    return F.when(content_type == "xml", from_xml).when(content_type == "json", _from_json(body))
+
+
 def entries(feeds: DataFrame) -> DataFrame:
     """One typed row per rate entry, with ``status`` ``OK`` or the first thing wrong with it.
 
     A bulletin that cannot be read gives a single row, with ``entry_no`` 0 and ``UNREADABLE``.
     """
-    body, content_type = F.col("body"), F.col("content_type")
-    decoded = F.when(
-        content_type == "xml", parsing.xml_record(body, "bulletin", _XML_BULLETIN).cast(_BULLETIN)
-    ).when(content_type == "json", _from_json(body))
     country = F.col("bulletin.country")
     status = (
         F.when(F.col("entry_no") == 0, "UNREADABLE")
@@ -49,7 +54,7 @@ def entries(feeds: DataFrame) -> DataFrame:
         .otherwise("OK")
     )
     return (
-        feeds.select("feed_id", "received_at", parsing.once(decoded).alias("bulletin"))
+        feeds.select("feed_id", "received_at", parsing.once(_decoded()).alias("bulletin"))
         .select("*", F.posexplode_outer("bulletin.rates").alias("position", "entry"))
         .where(F.col("bulletin").isNull() | F.col("position").isNotNull())
         .select(

@@ -4,6 +4,7 @@ Every function works row by row, on batches and on streams alike.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,6 +60,7 @@ def validate(messages: DataFrame) -> DataFrame:
     return messages.select("*", F.inline(F.array(F.coalesce(_quick_verdict(), _full_verdict()))))
 
 
+@cache
 def document() -> Column:
     """A message's ``payload`` as a variant, null unless it is one strict JSON value in UTF-8."""
     # Zero stays a number because, unlike the text "0", it stands for a missing identifier.
@@ -75,6 +77,7 @@ def _verdict(error: Column, fields: dict[str, Column]) -> Column:
     return F.struct(error.alias("error"), declaration.alias("declaration"))
 
 
+@cache
 def _quick_verdict() -> Column:
     """The verdict on a valid message without nulls, numbers or booleans; null for any other.
 
@@ -98,6 +101,7 @@ def _quick_verdict() -> Column:
     return F.when(plain, parsing.bind(parsing.json_record(_text(), _DECLARATION), if_valid))
 
 
+@cache
 def _full_verdict() -> Column:
     return parsing.bind(document(), lambda found: _verdict(_first_error(found), _fields(found)))
 

@@ -109,6 +109,13 @@ class Table(Versions):
         if version is None or version >= upcoming:
             self._commit(rows, self.version_folder(version or upcoming), self._BASE_FOLDER)
 
+    def reserve_keys(self, highest: int) -> None:
+        """Remember that surrogate keys up to ``highest`` are taken, even once their rows are gone."""
+        self.folders.create(f"{self.root}/_reserved={highest}")
+
+    def highest_reserved_key(self) -> int:
+        return max(self.folders.numbers(self.root, "_reserved"), default=0)
+
     def spread(self, rows: DataFrame) -> DataFrame:
         """Deal the table's rows out to all cores if a scan would leave most of them idle.
 

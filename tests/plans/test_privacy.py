@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from remitlake.plans.privacy import access, audit, lifecycle, masking
+from remitlake.plans.warehouse.customers import customer_dim_scd2_merge
 from remitlake.sources.fact_table import FactTable
 from remitlake.sources.tables import read_table
 from tests import rows as make
@@ -120,6 +121,22 @@ def test_a_stopped_erasure_is_finished_although_the_tokens_are_gone(spark, hosti
     assert lifecycle.subject_erasure(spark, hostile_lake, target).isEmpty()
 
 
+@pytest.mark.parametrize("remove", [lifecycle.subject_erasure, lifecycle.retention_purge])
+def test_the_key_of_a_removed_version_never_goes_to_another_customer(spark, source, remove):
+    write_lake(
+        source,
+        customer_dim=[make.version(1), make.version(2, cpf_token="t", valid_to=make.at("2020-01-01"))],
+        transaction_fact=[make.fact(1, customer_sk=2)],
+        erasure_requests=[make.erasure_request(1, "CPF", "t")],
+        kyc_profiles=[make.profile("newcomer")],
+        treaty_claims=[],
+        taxrate_dim=[],
+    )
+    remove(spark, source, source)
+    merged = customer_dim_scd2_merge(spark, source, source)
+    assert keyed(merged, "customer_sk", "customer_id") == {1: "C1", 3: "newcomer"}
+
+
 def test_retention_ends_exactly_at_midnight_and_keeps_rates_in_use(spark, source):
     times = [make.at("2018-12-30 23:59:59.999999"), make.at("2018-12-31"), None]
     ends = [make.at("2023-12-30 23:59:59.999999"), make.at("2023-12-31"), None]
