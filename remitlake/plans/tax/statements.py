@@ -44,7 +44,8 @@ def fiscal_statements(spark: SparkSession, source: str, target: str | None = Non
             money_sum("claimed_eur").alias("claimed_eur"),
         )
     )
-    filing = ["country_cd", "tax_year"]
+    # Folders are named after a copy of the country, because an empty name reads back as null.
+    filing = ["filed_in", "tax_year"]
     table = Table(spark, target_folder(spark, target), "fiscal_statements", partition_by=filing)
-    table.replace(statements.hint("rebalance", *filing))
-    return table.read()
+    table.replace(statements.withColumn("filed_in", F.col("country_cd")).hint("rebalance", *filing))
+    return table.read().drop("filed_in")
