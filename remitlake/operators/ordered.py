@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from remitlake.functions.measures import or_zero
+from remitlake.functions.parsing import bind
 from remitlake.session import shuffle_partitions
 
 # No key with fewer rows is worth cutting, however small the table.
@@ -58,13 +59,16 @@ class HotKeys:
 
         A position starts with the key, so all rows of a key without cuts get the same number.
         """
+        steps = F.lit([2**power for power in reversed(range(self.cut_count.bit_length()))])
 
-        def advance(piece: Column, step: Column) -> Column:
-            reached = F.try_element_at(self.cuts, piece + step) <= self.position
-            return F.when(reached, piece + step).otherwise(piece)
+        def search(position: Column) -> Column:
+            def advance(piece: Column, step: Column) -> Column:
+                reached = F.try_element_at(self.cuts, piece + step) <= position
+                return F.when(reached, piece + step).otherwise(piece)
 
-        steps = F.lit([2**power for power in reversed(range(self.cut_count.bit_length()))])
-        return rows.withColumn("_piece", F.aggregate(steps, F.lit(0), advance))
+            return F.aggregate(steps, F.lit(0), advance)
+
+        return rows.withColumn("_piece", bind(self.position, search))
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> HotKeys | None:

@@ -86,19 +86,19 @@ def load_records(spark: SparkSession, source: str, target: str, records: DataFra
     """Append to the target's fact table the records that neither it nor the source's holds.
 
     Returns the appended rows. Records that lack a key are listed in ``held_transfers``; they are
-    tried again by the next run, when the dimensions may have caught up.
+    tried again by the next run, when the dimensions may have caught up. ``records`` is read twice.
     """
     table = FactTable(spark, target)
     loaded = star.facts(spark, source)
     if table.exists() and table.root != FactTable(spark, source).root:
         loaded = loaded.unionByName(table.read())
     dimensions = [read_table(spark, source, name) for name in ("date_dim", "taxrate_dim")]
-    offered, last_key = concurrently(
-        spark,
-        lambda: stage(conform(records, star.customers(spark, source), *dimensions)),
-        lambda: highest_key(loaded, "transaction_sk"),
-    )
-    new = not_yet_in(loaded, offered, "transaction_id")
+
+    def new_records() -> DataFrame:
+        unloaded = not_yet_in(loaded, records, "transaction_id")
+        return stage(conform(unloaded, star.customers(spark, source), *dimensions))
+
+    new, last_key = concurrently(spark, new_records, lambda: highest_key(loaded, "transaction_sk"))
     is_ready = F.col("held_because").isNull()
     ready = new.where(is_ready).select([name for name in new.columns if name in TRANSACTION_FACT.names])
     held = new.where(~is_ready).select(*transfers.RECORD.names, "held_because")
@@ -114,7 +114,7 @@ def load_records(spark: SparkSession, source: str, target: str, records: DataFra
 def transaction_fact_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Append the topic's new transfers to the fact table and return them. A rerun appends nothing."""
     records = transfers.accepted_records(read_table(spark, source, "remit_messages", spread=True))
-    return load_records(spark, source, target_folder(spark, target), records).select(
+    return load_records(spark, source, target_folder(spark, target), stage(records)).select(
         "transaction_id",
         "transaction_sk",
         "customer_sk",

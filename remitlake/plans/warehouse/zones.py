@@ -1,5 +1,6 @@
 """The way from the raw zone through the refined and curated zones to consumption."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from remitlake.functions.risk import is_alert
 from remitlake.operators.joins import union_all
 from remitlake.plans.privacy.audit import append_run_record
 from remitlake.plans.warehouse.facts import TOPIC_SOURCE, load_records
-from remitlake.session import checkpoint, concurrently, shuffle_partitions
+from remitlake.session import concurrently, shuffle_partitions, stage
 from remitlake.sources.fact_table import FactTable
 from remitlake.sources.streams import CATCH_UP, progress_folder, table_stream
 from remitlake.sources.tables import BatchTable, Table, target_folder
@@ -104,11 +105,13 @@ def zone_promotion_run(
     target: str | None = None,
     *,
     validity_target: float = policy.VALIDITY_TARGET,
+    since: date | None = None,
 ) -> DataFrame:
     """Take the transfer messages through every zone, and publish and return the daily figures.
 
     A day whose share of sound messages is not above ``validity_target`` stays in the refined zone.
     Each step skips what it has already done, so a stopped run is finished by running again.
+    Arrival days before ``since`` count as settled: they are reported but not offered for loading.
     """
     target = target_folder(spark, target)
     raw_folder, raw_schema = land(spark, source, target, "remit_messages"), _raw_schema("remit_messages")
@@ -118,8 +121,10 @@ def zone_promotion_run(
     refined = refined_table.read().withColumn("arrival_date", utc.day("arrived_at"))
 
     raw = spark.read.schema(raw_schema).parquet(raw_folder)
-    gate = checkpoint(_daily_gate(raw, refined, errors.read(), validity_target))
-    load_records(spark, source, target, refined.join(gate.where("gate_passed"), "arrival_date", "left_semi"))
+    gate = stage(_daily_gate(raw, refined, errors.read(), validity_target))
+    unsettled = refined.where(F.col("arrived_at") >= utc.midnight(since)) if since else refined
+    promoted = unsettled.join(gate.where("gate_passed"), "arrival_date", "left_semi")
+    load_records(spark, source, target, promoted)
 
     curated = (
         FactTable(spark, target)

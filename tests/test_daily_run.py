@@ -25,14 +25,17 @@ def test_new_customers_and_their_transfers_reach_the_reports(spark, source):
         payload = make.kyc_payload(customerId=f"C{day}", identifiers=identifiers)
         transfer = make.transfer_message(
             day,
+            arrived_at=sent + timedelta(days=day),
             transaction_id=f"T{day}",
             customer_id=f"C{day}",
             event_time=f"{sent:%Y-%m-%dT%H:%M:%SZ}",
             fraud_score="0.99",
         )
         write_lake(source, kyc_messages=[make.kyc_message(day, payload)], remit_messages=[transfer])
-        for job in ("kyc_ingest_stream", "customer_dim_scd2_merge", "zone_promotion_run"):
+        for job in ("kyc_ingest_stream", "customer_dim_scd2_merge"):
             JOBS[job](spark, source, source)
+        intake = JOBS["zone_promotion_run"](spark, source, source, since=transfer["arrived_at"].date())
+        assert [row.curated_rows for row in intake.collect()] == [1] * day
         growth = JOBS["client_growth_stream"](spark, source, source)
         assert max(row.cumulative_count for row in growth.collect()) == day
 
