@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from remitlake.operators.joins import lookup, union_all
+from remitlake.operators.joins import lookup, splittable, union_all
 from remitlake.session import checkpoint, concurrently, stage
 
 # A task holds this many Arrow batches of edges at a time: a million edges by default.
@@ -32,7 +32,7 @@ def _really_shared(holdings: DataFrame) -> DataFrame:
         .agg(F.min("member").alias("least"), F.max("member").alias("greatest"))
         .where(F.col("least") != F.col("greatest"))
     )
-    return holdings.join(stage(holders.drop("greatest")), "shared").distinct()
+    return splittable(holdings.join(stage(holders.drop("greatest")), "shared")).distinct()
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from remitlake.operators.joins import lookup
+from remitlake.operators.joins import lookup, splittable
 
 # Microseconds since the epoch fit in 58 bits for every four-digit year.
 _TOP_LEVEL = 58
@@ -20,7 +20,7 @@ def greatest_covering(points: DataFrame, intervals: DataFrame, key: str) -> Data
     equi-join on the block, after the intervals have been reduced to one value per block.
     """
     level = F.explode(F.sequence(F.lit(0), F.lit(_TOP_LEVEL))).alias("level")
-    bounds = lookup(intervals, points.select(key).distinct(), [key], "left_semi").select(
+    bounds = splittable(lookup(intervals, points.select(key).distinct(), [key], "left_semi")).select(
         key,
         "value",
         F.unix_micros("start").alias("start"),

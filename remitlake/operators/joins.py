@@ -21,6 +21,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.hint("rebalance"), list(keys), how)
 
 
+def splittable(joined: DataFrame) -> DataFrame:
+    """A skewed join's result, ready to be aggregated on columns that include the join keys.
+
+    Spark would run such an aggregate inside the join's tasks, and so refuse to split the hot key.
+    """
+    return joined.hint("rebalance")
+
+
 def pruned_to(keys: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """``rows`` ahead of a join with ``keys``, filtered by the key values if these are few.
 

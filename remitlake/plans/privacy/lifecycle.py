@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from remitlake import policy
 from remitlake.functions import utc
 from remitlake.functions.measures import is_true
-from remitlake.operators.joins import lookup, union_all
+from remitlake.operators.joins import lookup, splittable, union_all
 from remitlake.operators.keys import highest_key
 from remitlake.session import concurrently, stage
 from remitlake.sources import kyc, star
@@ -48,7 +48,7 @@ def named_subjects(requests: DataFrame, versions: DataFrame, profiles: DataFrame
         "customer_id", [F.col("cpf_token").alias("CPF"), F.col("pps_token").alias("PPS")], *identifier
     )
     return (
-        lookup(on_versions.unionByName(kyc.held_identifiers(profiles)), asked, identifier)
+        splittable(lookup(on_versions.unionByName(kyc.held_identifiers(profiles)), asked, identifier))
         .distinct()
         .groupBy("customer_id")
         .agg(
