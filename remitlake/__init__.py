@@ -1,3 +1,10 @@
 """A lakehouse for remittances between Ireland and Brazil, built on PySpark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Tasks are sent the library code that they run, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -5,6 +5,7 @@ costs n edges, never the pairs among them. Every pass is saved in the shared fol
 short and a lost executor costs at most part of one pass.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import islice
@@ -20,6 +21,7 @@ from remitlake.session import checkpoint, concurrently, stage
 
 # A task holds this many Arrow batches of edges at a time: a million edges by default.
 _BATCHES_AT_ONCE = 100
+EDGES_PER_TASK = 250_000
 
 # Shortcuts double in length with each pass; this many span any chain that fits in a table.
 _MAX_DOUBLINGS = 40
@@ -43,7 +45,13 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(holdings: DataFrame) -> DataFrame:
-    """``(member, component)`` for members linked to another; the label itself is arbitrary.
+    """``(member, component)`` for members linked to another; the label itself is arbitrary."""
+    edges = _really_shared(holdings).where(F.col("member") != F.col("least"))
+    return edge_components(edges.select("least", "member")).toDF("member", "component")
+
+
+def edge_components(pairs: DataFrame) -> DataFrame:
+    """``(node, label)`` for the nodes in two columns of one type; connected nodes share a label.
 
     In each pass every task finds the components of the edges it happens to hold. A node is renamed
     to the one with the smallest hash that any task connected it to, and edges that collapse are
@@ -51,14 +59,12 @@ def connected_components(holdings: DataFrame) -> DataFrame:
     constant share of the nodes in expectation (Bögeholz, Brand and Todor, "In-database connected
     component analysis", 2020). Passes are thus logarithmic in number and ever cheaper.
     """
-    edges = stage(
-        _really_shared(holdings)
-        .where(F.col("member") != F.col("least"))
-        .select(F.col("least").alias("node"), F.col("member").alias("neighbour"))
-    )
+    edges = stage(pairs.toDF("node", "neighbour"))
     renamings = []
-    while not edges.isEmpty():
-        renamings.append(stage(_renaming(edges, seed=len(renamings))))
+    while count := edges.count():
+        # The more edges a task sees, the more of them it collapses.
+        gathered = edges.coalesce(math.ceil(count / EDGES_PER_TASK))
+        renamings.append(stage(_renaming(gathered, seed=len(renamings))))
         edges = stage(_contract(edges, renamings[-1]))
 
     labels = edges.select("node", F.col("neighbour").alias("label"))
@@ -67,7 +73,19 @@ def connected_components(holdings: DataFrame) -> DataFrame:
         labels = renaming.join(later, "label", "left").select(
             "node", F.coalesce("final", "label").alias("label")
         )
-    return labels.toDF("member", "component")
+    return labels
+
+
+def smallest_connected(one: np.ndarray, other: np.ndarray, nodes: int) -> np.ndarray:
+    """For each node from 0 on, the smallest that the edges from ``one`` to ``other`` connect it to."""
+    # A vectorized union-find: hook each root under a smaller one, then flatten.
+    root = np.arange(nodes)
+    while (root[one] != root[other]).any():
+        roots = root[one], root[other]
+        np.minimum.at(root, np.maximum(*roots), np.minimum(*roots))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
 
 
 def _renaming(edges: DataFrame, seed: int) -> DataFrame:
@@ -78,27 +96,22 @@ def _renaming(edges: DataFrame, seed: int) -> DataFrame:
             one, other = ends.indices.to_numpy().reshape(-1, 2).T
             rank = np.empty(len(ends.dictionary), np.int64)
             rank[ends.indices.to_numpy()] = pc.list_flatten(table["ranks"]).to_numpy()
-            # Union-find over places in rank order: hook each root under a smaller one, then flatten.
             by_rank = np.argsort(rank)
             place = np.argsort(by_rank)
-            one, other, root = place[one], place[other], np.arange(len(place))
-            while (root[one] != root[other]).any():
-                roots = root[one], root[other]
-                np.minimum.at(root, np.maximum(*roots), np.minimum(*roots))
-                while (root != root[root]).any():
-                    root = root[root]
+            root = smallest_connected(place[one], place[other], len(place))
             labels = ends.dictionary.take(by_rank[root[place]])
             yield pa.record_batch({"node": ends.dictionary, "label": labels})
 
     def rank_of(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
+    kind = edges.schema["node"].dataType.simpleString()
     return (
         edges.select(
             F.array("node", "neighbour").alias("ends"),
             F.array(rank_of("node"), rank_of("neighbour")).alias("ranks"),
         )
-        .mapInArrow(label_locally, "node string, label string")
+        .mapInArrow(label_locally, f"node {kind}, label {kind}")
         .groupBy("node")
         .agg(F.min_by("label", rank_of("label")).alias("label"))
     )

@@ -78,6 +78,12 @@ def new_scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/remitlake/{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession) -> str:
+    """A new folder inside the shared one, which is removed again when the application ends."""
+    staging = f"{shared_folder(spark)}/remitlake/staging"
+    return Folders(spark, staging).create_temporary(staging)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute a summary once, into the shared folder, where it outlives any executor."""
     shared_folder(rows.sparkSession)
@@ -90,8 +96,7 @@ def stage(rows: DataFrame) -> DataFrame:
     Readers are several times faster, prune columns, and plan joins from the true size.
     """
     spark = rows.sparkSession
-    staging = f"{shared_folder(spark)}/remitlake/staging"
-    folder = Folders(spark, staging).create_temporary(staging)
+    folder = temporary_folder(spark)
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
