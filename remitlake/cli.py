@@ -3,9 +3,10 @@
 import argparse
 import inspect
 from collections.abc import Sequence
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 from typing import get_args
 
+from remitlake.clock import parse_instant
 from remitlake.jobs import JOBS
 from remitlake.session import build_session
 from remitlake.sources.streams import Pace
@@ -14,11 +15,6 @@ from remitlake.sources.streams import Pace
 _SECRETS = ("salt", "key")
 
 
-def _instant(text: str) -> datetime:
-    instant = datetime.fromisoformat(text)
-    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
-
-
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
     flag = "--" + parameter.name.replace("_", "-")
@@ -28,7 +24,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif kind is bool:
         command.add_argument(flag, action="store_true")
     else:
-        read = {date: date.fromisoformat, datetime: _instant}.get(kind, kind)
+        read = {date: date.fromisoformat, datetime: parse_instant}.get(kind, kind)
         command.add_argument(flag, type=read, default=parameter.default, help="default: %(default)s")
 
 

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from remitlake import policy
+from remitlake import clock, policy
 from remitlake.functions import risk, utc
 from remitlake.operators.ordered import find_hot_keys, with_neighbours, with_totals_as_of
 from remitlake.session import stage
@@ -21,7 +21,7 @@ def high_risk_transactions(
     spark: SparkSession,
     source: str,
     *,
-    today: date = policy.TODAY,
+    today: date | None = None,
     threshold: float = policy.ALERT_SCORE,
     velocity_limit: int = policy.VELOCITY_LIMIT,
     large_amount_eur: int = policy.LARGE_AMOUNT_EUR,
@@ -32,6 +32,7 @@ def high_risk_transactions(
     The list is cut to ``top`` before velocities are counted, so only that day and the hour before
     it are read, and nothing but partial counts is shuffled.
     """
+    today = today or clock.today(spark)
     fact = star.facts(spark, source)
     time = F.col("ingestion_timestamp")
     riskiest_first = [F.desc("fraud_score"), time.desc(), "transaction_sk"]

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitlake import policy
+from remitlake import clock, policy
 from remitlake.functions import utc
 from remitlake.functions.measures import or_zero, percent, rounded_mean
 from remitlake.functions.risk import fraud_label, is_alert
@@ -75,13 +75,14 @@ def customer_fraud_history(
     source: str,
     *,
     cpf_token: str | None = None,
-    now: datetime = policy.NOW,
+    now: datetime | None = None,
     threshold: float = policy.ALERT_SCORE,
 ) -> DataFrame:
     """The timeline of one CPF token: activity, alerts and a note for each period of residency.
 
     Without a token it shows the one on most customer versions, the usual first lead.
     """
+    now = now or clock.now(spark)
     versions = star.customers(spark, source).rows
     if cpf_token is None:
         usage = versions.dropna(subset="cpf_token").groupBy("cpf_token").count()
@@ -115,10 +116,11 @@ def residency_red_flags(
     spark: SparkSession,
     source: str,
     *,
-    now: datetime = policy.NOW,
+    now: datetime | None = None,
     threshold: float = policy.ALERT_SCORE,
 ) -> DataFrame:
     """Every period of residency, of any customer, that raises a red flag."""
+    now = now or clock.now(spark)
     versions = star.customers(spark, source).rows
     return (
         period_activity(versions, star.facts(spark, source), now, threshold)

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitlake import policy
+from remitlake import clock, policy
 from remitlake.functions.measures import money, money_sum, or_zero, ratio
 from remitlake.functions.risk import is_alert
 from remitlake.plans.fraud.rates import CORRIDOR
@@ -20,7 +20,7 @@ def corridor_risk_pricing(
     spark: SparkSession,
     source: str,
     *,
-    now: datetime = policy.NOW,
+    now: datetime | None = None,
     live_hours: int = 24,
     baseline_days: int = 90,
     prior_transfers: int = 200,
@@ -37,6 +37,7 @@ def corridor_risk_pricing(
     weighs as much as ``prior_transfers`` transfers. The fee is the base fee plus the blended rate
     times ``loss_per_alert``, the share of a flagged amount that is lost, up to ``max_fee_bps``.
     """
+    now = now or clock.now(spark)
     live_from = now - timedelta(hours=live_hours)
     baseline_from = live_from - timedelta(days=baseline_days)
     used = [*CORRIDOR, "fraud_score", "amount_eur"]

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitlake import policy
+from remitlake import clock, policy
 from remitlake.functions import utc
 from remitlake.functions.measures import distinct_sketch, money_sum, percent, ratio, rounded_mean
 from remitlake.functions.risk import is_alert
@@ -23,12 +23,13 @@ def fraud_rate_by_corridor(
     spark: SparkSession,
     source: str,
     *,
-    today: date = policy.TODAY,
+    today: date | None = None,
     days: int = 30,
     threshold: float = policy.ALERT_SCORE,
     min_transactions: int = 10,
 ) -> DataFrame:
     """Daily volume, fraud rate, latency and KYC share of each corridor with enough traffic."""
+    today = today or clock.today(spark)
     alerts = F.count_if(is_alert(threshold))
     return (
         _recent_facts(spark, source, today, days)
@@ -53,11 +54,12 @@ def daily_fraud_rate_by_country(
     spark: SparkSession,
     source: str,
     *,
-    today: date = policy.TODAY,
+    today: date | None = None,
     days: int = 30,
     threshold: float = policy.ALERT_SCORE,
 ) -> DataFrame:
     """The daily share of alerts per origin country, however little traffic it has."""
+    today = today or clock.today(spark)
     return (
         _recent_facts(spark, source, today, days)
         .groupBy("transaction_date", "origin_country")
@@ -74,10 +76,11 @@ def fraud_rate_by_residency_hour(
     spark: SparkSession,
     source: str,
     *,
-    today: date = policy.TODAY,
+    today: date | None = None,
     threshold: float = policy.ALERT_SCORE,
 ) -> DataFrame:
     """A business day's fraud rate by residency and hour. A score at the threshold counts here."""
+    today = today or clock.today(spark)
     return (
         star.facts_of_business_day(spark, source, today)
         .groupBy("customer_sk", utc.hour("ingestion_timestamp").alias("hour_of_day"))

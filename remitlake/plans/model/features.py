@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from remitlake import policy
+from remitlake import clock
 from remitlake.functions import utc
 from remitlake.functions.measures import is_true, or_zero, ratio
 from remitlake.functions.risk import fraud_label, is_alert
@@ -42,7 +42,7 @@ def fraud_model_features(
     spark: SparkSession,
     source: str,
     *,
-    now: datetime = policy.NOW,
+    now: datetime | None = None,
     days: int = TRAINING_DAYS,
     view: str = "fraud_model_features",
 ) -> DataFrame:
@@ -51,6 +51,7 @@ def fraud_model_features(
     A customer's history is one snapshot, taken a week before ``now``, so older rows see their own
     and later scores. Measure accuracy on :func:`fraud_features_point_in_time`, which has no leak.
     """
+    now = now or clock.now(spark)
     today, time = utc.date_of(now), "ingestion_timestamp"
     fact = star.facts(spark, source)
     customers = with_history(star.customers(spark, source).open(), fact, history=now - HISTORY_LAG)

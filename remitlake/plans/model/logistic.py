@@ -13,7 +13,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitlake import policy
+from remitlake import clock, policy
 from remitlake.functions import utc
 from remitlake.functions.measures import is_true
 from remitlake.functions.risk import fraud_label
@@ -116,9 +116,10 @@ def _examples_since(spark: SparkSession, source: str, start: datetime, **cuts: d
 
 
 def fraud_model_train(
-    spark: SparkSession, source: str, target: str | None = None, *, now: datetime = policy.NOW
+    spark: SparkSession, source: str, target: str | None = None, *, now: datetime | None = None
 ) -> DataFrame:
     """Train and save the model, and return its coefficients in the features' own units."""
+    now = now or clock.now(spark)
     split = Split.ending(now)
     rows = _examples_since(spark, source, split.start, history=split.cut)
     training = rows.where(split.is_training)
@@ -137,8 +138,9 @@ def fraud_model_train(
     return size.select(F.inline(F.array(*terms)), "training_rows")
 
 
-def fraud_model_evaluate(spark: SparkSession, source: str, *, now: datetime = policy.NOW) -> DataFrame:
+def fraud_model_evaluate(spark: SparkSession, source: str, *, now: datetime | None = None) -> DataFrame:
     """Fit the model and measure its precision, recall and AUC on the held-out last week."""
+    now = now or clock.now(spark)
     split = Split.ending(now)
     rows = _examples_since(spark, source, split.start, history=split.cut)
     training = rows.where(split.is_training)
@@ -157,9 +159,10 @@ def fraud_model_evaluate(spark: SparkSession, source: str, *, now: datetime = po
 
 
 def fraud_model_batch_score(
-    spark: SparkSession, source: str, target: str | None = None, *, now: datetime = policy.NOW
+    spark: SparkSession, source: str, target: str | None = None, *, now: datetime | None = None
 ) -> DataFrame:
     """Score the last week into ``batch_scores`` with the saved model, training one if none is."""
+    now = now or clock.now(spark)
     target = target_folder(spark, target)
     split = Split.ending(now)
     rows = _examples_since(spark, source, split.start, history=split.cut)
@@ -178,7 +181,7 @@ def fraud_model_monthly_retrain(
     source: str,
     target: str | None = None,
     *,
-    today: date = policy.TODAY,
+    today: date | None = None,
     months: int = 6,
 ) -> DataFrame:
     """Train a model at the start of each recent month, and score that month with it.
@@ -186,6 +189,7 @@ def fraud_model_monthly_retrain(
     Models are saved as ``fraud_model_<yyyy_mm>``. ``monthly_model_quality`` records each month's
     AUC, and a month below the target raises an alert there and in the log.
     """
+    today = today or clock.today(spark)
     target = target_folder(spark, target)
     cuts = [utc.month_start(today, -age) for age in range(months)]
     splits = {f"{MODEL_NAME}_{cut:%Y_%m}": Split.before(cut) for cut in cuts}

@@ -10,7 +10,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitlake import policy
+from remitlake import clock
 from remitlake.functions import utc
 from remitlake.functions.measures import is_true, or_zero
 from remitlake.operators.joins import union_all
@@ -62,7 +62,7 @@ def fraud_model_selection(
     source: str,
     target: str | None = None,
     *,
-    today: date = policy.TODAY,
+    today: date | None = None,
     validation_share: float = 0.25,
 ) -> DataFrame:
     """Save the candidate with the best validation AUC as ``verdict_model``; score this month with it.
@@ -71,6 +71,7 @@ def fraud_model_selection(
     split by a hash of their id, which keeps replays on one side. ``model_candidates`` records how
     each candidate did.
     """
+    today = today or clock.today(spark)
     target = target_folder(spark, target)
     features = _features()
     time = F.col("ingestion_timestamp")

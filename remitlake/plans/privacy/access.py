@@ -9,12 +9,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from remitlake import policy
+from remitlake import clock
 from remitlake.functions.measures import money, or_zero
+from remitlake.session import setting
 from remitlake.sources import star
 from remitlake.sources.tables import read_table
 
 ANY = "*"
+VIEWER_SETTING = "spark.remitlake.viewer"
 
 
 def _is_live(now: datetime) -> Column:
@@ -42,9 +44,16 @@ def _residencies(spark: SparkSession, source: str) -> DataFrame:
 
 
 def row_level_view(
-    spark: SparkSession, source: str, *, viewer: str = "viewer_01", now: datetime = policy.NOW
+    spark: SparkSession, source: str, *, viewer: str | None = None, now: datetime | None = None
 ) -> DataFrame:
-    """The transfers that a viewer's live grants allow them to see, each once."""
+    """The transfers that a viewer's live grants allow them to see, each once.
+
+    A viewer must be named, here or for the whole session.
+    """
+    viewer = setting(spark, VIEWER_SETTING) if viewer is None else viewer
+    if viewer is None:
+        raise ValueError(f"Name a viewer or set {VIEWER_SETTING}")
+    now = now or clock.now(spark)
     grants = _live_patterns(read_table(spark, source, "access_grants"), now)
     granted = grants.where(F.col("viewer") == viewer).agg(F.collect_set("pattern")).scalar()
     return (
@@ -62,13 +71,14 @@ def row_level_view(
     )
 
 
-def access_review(spark: SparkSession, source: str, *, now: datetime = policy.NOW) -> DataFrame:
+def access_review(spark: SparkSession, source: str, *, now: datetime | None = None) -> DataFrame:
     """How many transfers, customers and euros each viewer can see.
 
     Customers with the same residency who used the same granted channels look alike to every viewer.
     They are counted together before viewers come in, which keeps distinct counts exact without a
     row per viewer and customer.
     """
+    now = now or clock.now(spark)
     grants = read_table(spark, source, "access_grants")
     patterns = _live_patterns(grants, now)
     named_channels = patterns.agg(F.collect_set("pattern.channel")).scalar()

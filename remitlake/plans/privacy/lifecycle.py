@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitlake import policy
+from remitlake import clock
 from remitlake.functions import utc
 from remitlake.functions.measures import is_true
 from remitlake.operators.joins import lookup, splittable, union_all
@@ -117,7 +117,7 @@ def retention_purge(
     source: str,
     target: str | None = None,
     *,
-    today: date = policy.TODAY,
+    today: date | None = None,
     financial_years: int = 7,
     personal_years: int = 2,
 ) -> DataFrame:
@@ -125,6 +125,7 @@ def retention_purge(
 
     A row without a deciding time stays, and so does a tax rate that a kept transfer refers to.
     """
+    today = today or clock.today(spark)
     target = target_folder(spark, target)
     fact, customers, rates = tables = [
         FactTable(spark, target),

@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitlake import policy
+from remitlake import clock, policy
 from remitlake.functions.measures import is_true, ratio
 from remitlake.operators import expectations
 from remitlake.operators.expectations import Expectation
@@ -83,11 +83,12 @@ def dq_completeness_daily(
     spark: SparkSession,
     source: str,
     *,
-    today: date = policy.TODAY,
+    today: date | None = None,
     expected_rows: int = 55_000,
     target_ratio: float = policy.COMPLETENESS_TARGET,
 ) -> DataFrame:
     """Whether a business day's load holds enough of the expected number of transfers."""
+    today = today or clock.today(spark)
     completeness = ratio(F.count("*"), F.lit(expected_rows))
     return star.facts_of_business_day(spark, source, today).agg(
         F.count("*").alias("transaction_count"),

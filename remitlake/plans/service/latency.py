@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitlake import policy
+from remitlake import clock, policy
 from remitlake.functions import risk, utc
 from remitlake.operators.statistics import exact_quantile
 from remitlake.plans.warehouse.rollup import DailySummary
@@ -23,11 +23,12 @@ def sla_latency_daily(
     spark: SparkSession,
     source: str,
     *,
-    today: date = policy.TODAY,
+    today: date | None = None,
     days: int = 7,
     target_ms: int = policy.LATENCY_TARGET_MS,
 ) -> DataFrame:
     """Daily latency quantiles, accurate to one rank in 10,000, and whether p99 met the target."""
+    today = today or clock.today(spark)
     quantiles = F.percentile_approx("processing_latency_ms", list(QUANTILES.values()))
     p50, p95, p99 = (quantiles[place].alias(name) for place, name in enumerate(QUANTILES))
     return (
@@ -49,10 +50,11 @@ def p99_latency_today(
     spark: SparkSession,
     source: str,
     *,
-    today: date = policy.TODAY,
+    today: date | None = None,
     target_ms: int = policy.LATENCY_TARGET_MS,
 ) -> DataFrame:
     """One day's p99 latency in a single row, for a monitor to poll."""
+    today = today or clock.today(spark)
     p99 = F.percentile_approx("processing_latency_ms", 0.99)
     return (
         star.facts(spark, source)
@@ -118,13 +120,14 @@ def latency_quantile_rollup(
     source: str,
     target: str | None = None,
     *,
-    today: date = policy.TODAY,
+    today: date | None = None,
     lookback_days: int = 2,
 ) -> DataFrame:
     """Keep one latency summary per day in ``daily_latency``, and report longer periods from these.
 
     After the first run, only days that gained rows in the last ``lookback_days`` are read again.
     """
+    today = today or clock.today(spark)
     fact, table = star.facts(spark, source), Table(spark, target_folder(spark, target), "daily_latency")
     summaries = DailySummary(table, daily_latency_summaries)
     if table.exists():

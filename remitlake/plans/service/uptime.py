@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from remitlake import policy
+from remitlake import clock
 from remitlake.functions import utc
 from remitlake.functions.measures import is_true, ratio
 from remitlake.sources import star
@@ -14,9 +14,10 @@ SLOT_MINUTES = 5
 
 
 def data_freshness(
-    spark: SparkSession, source: str, *, now: datetime = policy.NOW, max_lag_seconds: int = 900
+    spark: SparkSession, source: str, *, now: datetime | None = None, max_lag_seconds: int = 900
 ) -> DataFrame:
     """The age of each source system's newest transfer. Rows dated in the future do not count."""
+    now = now or clock.now(spark)
     time = F.col("ingestion_timestamp")
     latest = F.max(F.when(time <= now, time))
     lag = (F.unix_micros(F.lit(now)) - F.unix_micros(latest)) / 1e6
@@ -33,13 +34,14 @@ def data_freshness(
 
 
 def ingest_availability(
-    spark: SparkSession, source: str, *, now: datetime = policy.NOW, target_ratio: float = 0.999
+    spark: SparkSession, source: str, *, now: datetime | None = None, target_ratio: float = 0.999
 ) -> DataFrame:
     """Availability and outages of ingestion in each month of the year so far.
 
     A five-minute slot is up if a transfer falls in it. Outages are the gaps between slots that are
     up, so slots that are down are never listed.
     """
+    now = now or clock.now(spark)
     slot_seconds = SLOT_MINUTES * 60
     new_year = utc.date_of(now).replace(month=1, day=1)
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from remitlake import policy
+from remitlake import clock, policy
 from remitlake.functions import parsing, utc
 from remitlake.functions.measures import is_true, or_zero
 from remitlake.operators.ordered import with_neighbours
@@ -59,13 +59,14 @@ def residency_periods_rebuild(spark: SparkSession, source: str) -> DataFrame:
 
 
 def residency_days_by_year(
-    spark: SparkSession, source: str, *, today: date = policy.TODAY
+    spark: SparkSession, source: str, *, today: date | None = None
 ) -> DataFrame:
     """The days each customer was resident in each country per tax year, through ``today``.
 
     A day belongs to the version in force at its midnight. Stays are measured as ranges cut at the
     year ends; single days are never listed.
     """
+    today = today or clock.today(spark)
     first_midnight = F.date_add(utc.day(F.timestamp_micros(F.unix_micros("at") - 1)), 1)
     by_day = Window.partitionBy("customer_id").orderBy("stay_from")
     stays = (

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitlake import policy
+from remitlake import clock
 from remitlake.functions import utc
 from remitlake.sources import star
 from remitlake.sources.tables import Table, maintained_rows, target_folder
@@ -23,9 +23,10 @@ def calendar(spark: SparkSession, first: date, last: date) -> DataFrame:
 
 
 def date_dim_extend(
-    spark: SparkSession, source: str, target: str | None = None, *, today: date = policy.TODAY
+    spark: SparkSession, source: str, target: str | None = None, *, today: date | None = None
 ) -> DataFrame:
     """Complete ``date_dim`` from the earliest day in use through next year; return the new rows."""
+    today = today or clock.today(spark)
     table = Table(spark, target_folder(spark, target), "date_dim")
     known = maintained_rows(table, source)
     first_transfer = star.facts(spark, source).agg(utc.day(F.min("ingestion_timestamp")))

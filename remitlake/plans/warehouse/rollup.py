@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitlake import policy
+from remitlake import clock
 from remitlake.functions import utc
 from remitlake.functions.measures import is_true, money_sum
 from remitlake.functions.risk import is_alert
@@ -60,7 +60,7 @@ def daily_rollup_refresh(
     source: str,
     target: str | None = None,
     *,
-    today: date = policy.TODAY,
+    today: date | None = None,
     lookback_days: int = 2,
 ) -> DataFrame:
     """Bring ``daily_rollup`` up to date with the rows written since ``lookback_days`` before today.
@@ -68,6 +68,7 @@ def daily_rollup_refresh(
     A missing rollup is first built from the older rows. Each day's load is then applied and
     published by itself, however far back its late rows reach.
     """
+    today = today or clock.today(spark)
     fact = star.facts(spark, source)
     recent = utc.since("last_updated_timestamp", today, lookback_days)
     rollup = DailySummary(Table(spark, target_folder(spark, target), "daily_rollup"), daily_rollup)

@@ -1,13 +1,7 @@
 """Business rules that several jobs share. Each is the default of a job parameter."""
 
-from datetime import UTC, datetime
 from decimal import Decimal
 
-# Jobs take their reporting time as a parameter, so that a rerun reproduces a report.
-# The default is the 2025 year-end close; a scheduler passes its own ``now`` or ``today``.
-NOW = datetime(2025, 12, 31, 23, tzinfo=UTC)
-TODAY = NOW.date()
-
 # Countries served and identity documents accepted at onboarding.
 COUNTRIES = ("IE", "BR")
 IDENTIFIER_TYPES = ("CPF", "PPS", "PASSPORT")

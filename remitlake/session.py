@@ -27,6 +27,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+_assumed: dict[str, str] = {}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -45,11 +47,26 @@ def prefer(spark: SparkSession, settings: Mapping[str, str]) -> None:
             spark.conf.set(name, value)
 
 
-def token_salt(spark: SparkSession, salt: str | None = None) -> str:
-    """The salt for tokens: the one given, else the session's, else the public demo salt."""
+def assume(settings: Mapping[str, str]) -> None:
+    """Give ``spark.remitlake`` settings to all sessions that lack them, for code that is handed its own."""
+    _assumed.update(settings)
+
+
+def setting(spark: SparkSession, name: str) -> str | None:
+    """One of the library's settings: the session's, else the assumed one."""
+    return spark.conf.get(name, _assumed.get(name))
+
+
+def token_salt(spark: SparkSession, salt: str | None = None, *, lasting: bool = False) -> str:
+    """The salt for tokens: the one given, else the session's.
+
+    Without either, only tokens that are not ``lasting`` fall back on the public demo salt.
+    """
     if salt is None:
-        salt = spark.conf.get(SALT_SETTING, None)
+        salt = setting(spark, SALT_SETTING)
     if salt is None:
+        if lasting:
+            raise ValueError(f"Pass a salt or set {SALT_SETTING}")
         warnings.warn(f"{SALT_SETTING} is not set: tokens use the public demo salt", stacklevel=2)
         return DEMO_SALT
     return salt

@@ -20,7 +20,7 @@ def ingest_kyc(
 ) -> tuple[BatchTable, BatchTable]:
     """Put each message of a stream into exactly one of ``table`` and ``<table>_errors``."""
     spark = messages.sparkSession
-    salt = token_salt(spark, salt)
+    salt = token_salt(spark, salt, lasting=True)
     validated = kyc.validate(messages)
     profiles = BatchTable(spark, target, table, schemas.KYC_PROFILES)
     errors = BatchTable(spark, target, f"{table}_errors", kyc.dead_letters(validated).schema)
@@ -47,6 +47,7 @@ def kyc_ingest_stream(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Stream KYC messages through validation and tokenization, and return the refined profiles."""
+    salt = token_salt(spark, salt, lasting=target is not None)
     target = target_folder(spark, target)
     messages = table_stream(spark, source, "kyc_messages", target, pace, spread=True)
     profiles, _ = ingest_kyc(
@@ -69,6 +70,7 @@ def kyc_dead_letters(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Run the KYC ingestion and return each rejected message with the first rule it breaks."""
+    salt = token_salt(spark, salt, lasting=target is not None)
     target = target_folder(spark, target)
     messages = table_stream(spark, source, "kyc_messages", target, pace, spread=True)
     _, errors = ingest_kyc(messages, target, salt=salt, pace=pace)

@@ -5,9 +5,12 @@ from pathlib import Path
 
 import pytest
 
+from remitlake.clock import NOW_SETTING
 from remitlake.operators.ordered import MIN_HOT_ROWS_SETTING
+from remitlake.plans.privacy.access import VIEWER_SETTING
 from remitlake.session import DEMO_SALT, SALT_SETTING, build_session, overriding
 from tests import hostile
+from tests.rows import NOW
 
 
 @pytest.fixture(scope="session")
@@ -25,6 +28,8 @@ def spark(tmp_path_factory):
             # Results are in UTC. An awkward session zone shows any that depend on it.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             SALT_SETTING: DEMO_SALT,
+            NOW_SETTING: NOW.isoformat(),
+            VIEWER_SETTING: "viewer_01",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -9,8 +9,8 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
-from remitlake.policy import NOW
 from tests import rows as make
+from tests.rows import NOW
 from tests.support import write_lake
 
 CHANNELS = ["WEB", "WEB", "API", "web", "*", "", None]

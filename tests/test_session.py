@@ -1,11 +1,13 @@
 """The shared folder and the session's settings."""
 
+from datetime import UTC, date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from remitlake import session
+from remitlake import clock, session
+from remitlake.jobs import JOBS
 
 
 def test_lineage_is_cut_in_the_folder_that_the_cluster_names(spark):
@@ -22,8 +24,32 @@ def test_a_cluster_never_falls_back_on_a_local_folder(master):
         session.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_the_demo_salt_is_used_only_with_a_warning():
-    unconfigured = SimpleNamespace(conf={})
+@pytest.fixture
+def unconfigured(monkeypatch):
+    monkeypatch.setattr(session, "_assumed", {})
+    return SimpleNamespace(conf={})
+
+
+def test_the_demo_salt_is_used_only_with_a_warning(unconfigured):
     assert session.token_salt(unconfigured, "given") == "given"
     with pytest.warns(UserWarning, match="demo salt"):
         assert session.token_salt(unconfigured) == session.DEMO_SALT
+
+
+@pytest.mark.parametrize("name", ["kyc_ingest_stream", "kyc_dead_letters"])
+def test_a_lasting_table_needs_a_real_salt(unconfigured, source, target, name):
+    with pytest.raises(ValueError, match="Pass a salt"):
+        JOBS[name](unconfigured, source, target)
+
+
+def test_nobody_sees_rows_without_being_named(unconfigured, source):
+    with pytest.raises(ValueError, match="Name a viewer"):
+        JOBS["row_level_view"](unconfigured, source)
+
+
+def test_the_clock_is_live_unless_it_is_set(unconfigured):
+    assert datetime.now(UTC) <= clock.now(unconfigured) <= datetime.now(UTC)
+    session.assume({clock.NOW_SETTING: "2020-01-01T00:30+01:00"})
+    assert clock.today(unconfigured) == date(2019, 12, 31)
+    unconfigured.conf[clock.NOW_SETTING] = "2021-01-01T00:30"
+    assert clock.today(unconfigured) == date(2021, 1, 1)
