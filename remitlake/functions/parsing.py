@@ -4,9 +4,14 @@ The built-in parsers are lenient: they stop after the first value and ignore wha
 short CSV records, and accept any XML root. The JSON and XML functions therefore parse the text
 inside an envelope that ends in the text's own hash. The hash comes back in the right place only
 if the text was exactly one value.
+
+Spark's JSON parser also blurs types: it reads 1.50 as "1.5", a null as an absent key, and a list as
+the string that spells it. :func:`json_value` therefore gives a *tagged* value, in which every scalar
+has become the string ``<literal>:<string>`` with one side empty, and nothing is lost. The other
+``json_`` functions take tagged values apart.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,7 +20,6 @@ from pyspark.sql.types import ArrayType, StructType
 from remitlake.schemas import STRING, record
 
 JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-NONZERO_JSON_NUMBER = rf"(?=-?[0.]*+[1-9]){JSON_NUMBER}"
 DATE_FORM = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 XML_ATTRIBUTE = "attr_"
 
@@ -24,6 +28,9 @@ _JSON_OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
 }
+_STRING_REST = r'(?:[^"\\]++|\\.)*+'
+_JSON_SCALAR = rf'\G([\s,:\[\]{{}}]*+)(?:({JSON_NUMBER}|true|false|null)(?=\s*+[,\]}}])|"({_STRING_REST})")'
+_TAGGED_SCALAR = rf'"([^":]++):"|("):({_STRING_REST}")'
 _CSV_CELL = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 _XML_OPTIONS = {
     "attributePrefix": XML_ATTRIBUTE,
@@ -60,32 +67,72 @@ def strict_date(text: Column) -> Column:
     return in_form(text, DATE_FORM).try_cast("date")
 
 
-def quote_numbers(text: Column, keys: Iterable[str], number: str = JSON_NUMBER) -> Column:
-    """JSON with the numbers under ``keys`` turned into strings, so parsing keeps their digits."""
-    quoted = F.regexp_replace(text, rf'("(?:{"|".join(keys)})"\s*+:\s*+)({number})', '$1"$2"')
-    return F.when(text.rlike(r'"\s*+:\s*+[-0-9]'), quoted).otherwise(text)
-
-
 def _seal(text: Column) -> Column:
     return F.xxhash64(text).cast("string")
 
 
 def json_value(text: Column) -> Column:
-    """Exactly one strict JSON value of any type, as a variant."""
+    """Exactly one strict JSON value of any type, tagged."""
 
     def content(items: Column) -> Column:
-        intact = (F.size(items) == 2) & (F.get(items, 1).try_cast("string") == _seal(text))
+        intact = (F.size(items) == 2) & (F.get(items, 1) == F.concat(_seal(text), F.lit(":")))
         return F.when(intact, F.get(items, 0))
 
-    envelope = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), _seal(text), F.lit("]")))
-    return bind(F.try_variant_get(envelope, "$", "array<variant>"), content)
+    envelope = F.concat(F.lit("["), text, F.lit(","), _seal(text), F.lit("]"))
+    tagged = F.regexp_replace(envelope, _JSON_SCALAR, '$1"$2:$3"')
+    return bind(F.from_json(tagged, ArrayType(STRING), _JSON_OPTIONS), content)
+
+
+def json_members(value: Column, keys: Sequence[str]) -> Column:
+    """The tagged members of an object as a struct, null for any other value.
+
+    A field is null if its key is absent, and a repeated key means its last value.
+    """
+    tagged, plain = (record(**{tag + key: STRING for key in keys}) for tag in (":", ""))
+    return F.when(value.startswith("{"), F.from_json(value, tagged).cast(plain))
+
+
+def json_items(value: Column) -> Column:
+    """The tagged elements of a list, null for any other value."""
+    return F.when(value.startswith("["), F.from_json(value, ArrayType(STRING)))
+
+
+def json_string(value: Column) -> Column:
+    """A string as it is, null for any other value."""
+    return F.when(value.startswith(":"), F.substr(value, F.lit(2)))
+
+
+def json_text(value: Column) -> Column:
+    """A string as it is, null as null, and any other value as JSON without spaces.
+
+    Numbers keep the digits they were written with, and members their order.
+    """
+    return (
+        F.when(value.startswith(":"), F.substr(value, F.lit(2)))
+        .when(~value.endswith(":"), F.regexp_replace(value, _TAGGED_SCALAR, "$1$2$3"))
+        .when(value != "null:", F.substring_index(value, ":", 1))
+    )
+
+
+def json_texts(value: Column, keys: Sequence[str]) -> Column:
+    """Like :func:`json_members`, with each member as :func:`json_text`."""
+
+    def texts(members: Column) -> Column:
+        return F.when(members.isNotNull(), F.struct(*[json_text(members[key]).alias(key) for key in keys]))
+
+    return bind(json_members(value, keys), texts)
+
+
+def holds_only_strings(text: Column) -> Column:
+    """Whether JSON has no number, boolean or null, so that :func:`json_record` loses nothing of it."""
+    return text.rlike(rf'\A(?:[\s,:\[\]{{}}]++|"{_STRING_REST}")*+\z')
 
 
 def json_record(text: Column, schema: StructType) -> Column:
     """Exactly one strict JSON object that fits ``schema``, whose first field must be a string.
 
-    A string field takes any other value as its JSON text; see :func:`quote_numbers` for numbers.
-    A repeated key means its last value.
+    This is the cheap way for a text that :func:`holds_only_strings`: a string field then gets what
+    :func:`json_text` gives. A repeated key means its last value.
     """
     field, layout = schema.names[0], record(items=ArrayType(schema), broken=STRING)
 
@@ -102,6 +149,12 @@ def json_record(text: Column, schema: StructType) -> Column:
     return bind(text, parse)
 
 
+def json_cells(text: Column, schema: StructType) -> Column:
+    """Exactly one strict JSON object, with the :func:`json_text` of each string field of ``schema``."""
+    general = bind(json_value(text), lambda value: json_texts(value, schema.names))
+    return F.when(holds_only_strings(text), json_record(text, schema)).otherwise(general)
+
+
 def csv_record(text: Column, schema: StructType) -> Column:
     """Exactly one RFC 4180 record with a cell for each string field of ``schema``.
 
@@ -141,23 +194,3 @@ def xml_record(text: Column, root: str, schema: StructType) -> Column:
         return F.when(intact & (F.size(parsed[root]) == 1), F.get(parsed[root], 0))
 
     return F.when(content.rlike(opening) & content.rlike(closing), bind(envelope, document))
-
-
-def variant_field(value: Column, key: str) -> Column:
-    """A member of a JSON object. SQL null means absent; an explicit null is a variant null."""
-    return F.try_variant_get(value, f"$.{key}", "variant")
-
-
-def variant_text(value: Column, key: str) -> Column:
-    """A member as text: a string as it is, null as null, anything else as its JSON."""
-    return F.try_variant_get(value, f"$.{key}", "string")
-
-
-def variant_list(value: Column, key: str) -> Column:
-    """A member's elements, null unless it is a JSON array."""
-    return F.try_variant_get(value, f"$.{key}", "array<variant>")
-
-
-def variant_opens_with(value: Column, characters: str) -> Column:
-    """Tests a variant's JSON type by its first character: ``{``, ``[`` or ``"``."""
-    return F.coalesce(F.substring(F.to_json(value), 1, 1).isin(*characters), F.lit(False))

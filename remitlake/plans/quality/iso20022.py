@@ -8,68 +8,51 @@ accepts much that a bank would later reject, such as an identifier without a val
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitlake.functions.parsing import in_form, once, strict_date, variant_list, variant_text
-from remitlake.operators.expectations import Expectation, broken_rules
+from remitlake import policy
+from remitlake.functions.measures import is_true
+from remitlake.functions.parsing import bind, json_items, json_members, json_string
 from remitlake.sources import kyc
 from remitlake.sources.tables import read_table
 
-# The standard's person identification code for each identity document.
-SCHEME_CODES = {"CPF": "TXID", "PPS": "SOSE", "PASSPORT": "CCPT"}
 
-# The characters that XML 1.0, and so any ISO 20022 text, can carry.
-_XML_CHARACTER = r"[^\x00-\x08\x0B\x0C\x0E-\x1F￾￿]"
+def _is_text(value: Column, longest: int) -> Column:
+    return F.length(json_string(value)).between(1, longest)
 
 
-def _is_text(value: Column, longest: int) -> Column:
-    return in_form(value, f"{_XML_CHARACTER}{{1,{longest}}}+").isNotNull()
+def _member(item: Column, key: str) -> Column:
+    return json_members(item, [key])[key]
 
 
-def _is_date(value: Column) -> Column:
-    return strict_date(value).isNotNull()
+def _unfilled(party: Column) -> Column:
+    """The elements, in the standard's order, that the members of a message cannot fill."""
+    identifiers = json_items(party["identifiers"])
+    identified = F.size(identifiers) > 0
+    last_stay = F.try_element_at(json_items(party["residency"]), F.lit(-1))
 
+    def has_scheme(item: Column) -> Column:
+        return json_string(_member(item, "type")).isin(*policy.IDENTIFIER_TYPES)
 
-def party_rules(document: Column) -> list[Expectation]:
-    """What the standard asks of a parsed message. A rule is named after the element it guards."""
-    identifiers = F.coalesce(variant_list(document, "identifiers"), F.array())
-    stays = F.coalesce(variant_list(document, "residency"), F.array())
-    residence = variant_text(F.try_element_at(stays, F.lit(-1)), "country")
-    email = variant_text(document, "email")
-    return [
-        Expectation("Nm", _is_text(variant_text(document, "fullName"), 140)),
-        Expectation("Id/PrvtId/Othr[CUST]/Id", _is_text(variant_text(document, "customerId"), 35)),
-        Expectation(
-            "Id/PrvtId/Othr/Id",
-            F.forall(identifiers, lambda item: _is_text(variant_text(item, "value"), 35)),
-        ),
-        Expectation(
-            "Id/PrvtId/Othr/SchmeNm/Cd",
-            F.forall(identifiers, lambda item: variant_text(item, "type").isin(*SCHEME_CODES)),
-        ),
-        Expectation("CtryOfRes", in_form(residence, "[A-Z]{2}").isNotNull()),
-        Expectation("CtctDtls/EmailAdr", _is_text(email, 2_048), applies=email.isNotNull()),
-        # The block has no place for these dates; they travel as supplementary ISODate values.
-        Expectation("SplmtryData/onboardingDate", _is_date(variant_text(document, "onboardingDate"))),
-        Expectation(
-            "SplmtryData/startDate",
-            F.forall(stays, lambda item: _is_date(variant_text(item, "startDate"))),
-        ),
-    ]
+    filled = {
+        "Nm": _is_text(party["fullName"], 140),
+        "Id": identified & F.forall(identifiers, lambda item: _is_text(_member(item, "value"), 35)),
+        "SchmeNm": identified & F.forall(identifiers, has_scheme),
+        "CtryOfRes": json_string(_member(last_stay, "country")).isin(*policy.COUNTRIES),
+        "EmailAdr": _is_text(party["email"], 2_048),
+    }
+    return F.array_compact(F.array(*[F.when(~is_true(rule), name) for name, rule in filled.items()]))
 
 
 def kyc_iso20022_conformance(spark: SparkSession, source: str) -> DataFrame:
-    """Each KYC message with the pacs.008 party elements it cannot fill, and whether it is ingested.
+    """Each KYC message with the pacs.008 party elements it cannot fill, and whether it is valid.
 
-    A payload that is not JSON violates only ``Document``. The report holds no personal data, and a
-    redelivered message appears once.
+    A payload that is not a JSON object fills none. A message conforms if it is valid and fills all.
+    The report holds no personal data, and a redelivered message appears once.
     """
-    document = F.col("document")
-    violations = F.when(document.isNull(), F.lit(["Document"])).otherwise(
-        broken_rules(party_rules(document))
-    )
+    keys = ["fullName", "identifiers", "residency", "email"]
+    party = bind(kyc.document(), lambda value: json_members(value, keys))
     return (
         kyc.validate(read_table(spark, source, "kyc_messages", spread=True))
-        .withColumn("document", once(kyc.document()))
-        .select("message_id", F.isnull("error").alias("ingested"), violations.alias("violations"))
+        .select("message_id", F.isnull("error").alias("is_valid"), bind(party, _unfilled).alias("unfilled"))
         .distinct()
-        .withColumn("conforms", F.size("violations") == 0)
+        .withColumn("conforms", F.col("is_valid") & (F.size("unfilled") == 0))
     )

@@ -1,6 +1,6 @@
 """Decoding the tax authorities' rate bulletins, which come as XML or as JSON."""
 
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,18 +19,18 @@ _BULLETIN = record(country=STRING, rates=ArrayType(_ENTRY))
 _XML_BULLETIN = record(
     attr_country=STRING, rate=ArrayType(record(attr_effective=STRING, attr_value=STRING))
 )
-# The list is decoded entry by entry, so that one of the wrong type spoils only itself.
-_JSON_BULLETIN = record(country=STRING, rates=STRING)
 
 
 def _from_json(body: Column) -> Column:
     def with_entries(bulletin: Column) -> Column:
-        items = F.from_json(bulletin["rates"], ArrayType(STRING))
-        rates = F.transform(items, lambda item: F.from_json(item, _ENTRY))
-        return F.when(bulletin.isNotNull(), F.struct(bulletin["country"], rates).cast(_BULLETIN))
-
-    exact = parsing.quote_numbers(body, _ENTRY.names)
-    return parsing.bind(parsing.json_record(exact, _JSON_BULLETIN), with_entries)
+        # The list is decoded entry by entry, so that one of the wrong type spoils only itself.
+        items = parsing.json_items(bulletin["rates"])
+        rates = F.transform(items, lambda item: parsing.json_texts(item, _ENTRY.names))
+        decoded = F.struct(parsing.json_text(bulletin["country"]), rates)
+        return F.when(bulletin.isNotNull(), decoded.cast(_BULLETIN))
+
+    members = parsing.bind(parsing.json_value(body), partial(parsing.json_members, keys=_BULLETIN.names))
+    return parsing.bind(members, with_entries)
 
 
 @cache

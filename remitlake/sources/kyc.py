@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType
 from remitlake import policy
 from remitlake.functions import parsing, pii
 from remitlake.functions.measures import is_true
-from remitlake.functions.parsing import variant_field, variant_list, variant_text
+from remitlake.functions.parsing import json_items, json_members, json_text, json_texts
 from remitlake.schemas import STRING, record
 
 # The keys that every message must have, in the order in which their absence is reported.
@@ -37,7 +37,8 @@ DEFAULTS = {"status": "PENDING", "verificationLevel": "BASIC"}
 
 PROCESSING_ERROR = "Processing error"
 
-_TEXT_KEYS = ("customerId", "value", "startDate", "onboardingDate", "status", "verificationLevel")
+# The tagged values, zero and false, that stand for a missing identifier.
+_NO_VALUE = r"\A(?:-?0(?:\.0+)?(?:[eE].*)?|false):\z"
 
 # What a valid message states, with every value as text.
 _DECLARATION = record(
@@ -51,21 +52,14 @@ _DECLARATION = record(
 
 
 def validate(messages: DataFrame) -> DataFrame:
-    """Add the first rule that each ``payload`` breaks as ``error``, or else its ``declaration``.
-
-    A repeated JSON key means its last value. Spark offers that only as a session setting, which
-    this function turns on.
-    """
-    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    """Add the first rule that each ``payload`` breaks as ``error``, or else its ``declaration``."""
     return messages.select("*", F.inline(F.array(F.coalesce(_quick_verdict(), _full_verdict()))))
 
 
 @cache
 def document() -> Column:
-    """A message's ``payload`` as a variant, null unless it is one strict JSON value in UTF-8."""
-    # Zero stays a number because, unlike the text "0", it stands for a missing identifier.
-    exact = parsing.quote_numbers(_text(), _TEXT_KEYS, parsing.NONZERO_JSON_NUMBER)
-    return F.when(F.is_valid_utf8(_text()), parsing.bind(exact, parsing.json_value))
+    """A message's ``payload`` as a tagged value, null unless it is one strict JSON value in UTF-8."""
+    return F.when(F.is_valid_utf8(_text()), parsing.json_value(_text()))
 
 
 def _text() -> Column:
@@ -82,7 +76,7 @@ def _quick_verdict() -> Column:
     """The verdict on a valid message without nulls, numbers or booleans; null for any other.
 
     Nearly all messages are of this kind. As null can then only mean absent, a typed parse suffices,
-    which is much cheaper than examining a variant.
+    which is much cheaper than taking a tagged value apart.
     """
 
     def if_valid(found: Column) -> Column:
@@ -97,65 +91,63 @@ def _quick_verdict() -> Column:
         fields |= {key: F.coalesce(found[key], F.lit(default)) for key, default in DEFAULTS.items()}
         return F.when(valid, _verdict(F.lit(None).cast("string"), fields))
 
-    plain = F.is_valid_utf8(_text()) & ~_text().rlike(r'"\s*+:\s*+[^"\[]')
+    plain = F.is_valid_utf8(_text()) & parsing.holds_only_strings(_text())
     return F.when(plain, parsing.bind(parsing.json_record(_text(), _DECLARATION), if_valid))
 
 
 @cache
 def _full_verdict() -> Column:
-    return parsing.bind(document(), lambda found: _verdict(_first_error(found), _fields(found)))
+    def judge(value: Column) -> Column:
+        members = json_members(value, _DECLARATION.names)
+        return parsing.bind(members, lambda found: _verdict(_first_error(value, found), _fields(found)))
+
+    return parsing.bind(document(), judge)
 
 
-def _first_error(found: Column) -> Column:
-    identifiers, residency = variant_list(found, "identifiers"), variant_list(found, "residency")
+def _first_error(value: Column, found: Column) -> Column:
+    identifiers, residency = json_items(found["identifiers"]), json_items(found["residency"])
     return F.coalesce(
         F.when(~F.is_valid_utf8(_text()), PROCESSING_ERROR),
-        F.when(found.isNull(), "Invalid JSON"),
-        *[F.when(variant_field(found, key).isNull(), _absent(found, key)) for key in REQUIRED_KEYS],
+        F.when(value.isNull(), "Invalid JSON"),
+        # Objects, lists and strings can lack a key; for other values the question makes no sense.
+        F.when(~F.left(value, F.lit(1)).isin("{", "[", ":"), PROCESSING_ERROR),
+        *[F.when(found[key].isNull(), f"Missing required field: {key}") for key in REQUIRED_KEYS],
         F.when(identifiers.isNull(), "Identifiers must be a list"),
         _first_fault(identifiers, "type", policy.IDENTIFIER_TYPES, "Invalid identifier type: "),
         F.when(~is_true(F.size(residency) > 0), "At least one residency record required"),
         _first_fault(residency, "country", policy.COUNTRIES, "Invalid country: "),
-        F.when(variant_text(found, "customerId").isNull(), _absent(found, "customerId")),
+        F.when(json_text(found["customerId"]).isNull(), "Missing required field: customerId"),
     )
 
 
-def _absent(found: Column, key: str) -> Column:
-    """Objects, arrays and strings can lack a key; for other values the question makes no sense."""
-    searchable = parsing.variant_opens_with(found, '{["')
-    return F.when(searchable, f"Missing required field: {key}").otherwise(PROCESSING_ERROR)
-
-
 def _first_fault(items: Column, key: str, allowed: Sequence[str], complaint: str) -> Column:
     def fault(item: Column) -> Column:
-        value = variant_text(item, key)
         return (
-            F.when(value.isin(*allowed), F.lit(None))
-            .when(~parsing.variant_opens_with(item, "{"), PROCESSING_ERROR)
-            .otherwise(F.concat(F.lit(complaint), F.coalesce(value, F.lit("None"))))
+            F.when(item[key].isin(*allowed), F.lit(None))
+            .when(item.isNull(), PROCESSING_ERROR)
+            .otherwise(F.concat(F.lit(complaint), F.coalesce(item[key], F.lit("None"))))
         )
 
-    return F.get(F.array_compact(F.transform(items, fault)), 0)
+    faults = F.transform(items, lambda item: parsing.bind(json_texts(item, [key]), fault))
+    return F.get(F.array_compact(faults), 0)
 
 
 def _fields(found: Column) -> dict[str, Column]:
     def identifier(item: Column) -> Column:
-        stated = ~F.to_json(variant_field(item, "value")).isin("0", "0.0", "-0.0", "false")
-        value = F.when(stated, variant_text(item, "value"))
-        return F.struct(variant_text(item, "type").alias("type"), value.alias("value"))
-
-    def stay(item: Column) -> Column:
-        return F.struct(*[variant_text(item, key).alias(key) for key in ("country", "startDate")])
+        value = F.when(~item["value"].rlike(_NO_VALUE), json_text(item["value"]))
+        return F.struct(json_text(item["type"]).alias("type"), value.alias("value"))
 
+    identifiers, stays = json_items(found["identifiers"]), json_items(found["residency"])
+    identifiers = F.transform(identifiers, lambda item: json_members(item, ["type", "value"]))
     optional = {
-        key: F.when(variant_field(found, key).isNull(), default).otherwise(variant_text(found, key))
+        key: F.when(found[key].isNull(), default).otherwise(json_text(found[key]))
         for key, default in DEFAULTS.items()
     }
     return optional | {
-        "customerId": variant_text(found, "customerId"),
-        "identifiers": F.transform(variant_list(found, "identifiers"), identifier),
-        "residency": F.transform(variant_list(found, "residency"), stay),
-        "onboardingDate": variant_text(found, "onboardingDate"),
+        "customerId": json_text(found["customerId"]),
+        "identifiers": F.transform(identifiers, identifier),
+        "residency": F.transform(stays, lambda item: json_texts(item, ["country", "startDate"])),
+        "onboardingDate": json_text(found["onboardingDate"]),
     }
 
 

@@ -49,7 +49,6 @@ def strict_json(text: str, **options):
 
 
 def test_json_values(spark):
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     assert_agrees(
         spark,
         damaged(JSON_SAMPLES, '{}[]",:\\ \n\t\f\x00\'0.e-+N/é'),
@@ -69,12 +68,18 @@ def test_json_records(spark):
                 }
 
     def parse(text):
-        return parsing.json_record(parsing.quote_numbers(text, CELLS.names), CELLS)
+        return parsing.json_cells(text, CELLS)
 
     texts = damaged(JSON_SAMPLES, '{}[]",:\\ \n\t\f\x00\'0.e-+N/é')
     assert_agrees(spark, texts, parse, expected)
 
 
+def test_nested_values_keep_their_numbers_and_their_order(spark):
+    values = ['{"b":5}', '{"z":1.50,"a":[2.0,null,-1e3,true]}', '[{"b":"5:","a":""}]']
+    texts = {f'{{"a": {value}}}': value for value in values}
+    assert_agrees(spark, list(texts), lambda text: parsing.json_cells(text, CELLS)["a"], texts.get)
+
+
 def test_csv_records(spark):
     def expected(text):
         cell = r'("([^"]|"")*"|[^",\r\n]*)'

@@ -6,9 +6,9 @@ from datetime import date
 from remitlake.plans.fraud.rates import active_customers_rolling
 from remitlake.plans.quality.completeness import dq_column_profile
 from remitlake.plans.service import latency
-from remitlake.policy import TODAY
 from remitlake.streaming.dashboards import sla_latency_stream
 from tests import rows as make
+from tests.rows import TODAY
 from tests.support import defined, delivered, grouped, keyed, rows_of, write_lake
 
 

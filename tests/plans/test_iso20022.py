@@ -4,22 +4,28 @@ from remitlake.plans.quality.iso20022 import kyc_iso20022_conformance
 from tests.rows import kyc_message, kyc_payload
 from tests.support import assert_same, write_lake
 
+EVERYTHING = ["Nm", "Id", "SchmeNm", "CtryOfRes", "EmailAdr"]
+
 # A payload, whether the ingestion accepts it, and the elements it cannot fill.
 CASES = [
     (kyc_payload(), True, []),
-    (kyc_payload("email", fullName="🎂" * 140, customerId="C" * 35), True, []),
-    (kyc_payload(residency=[{"country": "PT", "startDate": "2020-01-01"}]), False, []),
+    (kyc_payload(fullName="🎂" * 140, identifiers=[{"type": "PPS", "value": "1" * 35}]), True, []),
+    (kyc_payload(residency=[{"country": "PT"}, {"country": "IE"}]), False, []),
     (kyc_payload(fullName="x" * 141), True, ["Nm"]),
-    (kyc_payload(fullName="Ada\x01"), True, ["Nm"]),
-    (kyc_payload("fullName", email=""), True, ["CtctDtls/EmailAdr", "Nm"]),
-    (kyc_payload(customerId="C" * 36), True, ["Id/PrvtId/Othr[CUST]/Id"]),
-    (kyc_payload(identifiers=[{"type": "PPS"}]), True, ["Id/PrvtId/Othr/Id"]),
-    (kyc_payload(identifiers=[{"value": "1"}]), False, ["Id/PrvtId/Othr/SchmeNm/Cd"]),
+    (kyc_payload()[:-1] + b', "fullName": 7}', True, ["Nm"]),
+    (kyc_payload("fullName", email=""), True, ["Nm", "EmailAdr"]),
+    (kyc_payload("email"), True, ["EmailAdr"]),
+    (kyc_payload(identifiers=[]), True, ["Id", "SchmeNm"]),
+    (kyc_payload(identifiers=[{"type": "PPS"}]), True, ["Id"]),
+    (kyc_payload(identifiers=[{"type": "PPS", "value": 12}]), True, ["Id"]),
+    (kyc_payload(identifiers=[{"type": "PPS", "value": "1" * 36}]), True, ["Id"]),
+    (kyc_payload(identifiers=[{"value": "1"}]), False, ["SchmeNm"]),
+    (kyc_payload(identifiers=['{"type": "PPS", "value": "1"}']), False, ["Id", "SchmeNm"]),
     (kyc_payload(residency=[]), False, ["CtryOfRes"]),
-    (kyc_payload(residency=[{"country": "ie"}]), False, ["CtryOfRes", "SplmtryData/startDate"]),
-    (kyc_payload(onboardingDate="2025-02-30"), True, ["SplmtryData/onboardingDate"]),
-    (b"\xff", False, ["Document"]),
-    (b"{", False, ["Document"]),
+    (kyc_payload(residency=[{"country": "ie"}]), False, ["CtryOfRes"]),
+    (b"\xff", False, EVERYTHING),
+    (b"{", False, EVERYTHING),
+    (b"[]", False, EVERYTHING),
 ]
 
 
@@ -27,7 +33,7 @@ def test_each_message_is_reported_once_with_all_its_violations(spark, source):
     messages = [kyc_message(key, payload) for key, (payload, _, _) in enumerate(CASES)]
     report = kyc_iso20022_conformance(spark, write_lake(source, kyc_messages=messages * 2))
     expected = [
-        {"message_id": key, "ingested": ingested, "violations": faults, "conforms": not faults}
-        for key, (_, ingested, faults) in enumerate(CASES)
+        {"message_id": key, "is_valid": valid, "unfilled": faults, "conforms": valid and not faults}
+        for key, (_, valid, faults) in enumerate(CASES)
     ]
     assert_same(report, expected)

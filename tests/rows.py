@@ -7,6 +7,7 @@ from datetime import UTC, date, datetime
 from decimal import Decimal
 
 NOW = datetime(2025, 12, 31, 23, tzinfo=UTC)
+TODAY = NOW.date()
 LONG_AGO = datetime(2017, 1, 1, tzinfo=UTC)
 
 TRANSFER = {

@@ -1,5 +1,6 @@
 """Decoding tax bulletins. The bulletins and their corruptions are made up."""
 
+import json
 from datetime import date
 from decimal import Decimal
 
@@ -11,7 +12,8 @@ from tests.support import frame, keyed
 
 RATE = '<rate effective="2025-01-01" value="0.2"/>'
 XML = f'<bulletin country="IE">{RATE}</bulletin>'
-JSON = '{"country": "IE", "rates": [{"effective": "2025-01-01", "value": "0.2"}]}'
+ENTRY = '{"effective": "2025-01-01", "value": "0.2"}'
+JSON = f'{{"country": "IE", "rates": [{ENTRY}]}}'
 
 STATUSES = {
     "declaration": ("xml", f'<?xml version="1.0"?>\n<!-- note -->{XML}\n', "OK"),
@@ -34,6 +36,9 @@ STATUSES = {
     "rate as a number": ("json", JSON.replace('"0.2"', "0.0005"), "OK"),
     "no list": ("json", '{"country": "IE"}', None),
     "entry is no object": ("json", '{"country": "IE", "rates": [7]}', "BAD_DATE"),
+    "list within a string": ("json", json.dumps({"country": "IE", "rates": f"[{ENTRY}]"}), None),
+    "entry within a string": ("json", json.dumps({"country": "IE", "rates": [ENTRY]}), "BAD_DATE"),
+    "declared entity": ("xml", f'<!DOCTYPE bulletin [<!ENTITY x "y">]>{XML}', "UNREADABLE"),
     "list at the top": ("json", f"[{JSON}]", "UNREADABLE"),
     "trailing brace": ("json", JSON + "}", "UNREADABLE"),
     "empty body": ("json", "", "UNREADABLE"),

@@ -104,6 +104,22 @@ def test_identifiers_survive_only_as_tokens(spark):
     assert profile["identifiers"] == expected
 
 
+def test_a_value_has_one_text_and_token_whatever_else_the_message_holds(spark):
+    values = ["[1.5,2.0]", '{"value":12}', '{"z":"1:","a":[":",null,1E2]}', '{"z":"é\\"","a":[]}', '["1"]']
+    template = kyc_payload(status="here", identifiers=[{"type": "CPF", "value": "here"}])
+    payloads = [template.replace(b'"here"', value.encode()) for value in [*values, "0.0"]]
+    with_age = [payload[:-1] + b', "age": 3}' for payload in payloads]
+    profiles = kyc.refine(validated(spark, *payloads, *with_age), "pepper").collect()
+    expected = [*((value, token(value)) for value in values), ("0.0", None)]
+    assert [(row.kyc_status, row.identifiers[0].value_token) for row in profiles] == expected * 2
+
+
+def test_validation_leaves_the_session_as_it_was(spark):
+    before = spark.conf.getAll
+    validated(spark, VALID).collect()
+    assert spark.conf.getAll == before and "spark.sql.variant.allowDuplicateKeys" not in before
+
+
 def test_defaults_replace_absent_keys_but_not_nulls(spark):
     sparse = kyc_payload(customerId=2, status=None, verificationLevel="", identifiers=[])
     profiles = kyc.refine(validated(spark, VALID, sparse), "pepper")

@@ -6,10 +6,9 @@ from decimal import Decimal
 import pytest
 
 from remitlake import schemas
-from remitlake.policy import NOW
 from remitlake.sources import transfers
 from remitlake.sources.streams import from_kafka
-from tests.rows import TRANSFER, at, raw_message, transfer_message, transfer_payload
+from tests.rows import NOW, TRANSFER, at, raw_message, transfer_message, transfer_payload
 from tests.support import frame, keyed, rows_of
 
 CSV, JSON = transfer_payload("csv"), transfer_payload("json")
