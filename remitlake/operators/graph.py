@@ -25,6 +25,7 @@ EDGES_PER_TASK = 250_000
 
 # Shortcuts double in length with each pass; this many span any chain that fits in a table.
 _MAX_DOUBLINGS = 40
+_FOLD_AFTER = 8
 
 
 def _really_shared(holdings: DataFrame) -> DataFrame:
@@ -137,7 +138,7 @@ def nearest_seed(holdings: DataFrame, seeds: DataFrame) -> DataFrame:
     """
     member_node = F.concat(F.lit("m"), "member")
     # A shared thing is a node of its own, half a hop from each holder.
-    spokes = _really_shared(holdings).select(
+    spokes = _without_twins(stage(_really_shared(holdings))).select(
         member_node.alias("node"),
         F.concat(F.lit("s"), "shared").alias("neighbour"),
         F.lit(1).cast("bigint").alias("length"),
@@ -146,40 +147,57 @@ def nearest_seed(holdings: DataFrame, seeds: DataFrame) -> DataFrame:
         member_node.alias("node"),
         F.lit(0).cast("bigint").alias("half_hops"),
         F.col("member").alias("seed"),
-        F.lit(True).alias("improved"),
     )
 
     def saved(*steps: DataFrame) -> list[DataFrame]:
         return concurrently(seeds.sparkSession, *[partial(checkpoint, step) for step in steps])
 
-    # ``edges`` lists the graph and then its shortcuts, by doubling length.
-    reached, *edges = saved(starts, _both_ways(spokes))
-    while not reached.where("improved").isEmpty():
+    # ``edges`` lists the graph and then its shortcuts, by doubling length. A pass writes only the
+    # distances that it improves; now and then these are folded, which keeps the plans short.
+    improved, *edges = saved(starts, _both_ways(spokes))
+    reached = [improved]
+    while not improved.isEmpty():
         bridges = [_bridge_chains(edges[-1])] if len(edges) <= _MAX_DOUBLINGS else []
-        reached, *longer = saved(_spread_once(reached, union_all(edges)), *bridges)
+        improved, *longer = saved(_spread_once(improved, union_all(reached), union_all(edges)), *bridges)
         edges += longer
-    return reached.where(F.col("node").startswith("m")).select(
+        reached.append(improved)
+        if len(reached) > _FOLD_AFTER:
+            reached = saved(_best(union_all(reached)))
+    return _best(union_all(reached).where(F.col("node").startswith("m"))).select(
         F.substr("node", F.lit(2)).alias("member"),
         F.shiftright("half_hops", 1).cast("int").alias("hops"),
         "seed",
     )
 
 
-def _spread_once(reached: DataFrame, edges: DataFrame) -> DataFrame:
-    """Offer the distances that have just improved to the neighbours, and keep each node's best."""
+def _without_twins(holdings: DataFrame) -> DataFrame:
+    """Of things with the same holders, such as a couple's two tokens, only one; the others add no path."""
+    digests = [F.bit_xor(F.xxhash64(F.lit(seed), "member")) for seed in range(2)]
+    distinct = (
+        holdings.groupBy("shared")
+        .agg(F.struct(F.min("member"), F.max("member"), F.count("*"), *digests).alias("holders"))
+        .groupBy("holders")
+        .agg(F.min("shared").alias("shared"))
+    )
+    return holdings.join(distinct.select("shared"), "shared")
+
+
+def _best(distances: DataFrame) -> DataFrame:
+    """Each node's least row."""
+    others = [name for name in distances.columns if name != "node"]
+    return distances.groupBy("node").agg(F.min(F.struct(*others)).alias("best")).select("node", "best.*")
+
+
+def _spread_once(improved: DataFrame, reached: DataFrame, edges: DataFrame) -> DataFrame:
+    """Offer the distances that have just improved to the neighbours; return those that improve theirs."""
     offers = (
-        lookup(edges, reached.where("improved"), ["node"])
+        lookup(edges, improved, ["node"])
         .withColumns({"node": F.col("neighbour"), "half_hops": F.col("half_hops") + F.col("length")})
-        .select(reached.columns)
+        .select(*reached.columns, F.lit(True).alias("offered"))
     )
     # False sorts before true, so an offer must be strictly better to win.
-    return (
-        reached.withColumn("improved", F.lit(False))
-        .unionByName(offers)
-        .groupBy("node")
-        .agg(F.min(F.struct("half_hops", "seed", "improved")).alias("best"))
-        .select("node", "best.*")
-    )
+    contest = reached.withColumn("offered", F.lit(False)).unionByName(offers)
+    return _best(contest).where("offered").drop("offered")
 
 
 def _bridge_chains(edges: DataFrame) -> DataFrame:

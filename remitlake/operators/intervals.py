@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitlake.operators.joins import lookup, splittable
+from remitlake.session import stage
 
 # Microseconds since the epoch fit in 58 bits for every four-digit year.
 _TOP_LEVEL = 58
@@ -32,15 +33,17 @@ def greatest_covering(points: DataFrame, intervals: DataFrame, key: str) -> Data
     unpaired = F.array(
         F.when(first.bitwiseAND(1) == 1, first), F.when(stop.bitwiseAND(1) == 1, stop - 1)
     )
-    blocks = (
+    blocks = stage(
         bounds.where(first < stop)
         .select(key, "level", F.explode(unpaired).alias("block"), "value")
         .where(F.col("block").isNotNull())
         .groupBy(key, "level", "block")
         .agg(F.max("value").alias("value"))
     )
+    levels_in_use = blocks.groupBy(key).agg(F.collect_set("level").alias("levels"))
     return (
-        points.select(key, "at", level)
+        lookup(points.select(key, "at"), levels_in_use, [key], "left")
+        .select(key, "at", F.explode_outer("levels").alias("level"))
         .withColumn("block", F.expr("shiftright(unix_micros(at), level)"))
         .join(blocks, [key, "level", "block"], "left")
         .groupBy(key, "at")

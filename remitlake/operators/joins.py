@@ -4,12 +4,9 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from remitlake.session import stage
 
-MAX_FILTER_VALUES = 1_000
-
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, which may be skewed, to a ``table`` that was aggregated on the join keys.
@@ -29,15 +26,6 @@ def splittable(joined: DataFrame) -> DataFrame:
     return joined.hint("rebalance")
 
 
-def pruned_to(keys: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """``rows`` ahead of a join with ``keys``, filtered by the key values if these are few.
-
-    As a filter they reach the scan, which can then skip most of a table clustered by the key.
-    """
-    values = [value for (value,) in keys.select(key).take(MAX_FILTER_VALUES + 1)]
-    return rows.where(F.col(key).isin(values)) if len(values) <= MAX_FILTER_VALUES else rows
-
-
 def not_yet_in(history: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """The ``rows`` whose key does not occur in a much larger ``history``.
 

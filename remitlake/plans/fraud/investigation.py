@@ -9,7 +9,7 @@ from remitlake import clock, policy
 from remitlake.functions import utc
 from remitlake.functions.measures import or_zero, percent, rounded_mean
 from remitlake.functions.risk import fraud_label, is_alert
-from remitlake.operators.joins import pruned_to
+from remitlake.operators.joins import lookup
 from remitlake.operators.ordered import with_totals_as_of
 from remitlake.plans.tax.residency import with_moves
 from remitlake.session import stage
@@ -89,9 +89,8 @@ def customer_fraud_history(
         most_used = usage.orderBy(F.desc("count"), "cpf_token").first()
         cpf_token = most_used.cpf_token if most_used else None
     holders = versions.where(F.col("cpf_token") == F.lit(cpf_token))
-    fact = pruned_to(holders, star.facts(spark, source), "customer_sk")
     return (
-        period_activity(holders, fact, now, threshold)
+        period_activity(holders, star.facts(spark, source), now, threshold)
         .select(
             "customer_sk",
             "cpf_token",
@@ -157,7 +156,7 @@ def fraud_around_residency_moves(
             F.col("residency_cd").alias("to_cd"),
         )
     )
-    versions_of_movers = customers.rows.join(moves, "customer_id", "left_semi")
+    versions_of_movers = lookup(customers.rows, moves.select("customer_id").distinct(), ["customer_id"])
     transfers = stage(
         star.timed_facts(spark, source)
         .join(versions_of_movers, "customer_sk")

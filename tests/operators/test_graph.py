@@ -11,7 +11,7 @@ from remitlake.session import overriding
 from tests.support import grouped, keyed, rows_of
 
 DICE = random.Random(7)
-CHAIN = [(f"chain{n + step}", f"link{n}") for n in range(500) for step in (0, 1)]
+CHAIN = [(f"chain{n + step}", f"{kind}{n}") for n in range(500) for step in (0, 1) for kind in ("cpf", "pps")]
 RING = [(f"ring{(n + step) % 9}", f"arc{n}") for n in range(9) for step in (0, 1)]
 STAR = [(f"star{n}", "placeholder") for n in range(900)] * 2
 TANGLE = [(f"é{DICE.randrange(300)}", f"é{DICE.randrange(300)}") for _ in range(400)]
