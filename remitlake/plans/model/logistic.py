@@ -7,6 +7,7 @@ from datetime import date, datetime, timedelta
 from functools import partial
 from typing import Self
 
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -187,7 +188,7 @@ def fraud_model_monthly_retrain(
     """Train a model at the start of each recent month, and score that month with it.
 
     Models are saved as ``fraud_model_<yyyy_mm>``. ``monthly_model_quality`` records each month's
-    AUC, and a month below the target raises an alert there and in the log.
+    AUC, and a month below the target or without a model raises an alert there and in the log.
     """
     today = today or clock.today(spark)
     target = target_folder(spark, target)
@@ -220,7 +221,10 @@ def fraud_model_monthly_retrain(
         scores.read(), "fraud_label", "probability", DECISION_THRESHOLD, keys=["model_month"]
     )
     quality = Table(spark, target, "monthly_model_quality")
-    quality.replace(metrics.withColumn("alert", is_true(F.col("auc") < policy.AUC_TARGET)))
-    for weak in quality.read().where("alert").collect():
+    modelled = {"model_month": cuts, "has_model": [part is not None for part in scored]}
+    every_month = spark.createDataFrame(pa.table(modelled))
+    alert = ~F.col("has_model") | is_true(F.col("auc") < policy.AUC_TARGET)
+    quality.replace(every_month.join(metrics, "model_month", "left").withColumn("alert", alert))
+    for weak in quality.read().where("alert AND has_model").collect():
         log.warning("The fraud model of %s has an AUC of only %.3f", weak.model_month, weak.auc)
     return scores.read()

@@ -131,7 +131,7 @@ def test_a_weak_month_raises_an_alert_and_one_without_history_gets_no_model(
     with caplog.at_level(logging.WARNING):
         logistic.fraud_model_monthly_retrain(spark, hostile_lake, target, months=4)
     alerts = keyed(read_table(spark, target, "monthly_model_quality"), "model_month", "alert")
-    assert alerts[date(2025, 12, 1)]
+    assert alerts[date(2025, 12, 1)] and alerts[date(2025, 9, 1)]
     assert "2025-12-01 has an AUC of only" in caplog.text
     assert "No fraud model for 2025-09-01" in caplog.text
 
