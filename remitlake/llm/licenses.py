@@ -6,7 +6,9 @@ ranked by the bytes they save. Compression hardly notices a changed digit or an
 winners are then aligned with the block word by word, and the differences decide.
 """
 
+import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
 from typing import NamedTuple
@@ -32,6 +34,7 @@ _NOTICES = """array<struct<
 
 # A word or a version number. The first branch passes over the number of a list item.
 _WORD = re.compile(r"(?<![^\n])[ \t#*/;]{0,8}\(?\d[.)] |(\d+(?:\.\d+)*|[^\W\d_]+)")
+_REST_OF_WORD = re.compile(r"((?<=\S)\S+)?")
 # Spellings that mean the same in a notice.
 _SAME = {
     "licence": "license",
@@ -40,12 +43,16 @@ _SAME = {
 }
 # Words whose absence or presence does not change what a notice grants.
 _FILLERS = frozenset("a an and the this of or terms version code file library program software work".split())
-_NEGATIONS = frozenset(("not", "never", "longer", "t"))
+_NEGATION = re.compile(r"(?i)(\bnot|\bnever|\bno longer|n['’]t)\s+$")
 
-_WINNERS = 6
+_LONGEST_WORD = 30
+_MIN_REACH = 128
+_WINNERS = 4
 _MIN_REDUCTION = 0.3
 _MIN_MATCHED_SHARE = 0.75
 
+Span = tuple[int, int]
+
 
 class Notice(NamedTuple):
     license: str
@@ -61,16 +68,30 @@ class Notice(NamedTuple):
         return self.agreement, self.confirmed
 
 
-def _words(text: str, begin: int, end: int) -> tuple[list[str], list[tuple[int, int]]]:
+def _words(text: str, begin: int, end: int) -> tuple[list[str], list[Span]]:
     """The normalized words in a span of ``text``, and the span of each."""
     found = [match for match in _WORD.finditer(text, begin, end) if match[1]]
     lowered = [match[1].lower().removesuffix(".0") for match in found]
     return [_SAME.get(word, word) for word in lowered], [match.span() for match in found]
 
 
+def _whole_words(text: str, *places: int) -> list[int]:
+    """The ``places``, each moved to the end of the word that it would cut."""
+    return [_REST_OF_WORD.match(text, place, place + _LONGEST_WORD).end() for place in places]
+
+
+def _unless_negated(notice: Notice, text: str) -> Notice:
+    negation = _NEGATION.search(text, max(notice.begin - _LONGEST_WORD, 0), notice.begin)
+    return notice._replace(confirmed=False, added=[negation[1], *notice.added]) if negation else notice
+
+
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     raw = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    return zstandard.ZstdCompressor(level=6, dict_data=raw)
+    # This setting leaves literals uncoded. Huffman tables vary by more bytes than a short notice saves.
+    matches_only = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=4, hash_log=12, window_log=17
+    )
+    return zstandard.ZstdCompressor(dict_data=raw, compression_params=matches_only)
 
 
 class _Wording:
@@ -84,7 +105,7 @@ class _Wording:
         self.full_saving = max(len(unaided.compress(data)) - len(self.compress(data)), 1)
         self._matcher = SequenceMatcher(b=self.words, autojunk=False)
 
-    def aligned(self, words: list[str], spans: list[tuple[int, int]], reduction: float) -> Notice | None:
+    def aligned(self, words: list[str], spans: list[Span], reduction: float) -> Notice | None:
         """The place where ``words`` come closest to the template, unless that is too far from it."""
         self._matcher.set_seq1(words)
         anchor = self._matcher.find_longest_match()
@@ -94,14 +115,13 @@ class _Wording:
         runs = self._matcher.get_matching_blocks()
         matched = {first + run.a + step: run.b + step for run in runs for step in range(run.size)}
         missing = [self.words[place] for place in sorted({*range(len(self.words))} - {*matched.values()})]
-        if len(matched) < _MIN_MATCHED_SHARE * len(self.words):
+        if len(matched) <= _MIN_MATCHED_SHARE * len(self.words):
             return None
         start, stop = min(matched), max(matched)
-        added = [word for word in words[max(start - 1, 0) : start] if word in _NEGATIONS]
-        added += [words[place] for place in range(start, stop) if place not in matched]
+        added = [words[place] for place in range(start, stop) if place not in matched]
         changes = sum(word not in _FILLERS for word in missing + added)
-        begin, end = spans[start][0], spans[stop][1]
-        return Notice(self.license, not changes, begin, end, reduction, len(matched) - changes, missing, added)
+        begin, end, agreement = spans[start][0], spans[stop][1], len(matched) - changes
+        return Notice(self.license, not changes, begin, end, reduction, agreement, missing, added)
 
 
 class Scanner:
@@ -110,16 +130,23 @@ class Scanner:
     def __init__(self, templates: Sequence[tuple[str, str]] = TEMPLATES, cues: str = CUES):
         # A dictionary that matches nothing, so that sizes with and without a template are comparable.
         self._unaided = _compressor(bytes(16))
-        self._wordings = [_Wording(Template(*template), self._unaided) for template in templates]
         self._cue = re.compile(cues)
-        # Blocks overlap by this much, which is room for any template with comment signs on its lines.
-        self._reach = 2 * max(len(" ".join(wording.words)) for wording in self._wordings)
+        # A long block would drown what a short template saves, so templates are grouped by their
+        # reach: a length that has room for them with comment signs on their lines.
+        self._by_reach = defaultdict(list)
+        for template in templates:
+            wording = _Wording(Template(*template), self._unaided)
+            room = max(2 * len(" ".join(wording.words)), _MIN_REACH)
+            self._by_reach[2 ** math.ceil(math.log2(room))].append(wording)
 
     def notices(self, text: str) -> list[Notice]:
         """The notices of a text in order. Of overlapping readings, that with most agreement stays."""
-        found = []
-        for begin in range(0, max(len(text) - self._reach, 1), self._reach):
-            found += self._in_block(text, begin, begin + 2 * self._reach)
+        found = [
+            notice
+            for reach, wordings in self._by_reach.items()
+            for begin in range(0, max(len(text) - reach, 1), reach)
+            for notice in self._in_block(wordings, text, *_whole_words(text, begin, begin + 2 * reach))
+        ]
         chosen = []
         for notice in sorted(found, key=lambda notice: notice.begin):
             if not chosen or chosen[-1].end <= notice.begin:
@@ -128,20 +155,21 @@ class Scanner:
                 chosen[-1] = notice
         return chosen
 
-    def _in_block(self, text: str, begin: int, end: int) -> Iterator[Notice]:
+    def _in_block(self, wordings: list[_Wording], text: str, begin: int, end: int) -> Iterator[Notice]:
+        """The best notice of a block, then the best on either side of it, and so on."""
         spans = [(begin, end)]
         while spans:
-            begin, end = spans.pop()
-            if self._cue.search(text, begin, end) and (notice := self._best(*_words(text, begin, end))):
-                yield notice
-                spans += [(begin, notice.begin), (notice.end, end)]
+            span = spans.pop()
+            if self._cue.search(text, *span) and (notice := self._best(wordings, *_words(text, *span))):
+                yield _unless_negated(notice, text)
+                spans += [(span[0], notice.begin), (notice.end, span[1])]
 
-    def _best(self, words: list[str], spans: list[tuple[int, int]]) -> Notice | None:
+    def _best(self, wordings: list[_Wording], words: list[str], spans: list[Span]) -> Notice | None:
         data = " ".join(words).encode()
         unaided = len(self._unaided.compress(data))
-        saved = {wording: unaided - len(wording.compress(data)) for wording in self._wordings}
-        reductions = {wording: saved[wording] / wording.full_saving for wording in self._wordings}
-        likely = [wording for wording in self._wordings if reductions[wording] >= _MIN_REDUCTION]
+        saved = {wording: unaided - len(wording.compress(data)) for wording in wordings}
+        reductions = {wording: saved[wording] / wording.full_saving for wording in wordings}
+        likely = [wording for wording in wordings if reductions[wording] >= _MIN_REDUCTION]
         # Bytes saved favour long templates, and their share favours short ones; both name winners.
         rankings = [sorted(likely, key=measure.get, reverse=True) for measure in (saved, reductions)]
         winners = dict.fromkeys(wording for ranking in rankings for wording in ranking[:_WINNERS])
