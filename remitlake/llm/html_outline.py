@@ -6,16 +6,18 @@ from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-PARAGRAPHS = HEADINGS | frozenset("address blockquote caption dd dt figcaption li p pre summary td th".split())
+PARAGRAPHS = HEADINGS.union("address blockquote caption dd dt figcaption li p pre summary td th".split())
 _CONTAINERS = frozenset(
     "article aside body center details dialog div dl fieldset figure footer form header hgroup main menu nav "
     "ol section table tbody tfoot thead tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _NOT_TEXT = frozenset(
-    "audio button canvas iframe label noscript object script select style svg template textarea title video".split()
+    "audio button canvas iframe label noscript object script select style svg template textarea title "
+    "video".split()
 )
 # The open elements that a start tag ends, because their own end tag may be left out.
+_HOLD_NO_BLOCKS = HEADINGS | {"p"}
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS["tr"] = {"td", "th", "tr"}
 
@@ -98,21 +100,22 @@ class Outline(HTMLParser):
         values = dict(attrs)
         named = " ".join(values.get(name) or "" for name in ("class", "id", "role", "itemprop"))
         names = " ".join(_NAME_WORD.findall(named)).lower()
-        muted = tag in _NOT_TEXT or "hidden" in values or bool(_HIDING_STYLE.search(values.get("style") or ""))
+        muted = tag in _NOT_TEXT or "hidden" in values or _HIDING_STYLE.search(values.get("style") or "")
         if tag in PARAGRAPHS or tag in _CONTAINERS:
             element = self._start_element(tag, names)
         else:
             element = self._stack[-1].element
-            muted = muted or (tag != "a" and not self._open_tags["pre"] and bool(_FURNITURE_NAME.search(names)))
+            # In a code listing, such names only colour the syntax.
+            muted = muted or (not self._open_tags["pre"] and _FURNITURE_NAME.search(names))
         around = self._stack[-1]
         linked = "href" in values if tag == "a" else around.linked
-        self._stack.append(_Open(tag, element, muted or around.muted, linked))
+        self._stack.append(_Open(tag, element, bool(muted) or around.muted, linked))
         self._open_tags[tag] += 1
 
     def _start_element(self, tag: str, names: str) -> Element:
         self._end_block()
-        while (ended := self._stack[-1].element.tag) == "p" or ended in HEADINGS or ended in _ENDS.get(tag, ()):
-            self.handle_endtag(ended)
+        while (innermost := self._stack[-1].element.tag) in _HOLD_NO_BLOCKS.union(_ENDS.get(tag, ())):
+            self.handle_endtag(innermost)
         element = Element(tag, self._stack[-1].element, names, len(self.blocks))
         element.parent.children.append(element)
         self.elements.append(element)
@@ -120,11 +123,13 @@ class Outline(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         block_level = tag in PARAGRAPHS or tag in _CONTAINERS
+        innermost = self._stack[-1]
         if block_level:
             self._end_block()
-        innermost = self._stack[-1]
-        misnested = not block_level and not innermost.muted and innermost.tag == innermost.element.tag
-        while self._open_tags[tag] and not (misnested and tag != "a"):
+        elif not (innermost.muted or innermost.linked) and innermost.tag != tag:
+            # As in "<b><p>one</b> two": a formatting tag does not end the block that it overlaps.
+            return
+        while self._open_tags[tag]:
             ended = self._stack.pop()
             self._open_tags[ended.tag] -= 1
             if ended.tag == ended.element.tag:
@@ -142,5 +147,6 @@ class Outline(HTMLParser):
 
     def _end_block(self, owner: Element | None = None) -> None:
         if text := " ".join("".join(self._texts).split()):
-            self.blocks.append(Block(text, min(self._link_chars, len(text)), owner or self._stack[-1].element))
+            owner = owner or self._stack[-1].element
+            self.blocks.append(Block(text, min(self._link_chars, len(text)), owner))
         self._texts, self._link_chars, self._after_break = [], 0, False

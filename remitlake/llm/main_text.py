@@ -51,7 +51,8 @@ def _furniture(page: Outline) -> list[Element]:
     chars = _Sums([len(block.text) - block.link_chars for block in page.blocks])
     titles = _Sums([block.owner.tag == "h1" for block in page.blocks])
     most = max(chars(page.elements[0]) / 2, _WRAPPER_MIN_CHARS)
-    return [each for each in page.elements if each.is_furniture() and not (titles(each) and chars(each) > most)]
+    suspects = filter(Element.is_furniture, page.elements)
+    return [element for element in suspects if not (titles(element) and chars(element) > most)]
 
 
 def _points(blocks: list[Block]) -> dict[Element, float]:
