@@ -33,8 +33,17 @@ _FIT_ROWS_PER_TASK = 10_000
 _MIN_EVIDENCE = 10.8
 
 
+def _word_sequence() -> Column:
+    return F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{M}]+"), 0)
+
+
 def _words() -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{M}]+"), 0))
+    return F.array_distinct(_word_sequence())
+
+
+def _family(words: Column) -> Column:
+    """A MinHash of word triples, which a text shares with its copies and most of its near copies."""
+    return F.zeroifnull(F.array_min(F.transform(words, lambda _, at: F.xxhash64(F.slice(words, at + 1, 3)))))
 
 
 def _word_array(words: Sequence[str]) -> Column:
@@ -117,22 +126,26 @@ def train_chain(
     categories: Sequence[str],
     *,
     folds: int = 3,
-    max_words: int = 500,
-    penalty: float = 1.0,
+    max_words: int = 1_000,
+    penalty: float = 0.2,
 ) -> list[Link]:
     """Fit a link for each of the 0/1 columns ``categories``, in this order, from ``text``.
 
     A link chooses among the ``max_words`` words that speak most for its category, under an L1
     ``penalty`` on the summed loss. It ignores rows whose label is null, and is a constant if its labels
-    are all alike or missing. Equal texts share a fold.
+    are all alike or missing. Copies and near copies of a text count once, so that they neither pass
+    their words off as telling nor vouch for each other across folds.
     """
     spark = labelled.sparkSession
     rows = stage(
         labelled.select(
             _words().alias("words"),
+            let(_word_sequence(), _family).alias("family"),
             F.array(*[named(name).cast("double") for name in categories]).alias("labels"),
-            F.pmod(F.xxhash64(whole_text()), F.lit(folds)).alias("fold"),
         )
+        .groupBy("family", "labels")
+        .agg(F.max("words").alias("words"))
+        .withColumn("fold", F.pmod("family", F.lit(folds)))
     ).withColumn("earlier", F.array().cast("array<double>"))
     chain = []
     for place, category in enumerate(categories):
@@ -162,13 +175,12 @@ def _fit_link(rows: DataFrame, category: str, n_earlier: int, max_words: int, pe
     constant = Link(category, math.log((positives + 0.1) / (total - positives + 0.9)))
     if positives in (0, total):
         return constant
-    rows = rows.coalesce(math.ceil(total / _FIT_ROWS_PER_TASK))
     vocabulary = _telling_words(rows, positives / total, max_words)
     if not vocabulary and not n_earlier:
         return constant
 
     inputs = {f"earlier_{place}": F.col("earlier")[place] for place in range(n_earlier)}
-    rows = rows.withColumns(inputs)
+    rows = rows.withColumns(inputs).coalesce(math.ceil(total / _FIT_ROWS_PER_TASK))
     if vocabulary:
         rows = CountVectorizerModel.from_vocabulary(vocabulary, "words", "present").transform(rows)
     assembler = VectorAssembler(inputCols=[*inputs, *["present"] * bool(vocabulary)], outputCol="features")
@@ -184,7 +196,8 @@ def _fit_link(rows: DataFrame, category: str, n_earlier: int, max_words: int, pe
 def _telling_words(rows: DataFrame, base_rate: float, max_words: int) -> list[str]:
     """The words whose texts are most surely positive more often than ``base_rate``."""
     rate = F.col("rate")
-    surprise = rate * F.log(rate / base_rate) + F.coalesce((1 - rate) * F.log((1 - rate) / (1 - base_rate)), F.lit(0))
+    shares = [(rate, base_rate), (1 - rate, 1 - base_rate)]
+    surprise = sum(F.zeroifnull(seen * F.log(seen / expected)) for seen, expected in shares)
     ranked = (
         rows.select(F.explode("words").alias("word"), "label")
         .groupBy("word")
