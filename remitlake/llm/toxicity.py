@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitlake.llm.columns import document_id, let, named, whole_text, with_fields
+from remitlake.operators.pick import first_per_key
 from remitlake.session import concurrently, stage
 
 # Words that tell which kind a toxic text is, for labels that only say that it is toxic.
@@ -28,6 +29,7 @@ CATEGORY_SEEDS = {
     "degradation": ("disgusting", "filth", "garbage", "pathetic", "scum", "trash", "vermin", "worthless"),
 }
 
+_MIN_HASHES = ("first_hash", "second_hash")
 _FIT_ROWS_PER_TASK = 10_000
 # Chance alone gives a word this G statistic once in a thousand times.
 _MIN_EVIDENCE = 10.8
@@ -41,9 +43,14 @@ def _words() -> Column:
     return F.array_distinct(_word_sequence())
 
 
-def _family(words: Column) -> Column:
-    """A MinHash of word triples, which a text shares with its copies and most of its near copies."""
-    return F.zeroifnull(F.array_min(F.transform(words, lambda _, at: F.xxhash64(F.slice(words, at + 1, 3)))))
+def _min_hashes(words: Column) -> Column:
+    """MinHashes of word triples. A text shares each with its copies and most of its near copies."""
+
+    def smallest(triples: Column, name: str) -> Column:
+        return F.array_min(F.transform(triples, lambda triple: F.xxhash64(triple, F.lit(name)))).alias(name)
+
+    hashed = F.transform(words, lambda _, place: F.xxhash64(F.slice(words, place + 1, 3)))
+    return let(hashed, lambda triples: F.struct(*[smallest(triples, name) for name in _MIN_HASHES]))
 
 
 def _word_array(words: Sequence[str]) -> Column:
@@ -137,16 +144,14 @@ def train_chain(
     their words off as telling nor vouch for each other across folds.
     """
     spark = labelled.sparkSession
-    rows = stage(
-        labelled.select(
-            _words().alias("words"),
-            let(_word_sequence(), _family).alias("family"),
-            F.array(*[named(name).cast("double") for name in categories]).alias("labels"),
-        )
-        .groupBy("family", "labels")
-        .agg(F.max("words").alias("words"))
-        .withColumn("fold", F.pmod("family", F.lit(folds)))
-    ).withColumn("earlier", F.array().cast("array<double>"))
+    labels = F.array(*[named(name).cast("double") for name in categories])
+    rows = labelled.select(
+        _words().alias("words"), labels.alias("labels"), F.inline(F.array(let(_word_sequence(), _min_hashes)))
+    )
+    for min_hash in _MIN_HASHES:
+        rows = first_per_key(rows, [min_hash, "labels"], ["words", *_MIN_HASHES])
+    rows = stage(rows.select("words", "labels", F.pmod(F.xxhash64("words"), F.lit(folds)).alias("fold")))
+    rows = rows.withColumn("earlier", F.array().cast("array<double>"))
     chain = []
     for place, category in enumerate(categories):
         known = rows.withColumn("label", F.col("labels")[place]).where(F.col("label").isin(0, 1))
