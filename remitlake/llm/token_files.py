@@ -35,7 +35,7 @@ def write_token_files(
 
     A null or empty text gives the end id alone. Every row is written, repeated ones too. Rows with
     the same ``doc_id`` follow a hash of their text, and null ids come last. There is a shard for each
-    shuffle partition, and an index entry for every ``index_stride`` documents.
+    shuffle partition, and an index entry for every ``index_stride`` documents, at least 1,000.
     """
     spark = docs.sparkSession
     encoder = shipped_encoder(spark, tokenizer)
@@ -61,7 +61,7 @@ def write_token_files(
         "compression": "zstd",
         "orc.stripe.size": stripe_bytes,
         "orc.row.index.stride": index_stride,
-        "orc.rows.between.memory.checks": min(index_stride, 1_000),
+        "orc.rows.between.memory.checks": 1_000,
         "orc.bloom.filter.columns": "doc_id",
         "orc.bloom.filter.fpp": 0.01,
     }
