@@ -1,8 +1,12 @@
 """The few file operations that tables need, on any file system Hadoop can reach."""
 
+import json
 import time
 import uuid
 from collections.abc import Iterator
+from contextlib import closing
+from functools import partial
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -11,8 +15,8 @@ class Folders:
     """The file system that holds ``root``. It cannot delete a path that it is given."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._parquet = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        self._java = partial(getattr, spark._jvm)
+        self._path = self._java("org.apache.hadoop.fs.Path")
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -28,8 +32,11 @@ class Folders:
         """The sorted names of a folder's entries; none if the folder is missing."""
         if not self.exists(folder):
             return []
+        # The JVM joins the paths into one text; asking it for each would cost two calls apiece.
         entries = self._system.listStatus(self._path(folder))
-        return sorted(entry.getPath().getName() for entry in entries)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listed = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        return sorted(f",{listed}".split(f",{self.absolute(folder)}/")[1:])
 
     def numbers(self, folder: str, column: str) -> list[int]:
         """The sorted values of a folder's ``<column>=<number>`` entries."""
@@ -39,10 +46,11 @@ class Folders:
     def parquet_files(self, path: str) -> Iterator[tuple[int, int]]:
         """The bytes and row groups of each Parquet file under a path, read only as far as asked."""
         files = self._system.listFiles(self._path(path), True)
+        parquet = self._java("org.apache.parquet.hadoop.ParquetFileReader")
         while files.hasNext():
             file = files.next()
             if not file.getPath().getName().startswith(("_", ".")):
-                footer = self._parquet.readFooter(self._system.getConf(), file)
+                footer = parquet.readFooter(self._system.getConf(), file)
                 yield file.getLen(), footer.getBlocks().size()
 
     def create(self, folder: str) -> None:
@@ -62,6 +70,33 @@ class Folders:
         if self.exists(path) or not self._system.rename(self._path(draft), destination):
             raise FileExistsError(f"Cannot publish {path}; is another job writing this table?")
 
+    def write_note(self, path: str, value: Any) -> None:
+        """Store a small value as a new JSON file, which appears whole or not at all."""
+        draft = f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}"
+        self._write(draft, json.dumps(value).encode())
+        self.rename(draft, path)
+
+    def read_note(self, path: str) -> Any:
+        """The value of :meth:`write_note`, or None if there is no such file."""
+        return json.loads(self._read(path)) if self.exists(path) else None
+
+    def copy(self, original: str, path: str) -> None:
+        """Copy a small file to a free path."""
+        self._write(path, self._read(original))
+
+    def _read(self, path: str) -> bytes:
+        with closing(self._system.open(self._path(path))) as stream:
+            return stream.readAllBytes()
+
+    def _write(self, path: str, content: bytes) -> None:
+        with closing(self._system.create(self._path(path), False)) as stream:
+            stream.write(content)
+
+    def copy_time(self, original: str, path: str) -> None:
+        """Give a file the modification time of another."""
+        epoch_ms = self._system.getFileStatus(self._path(original)).getModificationTime()
+        self._system.setTimes(self._path(path), epoch_ms, -1)
+
     def date_in_name_order(self, folder: str) -> None:
         """Give a folder's files modification times that rise with their names."""
         for epoch_ms, name in enumerate(self.names(folder), start=time.time_ns() // 1_000_000):

@@ -72,9 +72,10 @@ def date_key(calendar_date: Column | str) -> Column:
     return digits.cast("bigint")
 
 
-def since(instant: str, today: date, days: int) -> Column:
-    """Whether an instant lies on or after the day ``days`` before ``today``."""
-    return F.col(instant) >= midnight(today - timedelta(days=days))
+def from_day_through(instant: str, first: date, last: date = date.max) -> Column:
+    """Whether an instant lies on one of the days from ``first`` through ``last``."""
+    begun = F.col(instant) >= midnight(first)
+    return begun if last == date.max else begun & (F.col(instant) < midnight(last + timedelta(days=1)))
 
 
 def on_days(instant: str, days: Iterable[date | None]) -> Column:

@@ -33,7 +33,7 @@ def high_risk_transactions(
     it are read, and nothing but partial counts is shuffled.
     """
     today = today or clock.today(spark)
-    fact = star.facts(spark, source)
+    fact = star.recent_facts(spark, source, today, days=1, last=today)
     time = F.col("ingestion_timestamp")
     riskiest_first = [F.desc("fraud_score"), time.desc(), "transaction_sk"]
     shown = [

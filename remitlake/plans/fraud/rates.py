@@ -15,7 +15,7 @@ CORRIDOR = ("origin_country", "destination_country")
 
 
 def _recent_facts(spark: SparkSession, source: str, today: date, days: int) -> DataFrame:
-    recent = star.facts(spark, source).where(utc.since("ingestion_timestamp", today, days))
+    recent = star.recent_facts(spark, source, today, days)
     return recent.withColumn("transaction_date", utc.day("ingestion_timestamp"))
 
 

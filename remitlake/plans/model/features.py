@@ -5,18 +5,48 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from remitlake import clock
+from remitlake import clock, policy
 from remitlake.functions import utc
 from remitlake.functions.measures import is_true, or_zero, ratio
 from remitlake.functions.risk import fraud_label, is_alert
 from remitlake.operators.joins import lookup
 from remitlake.operators.ordered import find_hot_keys, with_totals_as_of
 from remitlake.session import stage
-from remitlake.sources import star
+from remitlake.sources import catalog, star
+from remitlake.sources.fact_table import FactTable
+from remitlake.sources.tables import Table
 
 TRAINING_DAYS = 90
 HISTORY_LAG = timedelta(days=7)
 
+# Days and hours are counted from the epoch, so that the session's time zone plays no part. The hint
+# lets Spark split a hot customer in the last join.
+TRAINING_VIEW_SQL = """
+WITH history AS (
+  SELECT customer_sk, count(*) AS transfers, avg(fraud_score) AS score,
+    count_if(fraud_score > {alert}D) AS alerts
+  FROM {fact}
+  WHERE ingestion_timestamp < timestamp_micros(unix_micros({now}) - {lag_micros})
+  GROUP BY customer_sk
+), customers AS (
+  SELECT /*+ REBALANCE */ * FROM {customers} LEFT JOIN history USING (customer_sk) WHERE valid_to IS NULL
+)
+SELECT transaction_sk, if(fraud_score > {alert}D, 1, 0) AS fraud_label, amount_eur, amount_brl, fx_rate,
+  int(pmod(floor(unix_seconds(ingestion_timestamp) / 3600), 24)) AS hour_of_day,
+  dayofweek(date_from_unix_date(int(floor(unix_seconds(ingestion_timestamp) / 86400)))) AS day_of_week,
+  origin_country, destination_country,
+  if(origin_country = destination_country, 1, 0) AS domestic_flag,
+  current_residency_cd,
+  int(floor(unix_seconds({now}) / 86400) - floor(unix_seconds(valid_from) / 86400))
+    AS days_since_residency_change,
+  coalesce(transfers, 0) AS customer_historical_tx_count,
+  coalesce(score, 0) AS customer_avg_fraud_score,
+  coalesce(alerts, 0) AS customer_prior_fraud_count,
+  kyc_verified, pci_compliant
+FROM {fact} JOIN customers USING (customer_sk)
+WHERE ingestion_timestamp >= timestamp_seconds((floor(unix_seconds({now}) / 86400) - {days}) * 86400)
+"""
+
 
 def with_history(versions: DataFrame, fact: DataFrame, **cuts: datetime) -> DataFrame:
     """Add to customer versions their transfers, mean score and alerts before each cut, 0 if none.
@@ -48,35 +78,25 @@ def fraud_model_features(
 ) -> DataFrame:
     """Publish and return the training view of current customers' recent transfers.
 
+    The view is stored in the lake's database and shows later loads. Unless ``now`` is given or set on
+    the session, its window also moves with the clock.
+
     A customer's history is one snapshot, taken a week before ``now``, so older rows see their own
     and later scores. Measure accuracy on :func:`fraud_features_point_in_time`, which has no leak.
     """
-    now = now or clock.now(spark)
-    today, time = utc.date_of(now), "ingestion_timestamp"
-    fact = star.facts(spark, source)
-    customers = with_history(star.customers(spark, source).open(), fact, history=now - HISTORY_LAG)
-    domestic = is_true(F.col("origin_country") == F.col("destination_country"))
-    features = lookup(fact.where(utc.since(time, today, days)), customers, ["customer_sk"]).select(
-        "transaction_sk",
-        fraud_label().alias("fraud_label"),
-        "amount_eur",
-        "amount_brl",
-        "fx_rate",
-        utc.hour(time).alias("hour_of_day"),
-        F.dayofweek(utc.day(time)).alias("day_of_week"),
-        "origin_country",
-        "destination_country",
-        domestic.cast("int").alias("domestic_flag"),
-        "current_residency_cd",
-        F.datediff(F.lit(today), utc.day("valid_from")).alias("days_since_residency_change"),
-        F.col("history_tx_count").alias("customer_historical_tx_count"),
-        F.col("history_avg_score").alias("customer_avg_fraud_score"),
-        F.col("history_fraud_count").alias("customer_prior_fraud_count"),
-        "kyc_verified",
-        "pci_compliant",
+    now = now or clock.stopped_at(spark)
+    text = TRAINING_VIEW_SQL.format(
+        fact=FactTable(spark, source).declare(),
+        customers=Table(spark, source, "customer_dim").declare(),
+        now=f"TIMESTAMP '{now.isoformat()}'" if now else "current_timestamp()",
+        lag_micros=utc.micros(HISTORY_LAG),
+        days=int(days),
+        alert=policy.ALERT_SCORE,
     )
-    features.createOrReplaceTempView(view)
-    return spark.table(view)
+    name = catalog.name_in(spark, source, view)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {text}")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS TABLE {name}")
+    return spark.table(name)
 
 
 def with_lagged_history(transfers: DataFrame, lag: timedelta) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from remitlake.sources.tables import Versions
+from remitlake.sources.versions import Versions
 
 
 class ModelStore(Versions):

@@ -32,8 +32,7 @@ def sla_latency_daily(
     quantiles = F.percentile_approx("processing_latency_ms", list(QUANTILES.values()))
     p50, p95, p99 = (quantiles[place].alias(name) for place, name in enumerate(QUANTILES))
     return (
-        star.facts(spark, source)
-        .where(utc.since("ingestion_timestamp", today, days))
+        star.recent_facts(spark, source, today, days)
         .groupBy(utc.day("ingestion_timestamp").alias("query_date"))
         .agg(
             p99,
@@ -56,10 +55,8 @@ def p99_latency_today(
     """One day's p99 latency in a single row, for a monitor to poll."""
     today = today or clock.today(spark)
     p99 = F.percentile_approx("processing_latency_ms", 0.99)
-    return (
-        star.facts(spark, source)
-        .where(utc.on_days("ingestion_timestamp", [today]))
-        .agg(p99.alias("p99_latency_ms"), risk.sla_status(p99, target_ms).alias("sla_status"))
+    return star.recent_facts(spark, source, today, days=0, last=today).agg(
+        p99.alias("p99_latency_ms"), risk.sla_status(p99, target_ms).alias("sla_status")
     )
 
 
@@ -121,17 +118,16 @@ def latency_quantile_rollup(
     target: str | None = None,
     *,
     today: date | None = None,
-    lookback_days: int = 2,
 ) -> DataFrame:
     """Keep one latency summary per day in ``daily_latency``, and report longer periods from these.
 
-    After the first run, only days that gained rows in the last ``lookback_days`` are read again.
+    After the first run, only days that have gained rows since the run before are read again.
     """
     today = today or clock.today(spark)
     fact, table = star.facts(spark, source), Table(spark, target_folder(spark, target), "daily_latency")
     summaries = DailySummary(table, daily_latency_summaries)
     if table.exists():
-        summaries.refresh(fact, utc.since("last_updated_timestamp", today, lookback_days))
+        summaries.refresh(fact, today)
     else:
-        summaries.build(fact)
+        summaries.build(fact, today)
     return period_latency_quantiles(table.read())

@@ -2,9 +2,9 @@
 
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitlake import clock
@@ -31,28 +31,37 @@ def daily_rollup(fact: DataFrame) -> DataFrame:
 class DailySummary:
     """A ``table`` of what ``summarize`` makes of the facts, per ``transaction_date``.
 
-    Days are recomputed, not added to: distinct counts do not add up, and repeating is harmless.
+    Days are recomputed, not added to: distinct counts do not add up, and repeating is harmless. Each
+    version notes the last load day, that of ``last_updated_timestamp``, which it has seen. A refresh
+    starts there, however long ago that is. Rows dated ahead never move the note beyond today.
     """
 
     table: Table
     summarize: Callable[[DataFrame], DataFrame]
 
-    def build(self, fact: DataFrame) -> None:
-        self.table.replace(self.summarize(fact))
+    def build(self, fact: DataFrame, today: date) -> None:
+        latest = fact.agg(utc.day(F.max("last_updated_timestamp"))).first()[0]
+        self.table.replace(self.summarize(fact), loaded_through=str(min(latest or today, today)))
 
-    def refresh(self, fact: DataFrame, is_new: Column) -> None:
+    def refresh(self, fact: DataFrame, today: date) -> None:
         """Recompute the days that new rows touch, publishing each day's load by itself."""
-        dated = [utc.day("last_updated_timestamp"), utc.day("ingestion_timestamp")]
-        touched = fact.where(is_new).select(dated).distinct().collect()
-        for load_day in sorted({loaded_on for loaded_on, _ in touched}):
-            self.refresh_days(fact, {day for loaded_on, day in touched if loaded_on == load_day})
+        seen = date.fromisoformat(self.table.notes().get("loaded_through", "1970-01-01"))
+        load_day = F.least(utc.day("last_updated_timestamp"), F.lit(today))
+        touched = (
+            fact.where(utc.from_day_through("last_updated_timestamp", seen))
+            .select(load_day, utc.day("ingestion_timestamp"))
+            .distinct()
+            .collect()
+        )
+        for loaded in sorted({loaded_on for loaded_on, _ in touched}):
+            self._refresh_days(fact, {day for loaded_on, day in touched if loaded_on == loaded}, loaded)
 
-    def refresh_days(self, fact: DataFrame, days: Collection[date | None]) -> None:
+    def _refresh_days(self, fact: DataFrame, days: Collection[date | None], loaded: date) -> None:
         """Recompute the given days and keep all others as they are."""
         listed = F.unix_date("transaction_date").isin([utc.day_number(day) for day in days if day])
         stale = F.when(F.isnull("transaction_date"), None in days).otherwise(listed)
         fresh = self.summarize(fact.where(utc.on_days("ingestion_timestamp", days)))
-        self.table.replace(self.table.read().where(~stale).unionByName(fresh))
+        self.table.replace(self.table.read().where(~stale).unionByName(fresh), loaded_through=str(loaded))
 
 
 def daily_rollup_refresh(
@@ -61,18 +70,18 @@ def daily_rollup_refresh(
     target: str | None = None,
     *,
     today: date | None = None,
-    lookback_days: int = 2,
+    replay_days: int = 2,
 ) -> DataFrame:
-    """Bring ``daily_rollup`` up to date with the rows written since ``lookback_days`` before today.
+    """Bring ``daily_rollup`` up to date with the rows written since its last refresh.
 
-    A missing rollup is first built from the older rows. Each day's load is then applied and
-    published by itself, however far back its late rows reach.
+    A missing rollup is first built from the rows written more than ``replay_days`` before today. Each
+    day's load is then applied and published by itself, however far back its late rows reach.
     """
     today = today or clock.today(spark)
     fact = star.facts(spark, source)
-    recent = utc.since("last_updated_timestamp", today, lookback_days)
     rollup = DailySummary(Table(spark, target_folder(spark, target), "daily_rollup"), daily_rollup)
     if not rollup.table.exists():
-        rollup.build(fact.where(~is_true(recent)))
-    rollup.refresh(fact, recent)
+        split = today - timedelta(days=replay_days)
+        rollup.build(fact.where(~is_true(utc.from_day_through("last_updated_timestamp", split))), split)
+    rollup.refresh(fact, today)
     return rollup.table.read()

@@ -11,6 +11,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from remitlake import tracing
 from remitlake.folders import Folders
 
 SALT_SETTING = "spark.remitlake.secret.salt"
@@ -104,7 +105,7 @@ def temporary_folder(spark: SparkSession) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute a summary once, into the shared folder, where it outlives any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    return tracing.copied(rows, rows.checkpoint())
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -115,7 +116,7 @@ def stage(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = temporary_folder(spark)
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return tracing.copied(rows, spark.read.schema(rows.schema).parquet(folder))
 
 
 @contextmanager

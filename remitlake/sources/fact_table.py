@@ -1,15 +1,17 @@
 """The curated fact table: its definition, its layout, and appending to it."""
 
-import hashlib
-from functools import partial
-from typing import Self
+from datetime import UTC, date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from remitlake import tracing
+from remitlake.functions import utc
+from remitlake.operators.keys import highest_key
 from remitlake.operators.ordered import find_hot_keys
-from remitlake.session import shuffle_partitions
-from remitlake.sources.tables import Table
+from remitlake.session import concurrently, shuffle_partitions
+from remitlake.sources import catalog
+from remitlake.sources.tables import BASED_ON, CARRIED_OVER, Table
 
 REQUIRED_COLUMNS = (
     "transaction_sk",
@@ -28,63 +30,121 @@ CLUSTERING = ("customer_sk", "transaction_sk")
 DESCRIPTION = "Cross-border transfers, one immutable row for each that was loaded"
 LABELS = {"domain": "finance", "sla": "high", "pii": "false"}
 
+# History is packed tighter than new rows. The codec in a file's name also tells streams which it holds.
+_HISTORY_CODEC = "zstd"
+APPENDED_CODEC = "snappy"
+
 
 class FactTable(Table):
-    """Partitioned by business day and sorted by customer, so that both kinds of filter skip data."""
+    """Partitioned by business day and sorted by customer, so that both kinds of filter skip data.
+
+    ``date_sk`` may be off the day of ``ingestion_timestamp``. An index in ``_days`` therefore lists, for
+    each partition, the days that its rows fall on. Add rows only through this class, which keeps it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder, "transaction_fact", partition_by=["date_sk"])
 
-    def is_laid_out(self) -> bool:
-        """Whether the current rows are in this layout; delivered ones are not until the first load."""
-        entries = self.folders.names(self.location())
-        return bool(self.versions()) and not any(name.endswith(".parquet") for name in entries)
+    def read_days(self, first: date, last: date = date.max) -> DataFrame:
+        """The rows timed from day ``first`` through ``last``. Other partitions are not even listed."""
+        timed = utc.from_day_through("ingestion_timestamp", first, last)
+        if not self.is_laid_out():
+            return self.read().where(timed)
+        wanted = range(utc.day_number(first), utc.day_number(last) + 1)
+        index, present = self._day_index(self.location()), self.folders.numbers(self.location(), "date_sk")
+        keys = [key for key in present if key not in index or any(day in wanted for day in index[key])]
+        rows = self._scan(*[f"date_sk={key}" for key in keys]) if keys else self.empty()
+        rows = rows.where(F.col("date_sk").isin(keys) & timed).select(self.schema.names)
+        if base := self.notes().get(BASED_ON):
+            rows = rows.unionByName(FactTable(self.spark, base[0]).read_days(first, last).where(base[1]))
+        return rows
+
+    def continue_from(self, source: str) -> None:
+        """If the table is missing, let it start with the rows that ``source`` has now, without a copy."""
+        if not self.exists():
+            origin = FactTable(self.spark, source)
+            present = f"transaction_sk <= {highest_key(origin.read(), 'transaction_sk')}"
+            self._start_empty({BASED_ON: [origin.folders.absolute(source), present]})
 
     def create_if_missing(self) -> str:
-        """Declare the current version in the session's catalog and return its name there."""
-        if not self.is_laid_out():
-            self.replace(self.read_or_empty())
-        location = self.location()
-        name = f"{self.name}_{hashlib.sha256(location.encode()).hexdigest()[:12]}"
-        columns = ", ".join(
-            f"{field.name} {field.dataType.simpleString()}"
-            + " NOT NULL" * (field.name in REQUIRED_COLUMNS)
-            + " DEFAULT current_timestamp()" * (field.name in LOAD_TIME_COLUMNS)
-            for field in self.schema
-        )
-        labels = ", ".join(f"'{label}' = '{value}'" for label, value in LABELS.items())
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet PARTITIONED BY (date_sk) "
-            f"LOCATION :location COMMENT :description TBLPROPERTIES ({labels})",
-            args={"location": self.folders.absolute(location), "description": DESCRIPTION},
-        )
-        self.spark.catalog.recoverPartitions(name)
+        """Lay the table out, declare it in the session's catalog, and return its name there."""
+        self._lay_out()
+        return self.declare()
+
+    def declare(self) -> str:
+        """Like any table's, except that one based on another lake's is a view of both."""
+        if not (base := self.notes().get(BASED_ON)):
+            return super().declare()
+        name = catalog.name_in(self.spark, self.lake, self.name)
+        inherited = f"{FactTable(self.spark, base[0]).declare()} WHERE {base[1]}"
+        catalog.unite(self.spark, name, self.schema.names, self._declare_files(f"{name}_added"), inherited)
         return name
 
     def insert(self, rows: DataFrame) -> None:
-        """Append rows by column name. A null in a required column fails the whole insert.
+        """Append ``rows``, which are read more than once, by column name.
 
-        Omitted timestamps become the load time and other omitted columns null. Callers make a rerun
-        harmless by leaving out the rows that the table already has.
+        A null in a required column fails the whole insert. Omitted timestamps become the load time and
+        other omitted columns null. Callers make a rerun harmless by leaving out the rows already loaded.
         """
-        name = self.create_if_missing()
-        omitted = [column for column in LOAD_TIME_COLUMNS if column not in rows.columns]
-        rows = rows.withColumns(dict.fromkeys(omitted, F.current_timestamp()))
-        self.spark.sql(f"INSERT INTO {name} BY NAME SELECT * FROM {{rows}}", rows=_laid_out(rows))
+        self._lay_out()
+        defaults = dict.fromkeys(LOAD_TIME_COLUMNS, datetime.now(UTC))
+        omitted = [field for field in self.schema if field.name not in rows.columns]
+        filled = {field.name: F.lit(defaults.get(field.name)).cast(field.dataType) for field in omitted}
+        rows = rows.withColumns(filled).to(self.schema)
+        tracing.written(self.name, rows)
+        self._add(rows, self.location(), APPENDED_CODEC)
+        self._changed()
+
+    def take_over(self, rows: DataFrame) -> None:
+        """Store the rows as they lie. The shuffle that lays them out waits for the first insert."""
+
+        def write(draft: str) -> None:
+            rows.write.parquet(draft)
+            self.folders.write_note(f"{draft}/_notes", {CARRIED_OVER: True})
+
+        tracing.written(self.name, rows)
+        self.publish(write, self.version_folder(self.next_version()))
+        self._changed()
 
-    def retain(self, origin: Self, keep: Column) -> None:
-        """Become the rows of ``origin``, which may be this table, that satisfy ``keep``.
+    def _lay_out(self) -> None:
+        if not self.exists():
+            self._start_empty({})
+        elif not self.is_laid_out():
+            super().take_over(self.read())
 
-        Dropping rows spoils no layout, so they are written as they lie, without a shuffle.
-        """
-        rows, partition_by = origin.read().where(keep), []
-        if origin.is_laid_out():
-            rows, partition_by = rows.sortWithinPartitions("date_sk", *CLUSTERING), self.partition_by
-        write = partial(rows.write.parquet, partitionBy=partition_by or None)
-        self.publish(write, self.version_folder(self.next_version()))
+    def _start_empty(self, notes: dict) -> None:
+        self.publish(lambda draft: self.folders.write_note(f"{draft}/_notes", notes), self.version_folder(0))
+
+    def _ddl(self) -> str:
+        columns = ", ".join(
+            f"{field.name} {field.dataType.simpleString()}"
+            + " NOT NULL" * (field.name in REQUIRED_COLUMNS)
+            + " DEFAULT current_timestamp()" * (field.name in LOAD_TIME_COLUMNS)
+            for field in self.schema
+        )
+        labels = ", ".join(f"'{label}' = '{value}'" for label, value in LABELS.items())
+        return f"({columns}) USING parquet COMMENT '{DESCRIPTION}' TBLPROPERTIES ({labels})"
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        super()._write(_laid_out(rows), folder)
+        self._add(rows, folder.rstrip("/"), _HISTORY_CODEC)
+
+    def _add(self, rows: DataFrame, folder: str, codec: str) -> None:
+        """Write rows into a version. The index goes first: after a stop it may only list too much."""
+        day = utc.slot("ingestion_timestamp", utc.DAY_SECONDS)
+        days = rows.dropna(subset="date_sk").groupBy("date_sk").agg(F.collect_set(day))
+        found, laid_out = concurrently(self.spark, days.collect, lambda: _laid_out(rows))
+        index = self._day_index(folder)
+        grown = index | {key: sorted({*numbers, *index.get(key, [])}) for key, numbers in found}
+        if grown != index:
+            self.folders.write_note(self._index_file(folder, later=1), list(grown.items()))
+        laid_out.write.parquet(folder, mode="append", partitionBy=self.partition_by, compression=codec)
+
+    def _day_index(self, folder: str) -> dict[int, list[int]]:
+        return dict(self.folders.read_note(self._index_file(folder)) or [])
+
+    def _index_file(self, folder: str, later: int = 0) -> str:
+        latest = max(self.folders.numbers(f"{folder}/_days", "edition"), default=0)
+        return f"{folder}/_days/edition={latest + later}"
 
 
 def _laid_out(rows: DataFrame) -> DataFrame:

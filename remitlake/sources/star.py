@@ -1,11 +1,12 @@
 """The star schema as the reports see it."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitlake.operators.scd import Versioned
+from remitlake.sources.fact_table import FactTable
 from remitlake.sources.tables import read_table
 
 
@@ -14,6 +15,13 @@ def facts(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "transaction_fact")
 
 
+def recent_facts(
+    spark: SparkSession, source: str, today: date, days: int, last: date = date.max
+) -> DataFrame:
+    """The fact rows timed from ``days`` before ``today`` on, read from their partitions alone."""
+    return FactTable(spark, source).read_days(today - timedelta(days=days), last)
+
+
 def timed_facts(spark: SparkSession, source: str) -> DataFrame:
     """The fact rows whose time is known."""
     return facts(spark, source).where(F.col("ingestion_timestamp").isNotNull())

@@ -1,6 +1,5 @@
 """Where streams come from and how fast they run."""
 
-import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,9 +8,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
+from remitlake import schemas, tracing
 from remitlake.folders import Folders
+from remitlake.operators.joins import union_all
 from remitlake.session import cached, overriding, prefer
-from remitlake.sources.tables import Table
+from remitlake.sources.fact_table import APPENDED_CODEC
+from remitlake.sources.tables import BASED_ON, CARRIED_OVER, Table
+from remitlake.sources.versions import literal_path
+
+# The delivered tables that jobs append to, and the files within a version that hold the new rows.
+_APPENDED_FILES = {
+    "kyc_profiles": "batch=[0-9]*",
+    "transaction_fact": f"date_sk=*/*.{APPENDED_CODEC}.parquet",
+}
+
+_MESSAGES_PER_CORE = 250_000
 
 # Streams that accept rows however late keep state for ever, which must not sit on the heap.
 _STATE_SETTINGS = {
@@ -77,29 +88,67 @@ def table_stream(
     pace: Pace = CATCH_UP,
     *,
     spread: bool = False,
+    queue: str | None = None,
 ) -> DataFrame:
     """A table as a stream of its files, those it has and those that are added later.
 
-    All files of a rewritten table are new, so a stream that resumed on it would count every row
-    twice. The ``target`` therefore remembers which version it follows and refuses any other.
+    The ``target`` remembers where the stream began, and it outlasts loads, erasures and purges. It
+    refuses a table that was replaced in any other way, whose rows it would all count again.
+
+    With a ``queue``, ``<servers>/<topic>``, messages come from Kafka instead of the table.
     """
+    if queue:
+        return tracing.read(name, from_kafka(_kafka_records(spark, queue), schemas.TABLES[name]))
     table = Table(spark, source, name)
-    notes = progress_folder(target, f"following_{name}")
-    folders, version = Folders(spark, notes), table.location().rpartition("/")[2]
-    if folders.names(notes) not in ([], [version]):
-        raise RuntimeError(f"{name} was rewritten since {target} began to follow it; use a new target")
-    folders.create(f"{notes}/{version}")
-    reader, location = pace.reader(spark, table.schema), table.location()
-    pattern = re.sub(r"([][{}*?\\])", r"\\\1", location)
-    if table.folders.is_folder(location):
-        rows = reader.option("basePath", location).parquet(pattern)
-    else:
-        # A file stream accepts a single file only in the form of a pattern, hence the brackets.
-        rows = reader.parquet(f"{pattern[:-1]}[{pattern[-1]}]")
-    rows = rows.select(table.schema.names)
+    start = _starting_point(table, progress_folder(target, f"following_{name}"))
+    # A file stream accepts a single file only in the form of a pattern, hence the brackets.
+    patterns = [f"{literal_path(start)[:-1]}[{start[-1]}]"]
+    entries = [start] if start.endswith(".parquet") else table.folders.names(start)
+    base = table.notes(start).get(BASED_ON)
+    if name in _APPENDED_FILES and (base or any(entry.endswith(".parquet") for entry in entries)):
+        # Such a table is yet to be carried over into a version of its own, where it goes on growing.
+        patterns.append(f"{literal_path(table.root)}/version=*/{_APPENDED_FILES[name]}")
+
+    def files(pattern: str) -> DataFrame:
+        rows = pace.reader(spark, table.schema).option("recursiveFileLookup", True).parquet(pattern)
+        if "date_sk" not in rows.columns:
+            return rows
+        from_folder = F.regexp_extract("_metadata.file_path", r"/date_sk=(-?\d+)/", 1).try_cast("bigint")
+        return rows.withColumn("date_sk", F.coalesce("date_sk", from_folder))
+
+    rows = tracing.read(name, union_all(map(files, patterns)))
+    if base:
+        inherited = table_stream(spark, base[0], name, progress_folder(target, "base"), pace)
+        rows = rows.unionByName(inherited.where(base[1]))
     return table.spread(rows) if spread else rows
 
 
+def _starting_point(table: Table, remembered: str) -> str:
+    """Where the table lay when the stream began, if all later versions only carry those rows over."""
+    folders = Folders(table.spark, remembered)
+    [start] = folders.names(remembered) or [table.location().rpartition("/")[2]]
+    folders.create(f"{remembered}/{start}")
+    delivered = start.endswith(".parquet")
+    location = f"{table.lake if delivered else table.root}/{start}"
+    for version in table.versions():
+        if delivered or version > int(start.partition("=")[2]):
+            if CARRIED_OVER not in table.notes(table.version_folder(version)):
+                raise RuntimeError(f"{table.name} was rewritten since the stream began; use a new target")
+    return location
+
+
+def _kafka_records(spark: SparkSession, queue: str) -> DataFrame:
+    servers, _, topic = queue.rpartition("/")
+    options = {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "startingOffsets": "earliest",
+        "includeHeaders": True,
+        "maxOffsetsPerTrigger": _MESSAGES_PER_CORE * spark.sparkContext.defaultParallelism,
+    }
+    return spark.readStream.format("kafka").options(**options).load()
+
+
 def from_kafka(records: DataFrame, schema: StructType) -> DataFrame:
     """Records of Spark's Kafka source, read with headers, as ``kyc_messages`` or ``remit_messages``.
 
@@ -115,6 +164,14 @@ def from_kafka(records: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def run_stateless_batches(
+    stream: DataFrame, write: Callable[[DataFrame, int], None], progress: str, pace: Pace = CATCH_UP
+) -> None:
+    """Like :func:`run_batches` but without a cache, for a stream without state that is read once."""
+    writer = stream.writeStream.foreachBatch(lambda rows, batch: write(tracing.copied(stream, rows), batch))
+    pace.run(writer, progress)
+
+
 def run_batches(
     stream: DataFrame,
     write: Callable[[DataFrame, int], None],
@@ -130,7 +187,7 @@ def run_batches(
     def write_computed(rows: DataFrame, batch: int) -> None:
         # State advances only when a batch is computed in full, even one that is already written.
         with overriding(rows.sparkSession, _BATCH_SETTINGS), cached(rows):
-            write(rows, batch)
+            write(tracing.copied(stream, rows), batch)
 
     prefer(stream.sparkSession, _STATE_SETTINGS)
     pace.run(stream.writeStream.outputMode("update").foreachBatch(write_computed), progress)

@@ -9,17 +9,21 @@ Each table has one writer at a time. To move to a table format with MERGE, repla
 """
 
 import math
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from remitlake import schemas
-from remitlake.folders import Folders
+from remitlake import schemas, tracing
+from remitlake.functions.measures import is_true
 from remitlake.operators.pick import last_per_key
 from remitlake.session import new_scratch_folder, prefer
+from remitlake.sources import catalog
+from remitlake.sources.removal import Removals
+from remitlake.sources.versions import Versions
 
 # The legacy INT96 encoding has no statistics, so time filters could not skip row groups.
 _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
@@ -30,30 +34,10 @@ _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.paralleli
 # A task reads whole row groups, and no less of a file than this.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
-
-class Versions:
-    """A folder of numbered versions of something, each of which appears complete or not at all."""
-
-    def __init__(self, spark: SparkSession, folder: str, name: str):
-        self.spark = spark
-        self.name = name
-        self.root = f"{str(folder).rstrip('/')}/{name}"
-        self.folders = Folders(spark, self.root)
-
-    def versions(self) -> list[int]:
-        return self.folders.numbers(self.root, "version")
-
-    def next_version(self) -> int:
-        return max(self.versions(), default=-1) + 1
-
-    def version_folder(self, version: int) -> str:
-        return f"{self.root}/version={version}"
-
-    def publish(self, write: Callable[[str], None], path: str) -> None:
-        """Let ``write`` fill a draft folder, then rename that to ``path``."""
-        draft = f"{self.root}/_drafts/{uuid.uuid4().hex}"
-        write(draft)
-        self.folders.rename(draft, path)
+# Notes on a version. One that is carried over adds no rows to those before it, so streams may skip
+# its first files. One based on ``[lake, condition]`` counts such rows of that lake's table as its own.
+CARRIED_OVER = "carried_over"
+BASED_ON = "based_on"
 
 
 class Table(Versions):
@@ -89,11 +73,25 @@ class Table(Versions):
         """The paths of earlier contents, which no new reader will open."""
         current = self.location()
         paths = [f"{self.root}.parquet", *map(self.version_folder, self.versions())]
+        paths += self.removals().superseded()
         return [path for path in paths if path != current and self.folders.exists(path)]
 
+    def is_laid_out(self) -> bool:
+        """Whether the table is the library's own, in subfolders that later writes can add to."""
+        entries = self.folders.names(self.location()) if self.versions() else None
+        return entries is not None and not any(name.endswith(".parquet") for name in entries)
+
+    def notes(self, location: str | None = None) -> dict[str, Any]:
+        """What was noted with a version, by default the current one."""
+        location = location or self.location()
+        return {} if location.endswith(".parquet") else self.folders.read_note(f"{location}/_notes") or {}
+
     def read(self) -> DataFrame:
         rows = self._scan()
-        return rows.select(self.schema.names) if self.schema else rows
+        rows = rows.select(self.schema.names) if self.schema else rows
+        if base := self.notes().get(BASED_ON):
+            rows = rows.unionByName(read_table(self.spark, base[0], self.name).where(base[1]))
+        return rows
 
     def empty(self) -> DataFrame:
         """No rows, in the table's declared schema."""
@@ -103,11 +101,62 @@ class Table(Versions):
     def read_or_empty(self) -> DataFrame:
         return self.read() if self.exists() else self.empty()
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        """Make ``rows`` the table's content. Writing a given ``version`` again does nothing."""
+    def replace(self, rows: DataFrame, version: int | None = None, **notes: Any) -> None:
+        """Make ``rows`` the table's content, together with ``notes`` that JSON can hold.
+
+        Writing a given ``version`` again does nothing.
+        """
         upcoming = self.next_version()
         if version is None or version >= upcoming:
-            self._commit(rows, self.version_folder(version or upcoming), self._BASE_FOLDER)
+            self._commit(rows, self.version_folder(version or upcoming), self._BASE_FOLDER, notes)
+
+    def take_over(self, rows: DataFrame) -> None:
+        """Like :meth:`replace`, for ``rows`` that the table had already, all or some."""
+        self.replace(rows, **{CARRIED_OVER: True})
+
+    def removals(self) -> Removals:
+        return Removals(self.spark, self.root, "_removals")
+
+    def remove(self, unwanted: Column | DataFrame, source: str) -> None:
+        """Remove the rows that meet a condition, or that match a row of a DataFrame in its columns.
+
+        Nothing is written if there are none, and of a table that is laid out only the files that hold
+        some. A table that does not exist yet starts from that in ``source``.
+        """
+
+        def chosen(rows: DataFrame, matching: bool) -> DataFrame:
+            if isinstance(unwanted, Column):
+                return rows.where(unwanted if matching else ~is_true(unwanted))
+            how = "left_semi" if matching else "left_anti"
+            return rows.join(unwanted, unwanted.columns, how).select(rows.columns)
+
+        self.removals().finish()
+        if self.exists() and self.is_laid_out() and BASED_ON not in self.notes():
+            located = self._files().withColumn("_file", F.col("_metadata.file_path"))
+            if touched := [uri for (uri,) in chosen(located, True).select("_file").distinct().collect()]:
+                self.removals().rewrite(touched, partial(chosen, matching=False))
+                tracing.written(self.name, chosen(self.read(), False))
+                self._changed()
+        elif not self.exists() or not chosen(self.read(), True).isEmpty():
+            self.take_over(chosen(maintained_rows(self, source), False))
+
+    def declare(self) -> str:
+        """Enter the table in the session's catalog, where it follows later writes; return its name."""
+        return self._declare_files(catalog.name_in(self.spark, self.lake, self.name))
+
+    def _declare_files(self, name: str) -> str:
+        partition_by = self.partition_by if self.is_laid_out() else []
+        catalog.point(self.spark, name, self.folders.absolute(self.location()), self._ddl(), partition_by)
+        return name
+
+    def _ddl(self) -> str:
+        return f"({self.schema.toDDL()}) USING parquet"
+
+    def _changed(self) -> None:
+        """Bring the table's entry in the catalog up to date, if it has one."""
+        name = catalog.name_in(self.spark, self.lake, self.name)
+        if self.name in schemas.TABLES and self.spark.catalog.tableExists(name):
+            self.declare()
 
     def reserve_keys(self, highest: int) -> None:
         """Remember that surrogate keys up to ``highest`` are taken, even once their rows are gone."""
@@ -128,14 +177,27 @@ class Table(Versions):
                 return rows
         return rows.repartition(cores)
 
-    def _scan(self, subfolder: str = "") -> DataFrame:
+    def _files(self, *subfolders: str) -> DataFrame:
         prefer(self.spark, {_LISTING_TASKS_SETTING: str(self.spark.sparkContext.defaultParallelism)})
-        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        return reader.parquet(f"{self.location()}/{subfolder}")
-
-    def _commit(self, rows: DataFrame, path: str, subfolder: str = "") -> None:
-        self.publish(lambda draft: self._write(rows, f"{draft}/{subfolder}"), path)
+        reader, location = self.spark.read, self.location()
+        reader = reader.schema(self.schema) if self.schema else reader
+        if subfolders and self.partition_by:
+            reader = reader.option("basePath", location)
+        return reader.parquet(*[f"{location}/{subfolder}" for subfolder in subfolders or [""]])
+
+    def _scan(self, *subfolders: str) -> DataFrame:
+        return tracing.read(self.name, self._files(*subfolders))
+
+    def _commit(self, rows: DataFrame, path: str, subfolder: str = "", notes: Mapping | None = None) -> None:
+        def write(draft: str) -> None:
+            self._write(rows, f"{draft}/{subfolder}")
+            if notes:
+                self.folders.write_note(f"{draft}/_notes", notes)
+
+        tracing.written(self.name, rows)
+        self.publish(write, path)
         self.schema = self.schema or rows.schema
+        self._changed()
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder, partitionBy=self.partition_by or None)
@@ -159,8 +221,8 @@ class BatchTable(Table):
         rows = self.empty() if self.schema and not self.exists() else self._scan()
         return rows if "batch" in rows.columns else rows.withColumn("batch", F.lit(self.BASE))
 
-    def read_batch(self, batch: int) -> DataFrame:
-        return self._scan(f"batch={batch}")
+    def read_batch(self, *batches: int) -> DataFrame:
+        return self._scan(*[f"batch={batch}" for batch in batches])
 
     def next_batch(self) -> int:
         """One more than the last batch written, even if a new version has since absorbed it."""
@@ -170,12 +232,18 @@ class BatchTable(Table):
                 return last + 1
         return 0
 
-    def append(self, rows: DataFrame, batch: int) -> None:
+    def batch_folder(self, batch: int) -> str:
+        return f"{self.location()}/batch={batch}"
+
+    def append(self, rows: DataFrame, batch: int, **notes: Any) -> None:
         """Add ``rows`` as the given batch. A delivered table is first taken over as a version."""
         if not self.versions() and self.exists():
-            self.replace(self.read())
-        if batch >= self.next_batch():
-            self._commit(rows, f"{self.location()}/batch={batch}")
+            self.take_over(self.read())
+        folder = self.batch_folder(batch)
+        # A batch that follows the last one, as nearly all do, needs no listing of the others.
+        in_turn = self.folders.exists(self.batch_folder(batch - 1)) and batch > 0
+        if not self.folders.exists(folder) and (in_turn or batch >= self.next_batch()):
+            self._commit(rows, folder, notes=notes)
 
 
 class UpsertTable(BatchTable):

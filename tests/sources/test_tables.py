@@ -7,7 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from remitlake.folders import Folders
 from remitlake.schemas import BIGINT, record
+from remitlake.session import overriding
+from remitlake.sources.catalog import DATABASES_SETTING
 from remitlake.sources.fact_table import REQUIRED_COLUMNS, FactTable
 from remitlake.sources.tables import BatchTable, Table, UpsertTable, register_views
 from tests import rows as make
@@ -39,6 +42,46 @@ def test_a_repeated_batch_is_ignored_even_after_compaction(spark, target):
     assert ids(table) == [0, 1, 2]
 
 
+def test_the_next_batch_is_appended_without_listing_the_others(spark, target, monkeypatch):
+    table = BatchTable(spark, target, "numbers", record(id=BIGINT))
+    table.append(spark.range(1), 0)
+    monkeypatch.delattr(BatchTable, "next_batch")
+    for batch in (1, 1, 2):
+        table.append(spark.range(batch, batch + 1), batch)
+    assert ids(table) == [0, 1, 2]
+
+
+def test_a_removal_rewrites_only_the_files_concerned_and_can_be_finished(spark, tmp_path, monkeypatch):
+    table = BatchTable(spark, f"{tmp_path}/a lake, 100%", "numbers", record(id=BIGINT))
+    for batch in range(3):
+        table.append(spark.range(2 * batch, 2 * batch + 2, numPartitions=1), batch)
+
+    def files() -> dict:
+        return {file: file.stat().st_ino for file in tmp_path.rglob("part-*.parquet") if "batch=" in str(file)}
+
+    before = files()
+    table.remove(F.col("id") > 99, table.lake)
+    assert files() == before and not table.superseded()
+
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(Folders, "copy_time")
+        table.remove(spark.range(3), table.lake)
+    table.remove(spark.range(3), table.lake)
+    assert ids(table) == [3, 4, 5] and files().keys() == before.keys()
+    assert [file.parent.name for file, inode in files().items() if before[file] == inode] == ["batch=2"]
+    assert spark.read.parquet(*table.superseded()).count() == 4
+
+
+def test_the_fact_table_keeps_its_catalog_name_across_loads_and_versions(spark, source):
+    table = FactTable(spark, write_lake(source, transaction_fact=[make.fact(1), make.fact(2)]))
+    with overriding(spark, {DATABASES_SETTING: f"other=/elsewhere,curated={source}"}):
+        assert table.declare() == "curated.transaction_fact"
+        table.remove(F.col("transaction_sk") == 1, source)
+        table.insert(frame(spark, "transaction_fact", [make.fact(3), make.fact(4, date_sk=20260101)]))
+        table.remove(F.col("transaction_sk") == 3, source)
+    assert keyed(spark.table("curated.transaction_fact"), "transaction_sk").keys() == {2, 4}
+
+
 def test_upserts_keep_the_latest_row_across_folding(spark, target, monkeypatch):
     monkeypatch.setattr(UpsertTable, "FOLD_AFTER", 2)
     table = UpsertTable(spark, target, "latest", record(id=BIGINT, value=BIGINT), ["id"])

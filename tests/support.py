@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from remitlake import definitions, schemas
-from remitlake.sources.tables import Versions
+from remitlake.sources.versions import Versions
 
 
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:

@@ -5,10 +5,11 @@ import re
 import pytest
 
 from remitlake.jobs import JOBS
+from remitlake.operators.intervals import greatest_covering
 from remitlake.session import overriding
 from remitlake.sources.fact_table import FactTable
 from tests import rows as make
-from tests.support import delivered, frame, plan_of, write_lake
+from tests.support import assert_same, delivered, frame, plan_of, write_lake
 
 # Spark plans as if no table were small enough to broadcast and a few kilobytes were a lot.
 AS_IF_HUGE = {
@@ -52,6 +53,50 @@ def test_a_business_day_reads_one_partition(spark, source, name):
     assert re.search(r"PartitionFilters: .*date_sk#\d+L = 20251231", scan)
 
 
+@pytest.fixture(scope="module")
+def partitioned_lakes(spark, tmp_path_factory) -> tuple[str, str]:
+    """The same rows as delivered and as laid out. Today's are booked on a day long past."""
+    today = [make.fact(key, date_sk=20200101, fraud_score=0.9, processing_latency_ms=5) for key in range(12)]
+    old = make.fact(99, date_sk=20251231, ingestion_timestamp=make.at("2024-01-01"))
+    plain, laid_out = (
+        write_lake(tmp_path_factory.mktemp(name), transaction_fact=facts, customer_dim=[make.version(1)])
+        for name, facts in (("plain", [old, *today]), ("laid_out", [old]))
+    )
+    FactTable(spark, laid_out).insert(frame(spark, "transaction_fact", today))
+    return plain, laid_out
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "high_risk_transactions",
+        "fraud_rate_by_corridor",
+        "daily_fraud_rate_by_country",
+        "sla_latency_daily",
+        "p99_latency_today",
+    ],
+)
+def test_polled_reports_open_only_the_partitions_with_rows_of_their_days(spark, partitioned_lakes, name):
+    plain, pruned = (JOBS[name](spark, lake) for lake in partitioned_lakes)
+    assert re.search(r"PartitionFilters: .*date_sk#\d+L = 20200101", plan_of(pruned))
+    assert not any("date_sk=20251231" in file for file in pruned.inputFiles())
+    assert not plain.isEmpty()
+    assert_same(pruned, plain)
+
+
+def test_the_points_of_a_hot_key_are_split_where_they_meet_its_intervals(spark):
+    def rows(count: int, *times: str):
+        return spark.range(count, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", *times)
+
+    points = rows(6_000, "timestamp_seconds(id) AS at")
+    intervals = rows(30, "timestamp_seconds(-1) AS start", "timestamp(NULL) AS end", "id AS value")
+    with overriding(spark, AS_IF_HUGE):
+        covered = greatest_covering(points, intervals, "key")
+        assert {row.value for row in covered.collect() if row.key == 0} == {27}
+    plan = covered._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin\(skew=true\) \[key#\d+L, level", plan)
+
+
 @pytest.fixture(scope="module")
 def skewed_lake(sample_lake, tmp_path_factory):
     """The sample in several files, with a third of the transfers made by one customer."""
