@@ -1,7 +1,7 @@
 """Erasure on request and purging by age.
 
-Both jobs publish new versions of the tables, without the rows in question. The earlier versions,
-which they log, still hold those rows until storage expires them.
+Both jobs write only what holds rows in question, and streams on the tables go on afterwards. The
+files that they supersede, which they log, still hold those rows until storage expires them.
 """
 
 import logging
@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from remitlake import clock
 from remitlake.functions import utc
-from remitlake.functions.measures import is_true
+from remitlake.functions.measures import or_zero
 from remitlake.operators.joins import lookup, splittable, union_all
 from remitlake.operators.keys import highest_key
-from remitlake.session import concurrently, stage
+from remitlake.plans.privacy import lineage
+from remitlake.session import checkpoint, concurrently, stage
 from remitlake.sources import kyc, star
 from remitlake.sources.fact_table import FactTable
 from remitlake.sources.tables import BatchTable, Table, maintained_rows, read_table, target_folder
@@ -30,8 +31,12 @@ _ERASED_COUNTS = {
     "treaty_claims": "claims_deleted",
 }
 
-# Tables in which other jobs keep copies of that data. They are erased too where they exist.
-_COPIES = ("current_profiles", "treaty_claims_encrypted")
+# The tables that keep an erased customer's id: financial and tax records, which the law requires,
+# and the proof of the erasure. Every other table with ids or tokens of customers is erased.
+KEPT_RECORDS = frozenset(
+    {"refined_transfers", "enriched_transfers", "held_transfers", "fiscal_statements"}
+    | {"erasure_orders", "erasure_audit"}
+)
 
 
 def named_subjects(requests: DataFrame, versions: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -62,8 +67,8 @@ def _erasure_order(requests: DataFrame, held: dict[str, DataFrame], fact: DataFr
     subjects = stage(named_subjects(requests, held["customer_dim"], held["kyc_profiles"]))
     theirs = {name: held[name].join(subjects, "customer_id", "left_semi") for name in _ERASED_COUNTS}
     counted = {_ERASED_COUNTS[name]: rows.withColumn("count", F.lit(1)) for name, rows in theirs.items()}
-    per_version = fact.groupBy("customer_sk").count()
-    counted["fact_rows_kept"] = per_version.join(theirs["customer_dim"], "customer_sk")
+    their_facts = fact.select("customer_sk").join(theirs["customer_dim"], "customer_sk")
+    counted["fact_rows_kept"] = their_facts.withColumn("count", F.lit(1))
     tallies = union_all(
         rows.select("customer_id", F.lit(name).alias("tally"), "count") for name, rows in counted.items()
     )
@@ -74,11 +79,21 @@ def _erasure_order(requests: DataFrame, held: dict[str, DataFrame], fact: DataFr
     return subjects.join(tallies.groupBy("customer_id").agg(*totals), "customer_id")
 
 
+def _derived_copies(spark: SparkSession, lake: str) -> dict[Table, str]:
+    """The lake's tables that jobs fill with ids or tokens of customers, and the key of each."""
+    copies = {}
+    for name, columns in lineage.written_columns().items():
+        personal = columns & {"customer_id", "cpf_token", "pps_token"}
+        if personal and name not in {*KEPT_RECORDS, *_ERASED_COUNTS}:
+            copies[Table(spark, lake, name)] = "customer_id" if "customer_id" in columns else "customer_sk"
+    return {table: key for table, key in copies.items() if table.exists()}
+
+
 def subject_erasure(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Erase the customers whom requests name from all tables of personal data; return the audit.
 
-    Transfers are financial records and stay. Erasing a table destroys the tokens that identify the
-    subjects, so they are first saved in ``erasure_orders``. An order without its record in
+    The tables of ``KEPT_RECORDS`` and the transfers stay. Erasing a table destroys the tokens that
+    identify the subjects, so they are first saved in ``erasure_orders``. An order without its record in
     ``erasure_audit`` is unfinished, and the next run completes it before it takes new requests.
     """
     target = target_folder(spark, target)
@@ -87,7 +102,6 @@ def subject_erasure(spark: SparkSession, source: str, target: str | None = None)
         BatchTable(spark, target, "kyc_profiles"),
         Table(spark, target, "treaty_claims"),
     ]
-    tables += [copy for name in _COPIES if (copy := Table(spark, target, name)).exists()]
     held = {table.name: maintained_rows(table, source) for table in tables}
     orders = BatchTable(spark, target, "erasure_orders")
     audit = BatchTable(spark, target, "erasure_audit")
@@ -96,17 +110,19 @@ def subject_erasure(spark: SparkSession, source: str, target: str | None = None)
         requests = read_table(spark, source, "erasure_requests")
         orders.append(_erasure_order(requests, held, star.facts(spark, source)), number)
     order = orders.read_batch(number)
+    subjects = order.select("customer_id")
+    keys = {
+        "customer_id": subjects,
+        "customer_sk": held["customer_dim"].join(subjects, "customer_id").select("customer_sk"),
+    }
 
-    def erase(table: Table) -> None:
-        rows = held[table.name]
-        _shrink(table, rows, rows.join(order, "customer_id", "left_anti"))
-        if not table.read().join(order, "customer_id", "left_semi").isEmpty():
+    def erase(table: Table, key: str = "customer_id") -> None:
+        _remove(table, keys[key], source)
+        if not table.read().join(keys[key], key, "left_semi").isEmpty():
             raise RuntimeError(f"Erased customers remain in {table.location()}")
-        _log_superseded(table)
 
-    if order.isEmpty():
-        # Rewriting a table for nothing would only stop the streams that follow it.
-        tables = [table for table in tables if not table.exists()]
+    # Copies go first, while the dimension still knows the subjects' version keys.
+    concurrently(spark, *[partial(erase, *copy) for copy in _derived_copies(spark, target).items()])
     concurrently(spark, *[partial(erase, table) for table in tables])
     audit.append(order.withColumn("erased_at", F.current_timestamp()), number)
     return audit.read_batch(number).drop("erased_at")
@@ -121,7 +137,7 @@ def retention_purge(
     financial_years: int = 7,
     personal_years: int = 2,
 ) -> DataFrame:
-    """Rewrite transfers, customer versions and tax rates without expired rows; count them by year.
+    """Remove expired transfers, customer versions and tax rates; count them by year.
 
     A row without a deciding time stays, and so does a tax rate that a kept transfer refers to.
     """
@@ -137,51 +153,41 @@ def retention_purge(
         customers: utc.day("valid_to"),
         rates: F.col("effective_date"),
     }
-    before = {table: maintained_rows(table, source) for table in tables}
 
-    def within(table: Table, years: int) -> Column:
-        return ~is_true(deciding_day[table] < F.add_months(F.lit(today), -12 * years))
+    def oldest_kept(years: int) -> Column:
+        return F.add_months(F.lit(today), -12 * years)
 
-    versions = before[customers]
-    origin = fact if fact.exists() else FactTable(spark, source)
+    def before_day(instant: str, day: Column) -> Column:
+        return F.col(instant) < F.timestamp_seconds(F.unix_date(day).cast("bigint") * utc.DAY_SECONDS)
+
+    def yearly(table: Table, name: str) -> DataFrame:
+        year = F.year(deciding_day[table]).alias("record_year")
+        rows = maintained_rows(table, source)
+        return rows.groupBy(F.lit(table.name).alias("table_name"), year).agg(F.count("*").alias(name))
+
+    fact.removals().finish()
+    before = checkpoint(union_all(yearly(table, "rows_before") for table in tables))
     concurrently(
         spark,
-        lambda: fact.retain(origin, within(fact, financial_years)),
-        lambda: _shrink(customers, versions, versions.where(within(customers, personal_years))),
-    )
-    after = {fact: fact.read(), customers: customers.read()}
-    in_use = after[fact].select("tax_period_sk", F.lit(True).alias("in_use")).distinct()
-    rates.replace(
-        before[rates]
-        .join(in_use, "tax_period_sk", "left")
-        .where(within(rates, financial_years) | F.col("in_use"))
-        .drop("in_use")
-    )
-    after[rates] = rates.read()
-    for table in tables:
-        _log_superseded(table)
-
-    records = union_all(
-        rows.select(
-            F.lit(table.name).alias("table_name"),
-            F.year(deciding_day[table]).alias("record_year"),
-            F.lit(state is after).alias("written"),
-        )
-        for state in (before, after)
-        for table, rows in state.items()
-    )
-    kept = F.count_if("written")
-    return records.groupBy("table_name", "record_year").agg(
-        (F.count_if(~F.col("written")) - kept).alias("rows_purged"), kept.alias("rows_kept")
+        lambda: _remove(fact, before_day("ingestion_timestamp", oldest_kept(financial_years)), source),
+        lambda: _remove(customers, before_day("valid_to", oldest_kept(personal_years)), source),
     )
+    old_rates = maintained_rows(rates, source).where(F.col("effective_date") < oldest_kept(financial_years))
+    in_use = fact.read().select("tax_period_sk").distinct()
+    _remove(rates, checkpoint(old_rates.select("tax_period_sk").subtract(in_use)), source)
 
-
-def _shrink(table: Table, rows: DataFrame, kept: DataFrame) -> None:
-    if "customer_sk" in rows.columns:
-        table.reserve_keys(highest_key(rows, "customer_sk"))
-    table.replace(kept.select(rows.columns))
+    after = union_all(yearly(table, "rows_kept") for table in tables)
+    kept = or_zero("rows_kept")
+    return (
+        before.unionByName(after, allowMissingColumns=True)
+        .groupBy("table_name", "record_year")
+        .agg(F.sum(or_zero("rows_before") - kept).alias("rows_purged"), F.sum(kept).alias("rows_kept"))
+    )
 
 
-def _log_superseded(table: Table) -> None:
+def _remove(table: Table, unwanted: Column | DataFrame, source: str) -> None:
+    if table.name == "customer_dim":
+        table.reserve_keys(highest_key(maintained_rows(table, source), "customer_sk"))
+    table.remove(unwanted, source)
     for path in table.superseded():
-        log.warning("%s still holds removed rows and should be expired", path)
+        log.warning("%s may still hold removed rows and should be expired", path)

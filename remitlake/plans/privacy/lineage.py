@@ -1,150 +1,135 @@
-"""Where personal data goes: declared flows between columns, weighed with what the sources hold."""
+"""Where data goes: what every job reads and writes, and how far personal data travels.
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+``job_lineage.tsv`` is not written by hand. :func:`trace_job` derives its lines from the plans of a run,
+and a test fails, naming a fresh copy, as soon as a job does something that the file does not say.
+"""
+
+import csv
+from collections import defaultdict
+from collections.abc import Callable, Iterable
+from functools import cache
+from pathlib import Path
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from remitlake import schemas, tracing
 from remitlake.functions import pii
-from remitlake.plans.privacy.masking import matches_per_value
-from remitlake.sources.tables import Table, target_folder
+from remitlake.functions.measures import is_true
+from remitlake.operators.joins import union_all
+from remitlake.session import concurrently, stage
+from remitlake.sources.tables import Table, read_table, target_folder
+from remitlake.tracing import CLEAR, DERIVED, ROWS
+
+RECORD = Path(__file__).with_name("job_lineage.tsv")
 
-CLEAR = "clear"
+# The name under which the DataFrame that a job returns counts as a table.
+RESULT = "result"
 
 
-@dataclass(frozen=True)
-class Flow:
-    """A ``job`` carries the column it ``reads`` into one it ``writes``, each ``table.column``."""
+class Flow(NamedTuple):
+    """A ``job`` ``writes`` a ``table.column`` from those it ``reads``, which spaces separate."""
 
     job: str
-    reads: str
     writes: str
-    protection: str = CLEAR
-
-
-# For each job, the flows of the columns that identify a person or hold free text.
-_FLOWS_BY_JOB = {
-    "raw_zone_landing": [
-        ("kyc_messages.payload", "raw/source=kyc_messages.payload"),
-        ("remit_messages.payload", "raw/source=remit_messages.payload"),
-        ("regulatory_feeds.body", "raw/source=regulatory_feeds.body"),
-    ],
-    "kyc_ingest_stream": [
-        ("kyc_messages.payload", "kyc_profiles.customer_id", "pseudonymous"),
-        ("kyc_messages.payload", "kyc_profiles.identifiers", "tokenized"),
-        ("kyc_messages.payload", "kyc_profiles_errors.raw_data"),
-    ],
-    "remit_ingest_stream": [
-        ("remit_messages.payload", "refined_transfers.customer_id", "pseudonymous"),
-        ("remit_messages.payload", "refined_transfers.remit_reference"),
-        ("remit_messages.payload", "refined_transfers.payload"),
-        ("remit_messages.payload", "refined_transfers_errors.payload"),
-    ],
-    "regulatory_rate_sync": [("regulatory_feeds.body", "taxrate_dim.rate_pct", "dropped")],
-    "customer_dim_scd2_merge": [
-        ("kyc_profiles.customer_id", "customer_dim.customer_id"),
-        ("kyc_profiles.customer_id", "customer_dim.customer_sk", "surrogate"),
-        ("kyc_profiles.identifiers", "customer_dim.cpf_token"),
-        ("kyc_profiles.identifiers", "customer_dim.pps_token"),
-    ],
-    "kyc_current_profiles": [
-        ("kyc_profiles.customer_id", "current_profiles.customer_id"),
-        ("kyc_profiles.identifiers", "current_profiles.cpf_token"),
-    ],
-    "customer_key_assign": [
-        ("kyc_profiles.customer_id", "customer_keys.customer_id"),
-        ("customer_dim.customer_id", "customer_keys.customer_id"),
-    ],
-    "client_growth_stream": [("kyc_profiles.customer_id", "signups.customer_id")],
-    "transaction_fact_load": [
-        ("customer_dim.customer_sk", "transaction_fact.customer_sk"),
-        ("remit_messages.payload", "transaction_fact.remit_reference"),
-        ("remit_messages.payload", "held_transfers.customer_id", "pseudonymous"),
-        ("remit_messages.payload", "held_transfers.remit_reference"),
-    ],
-    "dq_quarantine_split": [
-        ("transaction_fact.customer_sk", "clean_facts.customer_sk"),
-        ("transaction_fact.customer_sk", "quarantined_facts.customer_sk"),
-        ("transaction_fact.remit_reference", "clean_facts.remit_reference"),
-        ("transaction_fact.remit_reference", "quarantined_facts.remit_reference"),
-    ],
-    "high_risk_alert_stream": [
-        ("customer_dim.customer_sk", "review_queue.customer_sk"),
-        ("customer_dim.cpf_token", "review_queue.cpf_token"),
-    ],
-    "fraud_model_stream_score": [("customer_dim.customer_sk", "stream_scores.customer_sk")],
-    "velocity_stream": [
-        ("transaction_fact.customer_sk", "velocity_slots.customer_sk"),
-        ("transaction_fact.customer_sk", "velocity_windows.customer_sk"),
-    ],
-    "fiscal_statements": [("customer_dim.customer_id", "fiscal_statements.customer_id")],
-    "pseudonymized_export": [("customer_dim.customer_id", "analyst_export.subject_key", "surrogate")],
-    "pii_encrypt_columns": [
-        ("treaty_claims.customer_id", "treaty_claims_encrypted.customer_id", "pseudonymous"),
-        ("treaty_claims.cpf", "treaty_claims_encrypted.cpf_cipher", "encrypted"),
-        ("treaty_claims.pps", "treaty_claims_encrypted.pps_cipher", "encrypted"),
-        ("treaty_claims.email", "treaty_claims_encrypted.email_cipher", "encrypted"),
-        ("treaty_claims.statement", "treaty_claims_encrypted.statement"),
-    ],
-    "subject_erasure": [
-        ("customer_dim.customer_id", "erasure_orders.customer_id"),
-        ("customer_dim.customer_id", "erasure_audit.customer_id"),
-    ],
-}
-FLOWS = tuple(Flow(job, *flow) for job, flows in _FLOWS_BY_JOB.items() for flow in flows)
-
-# The tables that are delivered from outside and whose text is therefore searched.
-ORIGIN_TABLES = (
-    "kyc_messages",
-    "remit_messages",
-    "regulatory_feeds",
-    "treaty_claims",
-    "customer_dim",
-    "transaction_fact",
-)
-
-
-def routes(flows: Sequence[Flow], column: str, so_far: tuple[Flow, ...] = ()) -> Iterator[dict]:
-    """Every way that leads on from a column. The last protection applied on it is in force."""
-    for flow in flows:
-        if flow.reads == column and flow not in so_far:
-            route = (*so_far, flow)
-            applied = [step.protection for step in route if step.protection != CLEAR]
-            yield {
-                "origin": route[0].reads,
-                "job": flow.job,
-                "reads": flow.reads,
-                "writes": flow.writes,
-                "jobs_on_route": [step.job for step in route],
-                "protection": applied[-1] if applied else CLEAR,
-            }
-            yield from routes(flows, flow.writes, route)
+    protection: str
+    reads: str
+
+
+def trace_job(spark: SparkSession, job: str, run: Callable[[], DataFrame]) -> tuple[DataFrame, list[Flow]]:
+    """Run a job, and return its result with the flows into that and into every table it wrote."""
+    with tracing.traced(spark) as trace:
+        result = run()
+        tracing.written(RESULT, result)
+    # What reaches the output only through a model or a collected figure is known by its table.
+    followed = {origin.partition(".")[0] for origins in trace.flows.values() for origin, _ in origins}
+    trace.flows[f"{RESULT}.{ROWS}"] |= {(f"{table}.{ROWS}", DERIVED) for table in trace.tables_read - followed}
+    reads = defaultdict(set)
+    for column, origins in trace.flows.items():
+        for origin, protection in origins:
+            if protection != DERIVED or (origin, CLEAR) not in origins:
+                reads[column, protection].add(origin)
+    return result, [Flow(job, *written, " ".join(sorted(origins))) for written, origins in reads.items()]
+
+
+def as_record(flows: Iterable[Flow]) -> str:
+    """The text of ``job_lineage.tsv``."""
+    return "".join("\t".join(line) + "\n" for line in [Flow._fields, *sorted(flows)])
+
+
+@cache
+def recorded_flows() -> list[Flow]:
+    return [Flow(**line) for line in csv.DictReader(RECORD.read_text().splitlines(), delimiter="\t")]
+
+
+def written_columns() -> dict[str, set[str]]:
+    """The columns of each table that some job writes."""
+    columns = defaultdict(set)
+    for flow in recorded_flows():
+        table, _, column = flow.writes.partition(".")
+        columns[table].add(column)
+    return {table: names for table, names in columns.items() if table != RESULT}
+
+
+def _personal_values(spark: SparkSession, source: str) -> DataFrame:
+    """Each text column of the lake's tables as an ``origin``, with how many values hold personal data."""
+
+    def texts_of(table: str) -> DataFrame:
+        rows = read_table(spark, source, table, spread=True)
+        texts = [
+            F.struct(F.lit(f"{table}.{name}").alias("origin"), F.col(name).cast("string").alias("text"))
+            for name, kind in rows.dtypes
+            if kind in ("string", "binary")
+        ]
+        return rows.select(F.inline(F.array(*texts).cast("array<struct<origin string, text string>>")))
+
+    matches = [pii.count_matches(F.col("text"), kind) for kind in pii.PATTERNS]
+    return (
+        union_all(texts_of(table) for table in schemas.TABLES if Table(spark, source, table).exists())
+        .groupBy("origin")
+        .agg(F.count_if(F.greatest(*matches) > 0).alias("personal_values"))
+    )
+
+
+def reached_in_clear(edges: DataFrame) -> DataFrame:
+    """``(origin, reads)`` for every column and each one, itself included, that its text can get to."""
+    steps = edges.where(F.col("protection") == CLEAR).select("reads", "writes").distinct()
+    reached = frontier = stage(edges.select(F.col("reads").alias("origin"), "reads").distinct())
+    while not frontier.isEmpty():
+        onwards = frontier.join(steps, "reads").select("origin", F.col("writes").alias("reads"))
+        frontier = stage(onwards.subtract(reached))
+        reached = reached.union(frontier)
+    return reached
 
 
 def lineage_graph(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Record in ``column_lineage`` each route from a delivered column to a column that a job writes.
+    """Record in ``column_lineage`` each column that a job reads, the one it feeds, and the data at stake.
 
-    Every origin is searched in full for personal data. A route is ``exposed`` if some was found and
-    nothing on the way protects it, which shows where access must be restricted.
+    Every text column of the lake is searched in full for personal data. ``personal_origins`` lists those
+    with findings whose text can get, in clear and through any number of jobs, to the column that is read.
+    A flow is ``exposed`` if it passes such text, or any part of it, on in clear: that is where access must
+    be restricted. The table ``result`` is what a job returns, and the column ``*`` the choice of rows.
     """
-    tables = [name for name in ORIGIN_TABLES if Table(spark, source, name).exists()]
-    origins = sorted({flow.reads for flow in FLOWS if flow.reads.partition(".")[0] in tables})
-    findings = (
-        matches_per_value(spark, source, origins)
-        .groupBy(F.col("column_name").alias("origin"))
+    flows = spark.createDataFrame(pa.Table.from_pylist([flow._asdict() for flow in recorded_flows()]))
+    edges = flows.select("job", F.explode(F.split("reads", " ")).alias("reads"), "writes", "protection")
+    reached, found = concurrently(
+        spark, lambda: reached_in_clear(edges), lambda: stage(_personal_values(spark, source))
+    )
+    at_stake = (
+        reached.join(found.where(F.col("personal_values") > 0), "origin")
+        .groupBy("reads")
         .agg(
-            F.count("text").alias("origin_values"),
-            F.count_if(F.greatest(*pii.PATTERNS) > 0).alias("personal_values"),
+            F.sort_array(F.collect_list("origin")).alias("personal_origins"),
+            F.sum("personal_values").alias("personal_values"),
         )
     )
-    traced = [route for column in origins for route in routes(FLOWS, column)]
-    exposed = (F.col("protection") == CLEAR) & (F.col("personal_values") > 0)
+    exposed = (F.col("protection") == CLEAR) & is_true(F.col("personal_values") > 0)
     table = Table(spark, target_folder(spark, target), "column_lineage")
     table.replace(
-        spark.createDataFrame(pa.Table.from_pylist(traced))
-        .join(findings, "origin")
-        .withColumn("exposed", exposed)
+        edges.join(at_stake, "reads", "left").select(
+            *edges.columns, "personal_origins", "personal_values", exposed.alias("exposed")
+        )
     )
     return table.read()

@@ -8,7 +8,7 @@ from remitlake.operators.keys import highest_key, with_new_keys
 from remitlake.schemas import BIGINT, BOOLEAN, STRING, record
 from remitlake.session import stage
 from remitlake.sources import kyc, star
-from remitlake.sources.tables import Table, maintained_rows, read_table, target_folder
+from remitlake.sources.tables import BatchTable, Table, maintained_rows, read_table, target_folder
 
 # A change in any of these opens a new version of the customer.
 TRACKED = ("residency_cd", "cpf_token", "pps_token")
@@ -59,28 +59,36 @@ def customer_dim_scd2_merge(spark: SparkSession, source: str, target: str | None
 def customer_key_assign(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Give each customer one integer key in ``customer_keys``; a key once given never changes.
 
-    A customer in the dimension gets their smallest version key, any other a new one.
+    A customer in the dimension gets their smallest version key, any other a new one. Customers who are
+    gone leave the map, but ``issued_customer_keys`` keeps their keys, without ids, from all others.
     """
-    table = Table(spark, target_folder(spark, target), "customer_keys", _KEY_MAP)
+    target = target_folder(spark, target)
+    table = Table(spark, target, "customer_keys", _KEY_MAP)
+    issued = BatchTable(spark, target, "issued_customer_keys", record(customer_key=BIGINT))
     given = table.read_or_empty().select("customer_id", "customer_key")
+    taken = issued.read().union(given.select("customer_key")).toDF("existing_key").distinct()
     versions = star.customers(spark, source).rows.select("customer_id", "customer_sk")
-    customers = stage(
+    present = (
         read_table(spark, source, "kyc_profiles")
         .select("customer_id")
         .unionByName(versions, allowMissingColumns=True)
-        .unionByName(given, allowMissingColumns=True)
         .groupBy("customer_id")
-        .agg(
-            F.coalesce(F.min("customer_key"), F.min("customer_sk")).alias("customer_key"),
-            F.min("customer_sk").alias("existing_key"),
-            F.min("customer_sk").isNull().alias("is_new"),
-            F.greatest(F.max("customer_key"), F.max("customer_sk")).alias("highest"),
+        .agg(F.min("customer_sk").alias("existing_key"), F.max("customer_sk").alias("highest"))
+        .join(given, "customer_id", "left")
+    )
+    if_free = F.when(F.isnull("taken"), F.col("existing_key"))
+    customers = stage(
+        lookup(present, taken.withColumn("taken", F.lit(True)), ["existing_key"], "left").withColumns(
+            {"customer_key": F.coalesce("customer_key", if_free), "is_new": F.isnull("existing_key")}
         )
     )
-    after = max(highest_key(customers, "highest"), FIRST_FREE_CUSTOMER_KEY - 1)
+    in_use = customers.select("highest").union(taken)
+    after = max(highest_key(in_use, "highest"), FIRST_FREE_CUSTOMER_KEY - 1)
     keyless = F.col("customer_key").isNull()
     newly_keyed = with_new_keys(customers.where(keyless), "customer_key", ["customer_id"], after)
     table.replace(customers.where(~keyless).unionByName(newly_keyed).select(_KEY_MAP.names))
+    known = table.read().select("customer_key").union(given.select("customer_key"))
+    issued.append(known.subtract(issued.read()), issued.next_batch())
     return table.read()
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from remitlake import tracing
 from remitlake.operators.joins import union_all
 from remitlake.schemas import STRING, TRANSACTION_FACT
 from remitlake.sources.streams import CATCH_UP, Pace, progress_folder, run_batches
@@ -46,6 +47,7 @@ def load_file_drops(
         .select("*", F.lit(file_format).alias("file_format"), "_metadata.file_path")
         for file_format, options in _FORMATS.items()
     )
+    lines = tracing.read("erp_files", lines)
     fits = F.col("misfit").isNull() & F.col("transaction_sk").isNotNull()
 
     def typed(rows: DataFrame) -> DataFrame:

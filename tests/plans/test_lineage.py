@@ -1,72 +1,89 @@
-"""The declared lineage against where planted, made-up e-mail addresses really end up."""
+"""The recorded lineage against runs of all jobs, and against where made-up e-mail addresses end up."""
 
-from datetime import date
-from functools import partial
+from concurrent.futures import ThreadPoolExecutor
+from inspect import signature
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
+from remitlake import tracing
 from remitlake.jobs import JOBS
 from remitlake.plans.privacy import lineage
-from remitlake.plans.privacy.lineage import Flow
 from remitlake.plans.privacy.masking import KEY_SETTING
-from remitlake.session import concurrently, overriding
-from tests import rows as make
-from tests.support import rows_of, write_lake
-
-PLANTED = "planted@mail.example"
-
-
-def written_columns(target: str) -> dict[str, bool]:
-    """Each ``table.column`` in a folder, and whether it holds the planted address."""
-    found = {}
-    for file in Path(target).rglob("part-*.parquet"):
-        parts = file.relative_to(target).parts
-        table = "/".join(parts[: 2 if parts[0] == "raw" else 1])
-        for name, values in pq.ParquetFile(file).read().to_pydict().items():
-            found[f"{table}.{name}"] = found.get(f"{table}.{name}") or PLANTED in str(values)
-    return found
-
-
-def test_exactly_the_exposed_routes_end_in_personal_data(spark, source, target):
-    identifiers = [{"type": "CPF", "value": PLANTED}]
-    write_lake(
-        source,
-        kyc_messages=[
-            make.kyc_message(1, make.kyc_payload(identifiers=identifiers)),
-            make.kyc_message(2, make.kyc_payload("residency", identifiers=identifiers)),
-        ],
-        remit_messages=[
-            make.transfer_message(key, remit_reference=PLANTED, **changes)
-            for key, changes in enumerate([{}, {}, {"transaction_id": "T2", "customer_id": "?"}])
-        ],
-        regulatory_feeds=[make.feed(1, "xml", PLANTED), make.feed(2, "xml", "nothing personal")],
-        transaction_fact=[
-            make.fact(key, customer_sk=key, remit_reference=PLANTED)
-            | {"ingestion_timestamp": make.at("2025-11-01")}
-            for key in (1, 2)
-        ],
-        treaty_claims=[make.claim(1, "C1", cpf=PLANTED, email=PLANTED, statement=PLANTED)],
-        customer_dim=[make.version(1)],
-        kyc_profiles=[make.profile("C1", "token")],
-        taxrate_dim=[make.tax_rate(1, "IE", date(2025, 1, 1))],
-        date_dim=[make.calendar_day(date(2025, 12, 31))],
-        erasure_requests=[make.erasure_request(1, "CPF", "token")],
-    )
-    jobs = sorted({flow.job for flow in lineage.FLOWS})
-    with overriding(spark, {KEY_SETTING: "00" * 16}):
-        concurrently(spark, *[partial(JOBS[job], spark, source, f"{target}/{job}") for job in jobs])
-    written = {job: written_columns(f"{target}/{job}") for job in jobs}
-    assert all(flow.writes in written[flow.job] for flow in lineage.FLOWS)
-
-    routes = rows_of(lineage.lineage_graph(spark, source))
-    leaked = {(job, name) for job in jobs for name, planted in written[job].items() if planted}
-    assert {(route["job"], route["writes"]) for route in routes if route["exposed"]} == leaked
-    from_feeds = next(route for route in routes if route["origin"] == "regulatory_feeds.body")
-    assert (from_feeds["origin_values"], from_feeds["personal_values"]) == (2, 1)
-
-
-def test_protection_lasts_along_a_route_and_cycles_end():
-    flows = [Flow("hash", "a", "b", "tokenized"), Flow("copy", "b", "c"), Flow("back", "c", "b")]
-    traced = [(route["writes"], route["protection"]) for route in lineage.routes(flows, "a")]
-    assert traced == [("b", "tokenized"), ("c", "tokenized"), ("b", "tokenized")]
+from remitlake.session import overriding, stage
+from tests.support import rows_of
+
+
+def columns_with_addresses(table: str, rows: pa.Table) -> set[str]:
+    return {f"{table}.{name}" for name, values in rows.to_pydict().items() if ".example" in str(values)}
+
+
+@pytest.fixture(scope="module")
+def runs(spark, hostile_folder, tmp_path_factory) -> dict[str, tuple[list, set]]:
+    """For every job, its traced flows and the columns in which it left an address."""
+    folder = tmp_path_factory.mktemp("lineage")
+    for file_format in ("csv", "json"):
+        Path(folder, "drops", file_format).mkdir(parents=True)
+    Path(folder, "drops/json/1").write_text('{"transaction_sk": 1, "remit_reference": "a@b.example"}')
+
+    def run(name: str) -> tuple[list, set]:
+        job, target = JOBS[name], folder / name
+        source = f"{folder}/drops" if name == "load_file_drops" else hostile_folder
+        options = {"target": str(target)} if "target" in signature(job).parameters else {}
+        result, flows = lineage.trace_job(spark, name, lambda: job(spark, source, **options))
+        leaked = columns_with_addresses(lineage.RESULT, result.toArrow())
+        for file in target.rglob("part-*.parquet"):
+            table = str(file.relative_to(target)).replace("raw/source=", "raw_").removeprefix("refined/")
+            leaked |= columns_with_addresses(table.partition("/")[0], pq.ParquetFile(file).read())
+        return flows, leaked
+
+    with overriding(spark, {KEY_SETTING: "00" * 16}), ThreadPoolExecutor(6) as pool:
+        return dict(zip(JOBS, pool.map(run, JOBS)))
+
+
+def test_the_record_is_what_all_jobs_really_do(runs, tmp_path):
+    assert all(flows for flows, _ in runs.values())
+    fresh = tmp_path / lineage.RECORD.name
+    fresh.write_text(lineage.as_record(flow for flows, _ in runs.values() for flow in flows))
+    if fresh.read_text() != lineage.RECORD.read_text():
+        pytest.fail(f"The lineage has changed. Review {fresh} and copy it to {lineage.RECORD}")
+
+
+def test_every_copy_of_an_address_is_reported_as_exposed(spark, hostile_folder, runs):
+    graph = rows_of(lineage.lineage_graph(spark, hostile_folder))
+    assert {flow["job"] for flow in graph} == JOBS.keys()
+    exposed = {(flow["job"], flow["writes"]) for flow in graph if flow["exposed"]}
+    # File drops lie outside the lake and are not searched.
+    leaked = {(job, name) for job, (_, names) in runs.items() for name in names if job != "load_file_drops"}
+    assert len(leaked) > 20 and leaked - exposed == set()
+    protected = {
+        ("pii_tokenize", "result.email_token"),
+        ("pii_encrypt_columns", "treaty_claims_encrypted.email_cipher"),
+        ("transaction_fact_load", "transaction_fact.amount_eur"),
+        ("regulatory_rate_sync", "taxrate_dim.rate_pct"),
+    }
+    assert protected <= {(flow["job"], flow["writes"]) for flow in graph} - exposed
+
+
+def test_columns_are_followed_through_structs_unions_and_staging(spark):
+    def job():
+        rows = tracing.read("t", spark.createDataFrame([("a", "b", "c", "d")], ["a", "b", "c", "d"]))
+        packed = stage(rows.where("d != ''").select(F.struct("a", F.sha2("b", 256).alias("b")).alias("both")))
+        return packed.select("both.*", F.length("both.a").alias("n")).union(rows.selectExpr("c", "''", "0"))
+
+    _, flows = lineage.trace_job(spark, "job", job)
+    assert sorted(flow[1:] for flow in flows) == [
+        ("result.*", "derived", "t.d"),
+        ("result.a", "clear", "t.a t.c"),
+        ("result.b", "tokenized", "t.b"),
+        ("result.n", "derived", "t.a"),
+    ]
+
+
+def test_protection_ends_a_route_and_so_does_a_cycle(spark):
+    edges = [("a", "b", "tokenized"), ("b", "c", "clear"), ("c", "b", "clear")]
+    reached = lineage.reached_in_clear(spark.createDataFrame(edges, ["reads", "writes", "protection"]))
+    assert sorted(map("".join, reached.collect())) == ["aa", "bb", "bc", "cb", "cc"]
