@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from remitlake.functions import utc
 from remitlake.functions.measures import money_sum, to_cents
+from remitlake.functions.risk import is_alert
 from remitlake.operators.joins import not_yet_in
 from remitlake.operators.keys import highest_key, with_new_keys
 from remitlake.operators.scd import Versioned
@@ -23,8 +24,9 @@ def transaction_fact_create(spark: SparkSession, source: str, target: str | None
     rows = star.facts(spark, source)
     table = FactTable(spark, target_folder(spark, target))
     if table.exists():
-        rows = rows.join(table.read(), "transaction_sk", "left_anti")
+        rows = stage(rows.join(table.read(), "transaction_sk", "left_anti"))
     table.insert(rows)
+    table.create_if_missing()
     return (
         table.read()
         .groupBy("date_sk")
@@ -41,6 +43,33 @@ def transaction_fact_create(spark: SparkSession, source: str, target: str | None
     )
 
 
+def with_operational_columns(records: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add to accepted records their latency, the customer's KYC state at the time, and two verdicts.
+
+    The KYC state is that of the customer's latest ``profiles`` at the event, all of which must say
+    ``VERIFIED``. ``data_quality_score`` is the share of the record's fields that are filled.
+    """
+    states = profiles.select(
+        "customer_id",
+        F.col("ingestion_timestamp").alias("valid_from"),
+        F.lit(None).cast("timestamp").alias("valid_to"),
+        F.col("ingestion_timestamp").alias("kyc_as_of"),
+        (~F.col("kyc_status").eqNullSafe("VERIFIED")).alias("doubted"),
+    )
+    # Of several states at one instant the greatest is in force, so any doubt prevails.
+    known = Versioned(states, "customer_id", "doubted").as_of(records, "event_time", ["kyc_as_of"])
+    micros = F.unix_micros("arrived_at") - F.unix_micros("event_time")
+    filled = sum(F.isnotnull(name).cast("int") for name in transfers.RECORD.names)
+    return known.withColumns(
+        {
+            "processing_latency_ms": F.when(micros >= 0, F.call_function("div", micros, F.lit(1_000))),
+            "kyc_verified": F.col("doubted").eqNullSafe(False),
+            "fraud_flag": is_alert(),
+            "data_quality_score": F.round(filled / len(transfers.RECORD), 3),
+        }
+    ).drop("doubted")
+
+
 def conform(records: DataFrame, customers: Versioned, dates: DataFrame, rates: DataFrame) -> DataFrame:
     """Give transfer records their customer, date and tax keys as of the event, and BRL amounts.
 
@@ -63,12 +92,12 @@ def conform(records: DataFrame, customers: Versioned, dates: DataFrame, rates: D
         .when(F.col("tax_period_sk").isNull(), "NO_TAX_PERIOD")
     )
     return (
-        customers.as_of(records.select(transfers.RECORD.names), "event_time", ["residency_cd"])
+        customers.as_of(records, "event_time", ["residency_cd"])
         .withColumn("event_date", utc.day("event_time"))
         .join(days, "event_date", "left")
         .join(periods, in_force, "left")
         .select(
-            *transfers.RECORD.names,
+            *records.columns,
             "customer_sk",
             "date_sk",
             "tax_period_sk",
@@ -76,29 +105,37 @@ def conform(records: DataFrame, customers: Versioned, dates: DataFrame, rates: D
             to_cents("amount_eur", "fx_rate").cast(MONEY).alias("amount_brl"),
             to_cents("tax_withheld_eur", "fx_rate").cast(MONEY).alias("tax_withheld_brl"),
             F.col("event_time").alias("ingestion_timestamp"),
-            F.lit(TOPIC_SOURCE).alias("source_system"),
             held_because.alias("held_because"),
         )
     )
 
 
-def load_records(spark: SparkSession, source: str, target: str, records: DataFrame) -> DataFrame:
-    """Append to the target's fact table the records that neither it nor the source's holds.
+def load_records(
+    spark: SparkSession, source: str, target: str, records: DataFrame, source_system: str = TOPIC_SOURCE
+) -> DataFrame:
+    """Append to the target's fact table the accepted ``records`` that neither it nor the source's holds.
 
-    Returns the appended rows. Records that lack a key are listed in ``held_transfers``; they are
-    tried again by the next run, when the dimensions may have caught up. ``records`` is read twice.
+    Returns the appended rows. A target without a fact table gets one that continues the source's.
+    Records that lack a key are listed in ``held_transfers``; they are tried again by the next run, when
+    the dimensions may have caught up. ``records`` is read twice.
     """
     table = FactTable(spark, target)
+    table.removals().finish()
     loaded = star.facts(spark, source)
     if table.exists() and table.root != FactTable(spark, source).root:
         loaded = loaded.unionByName(table.read())
     dimensions = [read_table(spark, source, name) for name in ("date_dim", "taxrate_dim")]
+    profiles = Table(spark, source, "kyc_profiles").read_or_empty()
 
     def new_records() -> DataFrame:
-        unloaded = not_yet_in(loaded, records, "transaction_id")
-        return stage(conform(unloaded, star.customers(spark, source), *dimensions))
+        unloaded = not_yet_in(loaded, records.select(*transfers.RECORD.names, "arrived_at"), "transaction_id")
+        enriched = with_operational_columns(unloaded, profiles)
+        keyed = conform(enriched, star.customers(spark, source), *dimensions)
+        return stage(keyed.withColumn("source_system", F.lit(source_system)))
 
-    new, last_key = concurrently(spark, new_records, lambda: highest_key(loaded, "transaction_sk"))
+    new, last_key, _ = concurrently(
+        spark, new_records, lambda: highest_key(loaded, "transaction_sk"), lambda: table.continue_from(source)
+    )
     is_ready = F.col("held_because").isNull()
     ready = new.where(is_ready).select([name for name in new.columns if name in TRANSACTION_FACT.names])
     held = new.where(~is_ready).select(*transfers.RECORD.names, "held_because")

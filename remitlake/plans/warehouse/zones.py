@@ -3,23 +3,27 @@
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
 
-from remitlake import policy, schemas
+from remitlake import policy, schemas, tracing
 from remitlake.functions import utc
 from remitlake.functions.measures import money, or_zero, ratio
 from remitlake.functions.risk import is_alert
 from remitlake.operators.joins import union_all
 from remitlake.plans.privacy.audit import append_run_record
-from remitlake.plans.warehouse.facts import TOPIC_SOURCE, load_records
+from remitlake.plans.warehouse.facts import load_records
 from remitlake.session import concurrently, shuffle_partitions, stage
 from remitlake.sources.fact_table import FactTable
 from remitlake.sources.streams import CATCH_UP, progress_folder, table_stream
 from remitlake.sources.tables import BatchTable, Table, target_folder
 from remitlake.streaming.transfers import ingest_transfers
 
+# The ``source_system`` of promoted rows, which tells them from those loaded past the gate.
+PROMOTED_SOURCE = "remit-topic-promoted"
+
 # The sources, each with its id, arrival time and payload column.
 RAW_SOURCES = {
     "kyc_messages": ("message_id", "publish_time", "payload"),
@@ -32,6 +36,10 @@ def _raw_schema(name: str) -> StructType:
     return StructType([*schemas.TABLES[name], StructField("arrival_date", schemas.DATE)])
 
 
+def _read_raw(reader: DataFrameReader | DataStreamReader, folder: str, name: str) -> DataFrame:
+    return tracing.read(f"raw_{name}", reader.schema(_raw_schema(name)).parquet(folder))
+
+
 def land(spark: SparkSession, source: str, target: str, name: str) -> str:
     """Copy a source's new files, unchanged, into the raw zone by arrival day; return its folder.
 
@@ -44,6 +52,7 @@ def land(spark: SparkSession, source: str, target: str, name: str) -> str:
         .repartitionByRange(shuffle_partitions(spark), arrival, row_id)
         .withColumn("arrival_date", utc.day(arrival))
     )
+    tracing.written(f"raw_{name}", rows)
     writer = rows.writeStream.format("parquet").partitionBy("arrival_date").option("path", folder)
     CATCH_UP.run(writer, progress_folder(target, f"raw_{name}"))
     return folder
@@ -57,8 +66,7 @@ def raw_zone_landing(spark: SparkSession, source: str, target: str | None = None
         row_id, _, payload = RAW_SOURCES[name]
         size = or_zero(F.octet_length(payload))
         return (
-            spark.read.schema(_raw_schema(name))
-            .parquet(land(spark, source, target, name))
+            _read_raw(spark.read, land(spark, source, target, name), name)
             .groupBy(F.lit(name).alias("source"), "arrival_date")
             .agg(
                 F.count("*").alias("row_count"),
@@ -114,22 +122,23 @@ def zone_promotion_run(
     Arrival days before ``since`` count as settled: they are reported but not offered for loading.
     """
     target = target_folder(spark, target)
-    raw_folder, raw_schema = land(spark, source, target, "remit_messages"), _raw_schema("remit_messages")
+    topic = "remit_messages"
+    raw_folder = land(spark, source, target, topic)
 
-    landed = CATCH_UP.reader(spark, raw_schema).parquet(raw_folder).drop("arrival_date")
+    landed = _read_raw(CATCH_UP.reader(spark, _raw_schema(topic)), raw_folder, topic).drop("arrival_date")
     refined_table, errors = ingest_transfers(landed, f"{target}/refined")
     refined = refined_table.read().withColumn("arrival_date", utc.day("arrived_at"))
 
-    raw = spark.read.schema(raw_schema).parquet(raw_folder)
+    raw = _read_raw(spark.read, raw_folder, topic)
     gate = stage(_daily_gate(raw, refined, errors.read(), validity_target))
     unsettled = refined.where(F.col("arrived_at") >= utc.midnight(since)) if since else refined
     promoted = unsettled.join(gate.where("gate_passed"), "arrival_date", "left_semi")
-    load_records(spark, source, target, promoted)
+    load_records(spark, source, target, promoted, PROMOTED_SOURCE)
 
     curated = (
         FactTable(spark, target)
         .read()
-        .where(F.col("source_system") == TOPIC_SOURCE)
+        .where(F.col("source_system") == PROMOTED_SOURCE)
         .join(refined.select("transaction_id", "arrival_date"), "transaction_id")
         .groupBy("arrival_date")
         .agg(

@@ -16,9 +16,14 @@ def ingest_kyc(
     table: str = "kyc_profiles",
     salt: str | None = None,
     redact_errors: bool = False,
+    dated_by_message: bool = False,
     pace: Pace = CATCH_UP,
 ) -> tuple[BatchTable, BatchTable]:
-    """Put each message of a stream into exactly one of ``table`` and ``<table>_errors``."""
+    """Put each message of a stream into exactly one of ``table`` and ``<table>_errors``.
+
+    Profiles that are ``dated_by_message`` count as ingested when they were published, so that a replay
+    gives the same history.
+    """
     spark = messages.sparkSession
     salt = token_salt(spark, salt, lasting=True)
     validated = kyc.validate(messages)
@@ -26,9 +31,12 @@ def ingest_kyc(
     errors = BatchTable(spark, target, f"{table}_errors", kyc.dead_letters(validated).schema)
 
     def write(rows: DataFrame, batch: int) -> None:
+        refined = kyc.refine(rows, salt)
+        if dated_by_message:
+            refined = refined.withColumn("ingestion_timestamp", refined["publish_time"])
         concurrently(
             spark,
-            lambda: profiles.append(kyc.refine(rows, salt), batch),
+            lambda: profiles.append(refined, batch),
             lambda: errors.append(kyc.dead_letters(rows, redact_errors), batch),
         )
 
@@ -44,12 +52,16 @@ def kyc_ingest_stream(
     table: str = "kyc_profiles",
     salt: str | None = None,
     redact_errors: bool = False,
+    queue: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Stream KYC messages through validation and tokenization, and return the refined profiles."""
+    """Stream KYC messages through validation and tokenization, and return the refined profiles.
+
+    With a ``queue``, ``<servers>/<topic>``, the messages come from Kafka.
+    """
     salt = token_salt(spark, salt, lasting=target is not None)
     target = target_folder(spark, target)
-    messages = table_stream(spark, source, "kyc_messages", target, pace, spread=True)
+    messages = table_stream(spark, source, "kyc_messages", target, pace, spread=True, queue=queue)
     profiles, _ = ingest_kyc(
         messages,
         target,

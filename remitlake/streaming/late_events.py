@@ -9,13 +9,23 @@ from pyspark.sql import functions as F
 
 from remitlake.functions import utc
 from remitlake.schemas import BIGINT, TIMESTAMP, record
-from remitlake.session import concurrently, shuffle_partitions
+from remitlake.session import concurrently, shuffle_partitions, stage
 from remitlake.sources import transfers
-from remitlake.sources.streams import CATCH_UP, Pace, progress_folder, run_batches, table_stream
+from remitlake.sources.streams import (
+    CATCH_UP,
+    Pace,
+    progress_folder,
+    run_batches,
+    run_stateless_batches,
+    table_stream,
+)
 from remitlake.sources.tables import BatchTable, target_folder
 
 WINDOW_MINUTES = 5
 
+# A batch of the backlog has at most one file for each core.
+EVENTS_PER_FILE = 500_000
+
 _COUNTS = record(
     window_start=TIMESTAMP, messages=BIGINT, overdue=BIGINT, counted=BIGINT, dropped=BIGINT
 )
@@ -82,7 +92,10 @@ class _Backlog(BatchTable):
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         files = shuffle_partitions(self.spark)
-        super()._write(rows.repartitionByRange(files, *transfers.ARRIVAL_ORDER), folder)
+        # A range shuffle reads its input twice, which must not mean parsing it twice.
+        dealt = stage(rows).repartitionByRange(files, *transfers.ARRIVAL_ORDER)
+        in_order = dealt.sortWithinPartitions(*transfers.ARRIVAL_ORDER)
+        in_order.write.option("maxRecordsPerFile", EVENTS_PER_FILE).parquet(folder)
         self.folders.date_in_name_order(folder)
 
 
@@ -97,16 +110,18 @@ def late_event_stream(
     """Replay stored transfer messages by arrival; count them per window and account for late ones.
 
     Stored messages are in no particular order, and a watermark means nothing without one. New ones
-    are therefore sorted into a backlog, which is streamed in about ``batches`` batches. A live
-    topic is already in order and goes straight to :func:`count_with_watermark`.
+    are therefore sorted into a backlog, all together, since a later batch could hold an earlier message.
+    The backlog is streamed in at least about ``batches`` batches, each of bounded size. A live topic is
+    already in order and goes straight to :func:`count_with_watermark`.
     """
     target = target_folder(spark, target)
     all_at_once = Pace(bytes_per_core=None)
     stored = table_stream(spark, source, "remit_messages", target, all_at_once, spread=True)
     events = plausible_events(stored)
     backlog = _Backlog(spark, target, "event_backlog", events.schema)
-    run_batches(events, backlog.append, progress_folder(target, backlog.name))
+    run_stateless_batches(events, backlog.append, progress_folder(target, backlog.name))
 
-    pace = Pace(files_per_batch=math.ceil(shuffle_partitions(spark) / batches))
+    cores = spark.sparkContext.defaultParallelism
+    pace = Pace(files_per_batch=min(math.ceil(shuffle_partitions(spark) / batches), cores))
     in_order = pace.reader(spark, backlog.schema).parquet(backlog.location()).select(events.columns)
     return count_with_watermark(in_order, target, allowance_minutes, pace)

@@ -1,11 +1,12 @@
 """Customers who make too many transfers within an hour.
 
 A sliding-window aggregate without a watermark would hold twelve rows of state per transfer for
-ever. Instead each batch appends its counts per customer and five-minute slot to a table, and
-recomputes only the windows it touches from the slots of the days concerned.
+ever. Instead a table keeps one row per customer and five-minute slot. A batch merges its transfers
+into the days that it touches and recomputes their windows, so its work follows the size of those days
+and not the number of batches before it.
 """
 
-from datetime import timedelta
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,13 +14,22 @@ from pyspark.sql import functions as F
 from remitlake import policy
 from remitlake.functions import utc
 from remitlake.functions.measures import money_sum
-from remitlake.schemas import BIGINT, MONEY_TOTAL, TIMESTAMP, record
-from remitlake.sources.streams import CATCH_UP, Pace, progress_folder, table_stream
+from remitlake.schemas import BIGINT, BOOLEAN, MONEY_TOTAL, TIMESTAMP, record
+from remitlake.session import stage
+from remitlake.sources.streams import CATCH_UP, Pace, progress_folder, run_stateless_batches, table_stream
 from remitlake.sources.tables import BatchTable, UpsertTable, target_folder
 
 SLIDE_SECONDS = 300
 
-_SLOTS = record(customer_sk=BIGINT, slot_start=TIMESTAMP, tx_count=BIGINT, amount_eur=MONEY_TOTAL)
+# ``day`` counts from the epoch, and a slot is ``fresh`` if the batch that wrote it added to it.
+_SLOTS = record(
+    day=BIGINT,
+    customer_sk=BIGINT,
+    slot_start=TIMESTAMP,
+    tx_count=BIGINT,
+    amount_eur=MONEY_TOTAL,
+    fresh=BOOLEAN,
+)
 _WINDOWS = record(
     customer_sk=BIGINT,
     window_start=TIMESTAMP,
@@ -33,14 +43,16 @@ def _busy_windows(slots: DataFrame, limit: int) -> DataFrame:
     """The windows over the limit that hold one of the ``fresh`` slots.
 
     Few slots have that many transfers within an hour either side, and only those are copied into
-    their twelve windows. The calendar bounds how many slots even the busiest customer has.
+    their twelve windows. A task gets one day of a customer, with the hour before and after it.
     """
     second, reach = F.unix_seconds("slot_start"), utc.HOUR_SECONDS - SLIDE_SECONDS
-    either_side = Window.partitionBy("customer_sk").orderBy(second).rangeBetween(-reach, reach)
+    days_in_reach = F.sequence(*[F.floor((second + shift) / utc.DAY_SECONDS) for shift in (-reach, reach)])
+    either_side = Window.partitionBy("customer_sk", "near_day").orderBy(second).rangeBetween(-reach, reach)
     start = F.col("start")
     return (
-        slots.withColumn("nearby", F.sum("tx_count").over(either_side))
-        .where(F.col("nearby") > limit)
+        slots.withColumn("near_day", F.explode(days_in_reach))
+        .withColumn("nearby", F.sum("tx_count").over(either_side))
+        .where((F.col("near_day") == F.col("day")) & (F.col("nearby") > limit))
         .withColumn("start", F.explode(F.sequence(second - reach, second, F.lit(SLIDE_SECONDS))))
         .groupBy(
             "customer_sk",
@@ -57,12 +69,15 @@ def _busy_windows(slots: DataFrame, limit: int) -> DataFrame:
     )
 
 
-def _within_reach(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The stored slots that may share a window with a fresh one. Other days are not read."""
-    days = [day for (day,) in fresh.select(utc.day("slot_start")).distinct().collect()]
-    nearby = {day + timedelta(days=shift) for day in days for shift in (-1, 0, 1)}
-    customers = fresh.select("customer_sk").distinct()
-    return stored.where(utc.on_days("slot_start", nearby)).join(customers, "customer_sk", "left_semi")
+def _slots_of(slots: BatchTable, holders: Mapping[int, int], days: set[int]) -> DataFrame:
+    """The slots of ``days``, each from the batch that ``holders`` names as the last to write it."""
+    wanted = {day: holders[day] for day in days if day in holders}
+    if not wanted:
+        return slots.empty()
+    batch = F.regexp_extract("_metadata.file_path", r"/batch=(\d+)/[^/]*$", 1)
+    pairs = [f"{day} {holder}" for day, holder in wanted.items()]
+    current = F.col("day").isin(*wanted) & F.concat_ws(" ", "day", batch).isin(pairs)
+    return slots.read_batch(*set(wanted.values())).where(current)
 
 
 def velocity_stream(
@@ -81,20 +96,29 @@ def velocity_stream(
         table_stream(spark, source, "transaction_fact", target, pace)
         .dropna(subset="ingestion_timestamp")
         .withColumn("slot_start", utc.slot_start("ingestion_timestamp", SLIDE_SECONDS))
-        .select("customer_sk", "slot_start", "amount_eur")
+        .withColumns({"day": utc.slot("slot_start", utc.DAY_SECONDS), "tx_count": F.lit(1)})
+        .select(_SLOTS.names[:-1])
     )
 
-    def write(rows: DataFrame, batch: int) -> None:
-        counts = rows.groupBy("customer_sk", "slot_start").agg(
-            F.count("*").alias("tx_count"), money_sum("amount_eur").alias("amount_eur")
+    def merged(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("day", "customer_sk", "slot_start").agg(
+            F.sum("tx_count").alias("tx_count"),
+            money_sum("amount_eur").alias("amount_eur"),
+            F.bool_or("fresh").alias("fresh"),
         )
-        slots.append(counts.sortWithinPartitions("slot_start"), batch)
-        fresh = slots.read_batch(batch)
-        relevant = fresh.withColumn("fresh", F.lit(True))
-        if batch > 0:
-            earlier = slots.read_batches().where(F.col("batch") < batch).drop("batch")
-            relevant = relevant.unionByName(_within_reach(earlier, fresh), allowMissingColumns=True)
-        flagged.upsert(_busy_windows(relevant, limit), batch)
-
-    pace.run(transfers.writeStream.foreachBatch(write), progress_folder(target, flagged.name))
+
+    def write(rows: DataFrame, batch: int) -> None:
+        new = stage(merged(rows.withColumn("fresh", F.lit(True))))
+        days = {day for (day,) in new.select("day").distinct().collect()}
+        holders = dict(slots.notes(slots.batch_folder(batch - 1)).get("holders", []))
+
+        def stored(wanted: set[int]) -> DataFrame:
+            return _slots_of(slots, holders, wanted).withColumn("fresh", F.lit(False))
+
+        updated = merged(new.unionByName(stored(days))).sortWithinPartitions("day")
+        slots.append(updated, batch, holders=list((holders | dict.fromkeys(days, batch)).items()))
+        neighbours = stored({day + shift for day in days for shift in (-1, 1)} - days)
+        flagged.upsert(_busy_windows(slots.read_batch(batch).unionByName(neighbours), limit), batch)
+
+    run_stateless_batches(transfers, write, progress_folder(target, flagged.name), pace)
     return flagged.read()

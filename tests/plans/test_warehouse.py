@@ -2,9 +2,13 @@
 
 from datetime import date
 from itertools import count
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
+from remitlake.plans.privacy import lifecycle
+from remitlake.plans.service import latency
 from remitlake.plans.warehouse import customers, dates, facts, rollup, tax_rates, zones
 from remitlake.sources.tables import Table, read_table
 from tests import rows as make
@@ -76,6 +80,20 @@ def test_customer_keys_once_given_never_change(spark, source, target):
     assert len(later) == 23 and later.items() >= given.items()
 
 
+def test_a_customer_who_is_gone_leaves_the_map_but_not_their_key(spark, tmp_path, target):
+    def assign(name: str) -> dict:
+        lake = write_lake(
+            tmp_path / name,
+            customer_dim=[make.version(4, customer_id=f"{name} known")],
+            kyc_profiles=[make.profile(f"{name} new")],
+        )
+        return keyed(customers.customer_key_assign(spark, lake, target), "customer_key", "customer_id")
+
+    maps = {name: assign(name) for name in "abc"}
+    assert all(set(keys.values()) == {f"{name} known", f"{name} new"} for name, keys in maps.items())
+    assert len({key for keys in maps.values() for key in keys}) == 6
+
+
 def test_current_profiles_do_not_depend_on_how_submissions_are_split(spark, hostile_lake, tmp_path):
     submissions = delivered(hostile_lake, "kyc_profiles")
     for part in (1, 0, 1):
@@ -122,7 +140,7 @@ def test_each_new_transfer_is_loaded_once_or_held_back(spark, lake, target):
     assert held.keys() == accepted - loaded and "NO_CUSTOMER_VERSION" in held.values()
 
     assert facts.transaction_fact_load(spark, lake, target).isEmpty()
-    assert read_table(spark, target, "transaction_fact").count() == expected.num_rows
+    assert read_table(spark, target, "transaction_fact").count() == len(before) + expected.num_rows
 
 
 def test_a_refresh_recomputes_only_the_days_that_new_rows_touch(spark, source, target):
@@ -142,9 +160,65 @@ def test_a_refresh_recomputes_only_the_days_that_new_rows_touch(spark, source, t
         assert counts == {date(2025, 3, 1): 2, date(2025, 4, 1): 1, None: 2}
 
 
+@pytest.mark.parametrize(
+    "job, table, counted",
+    [
+        (rollup.daily_rollup_refresh, "daily_rollup", "transactions"),
+        (latency.latency_quantile_rollup, "daily_latency", "measured"),
+    ],
+)
+def test_a_rollup_catches_up_after_a_long_pause_and_a_stop(spark, source, target, job, table, counted):
+    def deliver(month: int, written: str) -> None:
+        times = {"ingestion_timestamp": f"2025-{month:02}-01", "last_updated_timestamp": written}
+        row = make.fact(month, processing_latency_ms=1, **{name: make.at(at) for name, at in times.items()})
+        write_lake(source, transaction_fact=[row])
+
+    deliver(1, "2025-12-19")
+    deliver(2, "2031-01-01")
+    job(spark, source, target, today=date(2025, 12, 20))
+    for month, written in enumerate(["2025-12-20 18:00", "2025-12-27", "2025-12-31"], start=3):
+        deliver(month, written)
+    with stopped_before(table, write=2):
+        job(spark, source, target)
+    job(spark, source, target)
+    stored = keyed(read_table(spark, target, table), "transaction_date", counted)
+    assert stored == {date(2025, month, 1): 1 for month in range(1, 6)}
+
+
+def test_loaded_rows_are_enriched_and_not_counted_as_promoted(spark, hostile_folder, target):
+    with stopped_before("held_transfers"):
+        facts.transaction_fact_load(spark, hostile_folder, target)
+    loaded = keyed(facts.transaction_fact_load(spark, hostile_folder, target), "transaction_id")
+    assert loaded.keys() == keyed(defined(hostile_folder, "loadable_transfers"), "transaction_id").keys()
+
+    enriched = defined(hostile_folder, "transfer_enrichment_stream").drop_columns(["customer_id", "kyc_as_of"])
+    stored = read_table(spark, target, "transaction_fact").where(F.col("source_system") == facts.TOPIC_SOURCE)
+    expected = [row for row in rows_of(enriched) if row["transaction_id"] in loaded]
+    assert_same(stored.select(enriched.column_names), expected)
+    assert zones.zone_promotion_run(spark, hostile_folder, target).where("curated_rows > 0").isEmpty()
+
+    purge = lifecycle.retention_purge(spark, hostile_folder, target).where("table_name = 'transaction_fact'")
+    accounted = sum(row.rows_purged + row.rows_kept for row in purge.collect())
+    assert accounted == len(delivered(hostile_folder, "transaction_fact")) + len(loaded)
+
+
+@pytest.mark.parametrize(
+    "job, table",
+    [(customers.customer_dim_scd2_merge, "customer_dim"), (tax_rates.regulatory_rate_sync, "taxrate_dim")],
+)
+def test_a_stopped_dimension_load_ends_like_an_undisturbed_one(spark, hostile_folder, target, job, table):
+    with stopped_before(table):
+        job(spark, hostile_folder, target)
+    assert_same(job(spark, hostile_folder, target), job(spark, hostile_folder))
+
+
 def test_the_raw_zone_holds_every_byte_once(spark, hostile_lake, target):
     for _ in range(2):
         zones.raw_zone_landing(spark, hostile_lake, target)
+    # A stop between writing a batch and recording it leaves the checkpoint without this entry.
+    for entry in Path(target, "checkpoints/raw_kyc_messages/commits").iterdir():
+        entry.unlink()
+    zones.raw_zone_landing(spark, hostile_lake, target)
     for name in zones.RAW_SOURCES:
         landed = spark.read.parquet(f"{target}/raw/source={name}").drop("arrival_date")
         assert_same(landed, delivered(hostile_lake, name))
@@ -159,5 +233,6 @@ def test_promotion_resumes_after_a_stop_in_any_zone(spark, hostile_folder, targe
     assert {day["gate_passed"] for day in report} == {True, False}
 
     promoted = sum(day["curated_rows"] for day in report)
-    assert Table(spark, target, "transaction_fact").read().count() == promoted > 0
+    before = len(delivered(hostile_folder, "transaction_fact"))
+    assert Table(spark, target, "transaction_fact").read().count() - before == promoted > 0
     assert keyed(read_table(spark, target, "zone_audit"), "zone", "rows_out")["curated"] == promoted
