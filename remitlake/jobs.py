@@ -10,12 +10,12 @@ from remitlake.plans.fraud import (
     weekends,
 )
 from remitlake.plans.model import features, logistic, monitoring, selection
-from remitlake.plans.privacy import access, audit, lifecycle, lineage, masking
+from remitlake.plans.privacy import access, audit, lifecycle, lineage, masking, synthetic
 from remitlake.plans.quality import completeness, integrity, iso20022, rules
 from remitlake.plans.service import latency, uptime
 from remitlake.plans.tax import leakage, residency, statements
-from remitlake.plans.warehouse import customers, dates, facts, rollup, tax_rates, zones
-from remitlake.streaming import dashboards, file_drops, kyc, late_events, transfers, velocity
+from remitlake.plans.warehouse import customers, daily, dates, facts, rollup, tax_rates, zones
+from remitlake.streaming import dashboards, file_drops, kyc, late_events, reviews, transfers, velocity
 
 JOBS = {
     job.__name__: job
@@ -59,6 +59,7 @@ JOBS = {
         masking.pii_scan,
         masking.pii_redact,
         masking.pseudonymized_export,
+        synthetic.synthetic_test_transfers,
         completeness.dq_column_profile,
         completeness.kyc_completeness_report,
         integrity.dq_orphan_keys,
@@ -97,6 +98,7 @@ JOBS = {
         tax_rates.regulatory_rate_sync,
         zones.raw_zone_landing,
         zones.zone_promotion_run,
+        daily.warehouse_daily_run,
         dashboards.fraud_rate_stream,
         dashboards.sla_latency_stream,
         dashboards.client_growth_stream,
@@ -106,6 +108,8 @@ JOBS = {
         late_events.late_event_stream,
         transfers.remit_ingest_stream,
         transfers.remit_dead_letters,
+        transfers.transfer_enrichment_stream,
+        reviews.review_backlog_stream,
         transfers.high_risk_alert_stream,
         transfers.fraud_model_stream_score,
         velocity.velocity_stream,

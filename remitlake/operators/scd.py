@@ -24,12 +24,12 @@ MAX_LISTED_VERSIONS = 64
 
 
 def overwrite_by_key(
-    dimension: DataFrame, updates: DataFrame, natural_key: Sequence[str], surrogate_key: str
+    dimension: DataFrame, updates: DataFrame, natural_key: Sequence[str], surrogate_key: str, after: int = 0
 ) -> DataFrame:
     """Type 1 upsert of one update per natural key, with each row's ``action``.
 
-    A row is ``UPDATED`` if a value changed, ``INSERTED`` under a new surrogate key if its natural
-    key was unknown, and ``KEPT`` otherwise.
+    A row is ``UPDATED`` if a value changed, ``INSERTED`` under a new surrogate key above ``after`` if
+    its natural key was unknown, and ``KEPT`` otherwise.
     """
     natural_key = list(natural_key)
     values = [name for name in updates.columns if name not in natural_key]
@@ -45,7 +45,7 @@ def overwrite_by_key(
         updates.join(dimension, natural_key, "left_anti"),
         surrogate_key,
         natural_key,
-        after=highest_key(dimension, surrogate_key),
+        after=max(highest_key(dimension, surrogate_key), after),
     )
     return existing.unionByName(inserted.withColumn("action", F.lit("INSERTED")))
 

@@ -25,8 +25,7 @@ def regulatory_rate_sync(spark: SparkSession, source: str, target: str | None =
 
     table = Table(spark, target, "taxrate_dim")
     announced = checkpoint(bulletins.latest_rates(entries))
-    rates = checkpoint(
-        overwrite_by_key(maintained_rows(table, source), announced, bulletins.RATE_KEY, "tax_period_sk")
-    )
+    known, reserved = maintained_rows(table, source), table.highest_reserved_key()
+    rates = checkpoint(overwrite_by_key(known, announced, bulletins.RATE_KEY, "tax_period_sk", reserved))
     table.replace(rates.select(table.schema.names))
     return rates.select("tax_period_sk", *bulletins.RATE_KEY, "rate_pct", "action")

@@ -14,7 +14,8 @@ VELOCITY_LIMIT = 10
 LARGE_AMOUNT_EUR = 10_000
 
 # Amounts may differ by this much through rounding alone.
-ROUNDING_TOLERANCE = Decimal("0.01")
+CENT = Decimal("0.01")
+ROUNDING_TOLERANCE = CENT
 
 # Service and quality targets.
 LATENCY_TARGET_MS = 1_000

@@ -5,8 +5,10 @@ import random
 import pytest
 
 from remitlake.jobs import JOBS
+from remitlake.sources import streams
 from remitlake.sources.fact_table import FactTable
 from remitlake.sources.streams import Pace
+from remitlake.sources.tables import BatchTable
 from tests import rows as make
 from tests.support import assert_same, defined, delivered, frame, stopped_before, write_lake
 
@@ -19,6 +21,9 @@ FILE_BY_FILE = Pace(files_per_batch=1)
         ("kyc_messages", "kyc_profiles_errors", ["kyc_ingest_stream", "kyc_dead_letters"]),
         ("remit_messages", "refined_transfers_errors", ["remit_ingest_stream", "remit_dead_letters"]),
         ("remit_messages", "review_queue", ["high_risk_alert_stream"]),
+        ("remit_messages", "enriched_transfers", ["transfer_enrichment_stream"]),
+        ("fraud_reviews", "review_states", ["review_backlog_stream"]),
+        ("transaction_fact", "review_states", ["review_backlog_stream"]),
         ("kyc_profiles", "client_growth", ["client_growth_stream"]),
         ("transaction_fact", "live_fraud_rate", ["fraud_rate_stream"]),
         ("transaction_fact", "velocity_windows", ["velocity_stream"]),
@@ -29,7 +34,8 @@ def test_a_stop_within_a_batch_neither_loses_nor_doubles_rows(
 ):
     rows = delivered(hostile_folder, streamed)
     random.Random(3).shuffle(rows)
-    write_lake(source, customer_dim=delivered(hostile_folder, "customer_dim"))
+    others = {"customer_dim", "kyc_profiles", "transaction_fact", "fraud_reviews"} - {streamed}
+    write_lake(source, **{name: delivered(hostile_folder, name) for name in others})
     for part in (0, 1):
         write_lake(source, **{streamed: rows[part::3]})
     with stopped_before(last_written, write=2):
@@ -41,6 +47,52 @@ def test_a_stop_within_a_batch_neither_loses_nor_doubles_rows(
         assert_same(result, defined(hostile_folder, name))
 
 
+@pytest.mark.parametrize(
+    "streamed, last_written, name",
+    [
+        ("transaction_fact", "live_latency", "sla_latency_stream"),
+        ("remit_messages", "stream_scores", "fraud_model_stream_score"),
+    ],
+)
+def test_a_stopped_stream_ends_like_a_single_batch(spark, hostile_folder, source, target, streamed, last_written, name):
+    tables = {table: delivered(hostile_folder, table) for table in ("customer_dim", "transaction_fact", streamed)}
+    rows = tables.pop(streamed)
+    for part in range(3):
+        write_lake(source, **{streamed: rows[part::3]})
+    write_lake(source, **tables)
+    with stopped_before(last_written, write=2):
+        JOBS[name](spark, source, target, pace=FILE_BY_FILE)
+    assert_same(JOBS[name](spark, source, target, pace=FILE_BY_FILE), JOBS[name](spark, source))
+
+
+def test_a_job_can_be_started_on_a_queue(spark, source, target, monkeypatch):
+    layout = (
+        "value binary, partition int, offset bigint, timestamp timestamp, "
+        "headers array<struct<key string, value binary>>"
+    )
+    record = (make.transfer_payload("csv").encode(), 1, 7, make.NOW, [("content_type", b"csv")])
+    spark.createDataFrame([record], layout).write.parquet(f"{source}/broker/transfers")
+    monkeypatch.setattr(
+        streams, "_kafka_records", lambda _, queue: spark.readStream.schema(layout).parquet(f"{source}/{queue}")
+    )
+    refined = JOBS["remit_ingest_stream"](spark, source, target, queue="broker/transfers")
+    assert keyed(refined, "transaction_id", "message_id") == {"T1": 2**48 + 7}
+
+
+def test_the_work_of_a_velocity_batch_does_not_grow_with_earlier_ones(spark, source, target, monkeypatch):
+    read_batch, rows_read = BatchTable.read_batch, []
+
+    def counting(table, *batches):
+        rows_read.append(read_batch(table, *batches).count())
+        return read_batch(table, *batches)
+
+    monkeypatch.setattr(BatchTable, "read_batch", counting)
+    for _ in range(4):
+        write_lake(source, transaction_fact=[make.fact(1)] * 3)
+    flagged = JOBS["velocity_stream"](spark, source, target, pace=FILE_BY_FILE)
+    assert {row.tx_count for row in flagged.collect()} == {12} and set(rows_read) == {1}
+
+
 def test_a_stream_follows_appends_but_refuses_a_rewritten_table(spark, source, target):
     table, job = FactTable(spark, source), JOBS["fraud_rate_stream"]
     for key in (1, 2):

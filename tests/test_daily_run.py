@@ -1,15 +1,21 @@
-"""Two days of loads in one lake, from made-up messages to the reports and back to an erasure."""
+"""Days of loads in one lake, from made-up messages to the reports and back to an erasure."""
 
 import hashlib
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 
 from remitlake import schemas
+from remitlake.clock import NOW_SETTING
 from remitlake.jobs import JOBS
-from remitlake.session import DEMO_SALT
+from remitlake.session import DEMO_SALT, overriding
+from remitlake.sources import catalog
 from remitlake.sources.tables import read_table
 from tests import rows as make
-from tests.support import keyed, write_lake
+from tests.support import assert_same, defined, delivered, keyed, rows_of, stopped_before, write_lake
+
+
+def token_of(value: str) -> str:
+    return hashlib.sha256(f"{DEMO_SALT}{value}".encode()).hexdigest()
 
 
 def test_new_customers_and_their_transfers_reach_the_reports(spark, source):
@@ -44,7 +50,62 @@ def test_new_customers_and_their_transfers_reach_the_reports(spark, source):
     [leakage] = JOBS["tax_leakage_quarterly"](spark, source).collect()
     assert (leakage.total_tax_withheld, leakage.expected_tax) == (Decimal(40), Decimal(50))
 
-    token = hashlib.sha256(f"{DEMO_SALT}cpf1".encode()).hexdigest()
-    write_lake(source, erasure_requests=[make.erasure_request(1, "CPF", token)])
+    write_lake(source, erasure_requests=[make.erasure_request(1, "CPF", token_of("cpf1"))])
     assert keyed(JOBS["subject_erasure"](spark, source, source), "customer_id", "fact_rows_kept") == {"C1": 1}
     assert keyed(read_table(spark, source, "kyc_profiles"), "customer_id").keys() == {"C2"}
+
+
+def test_streams_outlast_three_days_of_loads_erasures_and_purges(spark, source):
+    expiring = [make.fact(day, ingestion_timestamp=make.at(f"2019-01-0{day}")) for day in (1, 2, 3)]
+    write_lake(source, **dict.fromkeys(schemas.TABLES, []))
+    write_lake(
+        source,
+        transaction_fact=expiring,
+        kyc_profiles=[make.profile("C0", token_of("cpf0"))],
+        regulatory_feeds=[make.bulletin(1, "xml", "BR", [("2020-01-01", "0.25")])],
+    )
+
+    def streamed() -> tuple[int, int]:
+        growth = JOBS["client_growth_stream"](spark, source, source).collect()
+        rates = JOBS["fraud_rate_stream"](spark, source, source).collect()
+        return sum(row.new_kyc_count for row in growth), sum(row.transactions for row in rates)
+
+    assert streamed() == (1, 3)
+    for day in (1, 2, 3):
+        payload = make.kyc_payload(customerId=f"C{day}", identifiers=[{"type": "CPF", "value": f"cpf{day}"}])
+        sent = {"customer_id": f"C{day}", "event_time": f"2026-01-0{day}T09:00:00Z", "fraud_score": "0.9"}
+        write_lake(
+            source,
+            kyc_messages=[make.kyc_message(day, payload)],
+            remit_messages=[make.transfer_message(day, transaction_id=f"T{day}", **sent)],
+            erasure_requests=[make.erasure_request(day, "CPF", token_of(f"cpf{day - 1}"))],
+        )
+        with overriding(spark, {NOW_SETTING: f"2026-01-0{day}T23:00"}):
+            report = JOBS["warehouse_daily_run"](spark, source, source)
+            assert sum(row.loaded for row in report.collect()) == day
+            for job in ("customer_key_assign", "high_risk_alert_stream", "subject_erasure", "retention_purge"):
+                JOBS[job](spark, source, source)
+        assert streamed() == (1 + day, 3 + day)
+
+    for table in ("kyc_profiles", "customer_dim", "customer_keys", "signups"):
+        assert keyed(read_table(spark, source, table), "customer_id").keys() == {"C3"}
+    assert keyed(read_table(spark, source, "review_queue"), "cpf_token").keys() == {token_of("cpf3")}
+    in_catalog = spark.table(catalog.name_in(spark, source, "transaction_fact"))
+    assert keyed(in_catalog, "transaction_id").keys() == {"F3", "T1", "T2", "T3"}
+    assert spark.table(catalog.name_in(spark, source, "fraud_model_features")).count() == 1
+
+
+def test_a_stopped_daily_run_reports_all_given_and_loaded_rows(spark, hostile_folder, target):
+    with stopped_before("held_transfers"):
+        JOBS["warehouse_daily_run"](spark, hostile_folder, target)
+    report = rows_of(JOBS["warehouse_daily_run"](spark, hostile_folder, target))
+    assert_same(JOBS["warehouse_daily_run"](spark, hostile_folder, target), report)
+
+    names = ("transaction_fact", "customer_dim", "taxrate_dim", "date_dim")
+    tables = {name: rows_of(read_table(spark, target, name)) for name in names}
+    given = delivered(hostile_folder, "transaction_fact")
+    for name, key in (("customer_dim", "customer_sk"), ("taxrate_dim", "tax_period_sk")):
+        new_keys = keyed(tables[name], key).keys() - keyed(delivered(hostile_folder, name), key).keys()
+        assert new_keys and not new_keys & {row[key] for row in given}
+    assert sum(row.pop("loaded") for row in report) == len(tables["transaction_fact"]) - len(given) > 0
+    assert_same(report, defined(write_lake(f"{target}/copy", **tables), "quarterly_totals"))
