@@ -24,6 +24,7 @@ _ENDS["tr"] = {"td", "th", "tr"}
 # Tags, and words of a class, id or role, that mark a page's furniture or its content.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_NAME = re.compile(
+    r"(?<!has )(?<!with )(?<!\bno )(?<!tag )(?<!category )"
     r"\b(ads?|advert\w*|alert|banner|breadcrumbs?|comments?|commentlist|complementary|consent|contentinfo|"
     r"cookies?|dialog|discussion|disqus|foot|footer|gdpr|header|masthead|menu|modal|nav|navbar|navigation|"
     r"newsletter|notices?|pager|pagination|popup|promo\w*|related|replies|reply|respond|search|share|sharing|"
@@ -46,7 +47,7 @@ class Element:
     children: list["Element"] = field(default_factory=list)
 
     def is_furniture(self) -> bool:
-        by_name = self.tag not in ("body", "main") and _FURNITURE_NAME.search(self.names)
+        by_name = self.tag not in ("body", "main", *HEADINGS) and _FURNITURE_NAME.search(self.names)
         return self.tag in _FURNITURE_TAGS or bool(by_name)
 
     def is_content(self) -> bool:
@@ -78,7 +79,8 @@ class Outline(HTMLParser):
         self.elements, self.blocks = [Element("page")], []
         self._stack, self._open_tags = [_Open("", self.elements[0])], Counter()
         self._texts, self._link_chars, self._after_break = [], 0, False
-        self.feed(html)
+        # Python refuses to read a number of thousands of digits; no character has one.
+        self.feed(re.sub(r"&#[0-9]{100,};?", "\ufffd", html))
         # What the parser holds back is a tag that was cut off, or text.
         if not re.match("<[!/?a-zA-Z]", self.rawdata):
             self.close()

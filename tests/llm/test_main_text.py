@@ -5,7 +5,7 @@ import pytest
 from remitlake.llm import queries
 from remitlake.llm.main_text import extract_main_text, main_text
 from tests.llm.corpus import bag, prose
-from tests.support import delivered, rows_of
+from tests.support import damaged, delivered, rows_of
 
 A, B, C, NOISE = prose(1, 50), prose(2, 60), prose(3, 40), prose(4, 300)
 LINKS = "".join(f'<li><a href="/{n}">Another story, number {n}</a>' for n in range(30))
@@ -40,6 +40,11 @@ PAGES = {
         f'<form><div class="has-sidebar"><h1>Title</h1><p>{A}<p>{B}<div class="sidebar">{C}</div></form>',
         f"Title\n{A}\n{B}",
     ),
+    "names that only describe": (
+        '<article class="has-comments tag-social"><h2 id="related-work">Related</h2><p>Hi.</article>',
+        "Related\nHi.",
+    ),
+    "an endless reference": (f"<p>a&#{'9' * 5_000};b", "a\ufffdb"),
     "inline markup": (
         "<main><p> a&amp;b &lt;i&gt;\n <b>bo</b>ld&nbsp;&#233;<br>x <a href=y>link</a><!-- <p>no --> z",
         "a&b <i> bold é x link z",
@@ -62,6 +67,12 @@ def test_the_article_and_nothing_else(case):
     assert main_text(html) == expected
 
 
+def test_damaged_pages_give_tidy_lines():
+    samples = [html for html, _ in PAGES.values() if len(html) < 300]
+    for html in damaged(samples, '<>/"&#;!-[ =\x00', count=5_000):
+        assert all(line == " ".join(line.split()) for line in main_text(html).split("\n"))
+
+
 def test_odd_rows_and_a_clashing_column(spark):
     rows = [(1, None, 0), (None, "", 0), (2, "<p>x", 0), (2, "<p>x", 0)]
     pages = spark.createDataFrame(rows, "page_id bigint, html string, text int")
