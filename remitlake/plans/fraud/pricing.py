@@ -8,12 +8,31 @@ from pyspark.sql import functions as F
 from remitlake import clock, policy
 from remitlake.functions.measures import money, money_sum, or_zero, ratio
 from remitlake.functions.risk import is_alert
+from remitlake.operators.pick import last_per_key
 from remitlake.plans.fraud.rates import CORRIDOR
 from remitlake.session import checkpoint
 from remitlake.sources import star, transfers
-from remitlake.sources.tables import read_table
+from remitlake.sources.tables import Table, read_table
 
 _BASIS_POINTS = 10_000
+_ASSUMED_LOSS_SHARE = 0.1
+
+
+def current_fees(fees: DataFrame, now: datetime) -> DataFrame:
+    """Each corridor's ``base_fee_bps`` and ``max_fee_bps`` by its latest listed fee that is in effect."""
+    in_effect = fees.dropna(subset=[*CORRIDOR, "base_fee_bps"]).where(F.col("effective_from") <= now)
+    return last_per_key(in_effect, CORRIDOR, ["effective_from", "fee_id"]).drop("effective_from", "fee_id")
+
+
+def _realized_loss_share(fact: DataFrame, losses: DataFrame, now: datetime, threshold: float) -> float:
+    """What was written off on the transfers, less recoveries, per euro that raised an alert."""
+    booked = losses.where(F.col("booked_at") <= now).distinct().groupBy("transaction_sk")
+    share = (
+        fact.join(booked.agg(F.sum("loss_eur").alias("loss_eur")), "transaction_sk", "left")
+        .agg(ratio(F.sum("loss_eur"), money_sum("amount_eur", is_alert(threshold))))
+        .first()[0]
+    )
+    return _ASSUMED_LOSS_SHARE if share is None else max(share, 0.0)
 
 
 def corridor_risk_pricing(
@@ -26,7 +45,7 @@ def corridor_risk_pricing(
     prior_transfers: int = 200,
     base_fee_bps: int = 100,
     max_fee_bps: int = 300,
-    loss_per_alert: float = 0.1,
+    loss_per_alert: float | None = None,
     threshold: float = policy.ALERT_SCORE,
 ) -> DataFrame:
     """A fee for each corridor that covers the losses its live fraud rate leads one to expect.
@@ -35,7 +54,10 @@ def corridor_risk_pricing(
     bad transfers do not reprice a quiet corridor, it is blended with the corridor's baseline from
     the fact table, and that in turn with the rate of all corridors; each time the broader rate
     weighs as much as ``prior_transfers`` transfers. The fee is the base fee plus the blended rate
-    times ``loss_per_alert``, the share of a flagged amount that is lost, up to ``max_fee_bps``.
+    times ``loss_per_alert``, the share of a flagged amount that is lost, up to the highest fee.
+
+    Both fees come from ``corridor_fees``, and from the parameters for a corridor that it does not list.
+    The share lost is that of the baseline period in ``fraud_losses``, or a tenth if nothing is booked.
     """
     now = now or clock.now(spark)
     live_from = now - timedelta(hours=live_hours)
@@ -47,6 +69,13 @@ def corridor_risk_pricing(
     arriving = transfers.accepted_records(messages, [*used, "event_time"])
     arriving = arriving.where((sent_at > live_from) & (sent_at <= now))
 
+    if loss_per_alert is None:
+        losses = Table(spark, source, "fraud_losses").read_or_empty()
+        loss_per_alert = _realized_loss_share(loaded, losses, now, threshold)
+    listed = current_fees(Table(spark, source, "corridor_fees").read_or_empty(), now)
+    unlisted = F.isnull("base_fee_bps")
+    fees = {"base_fee_bps": base_fee_bps, "max_fee_bps": max_fee_bps}
+
     live, alert = F.col("live"), is_alert(threshold)
     corridors = checkpoint(
         loaded.select(*used, F.lit(False).alias("live"))
@@ -59,6 +88,8 @@ def corridor_risk_pricing(
             F.count_if(live & alert).alias("live_alerts"),
             money_sum("amount_eur", live).alias("live_volume_eur"),
         )
+        .join(listed, list(CORRIDOR), "left")
+        .withColumns({name: F.when(unlisted, fee).otherwise(F.col(name)) for name, fee in fees.items()})
     )
     overall = ratio(F.sum("baseline_alerts"), F.sum("baseline_transactions"))
     rate = F.lit(corridors.agg(or_zero(overall)).first()[0])
@@ -68,7 +99,7 @@ def corridor_risk_pricing(
         rate = F.coalesce(ratio(F.col(f"{period}_alerts") + prior_transfers * rate, evidence), rate)
         rates[f"{period}_fraud_rate"] = rate
         surcharge = F.round(rate * loss_per_alert * _BASIS_POINTS).cast("int")
-        rates[f"{period}_fee_bps"] = F.least(surcharge + base_fee_bps, F.lit(max_fee_bps))
+        rates[f"{period}_fee_bps"] = F.least(surcharge + F.col("base_fee_bps"), "max_fee_bps")
 
     change = F.col("live_fee_bps") - F.col("baseline_fee_bps")
     return corridors.withColumns(rates).withColumns(

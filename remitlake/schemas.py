@@ -128,6 +128,15 @@ TABLES = {
     "erasure_requests": record(
         request_id=BIGINT, requested_at=TIMESTAMP, id_type=STRING, id_token=STRING
     ),
+    "corridor_fees": record(
+        fee_id=BIGINT,
+        origin_country=STRING,
+        destination_country=STRING,
+        effective_from=TIMESTAMP,
+        base_fee_bps=INT,
+        max_fee_bps=INT,
+    ),
+    "fraud_losses": record(loss_id=BIGINT, transaction_sk=BIGINT, booked_at=TIMESTAMP, loss_eur=MONEY),
     "access_grants": record(
         grant_id=BIGINT, viewer=STRING, residency_cd=STRING, channel=STRING, expires_at=TIMESTAMP
     ),

@@ -154,7 +154,7 @@ def _bulletin(dice: Dice, key: int) -> dict:
 
 
 def write(folder: Path, seed: int = 1) -> str:
-    """Write all twelve tables into a folder and return it."""
+    """Write all tables into a folder and return it."""
     dice = Dice(seed)
     kyc_messages = [_kyc_message(dice, key) for key in range(300)]
     days = sorted({dice.instant().date() for _ in range(500)} - {date(2025, 12, 17)})
@@ -199,6 +199,8 @@ def write(folder: Path, seed: int = 1) -> str:
             make.erasure_request(key, dice.choice(["CPF", "PPS", None]), dice.token())
             for key in range(60)
         ],
+        corridor_fees=[make.fee(1, NOW, 80), make.fee(2, NOW, None)],
+        fraud_losses=[make.loss(key, key % 40, AMOUNTS[key % 5]) for key in range(90)] * 2,
         access_grants=[
             make.grant(
                 key,

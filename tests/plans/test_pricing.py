@@ -40,3 +40,22 @@ def test_fees_rise_and_fall_with_the_live_rate_in_proportion_to_the_evidence(spa
         "BR": [200, pytest.approx(0.05), 150, "LOWER", Decimal("-100")],
         None: [2, pytest.approx(22 / 202), 209, "RAISE", Decimal("0.18")],
     }
+
+
+def test_listed_fees_and_realized_losses_replace_the_assumptions(spark, source):
+    corridor = {"origin_country": "IE", "destination_country": "BR"}
+    history = [
+        make.fact(key, fraud_score=0.9 * (key == 0), ingestion_timestamp=make.at("2025-11-01"), **corridor)
+        for key in range(10)
+    ]
+    fees = [(1, "2025-01-01", 10), (2, "2025-01-01", 40), (3, "2025-06-01", None), (4, "2026-01-01", 99)]
+    losses = [(1, 0, "80"), (1, 0, "80"), (2, 0, "-30"), (3, 404, "999")]
+    write_lake(
+        source,
+        transaction_fact=history,
+        remit_messages=[],
+        corridor_fees=[make.fee(key, make.at(since), bps) for key, since, bps in fees],
+        fraud_losses=[make.loss(*booking) for booking in losses],
+    )
+    # A tenth of the transfers raise alerts, and half of their amount is lost.
+    assert keyed(corridor_risk_pricing(spark, source), "base_fee_bps", "live_fee_bps") == {40: 540}

@@ -101,6 +101,15 @@ def grant(key: int, viewer, residency, channel, expires_at: datetime | None = No
     }
 
 
+def fee(key: int, effective_from: datetime, base_fee_bps: int | None) -> dict:
+    corridor = {"origin_country": "IE", "destination_country": "BR"}
+    return {"fee_id": key, "effective_from": effective_from, "base_fee_bps": base_fee_bps} | corridor
+
+
+def loss(key: int, transaction_sk: int, amount: str) -> dict:
+    return {"loss_id": key, "transaction_sk": transaction_sk, "booked_at": NOW, "loss_eur": Decimal(amount)}
+
+
 def kyc_payload(without: str | None = None, **changes) -> bytes:
     document = {
         "customerId": "C1",
