@@ -5,23 +5,23 @@ words of a text and on the probabilities that the earlier links gave. Those link
 rows they were fitted on, so a link is trained on their out-of-fold probabilities, which resemble the
 ones it will meet later.
 
-MLlib fits the links on a bounded sample. A fitted chain is plain numbers and scores any number of
-rows with column expressions, without a shuffle.
+Spark draws a bounded sample and reduces each text of it to the few words that tell. The links are
+fitted on that small matrix. A fitted chain is plain numbers and scores any number of rows with column
+expressions, without a shuffle.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-from functools import partial
+from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitlake.llm.columns import document_id, let, named, whole_text, with_fields
 from remitlake.operators.pick import first_per_key
-from remitlake.session import concurrently, stage
+from remitlake.session import stage
 
 # Words that tell which kind a toxic text is, for labels that only say that it is toxic.
 CATEGORY_SEEDS = {
@@ -29,8 +29,10 @@ CATEGORY_SEEDS = {
     "degradation": ("disgusting", "filth", "garbage", "pathetic", "scum", "trash", "vermin", "worthless"),
 }
 
+MAX_SAMPLE_ROWS = 20_000
+
 _MIN_HASHES = ("first_hash", "second_hash")
-_FIT_ROWS_PER_TASK = 10_000
+_MAX_SWEEPS = 100
 # Chance alone gives a word this G statistic once in a thousand times.
 _MIN_EVIDENCE = 10.8
 
@@ -64,8 +66,8 @@ class Link:
 
     category: str
     intercept: float
-    word_weights: Mapping[str, float] = field(default_factory=dict)
-    earlier_weights: Sequence[float] = ()
+    word_weights: Mapping[str, float]
+    earlier_weights: Sequence[float]
 
     def probability(self, words: Column, earlier: Column) -> Column:
         """From the distinct ``words`` of a text and the array of the ``earlier`` links' probabilities."""
@@ -82,7 +84,7 @@ class Link:
 
 
 def labelled_sample(
-    docs: DataFrame, labels: DataFrame, categories: Sequence[str], max_rows: int = 20_000
+    docs: DataFrame, labels: DataFrame, categories: Sequence[str], max_rows: int = MAX_SAMPLE_ROWS
 ) -> DataFrame:
     """``text`` and the 0/1 ``categories`` of at most ``max_rows`` labelled documents, chosen by hash.
 
@@ -132,75 +134,63 @@ def train_chain(
     labelled: DataFrame,
     categories: Sequence[str],
     *,
-    folds: int = 3,
+    folds: int = 5,
+    max_rows: int = MAX_SAMPLE_ROWS,
     max_words: int = 1_000,
     penalty: float = 0.2,
 ) -> list[Link]:
-    """Fit a link for each of the 0/1 columns ``categories``, in this order, from ``text``.
+    """Fit a link for each of the 0/1 columns ``categories``, in this order, on at most ``max_rows`` texts.
 
-    A link chooses among the ``max_words`` words that speak most for its category, under an L1
-    ``penalty`` on the summed loss. It ignores rows whose label is null, and is a constant if its labels
-    are all alike or missing. Copies and near copies of a text count once, so that they neither pass
-    their words off as telling nor vouch for each other across folds.
+    A link chooses among the ``max_words`` words that speak most for its category in the whole sample,
+    under an L1 ``penalty`` on the summed loss. It ignores rows whose label is null, and is a constant if
+    its labels are all alike or missing. Copies and near copies of a text count once, so that they neither
+    pass their words off as telling nor vouch for each other across folds.
     """
-    spark = labelled.sparkSession
-    labels = F.array(*[named(name).cast("double") for name in categories])
-    rows = labelled.select(
-        _words().alias("words"), labels.alias("labels"), F.inline(F.array(let(_word_sequence(), _min_hashes)))
-    )
-    for min_hash in _MIN_HASHES:
-        rows = first_per_key(rows, [min_hash, "labels"], ["words", *_MIN_HASHES])
-    rows = stage(rows.select("words", "labels", F.pmod(F.xxhash64("words"), F.lit(folds)).alias("fold")))
-    rows = rows.withColumn("earlier", F.array().cast("array<double>"))
-    chain = []
-    for place, category in enumerate(categories):
-        known = rows.withColumn("label", F.col("labels")[place]).where(F.col("label").isin(0, 1))
-        held_out = range(folds) if place < len(categories) - 1 else []
-        parts = [known, *[known.where(F.col("fold") != fold) for fold in held_out]]
-        fits = [partial(_fit_link, part, category, place, max_words, penalty) for part in parts]
-        link, *blind_links = concurrently(spark, *fits)
-        chain.append(link)
-        if blind_links:
-            rows = with_fields(rows, F.struct(_with_out_of_fold(blind_links).alias("earlier")))
+    rows = _distinct_sample(labelled, categories, max_rows)
+    vocabularies = [_telling_words(rows, place, max_words) for place in range(len(categories))]
+    telling = F.array_intersect("words", _word_array(sorted(set().union(*vocabularies))))
+    sample = rows.select("draw", telling.alias("words"), "labels").toArrow().sort_by("draw")
+    rows_by_word = defaultdict(list)
+    for row, words in enumerate(sample["words"]):
+        for word in words.as_py():
+            rows_by_word[word].append(row)
+    labels = np.array(sample["labels"].to_pylist(), float).reshape(-1, len(categories))
+    fold_of = sample["draw"].to_numpy() % folds
+
+    chain, earlier = [], []
+    for category, label, vocabulary in zip(categories, labels.T, vocabularies):
+        features = [(slice(None), np.ones(len(label))), *[(slice(None), each) for each in earlier]]
+        features += [(np.array(rows_by_word[word]), np.ones(len(rows_by_word[word]))) for word in vocabulary]
+        (intercept, *weights), _ = _fit(features, label, penalty)
+        word_weights = {word: weight for word, weight in zip(vocabulary, weights[len(earlier) :]) if weight}
+        chain.append(Link(category, intercept, word_weights, weights[: len(earlier)]))
+        if len(chain) < len(categories):
+            hidden = [np.where(fold_of == fold, np.nan, label) for fold in range(folds)]
+            earlier.append(np.choose(fold_of, [_fit(features, rest, penalty)[1] for rest in hidden]))
     return chain
 
 
-def _with_out_of_fold(blind_links: Sequence[Link]) -> Column:
-    """A row's ``earlier`` probabilities, and that of the link which did not see its fold."""
-    by_fold = [
-        F.when(F.col("fold") == fold, link.probability(F.col("words"), F.col("earlier")))
-        for fold, link in enumerate(blind_links)
-    ]
-    return F.array_append("earlier", F.coalesce(*by_fold))
-
-
-def _fit_link(rows: DataFrame, category: str, n_earlier: int, max_words: int, penalty: float) -> Link:
-    total, positives = rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    # Smoothed so that, with no labels at all, nothing is flagged.
-    constant = Link(category, math.log((positives + 0.1) / (total - positives + 0.9)))
-    if positives in (0, total):
-        return constant
-    vocabulary = _telling_words(rows, positives / total, max_words)
-    if not vocabulary and not n_earlier:
-        return constant
-
-    inputs = {f"earlier_{place}": F.col("earlier")[place] for place in range(n_earlier)}
-    rows = rows.withColumns(inputs).coalesce(math.ceil(total / _FIT_ROWS_PER_TASK))
-    if vocabulary:
-        rows = CountVectorizerModel.from_vocabulary(vocabulary, "words", "present").transform(rows)
-    assembler = VectorAssembler(inputCols=[*inputs, *["present"] * bool(vocabulary)], outputCol="features")
-    learner = LogisticRegression(
-        regParam=penalty / total, elasticNetParam=1.0, standardization=False, maxIter=50, tol=1e-4
+def _distinct_sample(labelled: DataFrame, categories: Sequence[str], max_rows: int) -> DataFrame:
+    labels = [F.when(named(name).cast("int").isin(0, 1), named(name).cast("double")) for name in categories]
+    rows = labelled.select(
+        F.xxhash64(whole_text(), *labels).alias("draw"),
+        _words().alias("words"),
+        F.array(*labels).alias("labels"),
+        F.inline(F.array(let(_word_sequence(), _min_hashes))),
     )
-    model = learner.fit(assembler.transform(rows))
-    weights = model.coefficients.toArray().tolist()
-    word_weights = {word: weight for word, weight in zip(vocabulary, weights[n_earlier:]) if weight}
-    return Link(category, model.intercept, word_weights, weights[:n_earlier])
-
-
-def _telling_words(rows: DataFrame, base_rate: float, max_words: int) -> list[str]:
-    """The words whose texts are most surely positive more often than ``base_rate``."""
-    rate = F.col("rate")
+    for min_hash in _MIN_HASHES:
+        rows = first_per_key(rows, [min_hash, "labels"], ["draw"])
+    rows = stage(rows.drop(*_MIN_HASHES))
+    last_drawn = rows.select("draw").orderBy("draw").limit(max_rows).agg(F.max("draw")).first()[0]
+    return rows.where(F.col("draw") <= F.lit(last_drawn))
+
+
+def _telling_words(sample: DataFrame, category: int, max_words: int) -> list[str]:
+    """The words whose texts are most surely in a category more often than texts in general."""
+    rows = sample.select("words", F.col("labels")[category].alias("label")).dropna()
+    base_rate, rate = rows.agg(F.avg("label")).first()[0], F.col("rate")
+    if base_rate in (None, 0, 1):
+        return []
     shares = [(rate, base_rate), (1 - rate, 1 - base_rate)]
     surprise = sum(F.zeroifnull(seen * F.log(seen / expected)) for seen, expected in shares)
     ranked = (
@@ -214,6 +204,34 @@ def _telling_words(rows: DataFrame, base_rate: float, max_words: int) -> list[st
     return [row.word for row in ranked.take(max_words)]
 
 
+def _fit(features: list[tuple], labels: np.ndarray, penalty: float) -> tuple[list[float], np.ndarray]:
+    """The weights of an L1 logistic regression, by coordinate descent, and every row's probability.
+
+    A feature is its rows and its values in them; the first is the intercept. NaN labels take no part.
+    """
+    known, positive = ~np.isnan(labels), labels == 1
+    weights = np.zeros(len(features))
+    # Smoothed so that, with no labels at all, nothing is flagged.
+    weights[0] = math.log((positive.sum() + 0.1) / ((labels == 0).sum() + 0.9))
+    margins = np.full(len(labels), weights[0])
+    for sweep in range(_MAX_SWEEPS if 0 < positive.sum() < known.sum() else 0):
+        # Most weights stay at zero, and only every tenth sweep looks at those.
+        for place in np.flatnonzero(weights) if sweep % 10 else range(len(weights)):
+            rows, values = features[place]
+            chance = _sigmoid(margins[rows]) * known[rows]
+            curvature = np.sum(chance * (1 - chance) * values**2) + 1e-9
+            best = weights[place] - np.sum((chance - positive[rows]) * values) / curvature
+            shrunk = math.copysign(max(abs(best) - (place > 0) * penalty / curvature, 0), best)
+            step = min(max(shrunk - weights[place], -1), 1)
+            weights[place] += step
+            margins[rows] += step * values
+    return weights.tolist(), _sigmoid(margins)
+
+
+def _sigmoid(margins: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(margins / 2)) / 2
+
+
 def score_toxicity(docs: DataFrame, chain: Sequence[Link], *, threshold: float = 0.5) -> DataFrame:
     """``docs`` with, for each link, ``<category>_score`` and the flag ``<category>``.
 

@@ -1,17 +1,18 @@
 """The classifier chain on made-up texts in which invented words stand for abuse."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from remitlake.llm import queries, toxicity
-from remitlake.llm.toxicity import Link, labelled_sample, score_toxicity, train_chain, with_seeded_categories
+from remitlake.llm.toxicity import labelled_sample, score_toxicity, train_chain, with_seeded_categories
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
 from tests.support import delivered, keyed, plan_of
 
 CATEGORIES = ["insult", "threat", "toxic"]
 
 
-def labelled(spark, seeds: range):
+def labelled(spark, seeds):
     rows = []
     for seed in seeds:
         insult, threat = seed % 5 == 0, seed % 7 == 0
@@ -22,8 +23,9 @@ def labelled(spark, seeds: range):
 
 @pytest.fixture(scope="module")
 def chain(spark):
-    odd = spark.createDataFrame([(None, 0, 0, 0), ("zork", None, None, None)], labelled(spark, range(1)).schema)
-    return train_chain(labelled(spark, range(400)).union(odd), CATEGORIES, folds=2)
+    rows = labelled(spark, range(400))
+    odd = spark.createDataFrame([(None, 0, 0, 0), ("zork", None, None, None)], rows.schema)
+    return train_chain(rows.union(odd), CATEGORIES)
 
 
 def test_held_out_texts_get_all_their_categories(spark, chain):
@@ -39,19 +41,29 @@ def test_the_last_link_relies_on_the_earlier_ones(chain):
 
 
 def test_a_link_is_trained_on_predictions_of_links_that_never_saw_the_row(spark, monkeypatch):
-    inputs = []
+    fitted_on = []
 
-    def memorize(rows, category, *_):
-        """A link that is sure of exactly the texts it was fitted on."""
-        seen = rows.collect()
-        inputs.extend(probability for row in seen for probability in row.earlier)
-        return Link(category, -20.0, {row.words[0]: 40.0 for row in seen})
+    def memorize(features, labels, _):
+        """Gives the probability 1 to exactly the rows that it is fitted on."""
+        fitted_on.append((features, ~np.isnan(labels)))
+        return [0.0] * len(features), fitted_on[-1][1].astype(float)
 
-    monkeypatch.setattr(toxicity, "_fit_link", memorize)
-    rows = spark.createDataFrame([("x" * n, 1, 1) for n in range(1, 30)], "text string, first int, last int")
-    memorizing = train_chain(rows, ["first", "last"])
-    assert len(inputs) == 29 and max(inputs) < 0.01
-    assert score_toxicity(rows, memorizing).where("NOT first").isEmpty()
+    monkeypatch.setattr(toxicity, "_fit", memorize)
+    train_chain(labelled(spark, range(60)), ["insult", "toxic"], folds=3, max_rows=50)
+    whole, *blind, last = [seen for _, seen in fitted_on]
+    assert whole.sum() == last.sum() == 50 and sum(blind).tolist() == [2] * 50
+    _, earlier_probabilities = fitted_on[-1][0][1]
+    assert earlier_probabilities.tolist() == [0] * 50
+
+
+def test_the_fit_meets_the_conditions_of_the_penalized_optimum():
+    dice = np.random.default_rng(3)
+    matrix = np.column_stack([np.ones(500), dice.random((500, 12)) < 0.2])
+    labels = (matrix[:, 1:4] @ [2, -1, 3] + dice.logistic(size=500) > 1).astype(float)
+    weights, probabilities = toxicity._fit([(slice(None), column) for column in matrix.T], labels, 5.0)
+    slopes, signs = (labels - probabilities) @ matrix, np.sign([0, *weights[1:]])
+    assert 3 <= np.count_nonzero(signs) < 12 and abs(slopes).max() < 5.001 and abs(slopes[0]) < 0.001
+    assert slopes[signs != 0] == pytest.approx(5 * signs[signs != 0], abs=0.001)
 
 
 def test_near_copies_of_one_text_do_not_crowd_out_the_telling_words(spark):
@@ -67,7 +79,7 @@ def test_odd_rows_are_clean_and_a_word_counts_at_the_end_of_a_long_text(spark, c
     assert "Python" not in plan_of(scored) and score_toxicity(no_docs, chain).collect() == []
 
 
-@pytest.mark.parametrize("seeds, flagged", [(range(0), False), (range(1, 4), False), (range(0, 99, 35), True)])
+@pytest.mark.parametrize("seeds, flagged", [([], False), ([1, 2, 3], False), ([0, 35, 70], True)])
 def test_labels_that_are_missing_or_all_alike_give_constants(spark, odd_docs, seeds, flagged):
     constants = train_chain(labelled(spark, seeds), CATEGORIES)
     assert bag(score_toxicity(odd_docs, constants).select("toxic").distinct()) == [(flagged,)]
