@@ -8,7 +8,8 @@ that meet in a cell are compared exactly.
 
 With 2-bit segments the grid has 32 axes. Two random fingerprints meet with a chance of about 2e-11,
 so the join stays linear up to tens of billions. Copies count once, and near copies spread over the
-grid, because a cell holds only fingerprints that agree in nearly all 32 counts.
+grid, because a cell holds only fingerprints that agree in nearly all 32 counts. A cell that is crowded
+even so is split, again and again if need be, in a way that keeps all near fingerprints together.
 """
 
 import math
@@ -25,12 +26,16 @@ from remitlake.llm.batches import in_small_batches
 from remitlake.llm.columns import document_id, text_digest, whole_text
 from remitlake.llm.survivors import surviving
 from remitlake.operators.graph import edge_components, smallest_connected
-from remitlake.session import stage
+from remitlake.operators.joins import union_all
+from remitlake.session import shuffle_partitions, stage
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 2**15
 _CELLS_AT_ONCE = 2**17
 
+# No more fingerprints than this are compared with each other.
+MAX_CELL_SIZE = 500
+
 
 def simhash(text: Column, shingle_words: int = 3) -> Column:
     """The 64-bit fingerprint of a non-null text: the bits set in over half of its shingles' XXH64.
@@ -73,14 +78,42 @@ def _moves(axes: int, steps: int) -> np.ndarray:
     return moves
 
 
-def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """Rows of ``(cell, fingerprint)``, which come sorted by cell, in blocks that split no cell."""
-    pending = np.empty((0, 2), np.int64)
+def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows of ``(cell, fingerprint)``, which come sorted by cell, as whole cells and rows of crowded ones."""
+    pending, crowded_cell = np.empty((0, 2), np.int64), []
     for batch in batches:
         rows = np.vstack([pending, np.column_stack([batch["cell"], batch["fingerprint"]])])
-        complete, pending = np.split(rows, [np.searchsorted(rows[:, 0], rows[-1, 0])])
-        yield complete
-    yield pending
+        cells = rows[:, 0]
+        overfull = cells[MAX_CELL_SIZE:][cells[MAX_CELL_SIZE:] == cells[:-MAX_CELL_SIZE]]
+        crowded = np.isin(cells, [*crowded_cell, *np.unique(overfull)])
+        unfinished = cells == cells[-1]
+        pending, crowded_cell = rows[unfinished & ~crowded], cells[crowded][-1:]
+        yield rows[~unfinished & ~crowded], rows[crowded]
+    yield pending, pending[:0]
+
+
+def _stars(rows: np.ndarray, max_distance: int, segment_bits: int) -> np.ndarray:
+    """For whole cells, an edge from each fingerprint to the first that it is connected to in its cell."""
+    met = np.flatnonzero(rows[1:, 0] == rows[:-1, 0])
+    cells, values = rows[np.union1d(met, met + 1)].T
+    points, root = _embedded(values, segment_bits), np.arange(len(values))
+    followers = np.searchsorted(cells, cells, "right") - root - 1
+    # Compare each fingerprint with the next in its cell, then with the one after, and so on.
+    for gap in range(1, followers.max(initial=0) + 1):
+        near = np.flatnonzero(followers >= gap)
+        near = near[np.abs(points[near] - points[near + gap]).sum(axis=1) <= max_distance]
+        differing = (values[near] ^ values[near + gap]).view(np.uint64)
+        near = near[np.bitwise_count(differing) <= max_distance]
+        root = smallest_connected(root[near], root[near + gap], len(root))[root]
+    return np.column_stack([values[root], values])[values != values[root]]
+
+
+def _subdivided(visits: DataFrame, max_distance: int, seed: int) -> DataFrame:
+    """Deal the bits into one part more than may differ; near fingerprints agree in at least one."""
+    bits = np.int64(1) << np.random.default_rng(seed).permutation(64)
+    masks = [int(part.sum()) for part in np.array_split(bits, max_distance + 1)]
+    cells = [F.xxhash64("cell", F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
+    return visits.select(F.explode(F.array(*cells)).alias("cell"), "fingerprint")
 
 
 def fingerprint_links(fingerprints: DataFrame, max_distance: int, segment_bits: int = 2) -> DataFrame:
@@ -108,33 +141,24 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int, segment_bits:
                 yield pa.record_batch({"cell": cells, "fingerprint": values[visitor]})
 
     def link_visitors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_cells(batches):
-            met = rows[1:, 0] == rows[:-1, 0]
-            if not met.any():
-                continue
-            cells, values = rows[np.r_[met, False] | np.r_[False, met]].T
-            points, root = _embedded(values, segment_bits), np.arange(len(values))
-            # Compare each visitor with the next in its cell, then with the one after, and so on.
-            one, gap = np.arange(len(values)), 0
-            ends = np.searchsorted(cells, cells, "right")
-            while len(one := one[one + (gap := gap + 1) < ends[one]]):
-                near = one[root[one] != root[one + gap]]
-                near = near[np.abs(points[near] - points[near + gap]).sum(axis=1) <= max_distance]
-                differing = (values[near] ^ values[near + gap]).view(np.uint64)
-                near = near[np.bitwise_count(differing) <= max_distance]
-                root = smallest_connected(root[near], root[near + gap], len(root))[root]
-            linked = values != values[root]
-            yield pa.record_batch({"one": values[root][linked], "other": values[linked]})
-
-    return (
-        fingerprints.select("fingerprint")
-        .distinct()
-        .mapInArrow(visit_cells, "cell bigint, fingerprint bigint")
-        .repartition("cell")
-        .sortWithinPartitions("cell")
-        .mapInArrow(link_visitors, "one bigint, other bigint")
-        .distinct()
-    )
+        for whole, crowded in _whole_cells(batches):
+            for rows, is_link in ((_stars(whole, max_distance, segment_bits), True), (crowded, False)):
+                yield pa.record_batch([*rows.T, np.full(len(rows), is_link)], ["one", "other", "is_link"])
+
+    # A fixed number of tasks: Spark would size them by their small input, not by what they make of it.
+    tasks = shuffle_partitions(fingerprints.sparkSession)
+    distinct = fingerprints.select("fingerprint").distinct().repartition(tasks, "fingerprint")
+    visits, links = distinct.mapInArrow(visit_cells, "cell bigint, fingerprint bigint"), []
+    while True:
+        # A total order, so that a task that is run again reports the same stars.
+        by_cell = visits.repartition("cell").sortWithinPartitions("cell", "fingerprint")
+        compared = by_cell.mapInArrow(link_visitors, "one bigint, other bigint, is_link boolean")
+        outcome = stage(compared.distinct())
+        links.append(outcome.where("is_link").drop("is_link"))
+        crowded = outcome.where("NOT is_link").drop("is_link").toDF("cell", "fingerprint")
+        if not crowded.count():
+            return union_all(links)
+        visits = _subdivided(crowded, max_distance, seed=len(links))
 
 
 def near_duplicates(

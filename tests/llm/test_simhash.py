@@ -6,11 +6,11 @@ import re
 import pytest
 import xxhash
 
-from remitlake.llm import queries
+from remitlake.llm import queries, simhash
 from remitlake.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicates
 from remitlake.session import overriding
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
-from tests.support import delivered
+from tests.support import delivered, plan_of
 
 ALL_BITS = 2**64 - 1
 
@@ -60,6 +60,18 @@ def test_the_grid_loses_no_link_and_invents_none(spark, distance, segment_bits):
     assert components(signed, links) == components(signed, near_pairs(set(signed), distance))
 
 
+def test_crowded_cells_are_split_without_losing_a_link(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "MAX_CELL_SIZE", 40)
+    # All of these have one set bit in each pair, and so lie at the same point.
+    dice, alternating = random.Random(1), int("01" * 32, 2)
+    values = {alternating ^ sum(3 << 2 * pair for pair in dice.sample(range(12), n % 6)) for n in range(600)}
+    rows = spark.createDataFrame([(value,) for value in values], "fingerprint bigint")
+    with overriding(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        links = fingerprint_links(rows, 2, 16)
+    assert "Union" in plan_of(links)
+    assert components(values, links.collect()) == components(values, near_pairs(values, 2))
+
+
 def test_a_chain_of_edits_and_odd_rows(spark):
     words, edited = prose(3, 3_000).split(), []
     for step in range(40):
