@@ -18,7 +18,8 @@ def by_grouping(rows: list[tuple], choose) -> list[tuple]:
         ids = [doc_id for doc_id, _ in copies]
         keep_id = choose((doc_id for doc_id in ids if doc_id is not None), default=None)
         digest = hashlib.sha256(text.encode()).hexdigest()
-        expected += [(n, keep_id, len(ids), place == ids.index(keep_id), digest) for place, n in enumerate(ids)]
+        stays = ids.index(keep_id)
+        expected += [(n, keep_id, len(ids), place == stays, digest) for place, n in enumerate(ids)]
     return bag(expected)
 
 

@@ -31,7 +31,7 @@ def filters(spark):
 
 
 def test_unseen_texts_get_their_language(spark, filters):
-    docs = documents(spark, [(n, prose(500, 12, parts).upper()) for n, parts in enumerate(SYLLABLES.values())])
+    docs = documents(spark, list(enumerate(prose(500, 12, parts).upper() for parts in SYLLABLES.values())))
     found = identify_language(docs, filters).orderBy("doc_id").collect()
     assert [row.lang_pred for row in found] == list(SYLLABLES)
     assert all(0.8 < row.score <= 1 for row in found)

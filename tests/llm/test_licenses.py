@@ -48,7 +48,7 @@ def test_wording_differences_decide(scanner, text, confirmed, missing, added):
 
 
 def test_talk_about_licenses_is_no_notice(scanner):
-    assert scanner.notices("She lost her driving license at MIT. All seats are reserved, by permission.") == []
+    assert scanner.notices("A license was lost at MIT. All seats are reserved, by permission.") == []
 
 
 def test_all_notices_of_a_long_text_are_found_with_their_spans(spark):

@@ -45,7 +45,8 @@ def test_costs_vary_far_less_than_when_only_tokens_are_balanced():
     lengths = [dice.choice([dice.randint(1, 30), dice.randint(1, 400)]) for _ in range(2_000)]
 
     def spread(weight: float) -> float:
-        return pstdev(sum(piece.length**2 for piece in pieces) for _, pieces in balance(lengths, 1_024, weight))
+        sequences = balance(lengths, 1_024, weight)
+        return pstdev(sum(piece.length**2 for piece in pieces) for _, pieces in sequences)
 
     assert spread(1.0) < spread(0.0) / 2
 
@@ -65,10 +66,8 @@ def test_sequences_hold_the_ids_of_odd_rows_and_then_padding(odd_docs, word_toke
 
 def test_the_result_does_not_depend_on_partitions(spark, word_tokenizer):
     rows = [(n, prose(n % 40, 5 + n % 40)) for n in range(200)]
-    one, other = (
-        bag(pack_sequences(documents(spark, rows, n), word_tokenizer, end_id=2, capacity=128, pool_bytes=5_000))
-        for n in (1, 7)
-    )
+    options = {"end_id": 2, "capacity": 128, "pool_bytes": 5_000}
+    one, other = (bag(pack_sequences(documents(spark, rows, n), word_tokenizer, **options)) for n in (1, 7))
     assert one == other and len({sequence_id >> 32 for sequence_id, *_ in one}) > 3
 
 

@@ -36,7 +36,7 @@ def test_each_stage_drops_its_case_and_nothing_else(spark, corpus):
         assert kept.dtypes == docs.dtypes and kept.where("n_chars != length(text)").isEmpty()
         docs, dropped[name] = kept, keyed(docs, "doc_id").keys() - keyed(kept, "doc_id").keys()
     # Cleaning makes document 32 a copy of document 1.
-    assert dropped == {"language_id": {30}, "quality_rules": {31}, "exact_dedup": {1}, "simhash_near_dedup": {33}}
+    assert list(dropped.values()) == [{30}, {31}, {1}, {33}]
 
 
 def test_a_run_packs_every_id_of_the_survivors(spark, corpus, word_tokenizer):

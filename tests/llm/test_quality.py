@@ -40,7 +40,7 @@ def plain_measures(text: str | None) -> tuple:
     lines = list(filter(word.search, (text or "").split("\n")))
     windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
     counts = Counter(windows)
-    repeated = len({start + n for start, window in enumerate(windows) if counts[window] > 1 for n in range(8)})
+    repeated = len({at + n for at, window in enumerate(windows) if counts[window] > 1 for n in range(8)})
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     failed = len(words) < 20 or 100 * repeated > 30 * len(words)
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed
