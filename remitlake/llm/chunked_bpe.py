@@ -28,6 +28,7 @@ from remitlake.llm.tokens import Encoder, shipped_encoder
 from remitlake.operators.joins import lookup
 from remitlake.session import stage
 
+_TEXT_BYTES_AT_ONCE = 2**20
 _WINDOW_BYTES = 32
 # The gear hash adds one of these random numbers for each byte, and shifts earlier ones out.
 _GEAR = np.array([xxhash.xxh32_intdigest(bytes([byte])) for byte in range(256)], np.uint32)
@@ -133,9 +134,17 @@ def _compressed(text: Column) -> Column:
     return compress(text.cast("binary"))
 
 
-def _decompressed(texts: pa.Array) -> list[bytes]:
+def _decompressed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Slices of the batches with their texts. A slice ends once it has ``_TEXT_BYTES_AT_ONCE`` of them."""
     decompressor = zstandard.ZstdDecompressor()
-    return [decompressor.decompress(text) for text in texts.to_pylist()]
+    for batch in batches:
+        texts, size = [], 0
+        for rows, text in enumerate(batch["text"].to_pylist(), start=1):
+            texts.append(decompressor.decompress(text))
+            size += len(texts[-1])
+            if size >= _TEXT_BYTES_AT_ONCE or rows == len(batch):
+                yield batch[rows - len(texts) : rows], texts
+                texts, size = [], 0
 
 
 def _require_byte_level(tokenizer: str) -> None:
@@ -146,26 +155,37 @@ def _require_byte_level(tokenizer: str) -> None:
         raise ValueError(f"{tokenizer} is not a byte-level BPE that leaves texts unchanged")
 
 
-def encode_documents(docs: DataFrame, tokenizer: str, *, chunk_bytes: int = 256) -> DataFrame:
+def _decoded(encoder: Encoder, ids: pa.Array) -> pa.Array:
+    data, token_bounds = encoder.spell(ids.flatten().fill_null(-1).to_numpy())
+    bounds = token_bounds[np.r_[0, np.cumsum(ids.value_lengths().fill_null(0))]]
+    texts = [str(data[begin:end], "utf-8", "replace") for begin, end in pairwise(bounds)]
+    return pa.array(texts, pa.string())
+
+
+def encode_documents(
+    docs: DataFrame, tokenizer: str, *, chunk_bytes: int = 256, round_trip: bool = False
+) -> DataFrame:
     """``doc_id, ids`` for each row: what the tokenizers library gives without special tokens.
 
     A null or empty text has no ids. Repeated rows and rows with a null ``doc_id`` are all encoded.
+    For a ``round_trip``, the same task adds the ``text`` that :func:`decode_documents` would.
     """
     _require_byte_level(tokenizer)
     encoder = shipped_encoder(docs.sparkSession, tokenizer)
 
     def encode_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            owners = zip(_decompressed(batch["text"]), batch["spans"].to_pylist())
+        for batch, texts in _decompressed(batches):
+            owners = zip(texts, batch["spans"].to_pylist())
             chunks = [text[span["begin"] : span["end"]] for text, spans in owners for span in spans]
             encoded = encoder().encode(pa.array(chunks, pa.large_binary())).to_numpy(False)
             packed = [ids.astype(encoder().id_type).tobytes() for ids in encoded]
             yield pa.record_batch({"chunk": batch["spans"].flatten().field("chunk"), "ids": packed})
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = _assembled(encoder(), _decompressed(batch["text"]), batch["chunks"].to_pylist())
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.array(ids, pa.list_(pa.int32()))})
+        for batch, texts in _decompressed(batches):
+            ids = _assembled(encoder(), texts, batch["chunks"].to_pylist())
+            rows = pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.array(ids, pa.list_(pa.int32()))})
+            yield rows.append_column("text", _decoded(encoder(), rows["ids"])) if round_trip else rows
 
     texts = (
         in_small_batches(docs)
@@ -173,7 +193,8 @@ def encode_documents(docs: DataFrame, tokenizer: str, *, chunk_bytes: int = 256)
         .withColumn("key", F.xxhash64("doc_id", "text"))
     )
     uses = shared_chunks(texts.select("key", "text"), chunk_bytes)
-    compressed = texts.withColumn("text", _compressed(F.col("text")))
+    # A broadcast join would compress and encode in one task, which then needs two Python workers.
+    compressed = texts.withColumn("text", _compressed(F.col("text"))).hint("merge")
     first_uses = (
         uses.groupBy("chunk")
         .agg(F.min(F.struct("key", "begin", "end")).alias("first"))
@@ -188,7 +209,8 @@ def encode_documents(docs: DataFrame, tokenizer: str, *, chunk_bytes: int = 256)
         .groupBy("key")
         .agg(F.collect_list(F.struct("begin", "ids")).alias("chunks"))
     )
-    return compressed.join(reusable, "key", "left").mapInArrow(assemble, "doc_id bigint, ids array<int>")
+    schema = "doc_id bigint, ids array<int>" + ", text string" * round_trip
+    return compressed.join(reusable, "key", "left").mapInArrow(assemble, schema)
 
 
 def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
@@ -202,9 +224,6 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        data, token_bounds = encoder().spell(ids.flatten().fill_null(-1).to_numpy())
-        bounds = token_bounds[np.r_[0, np.cumsum(ids.value_lengths().fill_null(0))]]
-        texts = [str(data[begin:end], "utf-8", "replace") for begin, end in pairwise(bounds)]
-        return pa.array(texts, pa.string())
+        return _decoded(encoder(), ids)
 
     return with_fields(in_small_batches(encoded), F.struct(decode("ids").alias("text")))

@@ -112,8 +112,7 @@ def document_licenses(spark: SparkSession, source: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, source: str) -> DataFrame:
     """Encode every document, reusing shared chunks, decode it again, and report digests of both."""
     tokenizer = tokenizer_file(BYTE_TOKENIZER)
-    encoded = chunked_bpe.encode_documents(_documents(spark, source), tokenizer)
-    return chunked_bpe.decode_documents(encoded, tokenizer).select(
+    return chunked_bpe.encode_documents(_documents(spark, source), tokenizer, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
