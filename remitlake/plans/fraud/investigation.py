@@ -88,7 +88,8 @@ def customer_fraud_history(
         usage = versions.dropna(subset="cpf_token").groupBy("cpf_token").count()
         most_used = usage.orderBy(F.desc("count"), "cpf_token").first()
         cpf_token = most_used.cpf_token if most_used else None
-    holders = versions.where(F.col("cpf_token") == F.lit(cpf_token))
+    # With their true size known, Spark sends few holders to the facts instead of shuffling those.
+    holders = stage(versions.where(F.col("cpf_token") == F.lit(cpf_token)))
     return (
         period_activity(holders, star.facts(spark, source), now, threshold)
         .select(

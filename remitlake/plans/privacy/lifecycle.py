@@ -18,7 +18,7 @@ from remitlake.operators.joins import lookup, splittable, union_all
 from remitlake.operators.keys import highest_key
 from remitlake.plans.privacy import lineage
 from remitlake.session import checkpoint, concurrently, stage
-from remitlake.sources import kyc, star
+from remitlake.sources import kyc
 from remitlake.sources.fact_table import FactTable
 from remitlake.sources.tables import BatchTable, Table, maintained_rows, read_table, target_folder
 
@@ -31,6 +31,9 @@ _ERASED_COUNTS = {
     "treaty_claims": "claims_deleted",
 }
 
+# The surrogate keys that other tables refer to, and that must never be given out twice.
+_LASTING_KEYS = {"customer_dim": "customer_sk", "transaction_fact": "transaction_sk"}
+
 # The tables that keep an erased customer's id: financial and tax records, which the law requires,
 # and the proof of the erasure. Every other table with ids or tokens of customers is erased.
 KEPT_RECORDS = frozenset(
@@ -108,7 +111,8 @@ def subject_erasure(spark: SparkSession, source: str, target: str | None = None)
     number = audit.next_batch()
     if number not in orders.batches():
         requests = read_table(spark, source, "erasure_requests")
-        orders.append(_erasure_order(requests, held, star.facts(spark, source)), number)
+        fact = maintained_rows(FactTable(spark, target), source)
+        orders.append(_erasure_order(requests, held, fact), number)
     order = orders.read_batch(number)
     subjects = order.select("customer_id")
     keys = {
@@ -186,8 +190,8 @@ def retention_purge(
 
 
 def _remove(table: Table, unwanted: Column | DataFrame, source: str) -> None:
-    if table.name == "customer_dim":
-        table.reserve_keys(highest_key(maintained_rows(table, source), "customer_sk"))
+    if key := _LASTING_KEYS.get(table.name):
+        table.reserve_keys(highest_key(maintained_rows(table, source), key))
     table.remove(unwanted, source)
     for path in table.superseded():
         log.warning("%s may still hold removed rows and should be expired", path)

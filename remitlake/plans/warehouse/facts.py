@@ -7,7 +7,7 @@ from remitlake.functions import utc
 from remitlake.functions.measures import money_sum, to_cents
 from remitlake.functions.risk import is_alert
 from remitlake.operators.joins import not_yet_in
-from remitlake.operators.keys import highest_key, with_new_keys
+from remitlake.operators.keys import with_new_keys
 from remitlake.operators.scd import Versioned
 from remitlake.schemas import MONEY, TRANSACTION_FACT
 from remitlake.session import concurrently, stage
@@ -133,9 +133,8 @@ def load_records(
         keyed = conform(enriched, star.customers(spark, source), *dimensions)
         return stage(keyed.withColumn("source_system", F.lit(source_system)))
 
-    new, last_key, _ = concurrently(
-        spark, new_records, lambda: highest_key(loaded, "transaction_sk"), lambda: table.continue_from(source)
-    )
+    new, _ = concurrently(spark, new_records, lambda: table.continue_from(source))
+    last_key = table.highest_reserved_key()
     is_ready = F.col("held_because").isNull()
     ready = new.where(is_ready).select([name for name in new.columns if name in TRANSACTION_FACT.names])
     held = new.where(~is_ready).select(*transfers.RECORD.names, "held_because")

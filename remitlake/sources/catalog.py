@@ -22,19 +22,23 @@ def name_in(spark: SparkSession, lake: str, name: str) -> str:
     return f"lake_{hashlib.sha256(path.encode()).hexdigest()[:12]}.{name}"
 
 
-def point(
-    spark: SparkSession, name: str, location: str, definition: str, partition_by: Sequence[str]
-) -> None:
-    """Make ``name`` the external table at ``location``. ``definition`` is its DDL from the columns on."""
+def point(spark: SparkSession, name: str, location: str, definition: str, column: str | None = None) -> None:
+    """Make ``name`` the external table at ``location``, partitioned by an integer ``column`` if given.
+
+    ``definition`` is the table's DDL from its list of columns on.
+    """
     _drop_unless_at(spark, name, location)
-    partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" * bool(partition_by)
+    partitioning = f"PARTITIONED BY ({column})" if column else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.rpartition('.')[0]}")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} {definition} {partitioning} LOCATION :location",
         args={"location": location},
     )
-    if partition_by:
-        spark.catalog.recoverPartitions(name)
+    if column:
+        known = {row.partition for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        present = {f"{column}={value}" for value in Folders(spark, location).numbers(location, column)}
+        if added := " ".join(f"PARTITION ({partition})" for partition in present - known):
+            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {added}")
     spark.catalog.refreshTable(name)
 
 

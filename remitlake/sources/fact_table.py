@@ -59,12 +59,22 @@ class FactTable(Table):
             rows = rows.unionByName(FactTable(self.spark, base[0]).read_days(first, last).where(base[1]))
         return rows
 
+    def highest_key(self) -> int:
+        """The greatest ``transaction_sk`` ever given. Once the table is laid out, this needs no scan."""
+        reserved = self.highest_reserved_key()
+        if reserved and self.is_laid_out():
+            return reserved
+        return max(highest_key(self.read(), "transaction_sk"), reserved)
+
     def continue_from(self, source: str) -> None:
-        """If the table is missing, let it start with the rows that ``source`` has now, without a copy."""
+        """Reserve all keys used here or in ``source``. A missing table starts from its rows, uncopied."""
+        origin = FactTable(self.spark, source)
+        highest = origin.highest_key()
+        self.reserve_keys(highest)
         if not self.exists():
-            origin = FactTable(self.spark, source)
-            present = f"transaction_sk <= {highest_key(origin.read(), 'transaction_sk')}"
-            self._start_empty({BASED_ON: [origin.folders.absolute(source), present]})
+            self._start_empty({BASED_ON: [origin.folders.absolute(source), f"transaction_sk <= {highest}"]})
+        elif self.root != origin.root:
+            self.reserve_keys(self.highest_key())
 
     def create_if_missing(self) -> str:
         """Lay the table out, declare it in the session's catalog, and return its name there."""
@@ -129,12 +139,14 @@ class FactTable(Table):
         self._add(rows, folder.rstrip("/"), _HISTORY_CODEC)
 
     def _add(self, rows: DataFrame, folder: str, codec: str) -> None:
-        """Write rows into a version. The index goes first: after a stop it may only list too much."""
+        """Write rows into a version. Keys and days are noted first, so a stop can only note too many."""
         day = utc.slot("ingestion_timestamp", utc.DAY_SECONDS)
-        days = rows.dropna(subset="date_sk").groupBy("date_sk").agg(F.collect_set(day))
+        complete = rows.dropna(subset=["date_sk", "transaction_sk"])
+        days = complete.groupBy("date_sk").agg(F.collect_set(day), F.max("transaction_sk"))
         found, laid_out = concurrently(self.spark, days.collect, lambda: _laid_out(rows))
+        self.reserve_keys(max([0, *(highest for *_, highest in found)]))
         index = self._day_index(folder)
-        grown = index | {key: sorted({*numbers, *index.get(key, [])}) for key, numbers in found}
+        grown = index | {key: sorted({*numbers, *index.get(key, [])}) for key, numbers, _ in found}
         if grown != index:
             self.folders.write_note(self._index_file(folder, later=1), list(grown.items()))
         laid_out.write.parquet(folder, mode="append", partitionBy=self.partition_by, compression=codec)

@@ -76,10 +76,12 @@ class Table(Versions):
         paths += self.removals().superseded()
         return [path for path in paths if path != current and self.folders.exists(path)]
 
-    def is_laid_out(self) -> bool:
-        """Whether the table is the library's own, in subfolders that later writes can add to."""
-        entries = self.folders.names(self.location()) if self.versions() else None
-        return entries is not None and not any(name.endswith(".parquet") for name in entries)
+    def is_laid_out(self, location: str | None = None) -> bool:
+        """Whether a version, by default the current one, lies in subfolders that later writes can add to."""
+        location = location or self.location()
+        if location.endswith(".parquet") or not self.folders.exists(location):
+            return False
+        return not any(name.endswith(".parquet") for name in self.folders.names(location))
 
     def notes(self, location: str | None = None) -> dict[str, Any]:
         """What was noted with a version, by default the current one."""
@@ -146,7 +148,7 @@ class Table(Versions):
 
     def _declare_files(self, name: str) -> str:
         partition_by = self.partition_by if self.is_laid_out() else []
-        catalog.point(self.spark, name, self.folders.absolute(self.location()), self._ddl(), partition_by)
+        catalog.point(self.spark, name, self.folders.absolute(self.location()), self._ddl(), *partition_by)
         return name
 
     def _ddl(self) -> str:
@@ -160,10 +162,10 @@ class Table(Versions):
 
     def reserve_keys(self, highest: int) -> None:
         """Remember that surrogate keys up to ``highest`` are taken, even once their rows are gone."""
-        self.folders.create(f"{self.root}/_reserved={highest}")
+        self.folders.create(f"{self.root}/_keys/reserved={highest}")
 
     def highest_reserved_key(self) -> int:
-        return max(self.folders.numbers(self.root, "_reserved"), default=0)
+        return max(self.folders.numbers(f"{self.root}/_keys", "reserved"), default=0)
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Deal the table's rows out to all cores if a scan would leave most of them idle.

@@ -20,11 +20,11 @@ def test_shares_match_and_no_unique_time_and_amount_is_repeated(spark, lake):
     for columns in [*GROUPS[2:], ["fraud_score"]]:
         assert tally(invented, *columns) == tally(real, *columns)
     for name in ("ingestion_timestamp", "amount_eur"):
-        ours, theirs = (sorted(row[name] for row in rows if row[name] is not None) for rows in (invented, real))
+        ours, theirs = (sorted(r[name] for r in rows if r[name] is not None) for rows in (invented, real))
         gaps = np.searchsorted(ours, theirs, "right") - np.searchsorted(theirs, theirs, "right")
         assert abs(gaps).max() < 0.05 * len(real)
-    pairs = tally(real, "ingestion_timestamp", "amount_eur")
-    assert not any(pairs[pair] == 1 for pair in tally(invented, "ingestion_timestamp", "amount_eur") if pair[0])
+    ours, theirs = (tally(rows, "ingestion_timestamp", "amount_eur") for rows in (invented, real))
+    assert not any(theirs[time, amount] == 1 for time, amount in ours if time)
 
 
 def test_only_the_seed_decides_and_a_crowded_instant_stays_put(spark, source):

@@ -191,7 +191,7 @@ def test_loaded_rows_are_enriched_and_not_counted_as_promoted(spark, hostile_fol
     loaded = keyed(facts.transaction_fact_load(spark, hostile_folder, target), "transaction_id")
     assert loaded.keys() == keyed(defined(hostile_folder, "loadable_transfers"), "transaction_id").keys()
 
-    enriched = defined(hostile_folder, "transfer_enrichment_stream").drop_columns(["customer_id", "kyc_as_of"])
+    enriched = defined(hostile_folder, "transfer_enrichment_stream").drop(["customer_id", "kyc_as_of"])
     stored = read_table(spark, target, "transaction_fact").where(F.col("source_system") == facts.TOPIC_SOURCE)
     expected = [row for row in rows_of(enriched) if row["transaction_id"] in loaded]
     assert_same(stored.select(enriched.column_names), expected)

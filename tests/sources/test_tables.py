@@ -57,7 +57,7 @@ def test_a_removal_rewrites_only_the_files_concerned_and_can_be_finished(spark,
         table.append(spark.range(2 * batch, 2 * batch + 2, numPartitions=1), batch)
 
     def files() -> dict:
-        return {file: file.stat().st_ino for file in tmp_path.rglob("part-*.parquet") if "batch=" in str(file)}
+        return {file: file.stat().st_ino for file in tmp_path.rglob("batch=*/part-*.parquet")}
 
     before = files()
     table.remove(F.col("id") > 99, table.lake)
