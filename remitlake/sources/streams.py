@@ -100,17 +100,23 @@ def table_stream(
     if queue:
         return tracing.read(name, from_kafka(_kafka_records(spark, queue), schemas.TABLES[name]))
     table = Table(spark, source, name)
-    start = _starting_point(table, progress_folder(target, f"following_{name}"))
+    start, later_versions = _starting_point(table, progress_folder(target, f"following_{name}"))
+    base = table.notes(start).get(BASED_ON)
+    # A table that is not laid out is yet to be carried over into a version of its own, and grows there.
+    will_move = bool(base) or not table.is_laid_out(start)
+    if not all(will_move and CARRIED_OVER in table.notes(version) for version in later_versions):
+        raise RuntimeError(f"{name} was rewritten since {target} began to follow it; use a new target")
     # A file stream accepts a single file only in the form of a pattern, hence the brackets.
     patterns = [f"{literal_path(start)[:-1]}[{start[-1]}]"]
-    entries = [start] if start.endswith(".parquet") else table.folders.names(start)
-    base = table.notes(start).get(BASED_ON)
-    if name in _APPENDED_FILES and (base or any(entry.endswith(".parquet") for entry in entries)):
-        # Such a table is yet to be carried over into a version of its own, where it goes on growing.
+    if will_move and name in _APPENDED_FILES:
         patterns.append(f"{literal_path(table.root)}/version=*/{_APPENDED_FILES[name]}")
+    if base:
+        # All its own files were appended, and the last pattern covers them.
+        del patterns[0]
+    schema = table.schema or table.read().drop("batch").schema
 
     def files(pattern: str) -> DataFrame:
-        rows = pace.reader(spark, table.schema).option("recursiveFileLookup", True).parquet(pattern)
+        rows = pace.reader(spark, schema).option("recursiveFileLookup", True).parquet(pattern)
         if "date_sk" not in rows.columns:
             return rows
         from_folder = F.regexp_extract("_metadata.file_path", r"/date_sk=(-?\d+)/", 1).try_cast("bigint")
@@ -123,18 +129,14 @@ def table_stream(
     return table.spread(rows) if spread else rows
 
 
-def _starting_point(table: Table, remembered: str) -> str:
-    """Where the table lay when the stream began, if all later versions only carry those rows over."""
+def _starting_point(table: Table, remembered: str) -> tuple[str, list[str]]:
+    """Where the table lay when the stream began, and its versions since then."""
     folders = Folders(table.spark, remembered)
     [start] = folders.names(remembered) or [table.location().rpartition("/")[2]]
     folders.create(f"{remembered}/{start}")
-    delivered = start.endswith(".parquet")
-    location = f"{table.lake if delivered else table.root}/{start}"
-    for version in table.versions():
-        if delivered or version > int(start.partition("=")[2]):
-            if CARRIED_OVER not in table.notes(table.version_folder(version)):
-                raise RuntimeError(f"{table.name} was rewritten since the stream began; use a new target")
-    return location
+    first = int(start.partition("=")[2] or -1)
+    later = [table.version_folder(version) for version in table.versions() if version > first]
+    return f"{table.lake if first < 0 else table.root}/{start}", later
 
 
 def _kafka_records(spark: SparkSession, queue: str) -> DataFrame:

@@ -49,7 +49,8 @@ def review_backlog_stream(
     raised = (
         table_stream(spark, source, "transaction_fact", target, pace)
         .where(risk.is_alert(threshold))
-        .select("transaction_sk", "fraud_score", "amount_eur", F.col("ingestion_timestamp").alias("raised_at"))
+        .withColumnRenamed("ingestion_timestamp", "raised_at")
+        .select("transaction_sk", "fraud_score", "amount_eur", "raised_at")
     )
     decided = (
         table_stream(spark, source, "fraud_reviews", target, pace)

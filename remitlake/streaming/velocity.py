@@ -2,7 +2,7 @@
 
 A sliding-window aggregate without a watermark would hold twelve rows of state per transfer for
 ever. Instead a table keeps one row per customer and five-minute slot. A batch merges its transfers
-into the days that it touches and recomputes their windows, so its work follows the size of those days
+into the hours that it touches and recomputes their windows, so its work follows the size of those hours
 and not the number of batches before it.
 """
 
@@ -15,15 +15,15 @@ from remitlake import policy
 from remitlake.functions import utc
 from remitlake.functions.measures import money_sum
 from remitlake.schemas import BIGINT, BOOLEAN, MONEY_TOTAL, TIMESTAMP, record
-from remitlake.session import stage
+from remitlake.session import cached
 from remitlake.sources.streams import CATCH_UP, Pace, progress_folder, run_stateless_batches, table_stream
 from remitlake.sources.tables import BatchTable, UpsertTable, target_folder
 
 SLIDE_SECONDS = 300
 
-# ``day`` counts from the epoch, and a slot is ``fresh`` if the batch that wrote it added to it.
+# ``hour`` counts from the epoch, and a slot is ``fresh`` if the batch that wrote it added to it.
 _SLOTS = record(
-    day=BIGINT,
+    hour=BIGINT,
     customer_sk=BIGINT,
     slot_start=TIMESTAMP,
     tx_count=BIGINT,
@@ -52,7 +52,7 @@ def _busy_windows(slots: DataFrame, limit: int) -> DataFrame:
     return (
         slots.withColumn("near_day", F.explode(days_in_reach))
         .withColumn("nearby", F.sum("tx_count").over(either_side))
-        .where((F.col("near_day") == F.col("day")) & (F.col("nearby") > limit))
+        .where((F.col("near_day") == utc.slot("slot_start", utc.DAY_SECONDS)) & (F.col("nearby") > limit))
         .withColumn("start", F.explode(F.sequence(second - reach, second, F.lit(SLIDE_SECONDS))))
         .groupBy(
             "customer_sk",
@@ -69,15 +69,19 @@ def _busy_windows(slots: DataFrame, limit: int) -> DataFrame:
     )
 
 
-def _slots_of(slots: BatchTable, holders: Mapping[int, int], days: set[int]) -> DataFrame:
-    """The slots of ``days``, each from the batch that ``holders`` names as the last to write it."""
-    wanted = {day: holders[day] for day in days if day in holders}
+def _slots_of(slots: BatchTable, holders: Mapping[int, int], hours: set[int]) -> DataFrame:
+    """The slots of ``hours``, each from the batch that ``holders`` names as the last to write it."""
+    wanted = {hour: holders[hour] for hour in hours if hour in holders}
     if not wanted:
         return slots.empty()
     batch = F.regexp_extract("_metadata.file_path", r"/batch=(\d+)/[^/]*$", 1)
-    pairs = [f"{day} {holder}" for day, holder in wanted.items()]
-    current = F.col("day").isin(*wanted) & F.concat_ws(" ", "day", batch).isin(pairs)
-    return slots.read_batch(*set(wanted.values())).where(current)
+    pairs = ", ".join(f"'{hour} {holder}'" for hour, holder in wanted.items())
+    return (
+        slots.read_batch(*set(wanted.values()))
+        .withColumn("pair", F.concat_ws(" ", "hour", batch))
+        .where(f"hour IN ({', '.join(map(str, wanted))}) AND pair IN ({pairs})")
+        .drop("pair")
+    )
 
 
 def velocity_stream(
@@ -96,28 +100,31 @@ def velocity_stream(
         table_stream(spark, source, "transaction_fact", target, pace)
         .dropna(subset="ingestion_timestamp")
         .withColumn("slot_start", utc.slot_start("ingestion_timestamp", SLIDE_SECONDS))
-        .withColumns({"day": utc.slot("slot_start", utc.DAY_SECONDS), "tx_count": F.lit(1)})
+        .withColumns({"hour": utc.slot("slot_start", utc.HOUR_SECONDS), "tx_count": F.lit(1)})
         .select(_SLOTS.names[:-1])
     )
 
     def merged(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("day", "customer_sk", "slot_start").agg(
+        return rows.groupBy("hour", "customer_sk", "slot_start").agg(
             F.sum("tx_count").alias("tx_count"),
             money_sum("amount_eur").alias("amount_eur"),
             F.bool_or("fresh").alias("fresh"),
         )
 
     def write(rows: DataFrame, batch: int) -> None:
-        new = stage(merged(rows.withColumn("fresh", F.lit(True))))
-        days = {day for (day,) in new.select("day").distinct().collect()}
+        with cached(merged(rows.withColumn("fresh", F.lit(True)))) as new:
+            add(new, batch)
+
+    def add(new: DataFrame, batch: int) -> None:
+        hours = {hour for (hour,) in new.select("hour").distinct().collect()}
         holders = dict(slots.notes(slots.batch_folder(batch - 1)).get("holders", []))
 
         def stored(wanted: set[int]) -> DataFrame:
             return _slots_of(slots, holders, wanted).withColumn("fresh", F.lit(False))
 
-        updated = merged(new.unionByName(stored(days))).sortWithinPartitions("day")
-        slots.append(updated, batch, holders=list((holders | dict.fromkeys(days, batch)).items()))
-        neighbours = stored({day + shift for day in days for shift in (-1, 1)} - days)
+        updated = merged(new.unionByName(stored(hours))).sortWithinPartitions("hour")
+        slots.append(updated, batch, holders=list((holders | dict.fromkeys(hours, batch)).items()))
+        neighbours = stored({hour + shift for hour in hours for shift in (-1, 1)} - hours)
         flagged.upsert(_busy_windows(slots.read_batch(batch).unionByName(neighbours), limit), batch)
 
     run_stateless_batches(transfers, write, progress_folder(target, flagged.name), pace)

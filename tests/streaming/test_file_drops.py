@@ -6,7 +6,7 @@ from pathlib import Path
 from remitlake.sources.tables import read_table
 from remitlake.streaming.file_drops import DROP_COLUMNS, load_file_drops
 from tests.rows import at
-from tests.support import keyed
+from tests.support import keyed, stopped_before
 
 HEADER = ",".join(DROP_COLUMNS)
 
@@ -29,6 +29,8 @@ def test_each_file_is_loaded_once_and_misfits_are_set_aside(spark, source, targe
     assert (loaded[4]["file_format"], loaded[4]["remit_reference"]) == ("json", None)
 
     drop(source, "tuesday.json", '{"transaction_sk": 5}')
+    with stopped_before("erp_transfers_errors"):
+        load_file_drops(spark, source, target)
     assert keyed(load_file_drops(spark, source, target), "transaction_sk").keys() == {1, 4, 5}
     errors = read_table(spark, target, "erp_transfers_errors").groupBy("file_format").count()
     assert keyed(errors, "file_format", "count") == {"csv": 2, "json": 2}

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from remitlake.jobs import JOBS
 from remitlake.sources import streams
@@ -10,7 +11,7 @@ from remitlake.sources.fact_table import FactTable
 from remitlake.sources.streams import Pace
 from remitlake.sources.tables import BatchTable
 from tests import rows as make
-from tests.support import assert_same, defined, delivered, frame, stopped_before, write_lake
+from tests.support import assert_same, defined, delivered, frame, keyed, stopped_before, write_lake
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -54,8 +55,11 @@ def test_a_stop_within_a_batch_neither_loses_nor_doubles_rows(
         ("remit_messages", "stream_scores", "fraud_model_stream_score"),
     ],
 )
-def test_a_stopped_stream_ends_like_a_single_batch(spark, hostile_folder, source, target, streamed, last_written, name):
-    tables = {table: delivered(hostile_folder, table) for table in ("customer_dim", "transaction_fact", streamed)}
+def test_a_stopped_stream_ends_like_a_single_batch(
+    spark, hostile_folder, source, target, streamed, last_written, name
+):
+    needed = ("customer_dim", "transaction_fact", streamed)
+    tables = {table: delivered(hostile_folder, table) for table in needed}
     rows = tables.pop(streamed)
     for part in range(3):
         write_lake(source, **{streamed: rows[part::3]})
@@ -65,6 +69,24 @@ def test_a_stopped_stream_ends_like_a_single_batch(spark, hostile_folder, source
     assert_same(JOBS[name](spark, source, target, pace=FILE_BY_FILE), JOBS[name](spark, source))
 
 
+def test_alerts_can_follow_the_refined_table(spark, hostile_folder, source):
+    messages = delivered(hostile_folder, "remit_messages")
+    write_lake(source, customer_dim=delivered(hostile_folder, "customer_dim"))
+    for part in (0, 1):
+        JOBS["remit_ingest_stream"](spark, write_lake(source, remit_messages=messages[part::2]), source)
+        alerts = JOBS["high_risk_alert_stream"](spark, source, source, from_refined=True)
+    assert_same(alerts, defined(hostile_folder, "high_risk_alert_stream"))
+
+
+def test_a_stream_sees_each_row_of_a_continued_fact_table_once(spark, source, target):
+    table, job = FactTable(spark, target), JOBS["fraud_rate_stream"]
+    table.continue_from(write_lake(source, transaction_fact=[make.fact(1)]))
+    for key in (2, 3):
+        table.insert(frame(spark, "transaction_fact", [make.fact(key)]))
+        assert [row.transactions for row in job(spark, target, target).collect()] == [key]
+        table.remove(F.col("transaction_sk") == 1, source)
+
+
 def test_a_job_can_be_started_on_a_queue(spark, source, target, monkeypatch):
     layout = (
         "value binary, partition int, offset bigint, timestamp timestamp, "
@@ -72,9 +94,8 @@ def test_a_job_can_be_started_on_a_queue(spark, source, target, monkeypatch):
     )
     record = (make.transfer_payload("csv").encode(), 1, 7, make.NOW, [("content_type", b"csv")])
     spark.createDataFrame([record], layout).write.parquet(f"{source}/broker/transfers")
-    monkeypatch.setattr(
-        streams, "_kafka_records", lambda _, queue: spark.readStream.schema(layout).parquet(f"{source}/{queue}")
-    )
+    broker = spark.readStream.schema(layout)
+    monkeypatch.setattr(streams, "_kafka_records", lambda _, queue: broker.parquet(f"{source}/{queue}"))
     refined = JOBS["remit_ingest_stream"](spark, source, target, queue="broker/transfers")
     assert keyed(refined, "transaction_id", "message_id") == {"T1": 2**48 + 7}
 
