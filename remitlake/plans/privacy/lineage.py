@@ -45,7 +45,8 @@ def trace_job(spark: SparkSession, job: str, run: Callable[[], DataFrame]) -> tu
         tracing.written(RESULT, result)
     # What reaches the output only through a model or a collected figure is known by its table.
     followed = {origin.partition(".")[0] for origins in trace.flows.values() for origin, _ in origins}
-    trace.flows[f"{RESULT}.{ROWS}"] |= {(f"{table}.{ROWS}", DERIVED) for table in trace.tables_read - followed}
+    for table in trace.tables_read - followed:
+        trace.flows[f"{RESULT}.{ROWS}"] |= {(f"{table}.{ROWS}", DERIVED)}
     reads = defaultdict(set)
     for column, origins in trace.flows.items():
         for origin, protection in origins:
@@ -93,6 +94,13 @@ def _personal_values(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def _undone_encryptions(edges: DataFrame) -> DataFrame:
+    """A job that decrypts a column reads, in effect, the one that was encrypted into it."""
+    sealed = edges.where("protection = 'encrypted'").select("reads", F.col("writes").alias("cipher"))
+    opened = edges.where("protection = 'decrypted'").withColumnRenamed("reads", "cipher")
+    return opened.join(sealed, "cipher").drop("cipher").withColumn("protection", F.lit(CLEAR)).distinct()
+
+
 def reached_in_clear(edges: DataFrame) -> DataFrame:
     """``(origin, reads)`` for every column and each one, itself included, that its text can get to."""
     steps = edges.where(F.col("protection") == CLEAR).select("reads", "writes").distinct()
@@ -114,6 +122,7 @@ def lineage_graph(spark: SparkSession, source: str, target: str | None = None) -
     """
     flows = spark.createDataFrame(pa.Table.from_pylist([flow._asdict() for flow in recorded_flows()]))
     edges = flows.select("job", F.explode(F.split("reads", " ")).alias("reads"), "writes", "protection")
+    edges = edges.unionByName(_undone_encryptions(edges))
     reached, found = concurrently(
         spark, lambda: reached_in_clear(edges), lambda: stage(_personal_values(spark, source))
     )

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from remitlake import tracing
 from remitlake.functions import utc
 from remitlake.schemas import BIGINT, TIMESTAMP, record
 from remitlake.session import concurrently, shuffle_partitions, stage
@@ -124,4 +125,4 @@ def late_event_stream(
     cores = spark.sparkContext.defaultParallelism
     pace = Pace(files_per_batch=min(math.ceil(shuffle_partitions(spark) / batches), cores))
     in_order = pace.reader(spark, backlog.schema).parquet(backlog.location()).select(events.columns)
-    return count_with_watermark(in_order, target, allowance_minutes, pace)
+    return count_with_watermark(tracing.read(backlog.name, in_order), target, allowance_minutes, pace)

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 CLEAR, DERIVED = "clear", "derived"
 ROWS = "*"
 
-# The expressions that hide their input, and those whose value comes from their first input alone.
-_PROTECTIONS = {"Sha2": "tokenized", "AesEncrypt": "encrypted"}
+# The expressions that hide or reveal their input, and those whose value comes from their first input alone.
+_PROTECTIONS = {"Sha2": "tokenized", "AesEncrypt": "encrypted", "AesDecrypt": "decrypted"}
 _PICK_FROM_FIRST = {"MinBy", "MaxBy", "ArrayFilter", "WindowExpression", "ElementAt", "GetArrayItem"}
 _TRACE_PROPERTY = "remitlake.trace"
 
@@ -27,6 +27,10 @@ Value = frozenset | tuple
 _traces: dict[str, "Trace"] = {}
 
 
+def _stored(table: str, column: str) -> frozenset:
+    return frozenset({(f"{table}.{column}", CLEAR)})
+
+
 def _flat(value: Value) -> frozenset:
     return frozenset().union(*map(_flat, value)) if isinstance(value, tuple) else value
 
@@ -39,7 +43,7 @@ def _merged(values: Sequence[Value]) -> Value:
 
 
 def _relabelled(value: Value, old: str, new: str) -> frozenset:
-    return frozenset((origin, new if protection == old else protection) for origin, protection in _flat(value))
+    return frozenset((origin, new if label == old else label) for origin, label in _flat(value))
 
 
 def _tree(nodes: Iterator[dict]) -> dict:
@@ -49,10 +53,6 @@ def _tree(nodes: Iterator[dict]) -> dict:
     return node | {"kind": node["class"].rpartition(".")[2], "below": below}
 
 
-def _holds_text(data_type) -> bool:
-    return any(name in str(data_type) for name in ("string", "binary"))
-
-
 class Trace:
     """What one job did: ``flows`` maps each written ``table.column`` to its origins.
 
@@ -99,8 +99,6 @@ class Trace:
                 return outcome if isinstance(outcome, tuple) else outcome | tests
             if kind in _PROTECTIONS:
                 return _relabelled(inputs[0], CLEAR, _PROTECTIONS[kind])
-            if kind == "AesDecrypt":
-                return _relabelled(inputs[0], _PROTECTIONS["AesEncrypt"], CLEAR)
             return _merged(inputs[:1] if kind in _PICK_FROM_FIRST else inputs)
 
         def defined(expressions: list[list[dict]]) -> list[int]:
@@ -128,14 +126,18 @@ class Trace:
             if not own:
                 return passed + defined(step.get("windowExpressions", []))
             keys = defined(own)
-            if "output" in step:
+            if step.get("catalogTable"):
+                table = step["catalogTable"]["identifier"]["table"].removesuffix("_added")
+                values.update(zip(keys, (_stored(table, nodes[0]["name"]) for nodes in own)))
+            elif "output" in step:
                 # Opaque steps, such as Python functions, may carry any input into any new column.
                 everything = _flat(tuple(values[key] for key in passed))
                 values.update(dict.fromkeys({*keys} - {*passed}, everything))
             return keys
 
         keys = outputs(_tree(iter(json.loads(rows._jdf.queryExecution().analyzed().toJSON()))))
-        return [values[key] for key in keys], frozenset((origin, DERIVED) for origin, _ in _flat(tuple(deciding)))
+        selection = frozenset((origin, DERIVED) for origin, _ in _flat(tuple(deciding)))
+        return [values[key] for key in keys], selection
 
 
 @contextmanager
@@ -160,7 +162,7 @@ def read(table: str, rows: DataFrame) -> DataFrame:
     if not (trace := _trace_of(rows)):
         return rows
     trace.tables_read.add(table)
-    return trace.marked(rows, [frozenset({(f"{table}.{name}", CLEAR)}) for name in rows.columns], frozenset())
+    return trace.marked(rows, [_stored(table, name) for name in rows.columns], frozenset())
 
 
 def copied(original: DataFrame, copy: DataFrame) -> DataFrame:
@@ -175,5 +177,5 @@ def written(table: str, rows: DataFrame) -> None:
         values, selection = trace.follow(rows)
         trace.flows[f"{table}.{ROWS}"] |= selection
         for field, value in zip(rows.schema, values):
-            origins = _flat(value) if _holds_text(field.jsonValue()["type"]) else _relabelled(value, CLEAR, DERIVED)
-            trace.flows[f"{table}.{field.name}"] |= origins
+            at_most = CLEAR if re.search("string|binary", field.dataType.simpleString()) else DERIVED
+            trace.flows[f"{table}.{field.name}"] |= _relabelled(value, CLEAR, at_most)

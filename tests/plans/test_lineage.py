@@ -1,5 +1,6 @@
 """The recorded lineage against runs of all jobs, and against where made-up e-mail addresses end up."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from inspect import signature
 from pathlib import Path
@@ -18,7 +19,8 @@ from tests.support import rows_of
 
 
 def columns_with_addresses(table: str, rows: pa.Table) -> set[str]:
-    return {f"{table}.{name}" for name, values in rows.to_pydict().items() if ".example" in str(values)}
+    address = re.compile(r"@[\w.]+\.example")
+    return {f"{table}.{name}" for name, values in rows.to_pydict().items() if address.search(str(values))}
 
 
 @pytest.fixture(scope="module")
