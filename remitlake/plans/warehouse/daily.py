@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from remitlake import clock
 from remitlake.functions import utc
 from remitlake.functions.measures import money, or_zero
+from remitlake.operators.pick import first_per_key
 from remitlake.plans.model.features import fraud_model_features
 from remitlake.plans.warehouse.customers import customer_dim_scd2_merge
 from remitlake.plans.warehouse.dates import date_dim_extend
@@ -47,10 +48,12 @@ def _quarterly_report(spark: SparkSession, lake: str, training: DataFrame, openi
         "training_rows": F.count("in_training"),
     }
     period = ["fiscal_year_ie", "quarter"]
+    # A day added to the calendar may get a key that a faulty row already has.
+    days = first_per_key(read_table(spark, lake, "date_dim"), ["date_sk"], ["calendar_date"])
     return (
         star.facts(spark, lake)
         .join(in_training, "transaction_sk", "left")
-        .join(read_table(spark, lake, "date_dim"), "date_sk", "left")
+        .join(days, "date_sk", "left")
         .join(read_table(spark, lake, "taxrate_dim"), "tax_period_sk", "left")
         .groupBy(*period, "customer_sk")
         .agg(

@@ -8,7 +8,7 @@ SELECT fiscal_year_ie, quarter, residency_cd AS country,
   coalesce(sum(tax_withheld_eur), 0) AS withheld_eur,
   coalesce(sum(amount_eur::DECIMAL(25, 2) * rate_pct), 0) AS expected_tax
 FROM transaction_fact
-LEFT JOIN date_dim USING (date_sk)
+LEFT JOIN (SELECT DISTINCT ON (date_sk) * FROM date_dim ORDER BY calendar_date) USING (date_sk)
 LEFT JOIN customer_dim USING (customer_sk)
 LEFT JOIN taxrate_dim USING (tax_period_sk)
 GROUP BY ALL

@@ -83,7 +83,7 @@ def test_streams_outlast_three_days_of_loads_erasures_and_purges(spark, source):
         with overriding(spark, {NOW_SETTING: f"2026-01-0{day}T23:00"}):
             report = JOBS["warehouse_daily_run"](spark, source, source)
             assert sum(row.loaded for row in report.collect()) == day
-            for job in ("customer_key_assign", "high_risk_alert_stream", "subject_erasure", "retention_purge"):
+            for job in "customer_key_assign high_risk_alert_stream subject_erasure retention_purge".split():
                 JOBS[job](spark, source, source)
         assert streamed() == (1 + day, 3 + day)
 
