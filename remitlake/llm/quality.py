@@ -57,31 +57,54 @@ def _repeats(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
 
-def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window of eight that the text has twice or more."""
-    starts = F.sequence(F.lit(1), F.size(words) - _WINDOW_WORDS + 1)
+def _starts_with_twins(keys: Column, starts: Column) -> Column:
+    """In order, those of the ``starts`` whose key, at the same place in ``keys``, occurs again."""
 
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", F.slice(words, start, _WINDOW_WORDS))
-
-    def repeated_starts(ranked: Column) -> Column:
+    def chosen(ranked: Column) -> Column:
         def has_twin(entry: Column, place: Column) -> Column:
-            return entry["window"].isin(*[F.get(ranked, place + side)["window"] for side in (-1, 1)])
+            return entry["key"].isin(*[F.get(ranked, place + side)["key"] for side in (-1, 1)])
 
         return F.sort_array(F.filter(ranked, has_twin)["start"])
 
-    def covered(found: Column) -> Column:
+    return let(F.sort_array(F.zip_with(keys, starts, _keyed_start)), chosen)
+
+
+def _keyed_start(key: Column, start: Column) -> Column:
+    return F.struct(key.alias("key"), start.alias("start"))
+
+
+def _window_hashes(words: Column) -> Column:
+    """A hash of each window of eight words, built from those of windows half as long."""
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    for half in (1, 2, 4):
+
+        def joined(left: Column, right: Column) -> Column:
+            return F.shiftleft(left, 5 * half).bitwiseXOR(right)
+
+        hashes = let(hashes, lambda own: F.zip_with(own, F.slice(own, half + 1, F.size(own)), joined))
+    return F.slice(hashes, 1, F.size(words) - _WINDOW_WORDS + 1)
+
+
+def _repeated_words(words: Column) -> Column:
+    """How many words lie in a window of eight that the text has twice or more."""
+
+    def confirmed(starts: Column) -> Column:
+        windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, _WINDOW_WORDS)))
+        return _starts_with_twins(windows, starts)
+
+    def covered(starts: Column) -> Column:
         # A window adds the words that the one before it left uncovered; least ignores the first's null.
         added = F.transform(
-            found, lambda start, place: F.least(start - F.get(found, place - 1), F.lit(_WINDOW_WORDS))
+            starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(_WINDOW_WORDS))
         )
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
-    def count(windows: Column) -> Column:
-        ranked = F.sort_array(F.arrays_zip(windows, starts).cast("array<struct<window string, start int>>"))
-        return F.when(_repeats(windows) == 0, 0).otherwise(let(let(ranked, repeated_starts), covered))
+    def count(hashes: Column) -> Column:
+        # Only windows with equal hashes are spelled out and compared.
+        suspects = _starts_with_twins(hashes, F.sequence(F.lit(1), F.size(hashes)))
+        return F.when(_repeats(hashes) == 0, 0).otherwise(let(let(suspects, confirmed), covered))
 
-    return F.when(F.size(words) <= _WINDOW_WORDS, 0).otherwise(let(F.transform(starts, window), count))
+    return F.when(F.size(words) <= _WINDOW_WORDS, 0).otherwise(let(_window_hashes(words), count))
 
 
 def _word_measures(words: Column) -> Column:

@@ -84,7 +84,7 @@ def test_empty_texts_are_rejected_and_empty_tables_pass_through(odd_docs, no_doc
 
 def test_the_rules_run_once_in_the_jvm_without_a_shuffle(spark, sample_lake):
     plan = plan_of(drop_low_quality(spark.read.parquet(f"{sample_lake}/documents.parquet")))
-    assert not re.search("Python|Pandas|Arrow|Exchange", plan) and plan.count("arrays_zip") == 1
+    assert not re.search("Python|Pandas|Arrow|Exchange", plan) and plan.count("split(") == 1
 
 
 def test_verdicts_agree_with_the_sample_labels(spark, sample_lake):
