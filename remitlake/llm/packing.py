@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from remitlake.llm.batches import in_small_batches
 from remitlake.llm.columns import document_id, valid_text, whole_text
 from remitlake.llm.tokens import shipped_encoder
+from remitlake.session import shuffle_partitions
 
 # Attention takes 2 * n * n * d operations and the dense layers 24 * n * d * d; this is for d = 2048.
 ATTENTION_WEIGHT = 1 / (12 * 2048)
@@ -129,7 +130,8 @@ def pack_sequences(
     return (
         in_small_batches(docs)
         .select(document_id(), valid_text().alias("text"))
-        .withColumn("pool", pool)
+        .withColumn("pool", pool.cast("int"))
+        .repartitionById(shuffle_partitions(docs.sparkSession), "pool")
         .groupBy("pool")
         .applyInArrow(pack, schema)
     )
