@@ -147,7 +147,7 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int, segment_bits:
 
     # A fixed number of tasks: Spark would size them by their small input, not by what they make of it.
     tasks = shuffle_partitions(fingerprints.sparkSession)
-    distinct = fingerprints.select("fingerprint").distinct().repartition(tasks, "fingerprint")
+    distinct = fingerprints.select("fingerprint").distinct().repartition(tasks)
     visits, links = distinct.mapInArrow(visit_cells, "cell bigint, fingerprint bigint"), []
     while True:
         # A total order, so that a task that is run again reports the same stars.
