@@ -109,7 +109,7 @@ def _pieces(encoder: Encoder, text: bytes, chunks: list[dict]) -> list[tuple[int
         begin, ids = chunk["begin"], np.frombuffer(chunk["ids"], encoder.id_type)
         spelled = encoder.spell(ids)[0].tobytes()
         # Hashes can collide, so ids are reused only where they spell the text.
-        if begin >= covered and text.startswith(spelled, begin):
+        if spelled and begin >= covered and text.startswith(spelled, begin):
             pieces += [(covered, begin, None), (begin, begin + len(spelled), ids)]
             covered = begin + len(spelled)
     return [*pieces, (covered, len(text), None)]
@@ -147,6 +147,15 @@ def _decompressed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Record
                 texts, size = [], 0
 
 
+def _first_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches that come sorted by ``key``, without the rows that repeat one."""
+    previous = None
+    for batch in batches:
+        keys = batch["key"].to_numpy()
+        yield batch.filter(np.r_[keys[0] != previous, keys[1:] != keys[:-1]])
+        previous = keys[-1]
+
+
 def _require_byte_level(tokenizer: str) -> None:
     definition = json.loads(Path(tokenizer).read_text(encoding="utf-8"))
     splitter, decoder = definition["pre_tokenizer"] or {}, definition["decoder"] or {}
@@ -174,10 +183,13 @@ def encode_documents(
     encoder = shipped_encoder(docs.sparkSession, tokenizer)
 
     def encode_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in _decompressed(batches):
+        # Were each copy of a repeated row to supply the chunks, each would get them from all the others.
+        for batch, texts in _decompressed(_first_of_each_key(batches)):
             owners = zip(texts, batch["spans"].to_pylist())
-            chunks = [text[span["begin"] : span["end"]] for text, spans in owners for span in spans]
-            encoded = encoder().encode(pa.array(chunks, pa.large_binary())).to_numpy(False)
+            cuts = [text[span["begin"] : span["end"]] for text, spans in owners for span in spans]
+            # Where keys collide, a span is that of another text and may cut a character.
+            chunks = pa.array([cut.decode(errors="ignore") for cut in cuts], pa.large_string())
+            encoded = encoder().encode(chunks).to_numpy(False)
             packed = [ids.astype(encoder().id_type).tobytes() for ids in encoded]
             yield pa.record_batch({"chunk": batch["spans"].flatten().field("chunk"), "ids": packed})
 

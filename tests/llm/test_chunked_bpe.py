@@ -63,6 +63,31 @@ def test_colliding_chunk_hashes_change_nothing(spark, byte_tokenizer, monkeypatc
     assert bag(encoded) == bag((doc_id, library_ids(byte_tokenizer, text)) for doc_id, text in SHARING)
 
 
+def test_chunks_that_belong_to_another_text_change_nothing(spark, byte_tokenizer, monkeypatch):
+    """Rows whose keys collide are handed each other's spans, which may cut characters."""
+    honest, rows = chunked_bpe.shared_chunks, [*SHARING, (1, "字😀" * 900), (2, "")]
+
+    def misaddressed(texts, chunk_bytes):
+        return honest(texts, chunk_bytes).drop("key").crossJoin(texts.select("key"))
+
+    monkeypatch.setattr(chunked_bpe, "shared_chunks", misaddressed)
+    encoded = encode_documents(documents(spark, rows), byte_tokenizer, chunk_bytes=64)
+    assert bag(encoded) == bag((doc_id, library_ids(byte_tokenizer, text)) for doc_id, text in rows)
+
+
+def test_a_repeated_row_has_its_chunks_encoded_once(spark, byte_tokenizer, monkeypatch):
+    offered, assembled, text = spark.sparkContext.accumulator(0), chunked_bpe._assembled, prose(1, 200)
+
+    def counting(encoder, texts, chunks):
+        offered.add(sum(map(len, chunks)))
+        return assembled(encoder, texts, chunks)
+
+    monkeypatch.setattr(chunked_bpe, "_assembled", counting)
+    encoded = encode_documents(documents(spark, [(1, text)] * 100), byte_tokenizer, chunk_bytes=64)
+    assert bag(encoded) == bag([(1, library_ids(byte_tokenizer, text))] * 100)
+    assert offered.value == 100 * (len(chunk_bounds(*flat_bytes(pa.array([text])), 64)) - 1)
+
+
 def test_texts_are_shuffled_only_once(spark, byte_tokenizer):
     encoded = encode_documents(stage(documents(spark, SHARING).select("doc_id", "text")), byte_tokenizer)
     encoded.collect()
