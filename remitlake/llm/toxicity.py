@@ -5,6 +5,9 @@ words of a text and on the probabilities that the earlier links gave. Those link
 rows they were fitted on, so a link is trained on their out-of-fold probabilities, which resemble the
 ones it will meet later.
 
+Labels never show all the forms that an inflected language has of a word. A stem that recurs in a text
+therefore counts as one more word, written with a hyphen.
+
 Spark draws a bounded sample and reduces each text of it to the few words that tell. The links are
 fitted on that small matrix. A fitted chain is plain numbers and scores any number of rows with column
 expressions, without a shuffle.
@@ -36,13 +39,31 @@ _MAX_SWEEPS = 100
 # Chance alone gives a word this G statistic once in a thousand times.
 _MIN_EVIDENCE = 10.8
 
+_LETTER = r"[\p{L}\p{M}]"
+# A stem is the start of a longer word. It recurs if it starts two words, and one in every hundred.
+_STEM_LETTERS = 5
+_WORDS_PER_STEM = 100
+
 
 def _word_sequence() -> Column:
-    return F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{M}]+"), 0)
+    return F.regexp_extract_all(F.lower(whole_text()), F.lit(f"{_LETTER}+"), 0)
 
 
 def _words() -> Column:
-    return F.array_distinct(_word_sequence())
+    """The distinct words of the text, and its recurring stems."""
+
+    def with_stems(words: Column) -> Column:
+        needed = F.greatest(F.lit(2), F.ceil(F.size(words) / _WORDS_PER_STEM)).cast("int")
+
+        def recurring(ranked: Column) -> Column:
+            frequent = F.filter(ranked, lambda stem, place: stem == F.get(ranked, place + needed - 1))
+            return F.transform(frequent, lambda stem: F.concat(stem, F.lit("-")))
+
+        starts = F.lit(f"([^ ]{{{_STEM_LETTERS}}})[^ ]+")
+        stems = F.regexp_extract_all(F.concat_ws(" ", words), starts, 1)
+        return F.array_union(words, let(F.sort_array(stems), recurring))
+
+    return let(_word_sequence(), with_stems)
 
 
 def _min_hashes(words: Column) -> Column:
@@ -127,7 +148,7 @@ def with_seeded_categories(
             ]
         )
 
-    return with_fields(labelled, let(_words(), labels))
+    return with_fields(labelled, let(_word_sequence(), labels))
 
 
 def train_chain(

@@ -73,6 +73,21 @@ def test_near_copies_of_one_text_do_not_crowd_out_the_telling_words(spark):
     assert link.word_weights.keys() == {"zork", "grue", "snark", "smitex"}
 
 
+def test_unseen_forms_of_a_word_are_caught_but_not_a_stem_that_is_rare_in_a_text(spark):
+    def forms(seed: int) -> str:
+        return " ".join("zorkel" + word.lower() for word in prose(seed, 3, "px qy wz jh xk").split())
+
+    rows = [(f"{prose(seed, 40)} {forms(seed) * (seed < 8)}", int(seed < 8)) for seed in range(100)]
+    chain = train_chain(spark.createDataFrame(rows, "text string, toxic int"), ["toxic"])
+    texts = [
+        (1, f"{prose(200, 40)} Zorkelung zorkelest"),
+        (2, f"{prose(201, 40)} zorkelung"),
+        (3, f"{prose(202, 2_000)} Zorkelung zorkelest"),
+    ]
+    flags = keyed(score_toxicity(documents(spark, texts), chain).select("doc_id", "toxic"), "doc_id", "toxic")
+    assert flags == {1: True, 2: False, 3: False}
+
+
 def test_odd_rows_are_clean_and_a_word_counts_at_the_end_of_a_long_text(spark, chain, no_docs):
     scored = score_toxicity(documents(spark, [*ODD_ROWS, (99, prose(1, 100_000) + " zork")]), chain)
     assert bag(scored.select("doc_id", "toxic")) == bag([*((n, False) for n, _ in ODD_ROWS), (99, True)])
