@@ -6,18 +6,21 @@ from pyspark.sql import functions as F
 from remitlake.functions import utc
 from remitlake.functions.measures import money_sum, to_cents
 from remitlake.functions.risk import is_alert
-from remitlake.operators.joins import not_yet_in
+from remitlake.operators.joins import not_yet_in, union_all
 from remitlake.operators.keys import with_new_keys
+from remitlake.operators.pick import first_per_key
 from remitlake.operators.scd import Versioned
 from remitlake.schemas import MONEY, TRANSACTION_FACT
 from remitlake.session import concurrently, stage
 from remitlake.sources import star, transfers
 from remitlake.sources.fact_table import FactTable
-from remitlake.sources.tables import Table, read_table, target_folder
+from remitlake.sources.tables import BatchTable, Table, read_table, target_folder
 
 # The ``source_system`` of the rows that are loaded from the transfer topic.
 TOPIC_SOURCE = "remit-topic"
 
+_LOADED_FIELDS = [*transfers.RECORD.names, "arrived_at"]
+
 
 def transaction_fact_create(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Create the curated fact table, add the source's rows that it lacks, and sum it up per day."""
@@ -128,7 +131,7 @@ def load_records(
     profiles = Table(spark, source, "kyc_profiles").read_or_empty()
 
     def new_records() -> DataFrame:
-        unloaded = not_yet_in(loaded, records.select(*transfers.RECORD.names, "arrived_at"), "transaction_id")
+        unloaded = not_yet_in(loaded, records.select(_LOADED_FIELDS), "transaction_id")
         enriched = with_operational_columns(unloaded, profiles)
         keyed = conform(enriched, star.customers(spark, source), *dimensions)
         return stage(keyed.withColumn("source_system", F.lit(source_system)))
@@ -137,7 +140,7 @@ def load_records(
     last_key = table.highest_reserved_key()
     is_ready = F.col("held_because").isNull()
     ready = new.where(is_ready).select([name for name in new.columns if name in TRANSACTION_FACT.names])
-    held = new.where(~is_ready).select(*transfers.RECORD.names, "held_because")
+    held = new.where(~is_ready).select(*_LOADED_FIELDS, "held_because")
     numbered, _ = concurrently(
         spark,
         lambda: stage(with_new_keys(ready, "transaction_sk", ["transaction_id"], after=last_key)),
@@ -147,10 +150,43 @@ def load_records(
     return numbered
 
 
-def transaction_fact_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Append the topic's new transfers to the fact table and return them. A rerun appends nothing."""
-    records = transfers.accepted_records(read_table(spark, source, "remit_messages", spread=True))
-    return load_records(spark, source, target_folder(spark, target), stage(records)).select(
+def _load_refined(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Load the refined batches that came since the last load, and the records that it held back.
+
+    A finished load notes its last batch beside the records it holds. Without that note, as after a
+    stop or another kind of load, all batches are offered again, which is slower but as right.
+    """
+    refined, held = BatchTable(spark, source, "refined_transfers"), Table(spark, target, "held_transfers")
+    if not (batches := refined.batches()):
+        raise ValueError(f"{source} has no refined_transfers; run remit_ingest_stream first")
+    followed = refined.folders.absolute(refined.location())
+    mark = held.folders.read_note(f"{held.location()}/_loaded") or {}
+    fresh = [batch for batch in batches if followed not in mark or batch > mark[followed]]
+    offered = [refined.read_batch(*fresh).select(*_LOADED_FIELDS, "message_id")] if fresh else []
+    if followed in mark:
+        # A transaction is refined again only if an earlier message turns up, so a held one loses ties.
+        offered.append(held.read().select(*_LOADED_FIELDS, F.lit(2**63 - 1).alias("message_id")))
+    records = first_per_key(union_all(offered), ["transaction_id"], transfers.ARRIVAL_ORDER)
+    appended = load_records(spark, source, target, stage(records))
+    held.folders.write_note(f"{held.location()}/_loaded", {followed: batches[-1]})
+    return appended
+
+
+def transaction_fact_load(
+    spark: SparkSession, source: str, target: str | None = None, *, from_refined: bool = False
+) -> DataFrame:
+    """Append the topic's new transfers to the fact table and return them. A rerun appends nothing.
+
+    Where ``remit_ingest_stream`` runs into the source, ``from_refined`` takes only the batches that it has
+    added since the last load, instead of parsing the whole topic.
+    """
+    target = target_folder(spark, target)
+    if from_refined:
+        appended = _load_refined(spark, source, target)
+    else:
+        records = transfers.accepted_records(read_table(spark, source, "remit_messages", spread=True))
+        appended = load_records(spark, source, target, stage(records))
+    return appended.select(
         "transaction_id",
         "transaction_sk",
         "customer_sk",

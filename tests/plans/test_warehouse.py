@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from remitlake.plans.privacy import lifecycle
 from remitlake.plans.service import latency
 from remitlake.plans.warehouse import customers, dates, facts, rollup, tax_rates, zones
+from remitlake.sources.fact_table import FactTable
 from remitlake.sources.tables import Table, read_table
+from remitlake.streaming.transfers import remit_ingest_stream
 from tests import rows as make
 from tests.support import (
     assert_same,
@@ -143,6 +145,43 @@ def test_each_new_transfer_is_loaded_once_or_held_back(spark, lake, target):
     assert read_table(spark, target, "transaction_fact").count() == len(before) + expected.num_rows
 
 
+def test_a_load_takes_only_new_refined_batches_and_held_records(spark, source, monkeypatch):
+    offered, load_records = [], facts.load_records
+
+    def recording(*arguments):
+        offered.append("".join(sorted(row.transaction_id for row in arguments[-1].collect())))
+        return load_records(*arguments)
+
+    def load(*sent: tuple[int, str, str, str]) -> dict:
+        messages = [
+            make.transfer_message(key, transaction_id=name, customer_id=customer, amount_eur=amount)
+            for key, name, customer, amount in sent
+        ]
+        remit_ingest_stream(spark, write_lake(source, remit_messages=messages), source)
+        appended = facts.transaction_fact_load(spark, source, source, from_refined=True)
+        return keyed(appended, "transaction_id", "amount_eur")
+
+    def stop(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(facts, "load_records", recording)
+    write_lake(
+        source,
+        transaction_fact=[make.fact(1)],
+        customer_dim=[make.version(1)],
+        date_dim=[make.calendar_day(make.TODAY)],
+        taxrate_dim=[make.tax_rate(1, "IE", date(2025, 1, 1))],
+    )
+    assert load((5, "A", "C1", "1"), (6, "B", "C2", "2"), (7, "C", "C2", "3")) == {"A": 1}
+    write_lake(source, customer_dim=[make.version(2)])
+    assert load((4, "C", "C2", "30"), (8, "D", "C1", "4")) == {"B": 2, "C": 30, "D": 4}
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(FactTable, "insert", stop)
+        load((9, "E", "C1", "5"))
+    assert load((10, "F", "C1", "6")) == {"E": 5, "F": 6}
+    assert offered == ["ABC", "BCD", "E", "ABCDEF"]
+
+
 def test_a_refresh_recomputes_only_the_days_that_new_rows_touch(spark, source, target):
     march, april, written = make.at("2025-03-01"), make.at("2025-04-01"), make.at("2025-12-30")
     old = [make.fact(key, ingestion_timestamp=time) for key, time in enumerate([march, april, None])]
