@@ -4,7 +4,7 @@ import json
 import time
 import uuid
 from collections.abc import Iterator
-from contextlib import closing
+from contextlib import closing, contextmanager
 from functools import partial
 from typing import Any
 
@@ -42,13 +42,22 @@ class Folders:
 
     def parquet_files(self, path: str) -> Iterator[tuple[int, int]]:
         """The bytes and row groups of each Parquet file under a path, read only as far as asked."""
-        files = self._system.listFiles(self._path(path), True)
         parquet = self._java("org.apache.parquet.hadoop.ParquetFileReader")
+        for file in self._visible_files(path):
+            footer = parquet.readFooter(self._system.getConf(), file)
+            yield file.getLen(), footer.getBlocks().size()
+
+    def parquet_paths(self, path: str) -> list[str]:
+        """The Parquet files under a path, also those in hidden folders."""
+        paths = (file.getPath().toString() for file in self._visible_files(path))
+        return sorted(each for each in paths if each.endswith(".parquet"))
+
+    def _visible_files(self, path: str) -> Iterator[Any]:
+        files = self._system.listFiles(self._path(path), True)
         while files.hasNext():
             file = files.next()
             if not file.getPath().getName().startswith(("_", ".")):
-                footer = parquet.readFooter(self._system.getConf(), file)
-                yield file.getLen(), footer.getBlocks().size()
+                yield file
 
     def create(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
@@ -60,6 +69,16 @@ class Folders:
         self._system.deleteOnExit(self._path(folder))
         return folder
 
+    @contextmanager
+    def draft(self, parent: str) -> Iterator[str]:
+        """An unused path inside ``parent``. If the block fails, what it wrote there is removed."""
+        folder = f"{parent}/{uuid.uuid4().hex}"
+        try:
+            yield folder
+        except Exception:
+            self._system.delete(self._path(folder), True)
+            raise
+
     def rename(self, draft: str, path: str) -> None:
         """Give a finished folder its final name, which must be free."""
         destination = self._path(path)

@@ -10,7 +10,7 @@ from remitlake.plans.fraud import (
     weekends,
 )
 from remitlake.plans.model import features, logistic, monitoring, selection
-from remitlake.plans.privacy import access, audit, lifecycle, lineage, masking, synthetic
+from remitlake.plans.privacy import access, audit, hard_delete, lifecycle, lineage, masking, synthetic
 from remitlake.plans.quality import completeness, integrity, iso20022, rules
 from remitlake.plans.service import latency, uptime
 from remitlake.plans.tax import leakage, residency, statements
@@ -53,6 +53,7 @@ JOBS = {
         audit.processing_audit_trail,
         lifecycle.subject_erasure,
         lifecycle.retention_purge,
+        hard_delete.lake_hard_delete,
         lineage.lineage_graph,
         masking.pii_tokenize,
         masking.pii_encrypt_columns,

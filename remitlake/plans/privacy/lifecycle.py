@@ -5,6 +5,7 @@ files that they supersede, which they log, still hold those rows until storage e
 """
 
 import logging
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
@@ -132,6 +133,33 @@ def subject_erasure(spark: SparkSession, source: str, target: str | None = None)
     return audit.read_batch(number).drop("erased_at")
 
 
+@dataclass(frozen=True)
+class Retention:
+    """What is too old ``today``: transfers and tax rates after one period, customer data after another."""
+
+    today: date
+    financial_years: int
+    personal_years: int
+
+    def transfer_expired(self) -> Column:
+        return self._older_than("ingestion_timestamp", self.financial_years)
+
+    def version_expired(self) -> Column:
+        return self._older_than("valid_to", self.personal_years)
+
+    def expired_rates(self, rates: DataFrame, kept_facts: DataFrame) -> DataFrame:
+        """The ``tax_period_sk`` of the old rates that no kept transfer refers to."""
+        old = rates.where(F.col("effective_date") < self._oldest_kept(self.financial_years))
+        return old.select("tax_period_sk").subtract(kept_facts.select("tax_period_sk").distinct())
+
+    def _oldest_kept(self, years: int) -> Column:
+        return F.add_months(F.lit(self.today), -12 * years)
+
+    def _older_than(self, instant: str, years: int) -> Column:
+        day = F.unix_date(self._oldest_kept(years)).cast("bigint")
+        return F.col(instant) < F.timestamp_seconds(day * utc.DAY_SECONDS)
+
+
 def retention_purge(
     spark: SparkSession,
     source: str,
@@ -145,7 +173,7 @@ def retention_purge(
 
     A row without a deciding time stays, and so does a tax rate that a kept transfer refers to.
     """
-    today = today or clock.today(spark)
+    retention = Retention(today or clock.today(spark), financial_years, personal_years)
     target = target_folder(spark, target)
     fact, customers, rates = tables = [
         FactTable(spark, target),
@@ -158,12 +186,6 @@ def retention_purge(
         rates: F.col("effective_date"),
     }
 
-    def oldest_kept(years: int) -> Column:
-        return F.add_months(F.lit(today), -12 * years)
-
-    def before_day(instant: str, day: Column) -> Column:
-        return F.col(instant) < F.timestamp_seconds(F.unix_date(day).cast("bigint") * utc.DAY_SECONDS)
-
     def yearly(table: Table, name: str) -> DataFrame:
         year = F.year(deciding_day[table]).alias("record_year")
         rows = maintained_rows(table, source)
@@ -173,12 +195,10 @@ def retention_purge(
     before = checkpoint(union_all(yearly(table, "rows_before") for table in tables))
     concurrently(
         spark,
-        lambda: _remove(fact, before_day("ingestion_timestamp", oldest_kept(financial_years)), source),
-        lambda: _remove(customers, before_day("valid_to", oldest_kept(personal_years)), source),
+        lambda: _remove(fact, retention.transfer_expired(), source),
+        lambda: _remove(customers, retention.version_expired(), source),
     )
-    old_rates = maintained_rows(rates, source).where(F.col("effective_date") < oldest_kept(financial_years))
-    in_use = fact.read().select("tax_period_sk").distinct()
-    _remove(rates, checkpoint(old_rates.select("tax_period_sk").subtract(in_use)), source)
+    _remove(rates, checkpoint(retention.expired_rates(maintained_rows(rates, source), fact.read())), source)
 
     after = union_all(yearly(table, "rows_kept") for table in tables)
     kept = or_zero("rows_kept")
@@ -189,9 +209,14 @@ def retention_purge(
     )
 
 
-def _remove(table: Table, unwanted: Column | DataFrame, source: str) -> None:
+def reserve_lasting_keys(table: Table, source: str) -> None:
+    """Keep a table's surrogate keys from being given out again once their rows are gone."""
     if key := _LASTING_KEYS.get(table.name):
         table.reserve_keys(highest_key(maintained_rows(table, source), key))
+
+
+def _remove(table: Table, unwanted: Column | DataFrame, source: str) -> None:
+    reserve_lasting_keys(table, source)
     table.remove(unwanted, source)
     for path in table.superseded():
         log.warning("%s may still hold removed rows and should be expired", path)

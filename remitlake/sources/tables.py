@@ -3,7 +3,7 @@
 A lake is a folder. A table in it is either delivered from outside, as ``<name>.parquet``, or
 maintained by jobs, as ``<name>/version=<n>``; the highest version is the table. Writers fill a
 hidden draft folder and rename it, so readers see all of a write or none of it, and a job may read
-the table it replaces. Nothing is deleted: :meth:`Table.superseded` lists what storage may expire.
+the table it replaces. No version is deleted: :meth:`Table.superseded` lists what storage may expire.
 
 Each table has one writer at a time. To move to a table format with MERGE, replace this module.
 """
@@ -76,6 +76,11 @@ class Table(Versions):
         paths += self.removals().superseded()
         return [path for path in paths if path != current and self.folders.exists(path)]
 
+    def stray_files(self) -> list[str]:
+        """The data files that are no part of the table: superseded ones, and the drafts of killed jobs."""
+        places = filter(self.folders.exists, [*self.superseded(), self.drafts, self.removals().drafts])
+        return [path for place in places for path in self.folders.parquet_paths(place)]
+
     def is_laid_out(self, location: str | None = None) -> bool:
         """Whether a version, by default the current one, lies in subfolders that later writes can add to."""
         location = location or self.location()

@@ -1,7 +1,6 @@
 """Numbered folders that appear complete or not at all."""
 
 import re
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
@@ -22,6 +21,7 @@ class Versions:
         self.name = name
         self.lake = str(folder).rstrip("/")
         self.root = f"{self.lake}/{name}"
+        self.drafts = f"{self.root}/_drafts"
         self.folders = Folders(spark, self.root)
 
     def versions(self) -> list[int]:
@@ -35,6 +35,6 @@ class Versions:
 
     def publish(self, write: Callable[[str], None], path: str) -> None:
         """Let ``write`` fill a draft folder, then rename that to ``path``."""
-        draft = f"{self.root}/_drafts/{uuid.uuid4().hex}"
-        write(draft)
-        self.folders.rename(draft, path)
+        with self.folders.draft(self.drafts) as draft:
+            write(draft)
+            self.folders.rename(draft, path)

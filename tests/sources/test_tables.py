@@ -31,6 +31,19 @@ def test_a_table_can_be_replaced_from_itself_and_survives_a_failed_write(spark,
     assert table.superseded() == [f"{target}/numbers/version=0"]
 
 
+def test_a_failed_write_removes_its_own_draft_and_no_other(spark, target):
+    table = Table(spark, target, "numbers")
+    spark.range(1, numPartitions=1).write.parquet(f"{table.drafts}/killed")
+
+    def write(draft: str) -> None:
+        spark.range(3).write.parquet(draft)
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        table.publish(write, table.version_folder(0))
+    assert [Path(file).parent.name for file in table.stray_files()] == ["killed"]
+
+
 def test_a_repeated_batch_is_ignored_even_after_compaction(spark, target):
     table = BatchTable(spark, target, "numbers", record(id=BIGINT))
     assert ids(table) == []
