@@ -33,8 +33,8 @@ def messages_naming(messages: DataFrame, subjects: DataFrame) -> DataFrame:
     parts = F.split(F.decode("payload", "ISO-8859-1"), '"')
     quoted = F.array_distinct(F.slice(parts, 2, F.greatest(F.size(parts) - 2, F.lit(0))))
     names = subjects.select(F.decode(F.col("customer_id").cast("binary"), "ISO-8859-1").alias("quoted"))
-    found = messages.select("message_id", F.explode(quoted).alias("quoted")).join(names, "quoted", "left_semi")
-    return found.select("message_id").distinct()
+    found = messages.select("message_id", F.explode(quoted).alias("quoted"))
+    return found.join(names, "quoted", "left_semi").select("message_id").distinct()
 
 
 class _Fates:
@@ -117,7 +117,10 @@ def lake_hard_delete(
     tables = [
         FactTable(spark, lake),
         BatchTable(spark, lake, "kyc_profiles"),
-        *[Table(spark, lake, name) for name in ("customer_dim", "taxrate_dim", "treaty_claims", "kyc_messages")],
+        Table(spark, lake, "customer_dim"),
+        Table(spark, lake, "taxrate_dim"),
+        Table(spark, lake, "treaty_claims"),
+        Table(spark, lake, "kyc_messages"),
     ]
     audit = BatchTable(spark, lake, "hard_delete_audit")
     if audit.folders.absolute(lake) == Table(spark, source, audit.name).folders.absolute(source):

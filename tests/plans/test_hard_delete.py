@@ -40,7 +40,8 @@ def test_a_stopped_run_is_finished_and_no_file_holds_a_removed_row(spark, small_
         lake_hard_delete(spark, small_lake, target)
     for removed in ({"kyc_messages"}, set()):
         report = keyed(lake_hard_delete(spark, small_lake, target), "table_name")
-        assert len(report) == 6 and {name for name, row in report.items() if row["rows_before"] > 1} == removed
+        assert len(report) == 6
+        assert {name for name, row in report.items() if row["rows_before"] > 1} == removed
         for name, row in report.items():
             files = Path(target, name).rglob("*.parquet")
             [stored] = [each for file in files for each in pq.ParquetFile(file).read().to_pylist()]
