@@ -5,8 +5,8 @@ words of a text and on the probabilities that the earlier links gave. Those link
 rows they were fitted on, so a link is trained on their out-of-fold probabilities, which resemble the
 ones it will meet later.
 
-Labels never show all the forms that an inflected language has of a word. A stem that recurs in a text
-therefore counts as one more word, written with a hyphen.
+Labels never show all the forms that an inflected language has of a word. A stem that recurs in any
+passage of a text therefore counts as one more word, written with a hyphen, however long the text is.
 
 Spark draws a bounded sample and reduces each text of it to the few words that tell. The links are
 fitted on that small matrix. A fitted chain is plain numbers and scores any number of rows with column
@@ -40,9 +40,9 @@ _MAX_SWEEPS = 100
 _MIN_EVIDENCE = 10.8
 
 _LETTER = r"[\p{L}\p{M}]"
-# A stem is the start of a longer word. It recurs if it starts two words, and one in every hundred.
+# A stem is the start of a longer word. It recurs if it starts two of any hundred consecutive words.
 _STEM_LETTERS = 5
-_WORDS_PER_STEM = 100
+_PASSAGE_WORDS = 100
 
 
 def _word_sequence() -> Column:
@@ -52,15 +52,20 @@ def _word_sequence() -> Column:
 def _words() -> Column:
     """The distinct words of the text, and its recurring stems."""
 
-    def with_stems(words: Column) -> Column:
-        needed = F.greatest(F.lit(2), F.ceil(F.size(words) / _WORDS_PER_STEM)).cast("int")
+    def placed_stem(word: Column, place: Column) -> Column:
+        placed = F.struct(F.substring(word, 1, _STEM_LETTERS).alias("stem"), place.alias("place"))
+        return F.when(F.length(word) > _STEM_LETTERS, placed)
+
+    def recurring(ranked: Column) -> Column:
+        # In the order of stem and place, each use of a stem is followed by its next one.
+        def recurs(use: Column, rank: Column) -> Column:
+            following = F.get(ranked, rank + 1)
+            return (following["stem"] == use["stem"]) & (following["place"] - use["place"] < _PASSAGE_WORDS)
 
-        def recurring(ranked: Column) -> Column:
-            frequent = F.filter(ranked, lambda stem, place: stem == F.get(ranked, place + needed - 1))
-            return F.transform(frequent, lambda stem: F.concat(stem, F.lit("-")))
+        return F.transform(F.filter(ranked, recurs), lambda use: F.concat(use["stem"], F.lit("-")))
 
-        starts = F.lit(f"([^ ]{{{_STEM_LETTERS}}})[^ ]+")
-        stems = F.regexp_extract_all(F.concat_ws(" ", words), starts, 1)
+    def with_stems(words: Column) -> Column:
+        stems = F.filter(F.transform(words, placed_stem), lambda use: use.isNotNull())
         return F.array_union(words, let(F.sort_array(stems), recurring))
 
     return let(_word_sequence(), with_stems)

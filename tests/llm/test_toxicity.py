@@ -83,9 +83,38 @@ def test_unseen_forms_of_a_word_are_caught_but_not_a_stem_that_is_rare_in_a_text
         (1, f"{prose(200, 40)} Zorkelung zorkelest"),
         (2, f"{prose(201, 40)} zorkelung"),
         (3, f"{prose(202, 2_000)} Zorkelung zorkelest"),
+        (4, f"Zorkelung {prose(202, 2_000)} zorkelest"),
     ]
     flags = keyed(score_toxicity(documents(spark, texts), chain).select("doc_id", "toxic"), "doc_id", "toxic")
-    assert flags == {1: True, 2: False, 3: False}
+    assert flags == {1: True, 2: False, 3: True, 4: False}
+
+
+def test_an_inflected_passage_is_caught_anywhere_in_a_long_clean_text(spark):
+    # The abuse is made up for the test, to look German, French and Spanish.
+    roots = ["Grölzig", "zébrâch", "ñorgaz"]
+    abuse = [f"{root}{end} {root}{end}s" for root in roots for end in "aeiouy"]
+    rows = [(f"{prose(seed, 40)} {words}", int(bool(words))) for seed, words in enumerate(abuse + [""] * 100)]
+    chain = train_chain(spark.createDataFrame(rows, "text string, toxic int"), ["toxic"])
+    texts = [
+        (number, f"{prose(300, before)} {root}ten {prose(301, 50)} {root}ment {prose(302, after)}")
+        for number, root in enumerate(roots)
+        for before, after in [(1, 1), (1, 2_000), (2_000, 1), (9_975, 10_000)]
+    ]
+    scored = score_toxicity(documents(spark, texts), chain)
+    assert bag(scored.select("doc_id", "toxic")) == bag([(number, True) for number, _ in texts])
+
+
+def test_a_stem_recurs_within_a_hundred_words_of_any_length(spark):
+    chain = [toxicity.Link("toxic", -5.0, {"zorke-": 10.0}, [])]
+    texts = [
+        (1, f"zorkelung {'a ' * 98} zorkelest"),
+        (2, f"zorkelung {'a ' * 99} zorkelest"),
+        (3, f"zorkelung {prose(1, 500)} zorkelest {prose(2, 98)} zorkelest {prose(3, 500)} zorkelung"),
+        (4, f"zorkelung {prose(4, 99)} " * 30),
+        (5, "zorke zorke zorkelung"),
+    ]
+    flags = keyed(score_toxicity(documents(spark, texts), chain).select("doc_id", "toxic"), "doc_id", "toxic")
+    assert flags == {1: True, 2: False, 3: True, 4: False, 5: False}
 
 
 def test_odd_rows_are_clean_and_a_word_counts_at_the_end_of_a_long_text(spark, chain, no_docs):
