@@ -4,10 +4,12 @@ import argparse
 import inspect
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 from typing import get_args
 
 from remitlake.clock import parse_instant
 from remitlake.jobs import JOBS
+from remitlake.plans.privacy.lineage import record_job
 from remitlake.session import build_session
 from remitlake.sources.streams import Pace
 
@@ -37,6 +39,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("source", help="the folder to read")
         command.add_argument("--save", help="a new folder for the result, instead of a preview")
+        command.add_argument("--lineage", help="the lake in which to record what this run reads and writes")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             if parameter.name not in _SECRETS:
                 _add_option(command, parameter)
@@ -46,10 +49,12 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and save its result as Parquet or show the first rows."""
     options = vars(build_parser().parse_args(arguments))
-    job, save = JOBS[options.pop("job")], options.pop("save")
+    name, save, lake = options.pop("job"), options.pop("save"), options.pop("lineage")
     if "every" in options:
         options["pace"] = Pace(options.pop("every"), options.pop("files_per_batch"))
-    result = job(build_session(), **options)
+    spark = build_session()
+    run = partial(JOBS[name], spark, **options)
+    result = record_job(spark, lake, name, run) if lake else run()
     if save:
         result.write.parquet(save)
     else:

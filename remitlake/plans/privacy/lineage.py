@@ -2,11 +2,16 @@
 
 ``job_lineage.tsv`` is not written by hand. :func:`trace_job` derives its lines from the plans of a run,
 and a test fails, naming a fresh copy, as soon as a job does something that the file does not say.
+
+That file knows the library's jobs with their default options. :func:`record_job` appends the flows of any
+other run to a lake's ``job_flows``, and the graph is built from both.
 """
 
 import csv
+import hashlib
 from collections import defaultdict
 from collections.abc import Callable, Iterable
+from contextlib import suppress
 from functools import cache
 from pathlib import Path
 from typing import NamedTuple
@@ -21,6 +26,7 @@ from remitlake.functions.measures import is_true
 from remitlake.operators.joins import union_all
 from remitlake.session import concurrently, stage
 from remitlake.sources.tables import Table, read_table, target_folder
+from remitlake.sources.versions import Versions, literal_path
 from remitlake.tracing import CLEAR, DERIVED, ROWS
 
 RECORD = Path(__file__).with_name("job_lineage.tsv")
@@ -38,21 +44,67 @@ class Flow(NamedTuple):
     reads: str
 
 
-def trace_job(spark: SparkSession, job: str, run: Callable[[], DataFrame]) -> tuple[DataFrame, list[Flow]]:
+def _as_rows(spark: SparkSession, flows: Iterable[Flow]) -> DataFrame:
+    return spark.createDataFrame(pa.Table.from_pylist([flow._asdict() for flow in flows]))
+
+
+class FlowLog(Versions):
+    """The flows of the runs recorded in a lake. Any number of jobs may append at once."""
+
+    def __init__(self, spark: SparkSession, lake: str):
+        super().__init__(spark, lake, "job_flows")
+
+    def exists(self) -> bool:
+        return self.folders.exists(self.root)
+
+    def append(self, flows: list[Flow]) -> None:
+        """Add ``flows`` in a folder named after them, so that a repeated run or batch adds nothing."""
+        folder = f"{self.root}/{hashlib.sha256(as_record(flows).encode()).hexdigest()}"
+        if flows and not self.folders.exists(folder):
+            with suppress(FileExistsError):
+                self.publish(_as_rows(self.spark, flows).coalesce(1).write.parquet, folder)
+
+    def read(self) -> DataFrame:
+        reader = self.spark.read.schema(", ".join(f"{name} string" for name in Flow._fields))
+        return tracing.read(self.name, reader.parquet(literal_path(self.root), recursiveFileLookup=True))
+
+
+def _flows_of(job: str, trace: tracing.Trace) -> list[Flow]:
+    reads = defaultdict(set)
+    # A copy, since other threads of the job may be writing.
+    for column, origins in trace.flows.copy().items():
+        for origin, protection in origins:
+            if protection != DERIVED or (origin, CLEAR) not in origins:
+                reads[column, protection].add(origin)
+    return [Flow(job, *written, " ".join(sorted(origins))) for written, origins in reads.items()]
+
+
+def trace_job(
+    spark: SparkSession,
+    job: str,
+    run: Callable[[], DataFrame],
+    on_write: Callable[[tracing.Trace], None] | None = None,
+) -> tuple[DataFrame, list[Flow]]:
     """Run a job, and return its result with the flows into that and into every table it wrote."""
-    with tracing.traced(spark) as trace:
+    with tracing.traced(spark, on_write) as trace:
         result = run()
         tracing.written(RESULT, result)
     # What reaches the output only through a model or a collected figure is known by its table.
     followed = {origin.partition(".")[0] for origins in trace.flows.values() for origin, _ in origins}
     for table in trace.tables_read - followed:
         trace.flows[f"{RESULT}.{ROWS}"] |= {(f"{table}.{ROWS}", DERIVED)}
-    reads = defaultdict(set)
-    for column, origins in trace.flows.items():
-        for origin, protection in origins:
-            if protection != DERIVED or (origin, CLEAR) not in origins:
-                reads[column, protection].add(origin)
-    return result, [Flow(job, *written, " ".join(sorted(origins))) for written, origins in reads.items()]
+    return result, _flows_of(job, trace)
+
+
+def record_job(spark: SparkSession, lake: str, job: str, run: Callable[[], DataFrame]) -> DataFrame:
+    """Run a job, append its flows to the ``job_flows`` of ``lake``, and return its result.
+
+    Each write is recorded as it is made, so a job that fails later and a stream that never ends count too.
+    """
+    log = FlowLog(spark, lake)
+    result, flows = trace_job(spark, job, run, lambda trace: log.append(_flows_of(job, trace)))
+    log.append(flows)
+    return result
 
 
 def as_record(flows: Iterable[Flow]) -> str:
@@ -119,10 +171,15 @@ def lineage_graph(spark: SparkSession, source: str, target: str | None = None) -
     with findings whose text can get, in clear and through any number of jobs, to the column that is read.
     A flow is ``exposed`` if it passes such text, or any part of it, on in clear: that is where access must
     be restricted. The table ``result`` is what a job returns, and the column ``*`` the choice of rows.
+
+    The graph has every job of the library with its default options, and every run recorded in the
+    ``job_flows`` of ``source``. Flows of earlier runs stay in it, as the data they wrote may.
     """
-    flows = spark.createDataFrame(pa.Table.from_pylist([flow._asdict() for flow in recorded_flows()]))
+    flows, log = _as_rows(spark, recorded_flows()), FlowLog(spark, source)
+    if log.exists():
+        flows = flows.unionByName(log.read())
     edges = flows.select("job", F.explode(F.split("reads", " ")).alias("reads"), "writes", "protection")
-    edges = edges.unionByName(_undone_encryptions(edges))
+    edges = edges.unionByName(_undone_encryptions(edges)).distinct()
     reached, found = concurrently(
         spark, lambda: reached_in_clear(edges), lambda: stage(_personal_values(spark, source))
     )

@@ -8,7 +8,7 @@ it writes, the analyzed plan is followed from each written column back to those
 import json
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,14 +59,16 @@ class Trace:
     The column ``*`` stands for the choice of rows, which depends on filters, joins and groupings.
     """
 
-    def __init__(self):
+    def __init__(self, on_write: Callable[["Trace"], None] | None = None):
+        self.on_write = on_write
         self.flows: dict[str, frozenset] = defaultdict(frozenset)
         self.tables_read: set[str] = set()
         self._marks: list[Value] = []
 
     def marked(self, rows: DataFrame, values: Sequence[Value], selection: frozenset) -> DataFrame:
         marks = [(value, selection) for value in values]
-        self._marks += marks
+        # A stream brings the same marks with every batch.
+        self._marks += [mark for mark in marks if mark not in self._marks]
         return rows.toDF(*[f"@{self._marks.index(mark)}" for mark in marks]).toDF(*rows.columns)
 
     def follow(self, rows: DataFrame) -> tuple[list[Value], frozenset]:
@@ -141,9 +143,12 @@ class Trace:
 
 
 @contextmanager
-def traced(spark: SparkSession) -> Iterator[Trace]:
-    """Trace what this thread, and the threads and streams that it starts, read and write."""
-    trace = Trace()
+def traced(spark: SparkSession, on_write: Callable[[Trace], None] | None = None) -> Iterator[Trace]:
+    """Trace what this thread, and the threads and streams that it starts, read and write.
+
+    ``on_write`` is given the trace at each write, in the thread that writes.
+    """
+    trace = Trace(on_write)
     _traces[str(id(trace))] = trace
     spark.sparkContext.setLocalProperty(_TRACE_PROPERTY, str(id(trace)))
     try:
@@ -179,3 +184,5 @@ def written(table: str, rows: DataFrame) -> None:
         for field, value in zip(rows.schema, values):
             at_most = CLEAR if re.search("string|binary", field.dataType.simpleString()) else DERIVED
             trace.flows[f"{table}.{field.name}"] |= _relabelled(value, CLEAR, at_most)
+        if trace.on_write:
+            trace.on_write(trace)

@@ -11,11 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from remitlake import tracing
+from remitlake.cli import main
 from remitlake.jobs import JOBS
 from remitlake.plans.privacy import lineage
 from remitlake.plans.privacy.masking import KEY_SETTING
 from remitlake.session import overriding, stage
-from tests.support import rows_of
+from remitlake.sources.tables import Table, read_table
+from tests import rows as make
+from tests.support import rows_of, write_lake
 
 
 def columns_with_addresses(table: str, rows: pa.Table) -> set[str]:
@@ -70,6 +73,29 @@ def test_every_copy_of_an_address_is_reported_as_exposed(spark, hostile_folder,
     assert protected <= {(flow["job"], flow["writes"]) for flow in graph} - exposed
 
 
+def test_recorded_runs_bring_other_options_and_new_jobs_into_the_graph(spark, source):
+    write_lake(source, kyc_messages=[make.kyc_message(1, make.kyc_payload())])
+    main(["kyc_ingest_stream", source, "--target", source, "--table", "people", "--lineage", source])
+
+    def export():
+        Table(spark, source, "mailing").replace(read_table(spark, source, "people").select("customer_id"))
+        raise InterruptedError
+
+    logged = []
+    for _ in range(2):
+        with pytest.raises(InterruptedError):
+            lineage.record_job(spark, source, "export", export)
+        logged.append(lineage.FlowLog(spark, source).read().count())
+    assert logged[0] == logged[1]
+
+    graph = lineage.lineage_graph(spark, source).collect()
+    exposed = {flow[:3] for flow in graph if flow.exposed}
+    assert ("kyc_ingest_stream", "kyc_messages.payload", "people.customer_id") in exposed
+    assert ("export", "people.customer_id", "mailing.customer_id") in exposed
+    assert {flow.job for flow in graph} == {*JOBS, "export"}
+    assert len({flow[:4] for flow in graph}) == len(graph)
+
+
 def test_columns_are_followed_through_structs_unions_and_staging(spark):
     def job():
         rows = tracing.read("t", spark.createDataFrame([("a", "b", "c", "d")], ["a", "b", "c", "d"]))
